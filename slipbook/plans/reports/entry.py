@@ -1,0 +1,123 @@
+"""The two reports that each control entry gets: its slips, and the standing of its units."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from slipbook.catalog import job
+from slipbook.functions import slips
+from slipbook.functions.dates import format_date
+from slipbook.functions.money import total
+from slipbook.operators.ordering import with_rank
+from slipbook.plans.entries import Match, condominiums_by_entry, read_entries
+from slipbook.plans.ledger import named_slips
+from slipbook.sources.tables import Billing, read_billing, read_table
+
+DETAIL_COLUMNS = [
+    "entrada",
+    "condominio",
+    "unidade",
+    "mesreferencia",
+    "datavencimento",
+    "datapagamento",
+    "nossonumcnab",
+    "valor",
+    "valorpagamento",
+    "difvalor",
+    "tipodif",
+    "status",
+]
+DETAIL_ORDER = ["unidade", "datavencimento"]
+
+
+def slip_detail(
+    billing: Billing, entries: DataFrame, match: Match = "contains", ignore_case: bool = False
+) -> DataFrame:
+    """Each settled or open slip of each entry, classified, with its dates still as dates.
+
+    Slips that differ only in their status code stay apart, though they look alike here.
+    """
+    selected = condominiums_by_entry(billing.condominiums, entries, match, ignore_case)
+    return (
+        named_slips(billing, selected)
+        .where(slips.is_settled_or_open())
+        .withColumns(slips.slip_labels())
+        .select(*DETAIL_COLUMNS)
+    )
+
+
+def with_printed_dates(detail: DataFrame) -> DataFrame:
+    """Turn the due and payment dates into text. Sort first: the text is not in date order."""
+    return detail.withColumns({day: format_date(day) for day in ("datavencimento", "datapagamento")})
+
+
+def unit_summary(detail: DataFrame) -> DataFrame:
+    """The payment record, open amount and standing of each unit number within an entry.
+
+    The `meses_*` columns count slips, not months, and `pagos_em_dia` counts slips paid with the
+    exact amount, whenever that was.
+    """
+    is_open = F.col("status") == slips.STATUS_OPEN
+    interest = total("difvalor", where=F.col("difvalor") > 0)
+    return (
+        detail.groupBy("entrada", "unidade")
+        .agg(
+            F.count("nossonumcnab").alias("total_boletos"),
+            F.count_if(is_open).alias("meses_em_aberto"),
+            F.count_if(F.col("status") == slips.STATUS_SETTLED).alias("meses_pagos"),
+            F.count_if(F.col("tipodif") == slips.KIND_EXACT).alias("pagos_em_dia"),
+            F.count_if(F.col("tipodif") == slips.KIND_OVERPAID).alias("pagos_com_juros"),
+            interest.cast("decimal(38,2)").alias("total_juros_pagos"),
+            total("valor", where=is_open).alias("valor_em_aberto"),
+        )
+        .withColumn("status_unidade", slips.unit_standing(F.col("meses_em_aberto")))
+    )
+
+
+def entry_tallies(entries: DataFrame, summary: DataFrame) -> DataFrame:
+    """Add to every entry its numbers of slips, units, units in good standing and debtors."""
+    tallies = {
+        "registros": F.sum("total_boletos"),
+        "unidades": F.count("*"),
+        "adimplentes": F.count_if(F.col("status_unidade") == slips.GOOD_STANDING),
+        "inadimplentes": F.count_if(F.col("status_unidade") == slips.DELINQUENT),
+    }
+    counted = summary.groupBy("entrada").agg(*(n.alias(name) for name, n in tallies.items()))
+    return entries.join(counted, "entrada", "left").fillna(0, list(tallies))
+
+
+def read_slip_detail(
+    spark: SparkSession, data_dir: str, match: Match = "contains", ignore_case: bool = False
+) -> DataFrame:
+    """The `slip_detail` of the tables in `data_dir`."""
+    billing, entries = read_billing(spark, data_dir), read_entries(spark, data_dir)
+    return slip_detail(billing, entries, match, ignore_case)
+
+
+@job
+def report_slip_detail(
+    spark: SparkSession, data_dir: str, *, match: Match = "contains", ignore_case: bool = False
+) -> DataFrame:
+    """Every settled or open slip of each entry, placed by unit and due date."""
+    detail = read_slip_detail(spark, data_dir, match, ignore_case)
+    return with_printed_dates(with_rank(detail, "posicao", ["entrada"], DETAIL_ORDER))
+
+
+@job
+def report_unit_summary(
+    spark: SparkSession, data_dir: str, *, match: Match = "contains", ignore_case: bool = False
+) -> DataFrame:
+    """The payment record, open amount and standing of each entry's units, placed by unit."""
+    summary = unit_summary(read_slip_detail(spark, data_dir, match, ignore_case))
+    return with_rank(summary, "posicao", ["entrada"], ["unidade"])
+
+
+@job
+def unit_summary_exact_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unit summary by whole names, which keeps the units of "X" and "X II" apart."""
+    return unit_summary(read_slip_detail(spark, data_dir, match="exact"))
+
+
+@job
+def classify_all_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every slip as stored, even those that no report shows, with its three labels."""
+    return read_table(spark, data_dir, "boleto").withColumns(slips.slip_labels())
