@@ -1,9 +1,10 @@
-"""The moment that jobs report on when the caller names none: a Monday run at 06:00.
+"""The period that jobs report on when the caller names none.
 
 Jobs never read the clock, so that running one again gives the same figures.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 RUN_TIME = datetime(2026, 3, 2, 6, 0, 0)
 AS_OF = RUN_TIME.date()
+HISTORY_START = date(2024, 1, 1)

@@ -38,6 +38,12 @@ def month_start(day: date, months_later: int = 0) -> date:
     return date(year, month + 1, 1)
 
 
+def month_starts(after: date, until: date) -> list[date]:
+    """The first days of months that come after one day, up to and including another."""
+    months = (until.year - after.year) * 12 + until.month - after.month
+    return [month_start(after, later) for later in range(1, months + 1)]
+
+
 def monday_of(day: date, weeks_later: int = 0) -> date:
     """The Monday of the week that lies `weeks_later` after that of `day`."""
     return day + timedelta(days=-day.weekday(), weeks=weeks_later)

@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from slipbook.operators.joins import join_lookup
 from slipbook.scratch import materialize
 
 Columns = Sequence[Column | str]
@@ -71,6 +72,19 @@ def with_running_minima(
     return _with_running(rows, minima, partition_by, order_by, F.min, F.least)
 
 
+def lower_medians(rows: DataFrame, value: str, by: list[str]) -> DataFrame:
+    """Per group, the `value` at position ceil(n / 2) of its n values in ascending order."""
+    histogram = rows.groupBy(*by, value).agg(F.count("*").alias("_count"))
+    sizes = rows.groupBy(*by).agg(F.count("*").alias("_size"))
+    running = with_running_sums(histogram, {"_so_far": F.col("_count")}, by, [value])
+    return (
+        join_lookup(running, sizes, by)
+        .where(F.col("_so_far") * 2 >= F.col("_size"))
+        .groupBy(*by)
+        .agg(F.min(value).alias(value))
+    )
+
+
 def _with_running(
     rows: DataFrame,
     values: Mapping[str, Column],

@@ -8,7 +8,8 @@ multiply copies on the other.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slipbook.functions.slips import is_open, is_reportable
+from slipbook.functions.money import total
+from slipbook.functions.slips import due_month, is_open, is_reportable
 from slipbook.operators.joins import join_lookup
 from slipbook.schemas import SLIP_NUMBER, UNIT_KEY
 from slipbook.sources.tables import Billing, read_billing
@@ -54,6 +55,15 @@ def read_open_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_ledger(read_billing(spark, data_dir))
 
 
+def unit_months(rows: DataFrame) -> DataFrame:
+    """The amount per unit and due month (`mes`). The calendar bounds the rows of any one unit."""
+    return (
+        rows.where(F.col("datavencimento").isNotNull())
+        .groupBy(*UNIT_KEY, due_month().alias("mes"))
+        .agg(total("valor").alias("valor"))
+    )
+
+
 def named_units(units: DataFrame, selected: DataFrame) -> DataFrame:
     """The units of the `selected` condominiums, with the columns of `selected`.
 
