@@ -1,6 +1,6 @@
 """Reporting calendars, and dates as the reports read and print them."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ YEAR_FIRST_MONTH = r"\A([0-9]{4})-(0[1-9]|1[0-2])\z"
 MONTH_FIRST_MONTH = r"\A(0[1-9]|1[0-2])/([0-9]{4})\z"
 
 EARLIEST_BILLING_MONTH = date(1900, 1, 1)
+PLAUSIBLE_DATES = (date(2000, 1, 1), date(2099, 12, 31))
 
 
 def format_date(day: Column | str) -> Column:
@@ -32,6 +33,11 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def wall_clock(moment: datetime) -> Column:
+    """`moment` as a timestamp without a zone; a plain literal would be shifted by the session's."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def month_start(day: date, months_later: int = 0) -> date:
     """The first day of the month that lies `months_later` after that of `day`."""
     year, month = divmod(day.year * 12 + day.month - 1 + months_later, 12)

@@ -1,12 +1,10 @@
 """Sorts the raw slips into a clean table and a quarantine."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipbook.catalog import job
-from slipbook.functions.dates import YEAR_FIRST_MONTH
+from slipbook.functions.dates import PLAUSIBLE_DATES, YEAR_FIRST_MONTH
 from slipbook.functions.slips import is_paid
 from slipbook.operators.joins import join_lookup
 from slipbook.schemas import SLIP_COLUMNS, SLIP_NUMBER
@@ -14,8 +12,6 @@ from slipbook.scratch import new_folder
 from slipbook.sinks.tables import VersionedTable
 from slipbook.sources.tables import read_table
 
-PLAUSIBLE_DATES = (date(2000, 1, 1), date(2099, 12, 31))
-
 CLEAN = "limpos"
 QUARANTINE = "quarentena"
 

@@ -56,22 +56,26 @@ def slip_figures(slips: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def add_up(figures: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     """Merge rows of figures into one per group."""
+    merge = {**dict.fromkeys(FIGURES, F.sum), "mes_mais_antigo": F.min}
     return figures.groupBy(*by).agg(
-        *(F.sum(name).alias(name) for name in FIGURES),
-        F.min("mes_mais_antigo").alias("mes_mais_antigo"),
+        *(merge[name](name).alias(name) for name in figures.columns if name in merge)
     )
 
 
-def figures_per_unit(slips: DataFrame, lines: DataFrame) -> DataFrame:
+def multiplied(figures: DataFrame, factor: str) -> DataFrame:
+    """The `FIGURES` as if each row stood `factor` times; -1 takes it back out of a sum."""
+    return figures.withColumns({name: F.col(name) * F.col(factor) for name in FIGURES})
+
+
+def figures_per_unit(slips: DataFrame, lines: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """The figures of each billed (`idcond`, `numloja`), a slip counting once per account line."""
-    return add_up(join_lookup(lines, slip_figures(slips, [SLIP_NUMBER]), SLIP_NUMBER), UNIT_KEY)
+    per_number = slip_figures(slips, [*also_by, SLIP_NUMBER])
+    return add_up(join_lookup(lines, per_number, SLIP_NUMBER), [*also_by, *UNIT_KEY])
 
 
 def under_names(figures: DataFrame, units: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """Regroup figures per unit under the condominium names of `named_units`, repeats counted."""
-    repeated = figures.join(units, UNIT_KEY).withColumns(
-        {name: F.col(name) * F.col("copies") for name in FIGURES}
-    )
+    repeated = multiplied(figures.join(units, UNIT_KEY), "copies")
     return add_up(repeated, [*also_by, "condominio", F.col("numloja").alias("unidade")])
 
 

@@ -1,0 +1,126 @@
+"""Stored tables that a stream updates at the cost of the changed rows only.
+
+Each update is one version of a `VersionedTable` and readers merge the versions by key. Every few
+versions one is written in full, so that a read never has more than those few to merge. Updates are
+numbered by the caller, and one that is repeated after a failure is skipped.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from slipbook.operators.joins import join_lookup
+from slipbook.sinks.tables import VersionedTable
+
+MAX_LAYERS = 10
+
+_REMOVED = "_removed"
+
+
+class LayeredTable(ABC):
+    """A table with one row per `key`; subclasses say how the layers of a key are merged."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], max_layers: int = MAX_LAYERS
+    ):
+        self._versions = VersionedTable(spark, path)
+        self._key = list(key)
+        self._max_layers = max_layers
+
+    def read(self, scope: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that agree with some row of `scope` on its columns.
+
+        Those columns must never change for a key, because the filter runs before the merge.
+        """
+        layers = self._layers()
+        if not layers:
+            raise FileNotFoundError(f"no table has been committed at {self._versions.path}")
+        return self._merged(layers, scope)
+
+    def _append(self, rows: DataFrame, number: int) -> None:
+        if number in self._versions.numbers():
+            return
+        layers = self._layers()
+        full = not 0 < len(layers) < self._max_layers
+        if full:
+            rows = self._compacted(self._merged([rows, *layers]))
+        self._versions.commit(rows, number, notes={"full": full})
+
+    def _layers(self) -> list[DataFrame]:
+        """The versions from the newest back to the last full one."""
+        layers = []
+        for version in self._versions.history():
+            layers.append(self._versions.read(version))
+            if version.notes["full"]:
+                break
+        return layers
+
+    def _merged(self, layers: list[DataFrame], scope: DataFrame | None = None) -> DataFrame:
+        columns = layers[0].columns
+        aged = (layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(layers))
+        rows = reduce(DataFrame.unionByName, aged)
+        if scope is not None:
+            rows = join_lookup(rows, scope.distinct(), scope.columns, "left_semi")
+        if len(layers) > 1:
+            rows = self._merge(rows, [name for name in columns if name not in self._key])
+        return rows.select(*columns)
+
+    @abstractmethod
+    def _merge(self, rows: DataFrame, values: list[str]) -> DataFrame:
+        """One row per key from `rows`, in which `_age` is 0 for the newest layer."""
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        """What a full version has to keep of the merged `rows`."""
+        return rows
+
+
+class KeyedTable(LayeredTable):
+    """A table in which the newest row of each key counts."""
+
+    def read(self, scope: DataFrame | None = None) -> DataFrame:
+        return self._compacted(super().read(scope)).drop(_REMOVED)
+
+    def upsert(self, rows: DataFrame, number: int) -> None:
+        """As update `number`, insert or overwrite `rows`, which hold each key at most once."""
+        self._append(rows.withColumn(_REMOVED, F.lit(False)), number)
+
+    def replace(self, scope: DataFrame, rows: DataFrame, number: int) -> None:
+        """As update `number`, make `rows` all that the table holds within `scope`."""
+        layers = [rows.withColumn(_REMOVED, F.lit(False))]
+        if self._versions.numbers():
+            layers.append(self.read(scope).withColumn(_REMOVED, F.lit(True)))
+        self._append(self._merged(layers), number)
+
+    def _merge(self, rows: DataFrame, values: list[str]) -> DataFrame:
+        newest = rows.groupBy(*self._key).agg(F.min_by(F.struct(*values), "_age").alias("_newest"))
+        return newest.select(*self._key, "_newest.*")
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(_REMOVED))
+
+
+class AggregateTable(LayeredTable):
+    """A table in which all that was added under a key is combined, by default summed."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        combine: Callable[[str], Column] = F.sum,
+        max_layers: int = MAX_LAYERS,
+    ):
+        super().__init__(spark, path, key, max_layers)
+        self._combine = combine
+
+    def add(self, rows: DataFrame, number: int) -> None:
+        """As update `number`, add `rows`, which hold each key at most once."""
+        self._append(rows, number)
+
+    def _merge(self, rows: DataFrame, values: list[str]) -> DataFrame:
+        types = dict(rows.dtypes)
+        combined = (self._combine(name).cast(types[name]).alias(name) for name in values)
+        return rows.groupBy(*self._key).agg(*combined)

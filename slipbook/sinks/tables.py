@@ -1,4 +1,4 @@
-"""Parquet tables that are replaced or updated by adding versions.
+"""Parquet tables that are replaced by adding versions.
 
 A version's rows go to a fresh folder, and a small commit file then makes them visible. A write
 that stops halfway leaves the table as it was, readers are never disturbed, and nothing is deleted:
@@ -9,14 +9,11 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slipbook.folders import Folder
-from slipbook.operators.joins import join_lookup
 
 
 @dataclass(frozen=True)
@@ -75,69 +72,3 @@ class VersionedTable:
         version = Version(number, folder, rows.schema.jsonValue(), notes or {})
         self._commits.create_text(f"{number}.json", json.dumps(asdict(version)))
         return self.read(version)
-
-
-class KeyedTable:
-    """A table with one row per key, updated at the cost of the changed rows only.
-
-    Each version holds the rows that changed, and readers take the newest row of each key. Every
-    `compact_every` versions one is written in full, so a read never has to merge more than that.
-    """
-
-    REMOVED = "_removed"
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_every: int = 10):
-        self.key = list(key)
-        self._versions = VersionedTable(spark, path)
-        self._compact_every = compact_every
-
-    def has(self, number: int) -> bool:
-        """Whether version `number` has been committed."""
-        return number in self._versions.numbers()
-
-    def upsert(self, rows: DataFrame, number: int) -> None:
-        """Store `rows`, at most one per key, as version `number`, unless that exists already.
-
-        A row that is true in the optional column `REMOVED` takes its key out of the table.
-        """
-        if self.has(number):
-            return
-        if self.REMOVED not in rows.columns:
-            rows = rows.withColumn(self.REMOVED, F.lit(False))
-        live = self._live_versions()
-        compacting = len(live) >= self._compact_every
-        if compacting:
-            rows = self._newest([rows, *map(self._versions.read, live)])
-        self._versions.commit(rows, number, notes={"full": compacting or not live})
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that agree with a row of `matching` on its columns.
-
-        Those columns must never change for a key; the filter then runs before the merge.
-        """
-        layers = list(map(self._versions.read, self._live_versions() or [self._versions.latest()]))
-        return self._newest(layers, matching).drop(self.REMOVED)
-
-    def changes(self, number: int) -> DataFrame:
-        """The rows that version `number` holds: those that it changed, or all if it is full."""
-        version = next(v for v in self._versions.history() if v.number == number)
-        return self._versions.read(version).drop(self.REMOVED)
-
-    def _live_versions(self) -> list[Version]:
-        live = []
-        for version in self._versions.history():
-            live.append(version)
-            if version.notes["full"]:
-                break
-        return live
-
-    def _newest(self, layers: list[DataFrame], matching: DataFrame | None = None) -> DataFrame:
-        aged = (layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(layers))
-        rows = reduce(DataFrame.unionByName, aged)
-        if matching is not None:
-            rows = join_lookup(rows, matching.distinct(), matching.columns, "left_semi")
-        if len(layers) > 1:
-            values = F.struct(*(name for name in layers[0].columns if name not in self.key))
-            newest = rows.groupBy(*self.key).agg(F.min_by(values, "_age").alias("newest"))
-            rows = newest.select(*self.key, "newest.*")
-        return rows.where(~F.col(self.REMOVED)).select(*layers[0].columns)
