@@ -1,0 +1,85 @@
+"""A live list of delinquent units."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from slipbook.catalog import job
+from slipbook.functions.changes import is_delete
+from slipbook.functions.money import total
+from slipbook.functions.slips import is_open
+from slipbook.operators.joins import join_lookup
+from slipbook.plans.changes.merge import latest_changes
+from slipbook.plans.ledger import in_registered_units, open_ledger
+from slipbook.schemas import SLIP_COLUMNS, SLIP_NUMBER, UNIT_KEY
+from slipbook.scratch import materialize
+from slipbook.sinks.layered import KeyedTable
+from slipbook.sources.tables import Billing, read_billing
+from slipbook.streaming.base import StreamingTable, read_table_stream
+
+_UNIT_SLIP = [*UNIT_KEY, SLIP_NUMBER]
+
+
+class LiveDebtors(StreamingTable):
+    """The units with open slips, starting from an extract and following the change stream.
+
+    The stream's state settles which change of a slip is the latest. What each slip number adds to
+    each unit is stored, so a batch only has to add up again the units whose slips it touched.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, billing: Billing, state_dir: str | None = None):
+        super().__init__(spark, state_dir)
+        self._billing = billing
+        self._debts = KeyedTable(spark, f"{self.state_dir}/debts", _UNIT_SLIP)
+        self._debtors = KeyedTable(spark, f"{self.state_dir}/debtors", UNIT_KEY)
+
+    def load_extract(self) -> None:
+        """Store the starting state, unless an earlier run has."""
+        self._debts.upsert(_debts(open_ledger(self._billing), is_open()), 0)
+        self._debtors.upsert(_debtors(self._debts.read()), 0)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        self.load_extract()
+        return latest_changes(stream.select(*SLIP_COLUMNS, "seq", "operacao"))
+
+    def store(self, batch: DataFrame, update: int) -> None:
+        billed = join_lookup(self._billing.lines, batch, SLIP_NUMBER).distinct()
+        changed = materialize(
+            _debts(in_registered_units(billed, self._billing), is_open() & ~is_delete())
+        )
+        self._debts.upsert(changed, update)
+        touched = changed.select(*UNIT_KEY)
+        self._debtors.replace(touched, _debtors(self._debts.read(touched)), update)
+
+    def read(self) -> DataFrame:
+        return self._debtors.read()
+
+
+def _debts(slips: DataFrame, owed: Column) -> DataFrame:
+    return slips.groupBy(*_UNIT_SLIP).agg(
+        F.count_if(owed).alias("boletos"),
+        total("valor", where=owed).alias("valor"),
+        F.min(F.when(owed, F.col("datavencimento"))).alias("datavencimento"),
+    )
+
+
+def _debtors(debts: DataFrame) -> DataFrame:
+    return (
+        debts.where(F.col("boletos") > 0)
+        .groupBy(*UNIT_KEY)
+        .agg(
+            F.sum("boletos").alias("boletos"),
+            total("valor").alias("valor"),
+            F.min("datavencimento").alias("vencimento_mais_antigo"),
+        )
+    )
+
+
+@job
+def stream_delinquent_units(
+    spark: SparkSession, data_dir: str, *, state_dir: str | None = None
+) -> DataFrame:
+    """Apply newly arrived changes to the stored list of delinquent units, and return that list."""
+    debtors = LiveDebtors(spark, read_billing(spark, data_dir), state_dir)
+    return debtors.catch_up(read_table_stream(spark, data_dir, "boleto_alteracoes"))
