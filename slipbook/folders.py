@@ -1,6 +1,8 @@
 """Small bookkeeping files, on any file system that Spark itself can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -52,3 +54,12 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.uri}/{name}")
+
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """A path with a new random name in the folder; what is written there is then removed."""
+        child = self._hadoop_path(self._path, f"temporary-{uuid.uuid4().hex}")
+        try:
+            yield child.toString()
+        finally:
+            self._files.delete(child, True)

@@ -27,6 +27,18 @@ def join_lookup(
     return rows.join(splittable(lookup), on, how)
 
 
+def counted(rows: DataFrame) -> DataFrame:
+    """The distinct `rows`, each with its number of `copies`."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
+def join_counted(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFrame:
+    """The inner join of two `counted` tables: copies are multiplied instead of paired up."""
+    joined = left.join(right.withColumnRenamed("copies", "_right_copies"), on)
+    copies = (F.col("copies") * F.col("_right_copies")).alias("copies")
+    return joined.select(*joined.drop("copies", "_right_copies").columns, copies)
+
+
 def join_containing(texts: DataFrame, text: str, fragments: DataFrame, fragment: str) -> DataFrame:
     """Pair each row of `texts` with each row of `fragments` whose fragment its text contains.
 

@@ -11,7 +11,7 @@ from slipbook.functions.slips import is_open, is_reportable, is_settled_or_open
 from slipbook.operators.joins import join_lookup
 from slipbook.plans.entries import condominiums_by_entry, read_entries
 from slipbook.plans.ledger import in_registered_units
-from slipbook.plans.reports.entry import slip_detail
+from slipbook.plans.reports.per_entry import slip_detail
 from slipbook.plans.reports.portfolio import open_unit_figures
 from slipbook.schemas import SLIP_NUMBER, UNIT_KEY
 from slipbook.sources.tables import Billing, read_billing

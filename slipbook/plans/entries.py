@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipbook.functions.names import ignoring_case, is_filled
-from slipbook.operators.joins import join_containing, join_lookup
+from slipbook.operators.joins import counted, join_containing, join_lookup
 from slipbook.sources.tables import read_table
 
 Match = Literal["contains", "exact"]
@@ -32,9 +32,7 @@ def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def condominium_names(condominiums: DataFrame) -> DataFrame:
     """The register without repeats: `idcond`, `condominio` and the row's number of `copies`."""
-    return condominiums.groupBy("idcond", F.col("resumo").alias("condominio")).agg(
-        F.count("*").alias("copies")
-    )
+    return counted(condominiums.select("idcond", F.col("resumo").alias("condominio")))
 
 
 def listed_condominiums(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slipbook.catalog import job
 from slipbook.functions.money import total
-from slipbook.plans.reports.entry import report_slip_detail
+from slipbook.plans.reports.per_entry import report_slip_detail
 from slipbook.scratch import new_folder
 from slipbook.sinks.tables import VersionedTable
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from slipbook.functions.money import total
 from slipbook.functions.slips import due_month, is_open, is_reportable
-from slipbook.operators.joins import join_lookup
+from slipbook.operators.joins import counted, join_counted, join_lookup
 from slipbook.schemas import SLIP_NUMBER, UNIT_KEY
 from slipbook.sources.tables import Billing, read_billing
 
@@ -69,12 +69,7 @@ def named_units(units: DataFrame, selected: DataFrame) -> DataFrame:
 
     `copies` becomes the number of rows that a plain join of the two registers would give.
     """
-    counted = units.groupBy(*UNIT_KEY).agg(F.count("*").alias("unit_copies"))
-    return (
-        counted.join(selected, "idcond")
-        .withColumn("copies", F.col("copies") * F.col("unit_copies"))
-        .drop("unit_copies")
-    )
+    return join_counted(counted(units), selected, "idcond")
 
 
 def named_slips(billing: Billing, selected: DataFrame) -> DataFrame:

@@ -93,6 +93,13 @@ def read_slip_detail(
     return slip_detail(billing, entries, match, ignore_case)
 
 
+def read_unit_summary(
+    spark: SparkSession, data_dir: str, match: Match = "contains", ignore_case: bool = False
+) -> DataFrame:
+    """The `unit_summary` of the tables in `data_dir`."""
+    return unit_summary(read_slip_detail(spark, data_dir, match, ignore_case))
+
+
 @job
 def report_slip_detail(
     spark: SparkSession, data_dir: str, *, match: Match = "contains", ignore_case: bool = False
@@ -107,14 +114,14 @@ def report_unit_summary(
     spark: SparkSession, data_dir: str, *, match: Match = "contains", ignore_case: bool = False
 ) -> DataFrame:
     """The payment record, open amount and standing of each entry's units, placed by unit."""
-    summary = unit_summary(read_slip_detail(spark, data_dir, match, ignore_case))
+    summary = read_unit_summary(spark, data_dir, match, ignore_case)
     return with_rank(summary, "posicao", ["entrada"], ["unidade"])
 
 
 @job
 def unit_summary_exact_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit summary by whole names, which keeps the units of "X" and "X II" apart."""
-    return unit_summary(read_slip_detail(spark, data_dir, match="exact"))
+    return read_unit_summary(spark, data_dir, match="exact")
 
 
 @job

@@ -5,7 +5,7 @@ account lines counts three times. The joined rows are never built: figures are a
 number, then per unit, and only then multiplied by the repeats in the two registers.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,6 +139,16 @@ def delinquent_units(units: DataFrame) -> DataFrame:
     return unit_arrears(units).where(F.col("meses_em_aberto") > 0)
 
 
+def condominium_order() -> list[Column]:
+    """The order in which the condominium summary is printed: largest open amount first."""
+    return [F.desc("valor_total_em_aberto"), F.asc("condominio")]
+
+
+def debtor_order() -> list[Column]:
+    """The order in which delinquent units are printed: by name, then largest open amount first."""
+    return [F.asc("condominio"), F.desc("valor_em_aberto"), F.asc("unidade")]
+
+
 def portfolio_totals(summary: DataFrame) -> DataFrame:
     """One row that adds up the condominium summary; zeros if that is empty."""
     counts = ("total_unidades", "unidades_inadimplentes")
@@ -162,6 +172,11 @@ def headline_figures(summary: DataFrame) -> DataFrame:
         "Valor Total Pago": format_currency("valor_total_pago"),
         "Total Juros Recebidos": format_currency("total_juros_recebidos"),
     }
+    return as_metric_rows(portfolio_totals(summary), figures)
+
+
+def as_metric_rows(totals: DataFrame, figures: Mapping[str, Column]) -> DataFrame:
+    """Turn a row of totals on its side: a numbered row of caption and text for each figure."""
     rows = [
         F.struct(
             F.lit(number).alias("ordem"),
@@ -170,7 +185,7 @@ def headline_figures(summary: DataFrame) -> DataFrame:
         )
         for number, (caption, value) in enumerate(figures.items(), start=1)
     ]
-    return portfolio_totals(summary).select(F.inline(F.array(*rows)))
+    return totals.select(F.inline(F.array(*rows)))
 
 
 def read_unit_figures(
@@ -181,18 +196,29 @@ def read_unit_figures(
     return unit_figures(billing, entries, ignore_case, dedupe_slips)
 
 
+def read_condominium_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `condominium_summary` of the tables in `data_dir`."""
+    return condominium_summary(read_unit_figures(spark, data_dir))
+
+
+def read_delinquent_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `delinquent_units` of the tables in `data_dir`."""
+    billing, entries = read_billing(spark, data_dir), read_entries(spark, data_dir)
+    return delinquent_units(open_unit_figures(billing, entries))
+
+
 @job
 def report_condominium_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collections and delinquency of each listed condominium, ranked by open amount."""
-    summary = condominium_summary(read_unit_figures(spark, data_dir))
+    summary = read_condominium_summary(spark, data_dir)
     return with_rank(summary, "posicao", [], [-F.col("valor_total_em_aberto")])
 
 
 @job
 def report_delinquent_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units with open slips, ranked by open amount within each listed condominium."""
-    units = open_unit_figures(read_billing(spark, data_dir), read_entries(spark, data_dir))
-    return with_rank(delinquent_units(units), "posicao", ["condominio"], [-F.col("valor_em_aberto")])
+    debtors = read_delinquent_units(spark, data_dir)
+    return with_rank(debtors, "posicao", ["condominio"], [-F.col("valor_em_aberto")])
 
 
 @job

@@ -1,0 +1 @@
+SELECT * FROM ${portfolio_totals}

@@ -1,0 +1 @@
+SELECT entrada, adimplentes, inadimplentes FROM ${export_entry_workbooks}

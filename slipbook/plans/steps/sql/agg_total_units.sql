@@ -1,0 +1 @@
+SELECT condominio, total_unidades FROM ${report_condominium_summary}

@@ -1,0 +1 @@
+SELECT * FROM boleto WHERE situacao NOT IN (20, 30)

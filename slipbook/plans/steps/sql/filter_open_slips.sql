@@ -1,0 +1 @@
+SELECT * FROM boleto WHERE situacao = 10 AND datapagamento IS NULL

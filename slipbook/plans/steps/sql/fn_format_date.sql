@@ -1,0 +1,3 @@
+SELECT * REPLACE (strftime(datavencimento, '%d/%m/%Y') AS datavencimento,
+                  strftime(datapagamento, '%d/%m/%Y') AS datapagamento)
+FROM boleto

@@ -1,0 +1 @@
+SELECT entrada, lower(replace(entrada, ' ', '_')) AS slug FROM ${entries}

@@ -1,0 +1 @@
+SELECT entrada, 'relatorio_' || slug || '_20260302_060000.xlsx' AS arquivo FROM ${fn_name_slug}

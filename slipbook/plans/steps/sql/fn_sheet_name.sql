@@ -1,0 +1 @@
+SELECT entrada, aba FROM ${export_detail_workbooks}

@@ -1,0 +1 @@
+SELECT * EXCLUDE (tipodif, status) FROM ${classify_all_slips}

@@ -1,0 +1 @@
+SELECT * EXCLUDE (difvalor, status) FROM ${classify_all_slips}

@@ -1,0 +1 @@
+SELECT * EXCLUDE (difvalor, tipodif) FROM ${classify_all_slips}

@@ -1,0 +1 @@
+SELECT * EXCLUDE (posicao) FROM ${report_slip_detail} ORDER BY entrada, posicao, nossonumcnab

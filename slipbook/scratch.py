@@ -4,9 +4,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slipbook.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -42,3 +46,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive the loss of any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def landed(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows` as a table of `spark`, written to a new folder that is removed again afterwards."""
+    with Folder(spark, shared_folder(spark)).temporary_child() as path:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)

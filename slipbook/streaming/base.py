@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from slipbook.scratch import new_folder
+from slipbook.scratch import landed, new_folder
 from slipbook.sources.tables import conform, table_path
 
 MAX_BYTES_PER_BATCH = 16 << 30
@@ -73,11 +73,13 @@ class StreamingTable(ABC):
         return self.read()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        """Land the batch first. Stream state then advances exactly once however often `store` reads
-        it, and joins get adaptive execution, which the query's own session turns off."""
-        landing = new_folder(self.spark, "batch")
-        batch.write.parquet(landing)
-        self.store(self.spark.read.schema(batch.schema).parquet(landing), number + 1)
+        """Land the batch before it is stored.
+
+        Stream state then advances exactly once, however often `store` reads the batch, and joins
+        get adaptive execution, which the session of a stateful query turns off.
+        """
+        with landed(self.spark, batch) as rows:
+            self.store(rows, number + 1)
 
 
 @contextmanager
