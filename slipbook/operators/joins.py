@@ -1,7 +1,13 @@
 """Joins that stay equi-joins, and that Spark can split when one key holds much of a table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructType
+
+from slipbook.scratch import materialize
+from slipbook.tasks import spread
+
+MAX_BROADCAST_BYTES = 32 << 20
 
 _MORE_PARTITIONS_THAN_ANY_SHUFFLE = 1 << 24
 
@@ -16,6 +22,28 @@ def splittable(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_MORE_PARTITIONS_THAN_ANY_SHUFFLE)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute `rows` and measure them: marked for broadcast if they are small, else `splittable`.
+
+    This is for a join side that filters have shrunk. Left to itself, Spark only learns that such a
+    side is small after it has shuffled the large one.
+    """
+    rows = materialize(rows)
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return splittable(rows)
+    size = rows.agg(F.sum(_bytes_of(F.struct("*"), rows.schema))).first()[0] or 0
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else splittable(rows)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About what a scalar, or a struct of scalars, takes up in one of Spark's rows."""
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(8))
+    if isinstance(kind, StringType):
+        return F.zeroifnull(F.octet_length(value)) + 16
+    return F.lit(16)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
@@ -48,7 +76,8 @@ def join_containing(texts: DataFrame, text: str, fragments: DataFrame, fragment:
     """
     lengths = fragments.agg(F.collect_set(F.length(fragment))).scalar()
     pieces = (
-        texts.withColumn("_lengths", lengths)
+        spread(texts, text)
+        .withColumn("_lengths", lengths)
         .select(*texts.columns, F.explode("_lengths").alias("_length"))
         .where(F.col("_length") <= F.length(text))
         .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(text) - F.col("_length") + 1)))

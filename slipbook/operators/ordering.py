@@ -1,9 +1,9 @@
 """Ranks and running aggregates over groups of any size, up to a whole table.
 
-A window function sends each group to one task. Here the rows are range-partitioned into slices of
-similar size instead, the window runs within each slice, and a group that spans several slices is
-put right by what its earlier slices carry over. Only the first and the last group of a slice can
-span, so there are at most two carry rows per slice, however large the data.
+A window function sends each group to one task, so the groups are counted first and only small ones
+get a plain window. Large ones are range-partitioned into slices, the window runs within each slice,
+and the result is put right by what the group's earlier slices carry over. Only the first and last
+group of a slice can span several, so there are at most two carry rows per slice.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,12 +11,15 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from slipbook.operators.joins import join_lookup
+from slipbook.operators.joins import broadcast_if_small, join_lookup
 from slipbook.scratch import materialize
 
 Columns = Sequence[Column | str]
+Transform = Callable[[DataFrame], DataFrame]
 
-_SLICES_OF_GROUP = ("_group", "_slice")
+MAX_WINDOW_ROWS = 50_000
+
+_SLICE_OF_GROUP = ["_group", "_slice"]
 
 
 def with_rank(rows: DataFrame, name: str, partition_by: Columns, order_by: Columns) -> DataFrame:
@@ -25,34 +28,25 @@ def with_rank(rows: DataFrame, name: str, partition_by: Columns, order_by: Colum
     `order_by` holds plain values, taken in ascending order with nulls first; negate a number to
     rank it descending. Rows that tie are spread over slices like any others.
     """
-    keyed = rows.withColumn("_key", F.struct(*order_by))
-    window = _within_slice(["_key"])
-    local = _compute_in_slices(
-        keyed,
-        partition_by,
-        spread_by=[*order_by, F.xxhash64(*rows.columns)],
-        window=window,
-        columns={"_rank": F.rank().over(window), "_row": F.row_number().over(window)},
-    )
-    slices = _across_slices()
-    rank_of_last_key = F.min(F.col("_ahead") + F.col("_rank")).over(
-        Window.partitionBy("_group", "_key")
-    )
-    carry = (
-        _slice_ends(local, ["_key", "_rank", "_row"])
-        .withColumn("_ahead", F.coalesce(F.sum("_row").over(_earlier_slices()), F.lit(0)))
-        .withColumn("_rank", rank_of_last_key)
-        .select(
-            *_SLICES_OF_GROUP,
-            "_ahead",
-            F.lag("_key").over(slices).alias("_tied_key"),
-            F.lag("_rank").over(slices).alias("_tied_rank"),
+
+    def in_one_window(small: DataFrame) -> DataFrame:
+        rank = F.rank().over(_within_group(partition_by, order_by))
+        return small.select(*rows.columns, rank.cast("long").alias(name))
+
+    def in_slices(large: DataFrame) -> DataFrame:
+        window = _within_slice(order_by)
+        local = _compute_in_slices(
+            large.withColumn("_key", F.struct(*order_by)),
+            range_by=[*partition_by, *order_by, F.xxhash64(*rows.columns)],
+            window=window,
+            columns={"_rank": F.rank().over(window), "_row": F.row_number().over(window)},
         )
-    )
-    rank = F.when(F.col("_key") == F.col("_tied_key"), F.col("_tied_rank")).otherwise(
-        _add(F.col("_rank"), F.col("_ahead"))
-    )
-    return _with_carry(local, carry).select(*rows.columns, rank.alias(name))
+        rank = F.when(F.col("_key") == F.col("_tied_key"), F.col("_tied_rank")).otherwise(
+            _add(F.col("_rank"), F.col("_ahead"))
+        )
+        return _with_carry(local, _rank_carry(local)).select(*rows.columns, rank.alias(name))
+
+    return _by_group_size(rows, partition_by, in_one_window, in_slices)
 
 
 def with_running_sums(
@@ -75,13 +69,13 @@ def with_running_minima(
 def lower_medians(rows: DataFrame, value: str, by: list[str]) -> DataFrame:
     """Per group, the `value` at position ceil(n / 2) of its n values in ascending order."""
     histogram = rows.groupBy(*by, value).agg(F.count("*").alias("_count"))
-    sizes = rows.groupBy(*by).agg(F.count("*").alias("_size"))
     running = with_running_sums(histogram, {"_so_far": F.col("_count")}, by, [value])
+    sizes = running.groupBy(*by).agg(F.sum("_count").alias("_size"))
     return (
         join_lookup(running, sizes, by)
+        .where((F.col("_so_far") - F.col("_count")) * 2 < F.col("_size"))
         .where(F.col("_so_far") * 2 >= F.col("_size"))
-        .groupBy(*by)
-        .agg(F.min(value).alias(value))
+        .select(*by, value)
     )
 
 
@@ -93,43 +87,53 @@ def _with_running(
     aggregate: Callable[[Column | str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    window = _within_slice(order_by)
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = _compute_in_slices(
-        rows,
-        partition_by,
-        spread_by=order_by,
-        window=window,
-        columns={name: aggregate(value).over(so_far) for name, value in values.items()},
-    )
-    carry = _slice_ends(local, list(values)).select(
-        *_SLICES_OF_GROUP,
-        *(aggregate(name).over(_earlier_slices()).alias(f"_carried_{name}") for name in values),
-    )
-    return _with_carry(local, carry).select(
-        *rows.columns,
-        *(combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name in values),
+    def running(window: WindowSpec) -> dict[str, Column]:
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {name: aggregate(value).over(so_far) for name, value in values.items()}
+
+    def in_one_window(small: DataFrame) -> DataFrame:
+        return small.withColumns(running(_within_group(partition_by, order_by))).select(
+            *rows.columns, *values
+        )
+
+    def in_slices(large: DataFrame) -> DataFrame:
+        window = _within_slice(order_by)
+        local = _compute_in_slices(large, [*partition_by, *order_by], window, running(window))
+        carry = _slice_ends(local, list(values)).select(
+            *_SLICE_OF_GROUP,
+            *(aggregate(name).over(_earlier_slices()).alias(f"_carried_{name}") for name in values),
+        )
+        return _with_carry(local, carry).select(
+            *rows.columns,
+            *(combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name in values),
+        )
+
+    return _by_group_size(rows, partition_by, in_one_window, in_slices)
+
+
+def _by_group_size(
+    rows: DataFrame, partition_by: Columns, if_small: Transform, if_large: Transform
+) -> DataFrame:
+    group = F.struct(*partition_by) if partition_by else F.lit(0)
+    rows = materialize(rows).withColumn("_group", group)
+    large = rows.groupBy("_group").count().where(F.col("count") > MAX_WINDOW_ROWS)
+    if large.isEmpty():
+        return if_small(rows)
+    large = broadcast_if_small(large)
+    return if_small(rows.join(large, "_group", "left_anti")).union(
+        if_large(rows.join(large, "_group", "left_semi"))
     )
 
 
 def _compute_in_slices(
-    rows: DataFrame,
-    partition_by: Columns,
-    spread_by: Columns,
-    window: WindowSpec,
-    columns: Mapping[str, Column],
+    rows: DataFrame, range_by: Columns, window: WindowSpec, columns: Mapping[str, Column]
 ) -> DataFrame:
     """Slice the rows and add the window `columns`.
 
     Spark samples the slice bounds anew on each evaluation, so the result is stored: the carry and
     the rows that it corrects must come from the same slicing.
     """
-    sliced = rows.repartitionByRange(*partition_by, *spread_by).withColumns(
-        {
-            "_slice": F.spark_partition_id(),
-            "_group": F.struct(*partition_by) if partition_by else F.lit(0),
-        }
-    )
+    sliced = rows.repartitionByRange(*range_by).withColumn("_slice", F.spark_partition_id())
     is_last = F.lead("_slice").over(window).isNull()
     return materialize(sliced.withColumns({**columns, "_is_last": is_last}))
 
@@ -145,13 +149,35 @@ def _slice_ends(local: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
+def _rank_carry(local: DataFrame) -> DataFrame:
+    """The rows ahead of each slice, and the key and rank with which the slice before it ended."""
+    slices = _across_slices()
+    same_key = Window.partitionBy("_group", "_key")
+    return (
+        _slice_ends(local, ["_key", "_rank", "_row"])
+        .withColumn("_ahead", F.zeroifnull(F.sum("_row").over(_earlier_slices())))
+        .withColumn("_rank", F.min(F.col("_ahead") + F.col("_rank")).over(same_key))
+        .select(
+            *_SLICE_OF_GROUP,
+            "_ahead",
+            F.lag("_key").over(slices).alias("_tied_key"),
+            F.lag("_rank").over(slices).alias("_tied_rank"),
+        )
+    )
+
+
 def _with_carry(local: DataFrame, carry: DataFrame) -> DataFrame:
     """The carry has at most two rows per shuffle partition, so it is always safe to broadcast."""
-    return local.join(F.broadcast(carry), list(_SLICES_OF_GROUP), "left")
+    return local.join(F.broadcast(carry), _SLICE_OF_GROUP, "left")
+
+
+def _within_group(partition_by: Columns, order_by: Columns) -> WindowSpec:
+    """The hash lets the sort tell groups apart without comparing names that begin alike."""
+    return Window.partitionBy(F.xxhash64("_group"), *partition_by).orderBy(*order_by)
 
 
 def _within_slice(order_by: Columns) -> WindowSpec:
-    return Window.partitionBy(*_SLICES_OF_GROUP).orderBy(*order_by)
+    return Window.partitionBy(*_SLICE_OF_GROUP).orderBy(*order_by)
 
 
 def _across_slices() -> WindowSpec:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from slipbook.operators.joins import join_lookup
 from slipbook.scratch import materialize
+from slipbook.tasks import spread
 
 STRETCH_LENGTH = 32
 
@@ -24,7 +25,8 @@ def one_edit_links(nodes: DataFrame) -> DataFrame:
     rests = F.array_distinct(F.array(text, _without(text, place)))
     first = F.min("node").over(Window.partitionBy("place", "rest"))
     return (
-        nodes.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
+        spread(nodes, "node")
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
         .withColumn("rest", F.explode(rests))
         .select("node", "place", F.unhex(F.sha2("rest", 256)).alias("rest"))
         .select(F.col("node").alias("a"), first.alias("b"))
@@ -73,7 +75,8 @@ def _variant_keys(rows: DataFrame, column: str, deletions: int, overhang: int =
     last_stretch = F.floor((F.length(column) + overhang) / STRETCH_LENGTH).cast("int")
     start = F.col("stretch") * STRETCH_LENGTH + 1
     variants = (
-        rows.select(column, F.explode(F.sequence(F.lit(0), last_stretch)).alias("stretch"))
+        spread(rows.select(column), column)
+        .select(column, F.explode(F.sequence(F.lit(0), last_stretch)).alias("stretch"))
         .withColumn("variant", F.substring(column, start, STRETCH_LENGTH))
         .withColumn("place", F.lit(1))
     )

@@ -7,7 +7,7 @@ from slipbook.catalog import job
 from slipbook.functions.money import ratio, total
 from slipbook.functions.slips import is_open
 from slipbook.operators.components import with_component
-from slipbook.operators.joins import join_lookup
+from slipbook.operators.joins import broadcast_if_small, join_lookup
 from slipbook.operators.ordering import with_running_sums
 from slipbook.plans.ledger import read_open_ledger
 from slipbook.schemas import SLIP_NUMBER, UNIT_KEY
@@ -46,11 +46,11 @@ def largest_debtors(debts: DataFrame, top: int) -> DataFrame:
 
 def debt_classes(debts: DataFrame) -> DataFrame:
     """All debtors by falling debt: class A holds the first 80% of it and class B the next 15%."""
-    debts = materialize(debts.select(*UNIT_KEY, "valor"))
+    debts = debts.select(*UNIT_KEY, "valor")
     ranked = with_running_sums(
         debts, {"posicao": F.lit(1), "acumulado": F.col("valor")}, [], [-F.col("valor"), *UNIT_KEY]
     )
-    owed = debts.agg(F.sum("valor")).scalar()
+    owed = ranked.agg(F.sum("valor")).scalar()
     ahead = F.col("acumulado") - F.col("valor")
     return ranked.withColumn(
         "classe",
@@ -71,14 +71,14 @@ def jointly_billed_groups(slips: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("first"), F.max("node").alias("last"))
         .where(F.col("first") != F.col("last"))
     )
-    links = join_lookup(lines, shared, SLIP_NUMBER).select(
+    links = lines.join(broadcast_if_small(shared), SLIP_NUMBER).select(
         F.col("first").alias("a"), F.col("node").alias("b")
     )
     open_amounts = (
         slips.where(is_open()).distinct().groupBy(SLIP_NUMBER).agg(F.sum("valor").alias("valor"))
     )
     booked = (
-        join_lookup(lines, open_amounts, SLIP_NUMBER)
+        lines.join(broadcast_if_small(open_amounts), SLIP_NUMBER)
         .groupBy(SLIP_NUMBER, "valor")
         .agg(F.min("node").alias("node"))
         .groupBy("node")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slipbook.catalog import job
 from slipbook.functions.money import or_zero, total
 from slipbook.functions.slips import is_open, is_reportable, is_settled_or_open
-from slipbook.operators.joins import join_lookup
+from slipbook.operators.joins import broadcast_if_small, join_lookup
 from slipbook.plans.entries import condominiums_by_entry, read_entries
 from slipbook.plans.ledger import in_registered_units
 from slipbook.plans.reports.per_entry import slip_detail
@@ -60,9 +60,9 @@ def open_amount_bridge(billing: Billing, entries: DataFrame) -> DataFrame:
     takes in longer names that contain the entry (`outros_condominios`).
     """
     open_slips = billing.slips.where(is_open())
-    open_lines = join_lookup(
-        billing.lines, open_slips.select(SLIP_NUMBER).distinct(), SLIP_NUMBER, "left_semi"
-    )
+    open_numbers = broadcast_if_small(open_slips.select(SLIP_NUMBER).distinct())
+    open_lines = materialize(billing.lines.join(open_numbers, SLIP_NUMBER, "left_semi"))
+    billing = replace(billing, slips=open_slips, lines=open_lines)
     consolidated = (
         open_unit_figures(billing, entries)
         .groupBy(F.col("condominio").alias("entrada"))
@@ -70,7 +70,7 @@ def open_amount_bridge(billing: Billing, entries: DataFrame) -> DataFrame:
     )
     is_own = F.col("condominio") == F.col("entrada")
     detailed = (
-        slip_detail(replace(billing, slips=open_slips, lines=open_lines), entries)
+        slip_detail(billing, entries)
         .groupBy("entrada")
         .agg(total("valor", where=is_own).alias("own"), total("valor").alias("detailed"))
     )

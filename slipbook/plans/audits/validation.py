@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from slipbook.catalog import job
 from slipbook.functions.dates import PLAUSIBLE_DATES, YEAR_FIRST_MONTH
 from slipbook.functions.slips import is_paid
-from slipbook.operators.joins import join_lookup
+from slipbook.operators.joins import broadcast_if_small
 from slipbook.schemas import SLIP_COLUMNS, SLIP_NUMBER
 from slipbook.scratch import new_folder
 from slipbook.sinks.tables import VersionedTable
@@ -43,7 +43,7 @@ def with_faults(slips: DataFrame) -> DataFrame:
         .where(F.col("variants") > 1)
     )
     reasons = F.concat_ws(",", *(F.when(broken, name) for name, broken in _faults().items()))
-    checked = join_lookup(slips, conflicts, SLIP_NUMBER, "left")
+    checked = slips.join(broadcast_if_small(conflicts), SLIP_NUMBER, "left")
     return checked.select(*SLIP_COLUMNS, reasons.alias("motivos"))
 
 

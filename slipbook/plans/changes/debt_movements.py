@@ -22,7 +22,7 @@ def debt_movements(billing: Billing, entries: DataFrame, changes: DataFrame) ->
     states = before.withColumn("after", F.lit(False)).unionByName(
         after.withColumn("after", F.lit(True))
     )
-    per_unit = figures_per_unit(states, billing.lines, also_by=["after"])
+    per_unit = figures_per_unit(states, billing.lines, also_by=["after"], few_slips=True)
     figures = under_names(per_unit, listed_units(billing, entries), also_by=["after"])
 
     is_after, slips = F.col("after"), F.col("boletos_em_aberto")

@@ -29,8 +29,11 @@ def latest_changes(changes: DataFrame, also_by: Sequence[str] = ()) -> DataFrame
 def apply_changes(slips: DataFrame, changes: DataFrame) -> DataFrame:
     """The slips after the changes: a number's latest change replaces or removes all its rows."""
     latest = latest_changes(changes.select(*SLIP_COLUMNS, "seq", "operacao"))
-    untouched = join_lookup(slips, latest, SLIP_NUMBER, "left_anti")
-    return untouched.unionByName(latest.where(~is_delete()).select(*SLIP_COLUMNS))
+    return _untouched(slips, changes).unionByName(latest.where(~is_delete()).select(*SLIP_COLUMNS))
+
+
+def _untouched(slips: DataFrame, changes: DataFrame) -> DataFrame:
+    return join_lookup(slips, changes.select(SLIP_NUMBER).distinct(), SLIP_NUMBER, "left_anti")
 
 
 class SlipTable:
@@ -56,9 +59,8 @@ class SlipTable:
         """Store the merged slips as a new version; readers see the old one until that is done."""
         stored = self._table.read()
         log = stored.dropna(subset="seq").unionByName(changes.select(*stored.columns))
-        latest = latest_changes(log)
-        untouched = join_lookup(stored, latest, SLIP_NUMBER, "left_anti")
-        self._table.commit(untouched.unionByName(latest))
+        untouched = _untouched(stored.where(F.col("seq").isNull()), changes)
+        self._table.commit(untouched.unionByName(latest_changes(log)))
 
     def read(self) -> DataFrame:
         """The current slips, with `seq` null for those that never changed."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from slipbook.functions.money import total
 from slipbook.functions.slips import due_month, is_open, is_reportable
-from slipbook.operators.joins import counted, join_counted, join_lookup
+from slipbook.operators.joins import broadcast_if_small, counted, join_counted, join_lookup
 from slipbook.schemas import SLIP_NUMBER, UNIT_KEY
 from slipbook.sources.tables import Billing, read_billing
 
@@ -41,7 +41,7 @@ def open_ledger(billing: Billing) -> DataFrame:
 
     Few slips are open, so it is cheaper to find their account lines first and collapse only those.
     """
-    open_slips = billing.slips.where(is_open()).distinct()
+    open_slips = broadcast_if_small(billing.slips.where(is_open()).distinct())
     return in_registered_units(billing.lines.join(open_slips, SLIP_NUMBER).distinct(), billing)
 
 
@@ -78,8 +78,9 @@ def named_slips(billing: Billing, selected: DataFrame) -> DataFrame:
     Reports know a condominium by its name, so ids that share a name share their unit numbers.
     """
     names = [column for column in selected.columns if column not in ("idcond", "copies")]
+    units = broadcast_if_small(named_units(billing.units, selected).drop("copies"))
     lines = (
-        join_lookup(billing.lines, named_units(billing.units, selected), UNIT_KEY)
+        billing.lines.join(units, UNIT_KEY)
         .select(SLIP_NUMBER, *names, F.col("numloja").alias("unidade"))
         .distinct()
     )

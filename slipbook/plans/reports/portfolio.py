@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from slipbook.catalog import job
 from slipbook.functions.money import format_currency, format_percent, or_zero, percent, total
 from slipbook.functions.slips import excess, is_open, is_paid, is_reportable
-from slipbook.operators.joins import join_lookup
+from slipbook.operators.joins import broadcast_if_small, splittable
 from slipbook.operators.ordering import with_rank
 from slipbook.plans.entries import listed_condominiums, read_entries
 from slipbook.plans.ledger import named_slips, named_units
@@ -67,10 +67,16 @@ def multiplied(figures: DataFrame, factor: str) -> DataFrame:
     return figures.withColumns({name: F.col(name) * F.col(factor) for name in FIGURES})
 
 
-def figures_per_unit(slips: DataFrame, lines: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
-    """The figures of each billed (`idcond`, `numloja`), a slip counting once per account line."""
+def figures_per_unit(
+    slips: DataFrame, lines: DataFrame, also_by: Sequence[str] = (), few_slips: bool = False
+) -> DataFrame:
+    """The figures of each billed (`idcond`, `numloja`), a slip counting once per account line.
+
+    `few_slips` says that it is worth checking whether they are few enough to broadcast.
+    """
     per_number = slip_figures(slips, [*also_by, SLIP_NUMBER])
-    return add_up(join_lookup(lines, per_number, SLIP_NUMBER), [*also_by, *UNIT_KEY])
+    per_number = broadcast_if_small(per_number) if few_slips else splittable(per_number)
+    return add_up(lines.join(per_number, SLIP_NUMBER), [*also_by, *UNIT_KEY])
 
 
 def under_names(figures: DataFrame, units: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
@@ -101,7 +107,7 @@ def unit_figures(
 
 def open_unit_figures(billing: Billing, entries: DataFrame) -> DataFrame:
     """`unit_figures` over the open slips alone, which is all that a list of debtors needs."""
-    figures = figures_per_unit(billing.slips.where(is_open()), billing.lines)
+    figures = figures_per_unit(billing.slips.where(is_open()), billing.lines, few_slips=True)
     return under_names(figures, listed_units(billing, entries))
 
 

@@ -1,7 +1,10 @@
 """The input tables, stored as `{data_dir}/{table}.parquet`: one file or a folder of files."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,5 +52,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_billing(spark: SparkSession, data_dir: str) -> Billing:
-    """The four billing tables, checked against their schemas."""
-    return Billing(*(read_table(spark, data_dir, table) for table in BILLING_TABLES))
+    """The four billing tables, checked against their schemas. Their files are listed at once."""
+    read = inheritable_thread_target(spark)(partial(read_table, spark, data_dir))
+    with ThreadPoolExecutor() as pool:
+        return Billing(*pool.map(read, BILLING_TABLES))

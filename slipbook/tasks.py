@@ -1,4 +1,4 @@
-"""Runs the library's few Python helpers inside Spark tasks."""
+"""Shares work out over Spark tasks, and runs the library's few Python helpers inside them."""
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
@@ -10,6 +10,15 @@ from pyspark.sql import DataFrame
 Batches = Iterable[pa.RecordBatch]
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Share `rows` out over all cores, ahead of a step that costs far more than their size suggests."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
+    return rows.repartition(max(cores, configured) if may_grow else cores, key)
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` with the code sent along, so that executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
