@@ -11,6 +11,8 @@ class Folder:
     """A folder, seen through the Hadoop configuration of the session."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._hadoop_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -56,10 +58,10 @@ class Folder:
             raise FileExistsError(f"{self.uri}/{name}")
 
     @contextmanager
-    def temporary_child(self) -> Iterator[str]:
-        """A path with a new random name in the folder; what is written there is then removed."""
-        child = self._hadoop_path(self._path, f"temporary-{uuid.uuid4().hex}")
+    def temporary_child(self, prefix: str) -> Iterator["Folder"]:
+        """A subfolder with a new random name, which is removed again with all that it holds."""
+        child = Folder(self._spark, f"{self.path}/{prefix}-{uuid.uuid4().hex}")
         try:
-            yield child.toString()
+            yield child
         finally:
-            self._files.delete(child, True)
+            self._files.delete(child._path, True)

@@ -45,8 +45,13 @@ def month_start(day: date, months_later: int = 0) -> date:
 
 
 def month_starts(after: date, until: date) -> list[date]:
-    """The first days of months that come after one day, up to and including another."""
+    """The first days of months that come after one day, up to and including another.
+
+    They mark the ends of monthly steps, so there must be at least two.
+    """
     months = (until.year - after.year) * 12 + until.month - after.month
+    if months < 2:
+        raise ValueError(f"there are fewer than two month starts after {after} until {until}")
     return [month_start(after, later) for later in range(1, months + 1)]
 
 

@@ -71,6 +71,16 @@ def due_month() -> Column:
     return F.trunc("datavencimento", "month")
 
 
+def is_overpaid() -> Column:
+    """The paid amount exceeds the billed one, if only by a fraction of a cent."""
+    return F.col("valorpagamento") > F.col("valor")
+
+
+def is_underpaid() -> Column:
+    """The paid amount falls short of the billed one."""
+    return F.col("valorpagamento") < F.col("valor")
+
+
 def excess() -> Column:
     """Amount paid minus amount billed, unrounded."""
     return F.col("valorpagamento") - F.col("valor")
@@ -90,8 +100,8 @@ def payment_kind() -> Column:
     """Whether the slip was overpaid, underpaid or paid exactly, down to fractions of a cent."""
     return (
         F.when(~is_settled(), KIND_UNPAID)
-        .when(excess() > 0, KIND_OVERPAID)
-        .when(excess() < 0, KIND_UNDERPAID)
+        .when(is_overpaid(), KIND_OVERPAID)
+        .when(is_underpaid(), KIND_UNDERPAID)
         .otherwise(KIND_EXACT)
     )
 

@@ -1,112 +1,131 @@
-"""How much of what is open will never be paid: a provision matrix learned from the past.
+"""How much of what is open will never be paid, by the roll-rate method.
 
-The slips that were unpaid on some days at least a year ago are classed by their age then and by
-how long their unit had paid nothing. The share of a class that is still open today is its loss
-rate, and today's open slips are provided for at the rate of their class.
+At each month start an unpaid slip is in a risk class, set by its age and by how long its unit has
+paid nothing. The past shows how often slips of a class were paid within the month and how often
+they rolled on to each other class. Repeating those moves gives the chance that a slip is still
+unpaid when the claim is given up, though no slip has been watched for that long.
 """
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipbook.catalog import job
-from slipbook.defaults import AS_OF
-from slipbook.functions.dates import month_start
+from slipbook.defaults import AS_OF, HISTORY_START
+from slipbook.functions.dates import month_starts
 from slipbook.functions.money import ratio, total
 from slipbook.functions.slips import is_open
-from slipbook.operators.joins import join_lookup
-from slipbook.plans.arrears.aging import age_band
+from slipbook.operators.joins import broadcast_if_small
 from slipbook.plans.ledger import read_ledger
 from slipbook.schemas import UNIT_KEY
 from slipbook.scratch import materialize
 
-LOOK_BACK_MONTHS = (12, 15, 18)
-SILENCE_STEPS_DAYS = (45, 120, 270)
+GIVEN_UP_AFTER_MONTHS = 60
 DAYS_ISSUED_BEFORE_DUE = 20
 
-# A rate seen on few slips is drawn towards that of the wider class, as if by this many more slips.
+AGE_STEPS_DAYS = (0, 30, 60, 90, 180, 360, 720)
+SILENCE_STEPS_DAYS = (45, 120, 270)
+AGE_BANDS, SILENCE_BANDS = len(AGE_STEPS_DAYS) + 1, len(SILENCE_STEPS_DAYS) + 1
+CLASSES = AGE_BANDS * SILENCE_BANDS
+
+# A rate seen on few slips is drawn towards that of its age band, as if by this many more slips.
 PRIOR_WEIGHT = 20
 
 
-def exposures(ledger: DataFrame, days: list[date]) -> DataFrame:
-    """The slips that were unpaid on each `day`, with their class then and if they are `still_open`.
+def unpaid_slips(ledger: DataFrame, days: list[date]) -> DataFrame:
+    """The slips that were unpaid on each `day`, with their `risk_class` then.
 
-    A class is an age band (`faixa`) and the number of `SILENCE_STEPS_DAYS` since the unit last paid.
+    `next_class` is their class on the next of the `days`; null if they were paid before it.
     """
-    paid_on, day = F.col("datapagamento"), F.col("day")
+    paid_on, index = F.col("datapagamento"), F.col("index")
     last_payments = ledger.groupBy(*UNIT_KEY).agg(
-        F.array(*(F.max(F.when(paid_on < each, paid_on)) for each in days)).alias("last_payments")
+        F.array(*(F.max(F.when(paid_on < day, paid_on)) for day in days)).alias("last_payments")
     )
-    unpaid = ledger.select("*", F.posexplode(F.lit(days)).alias("index", "day")).where(
-        is_open() | (paid_on >= day)
-    )
-    silent_days = F.datediff(day, F.col("last_payments")[F.col("index")])
-    silence = sum(F.coalesce(silent_days > step, F.lit(True)).cast("int") for step in SILENCE_STEPS_DAYS)
-    return join_lookup(unpaid, last_payments, UNIT_KEY).select(
-        *UNIT_KEY,
-        "day",
-        "datavencimento",
-        "valor",
-        age_band(F.datediff(day, "datavencimento")).alias("faixa"),
-        silence.alias("silence"),
-        is_open().alias("still_open"),
+
+    def is_unpaid(day: Column) -> Column:
+        return (is_open() & day.isNotNull()) | (paid_on >= day)
+
+    def risk_class(at: Column) -> Column:
+        day = F.get(F.lit(days), at)
+        age = _band(F.zeroifnull(F.datediff(day, "datavencimento")), AGE_STEPS_DAYS)
+        last_paid = F.coalesce(F.get("last_payments", at), "datavencimento", day)
+        silence = _band(F.datediff(day, last_paid), SILENCE_STEPS_DAYS)
+        return F.when(is_unpaid(day), age * SILENCE_BANDS + silence)
+
+    return (
+        ledger.join(broadcast_if_small(last_payments), UNIT_KEY)
+        .select("*", F.posexplode(F.lit(days)).alias("index", "day"))
+        .where(is_unpaid(F.col("day")))
+        .withColumns({"risk_class": risk_class(index), "next_class": risk_class(index + 1)})
+        .drop("index", "last_payments")
     )
 
 
-def past_exposures(ledger: DataFrame, as_of: date) -> DataFrame:
-    """The `exposures` to learn from: those of slips that had been issued on the look-back days."""
-    days = [month_start(as_of, -months) for months in LOOK_BACK_MONTHS]
-    issued = F.datediff("datavencimento", "day") <= DAYS_ISSUED_BEFORE_DUE
-    return exposures(ledger, days).where(issued)
+def _band(days: Column, steps: tuple[int, ...]) -> Column:
+    return sum((days > step).cast("int") for step in steps)
 
 
-def with_loss_rate(current: DataFrame, past: DataFrame) -> DataFrame:
-    """Add to the `current` exposures the `loss_rate` that their class had in the `past` ones."""
-    counts = materialize(
-        past.groupBy("faixa", "silence").agg(
-            F.count("*").alias("slips"), F.count_if("still_open").alias("lost")
-        )
-    )
-    lost, slips = F.zeroifnull(F.sum("lost")), F.zeroifnull(F.sum("slips"))
-    rated = current.withColumn("loss_rate", counts.agg((lost + 1) / (slips + 2)).scalar())
-    for level in (["faixa"], ["faixa", "silence"]):
-        # There are a few dozen classes, whatever the size of the ledger.
-        seen = F.broadcast(counts.groupBy(*level).agg(lost.alias("lost"), slips.alias("slips")))
-        rated = rated.join(seen, level, "left").withColumn("loss_rate", _drawn_towards("loss_rate"))
-        rated = rated.drop("lost", "slips")
-    return rated
-
-
-def _drawn_towards(prior: str) -> Column:
-    return (F.zeroifnull("lost") + PRIOR_WEIGHT * F.col(prior)) / (
-        F.zeroifnull("slips") + PRIOR_WEIGHT
-    )
+def learn_roll_rates(ledger: DataFrame, since: date, as_of: date) -> np.ndarray:
+    """The monthly chance of rolling from each class (row) to each other; the rest is paid.
+
+    Only what was known on `as_of` is used. The ledger must be complete from `since` on: where paid
+    slips have been archived, the rest look as if nobody ever paid.
+    """
+    days = month_starts(after=since, until=as_of)
+    was_issued = F.datediff("datavencimento", "day") <= DAYS_ISSUED_BEFORE_DUE
+    watched = unpaid_slips(ledger, days).where(was_issued & (F.col("day") < days[-1]))
+    seen, rolled = np.zeros(CLASSES), np.zeros((CLASSES, CLASSES))
+    for start, end, slips in watched.groupBy("risk_class", "next_class").count().collect():
+        seen[start] += slips
+        if end is not None:
+            rolled[start, end] = slips
+
+    stayed = rolled.sum(axis=1, keepdims=True)
+    destinations = np.where(stayed > 0, rolled / np.maximum(stayed, 1), np.eye(CLASSES))
+    return _chances_of_staying_unpaid(stayed, seen)[:, None] * destinations
+
+
+def _chances_of_staying_unpaid(stayed: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """An age band that was never seen is taken to behave like the one before it."""
+    chances, band_chance = [], 1.0
+    for band_stayed, band_seen in zip(stayed.reshape(AGE_BANDS, -1), seen.reshape(AGE_BANDS, -1)):
+        if band_seen.any():
+            band_chance = band_stayed.sum() / band_seen.sum()
+        chances.extend((band_stayed + PRIOR_WEIGHT * band_chance) / (band_seen + PRIOR_WEIGHT))
+    return np.array(chances)
+
+
+def loss_rate(roll_rates: np.ndarray, months: int) -> Column:
+    """The chance that a slip of some `risk_class` is still unpaid so many `months` later."""
+    rates = np.linalg.matrix_power(roll_rates, months).sum(axis=1).clip(0, 1)
+    return F.get(F.lit(rates.tolist()), "risk_class")
 
 
-def unit_provisions(ledger: DataFrame, as_of: date) -> DataFrame:
-    """Per unit, the open slips, their amount and the part of it that is expected to be lost.
+def unit_provisions(ledger: DataFrame, since: date, as_of: date, months: int) -> DataFrame:
+    """Per unit, the open slips, their amount and the part that `months` will not bring in.
 
     Slips without a positive amount are no claim, and are left out.
     """
     ledger = materialize(
         ledger.select(*UNIT_KEY, "situacao", "datavencimento", "datapagamento", "valor")
     )
-    claims = exposures(ledger, [as_of]).where(F.col("still_open") & (F.col("valor") > 0))
-    expected_loss = F.col("valor") * F.col("loss_rate").cast("decimal(7,6)")
+    rate = loss_rate(learn_roll_rates(ledger, since, as_of), months).cast("decimal(7,6)")
     return (
-        with_loss_rate(claims, past_exposures(ledger, as_of))
+        unpaid_slips(ledger, [as_of])
+        .where(is_open() & (F.col("valor") > 0))
         .groupBy(*UNIT_KEY)
         .agg(
             F.count("*").alias("boletos"),
             total("valor").alias("valor_em_aberto"),
-            total(expected_loss).alias("provisao"),
+            total(F.col("valor") * rate).alias("provisao"),
         )
     )
 
 
 def condominium_provisions(units: DataFrame) -> DataFrame:
-    """`unit_provisions` added up per condominium, with the share of the open amount provided for."""
+    """`unit_provisions` added up per condominium, with the share that is provided for."""
     return (
         units.groupBy("idcond")
         .agg(
@@ -121,8 +140,14 @@ def condominium_provisions(units: DataFrame) -> DataFrame:
 
 @job
 def estimate_bad_debt(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, per_unit: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: date = HISTORY_START,
+    as_of: date = AS_OF,
+    months: int = GIVEN_UP_AFTER_MONTHS,
+    per_unit: bool = False,
 ) -> DataFrame:
     """The provision for open amounts that will never be paid, per condominium or per unit."""
-    units = unit_provisions(read_ledger(spark, data_dir), as_of)
+    units = unit_provisions(read_ledger(spark, data_dir), since, as_of, months)
     return units if per_unit else condominium_provisions(units)

@@ -17,7 +17,6 @@ from slipbook.scratch import materialize
 
 GRACE_DAYS = 30
 DELAY_RANGE = (-10, 90)
-RISK_WITHOUT_HISTORY = 0.5
 
 
 def late_payment_examples(ledger: DataFrame) -> DataFrame:
@@ -91,21 +90,21 @@ def late_payment_risk(ledger: DataFrame, first_month: date, last_month: date) ->
     """The examples from `first_month` to `last_month`, each with its predicted `risco`.
 
     A logistic regression is trained on earlier months. The month just before `first_month` is left
-    out, because its thirty days had not run out when scoring began.
+    out, because its thirty days had not run out when scoring began. If the past shows only one
+    outcome, or none, all examples get the same risk by Laplace's rule of succession.
     """
-    examples = materialize(
-        late_payment_examples(ledger).withColumn("features", array_to_vector("features"))
-    )
+    examples = materialize(late_payment_examples(ledger))
+    examples = examples.withColumn("features", array_to_vector("features"))
     training = examples.where(F.col("mes") < month_start(first_month, -1))
     scored = examples.where(F.col("mes").between(first_month, last_month))
-    if training.isEmpty():
-        risk = F.lit(RISK_WITHOUT_HISTORY)
-    else:
-        outcomes = {"ml_attr": {"type": "binary"}}
-        label = F.col("atrasou").cast("double").alias("label", metadata=outcomes)
+    late, seen = training.agg(F.count_if("atrasou"), F.count("*")).first()
+    if 0 < late < seen:
+        label = F.col("atrasou").cast("double").alias("label")
         learner = LogisticRegression(family="binomial", regParam=1e-4, maxIter=30, tol=1e-4)
         scored = learner.fit(training.select("features", label)).transform(scored)
         risk = vector_to_array("probability")[1]
+    else:
+        risk = F.lit((late + 1) / (seen + 2))
     return scored.select(*UNIT_KEY, "mes", "atrasou", risk.alias("risco"))
 
 
@@ -114,8 +113,15 @@ def predict_late_payment(
     spark: SparkSession,
     data_dir: str,
     *,
-    first_month: date = month_start(AS_OF, -5),
-    last_month: date = month_start(AS_OF, -2),
+    as_of: date = AS_OF,
+    months_back: int = 5,
+    months: int = 4,
 ) -> DataFrame:
-    """Each unit's risk, known before a month starts, of paying it over thirty days late or never."""
+    """Each unit's risk, known before a month starts, of paying it over thirty days late or never.
+
+    By default the last months whose outcome is known are scored, which shows how good the model is.
+    With `months_back` 0, scoring starts with the current month.
+    """
+    first_month = month_start(as_of, -months_back)
+    last_month = month_start(first_month, months - 1)
     return late_payment_risk(read_ledger(spark, data_dir), first_month, last_month)

@@ -69,8 +69,13 @@ def forecast_monthly_receipts(
     spark: SparkSession,
     data_dir: str,
     *,
-    first_month: date = month_start(AS_OF, -4),
+    as_of: date = AS_OF,
+    months_back: int = 4,
     months: int = 3,
 ) -> DataFrame:
-    """Each condominium's forecast cash receipts by month, beside what actually came in."""
-    return receipts_forecast(read_ledger(spark, data_dir), first_month, months)
+    """Each condominium's forecast cash receipts by month, beside what actually came in.
+
+    By default past months are forecast, which shows how good the model is. With `months_back` 0,
+    the forecast starts with the current month.
+    """
+    return receipts_forecast(read_ledger(spark, data_dir), month_start(as_of, -months_back), months)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, DecimalType, StringType, StructType
 
 from slipbook.scratch import materialize
 from slipbook.tasks import spread
@@ -22,26 +22,35 @@ def splittable(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_MORE_PARTITIONS_THAN_ANY_SHUFFLE)
 
 
+def never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting exploded rows, which it sizes by the few that they came from."""
+    return exploded.hint("merge")
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute `rows` and measure them: marked for broadcast if they are small, else `splittable`.
 
     This is for a join side that filters have shrunk. Left to itself, Spark only learns that such a
-    side is small after it has shuffled the large one.
+    side is small after it has shuffled the large one. A session that forbids broadcasts is obeyed.
     """
-    rows = materialize(rows)
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return splittable(rows)
+    rows = materialize(rows)
     size = rows.agg(F.sum(_bytes_of(F.struct("*"), rows.schema))).first()[0] or 0
     return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else splittable(rows)
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:
-    """About what a scalar, or a struct of scalars, takes up in one of Spark's rows."""
+    """A little more than what a value takes up in one of Spark's rows."""
+    slot = F.lit(16).cast("long")
     if isinstance(kind, StructType):
-        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(8))
-    if isinstance(kind, StringType):
-        return F.zeroifnull(F.octet_length(value)) + 16
-    return F.lit(16)
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        size = F.aggregate(value, slot, lambda size, item: size + _bytes_of(item, kind.elementType))
+        return F.coalesce(size, slot)
+    if isinstance(kind, StringType | BinaryType):
+        return F.zeroifnull(F.octet_length(value)) + slot
+    return F.lit(24 if isinstance(kind, DecimalType) else 8)
 
 
 def join_lookup(
@@ -67,27 +76,29 @@ def join_counted(left: DataFrame, right: DataFrame, on: str | list[str]) -> Data
     return joined.select(*joined.drop("copies", "_right_copies").columns, copies)
 
 
-def join_containing(texts: DataFrame, text: str, fragments: DataFrame, fragment: str) -> DataFrame:
-    """Pair each row of `texts` with each row of `fragments` whose fragment its text contains.
+def join_containing(
+    texts: DataFrame, text: Column, fragments: DataFrame, fragment: Column
+) -> DataFrame:
+    """Pair each row of `texts` with each row of `fragments` whose `fragment` its `text` contains.
 
     Matching is literal. Each text is cut into its pieces of the lengths that fragments have, and
     the pieces are equi-joined to the fragments by hash, so no text meets a fragment that it does
     not contain. The list of lengths that tasks share is no longer than the longest fragment.
     """
-    lengths = fragments.agg(F.collect_set(F.length(fragment))).scalar()
+    hashed = broadcast_if_small(fragments.withColumn("_hash", F.xxhash64(fragment)))
+    start, length = F.col("_start"), F.col("_length")
     pieces = (
-        spread(texts, text)
-        .withColumn("_lengths", lengths)
+        spread(texts, *texts.columns)
+        .withColumn("_lengths", fragments.agg(F.collect_set(F.length(fragment))).scalar())
         .select(*texts.columns, F.explode("_lengths").alias("_length"))
-        .where(F.col("_length") <= F.length(text))
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(text) - F.col("_length") + 1)))
-        .withColumn("_hash", F.xxhash64(F.substring(text, F.col("_start"), F.col("_length"))))
-    )
-    is_first_occurrence = (F.instr(text, F.col(fragment)) == F.col("_start")) & (
-        F.length(fragment) == F.col("_length")
+        .where(length <= F.length(text))
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(text) - length + 1)))
+        .withColumn("_hash", F.xxhash64(F.substring(text, start, length)))
     )
+    is_first_occurrence = (F.instr(text, fragment) == start) & (F.length(fragment) == length)
     return (
-        pieces.join(fragments.withColumn("_hash", F.xxhash64(fragment)), "_hash")
+        never_broadcast(pieces)
+        .join(hashed, "_hash")
         .where(is_first_occurrence)
         .select(*fragments.columns, *texts.columns)
     )

@@ -11,8 +11,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from slipbook.operators.joins import broadcast_if_small, join_lookup
+from slipbook.operators.joins import join_lookup
 from slipbook.scratch import materialize
+from slipbook.tasks import shuffle_partitions
 
 Columns = Sequence[Column | str]
 Transform = Callable[[DataFrame], DataFrame]
@@ -116,13 +117,21 @@ def _by_group_size(
 ) -> DataFrame:
     group = F.struct(*partition_by) if partition_by else F.lit(0)
     rows = materialize(rows).withColumn("_group", group)
-    large = rows.groupBy("_group").count().where(F.col("count") > MAX_WINDOW_ROWS)
-    if large.isEmpty():
+    if not partition_by:
+        return if_large(rows) if rows.count() > MAX_WINDOW_ROWS else if_small(rows)
+    large = _large_groups(rows)
+    if not large:
         return if_small(rows)
-    large = broadcast_if_small(large)
-    return if_small(rows.join(large, "_group", "left_anti")).union(
-        if_large(rows.join(large, "_group", "left_semi"))
-    )
+    is_large = F.xxhash64("_group").isin(large)
+    return if_small(rows.where(~is_large)).union(if_large(rows.where(is_large)))
+
+
+def _large_groups(rows: DataFrame) -> list[int]:
+    """The hashes of the groups that outweigh an average partition, so at most one for each."""
+    sizes = rows.groupBy(F.xxhash64("_group").alias("hash")).count()
+    average = sizes.agg(F.sum("count") / shuffle_partitions(rows.sparkSession)).scalar()
+    large = sizes.where(F.col("count") > F.greatest(average, F.lit(MAX_WINDOW_ROWS)))
+    return [group.hash for group in large.collect()]
 
 
 def _compute_in_slices(

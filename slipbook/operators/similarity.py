@@ -7,7 +7,7 @@ texts can be brought together by an equi-join on their deletion variants.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slipbook.operators.joins import join_lookup
+from slipbook.operators.joins import broadcast_if_small, join_lookup, never_broadcast
 from slipbook.scratch import materialize
 from slipbook.tasks import spread
 
@@ -42,24 +42,22 @@ def within_edit_distance(probes: DataFrame, texts: DataFrame, limit: int) -> Dat
     ending thus produces no candidates. Candidates are then measured on the whole texts.
     """
     probe_keys = _variant_keys(probes, "probe", limit)
-    hits = materialize(
-        join_lookup(
-            _variant_keys(texts, "text", limit, overhang=limit),
-            probe_keys.select("key").distinct(),
-            "key",
-            "left_semi",
-        ).drop("stretch")
-    )
+    text_keys = _variant_keys(texts, "text", limit, overhang=limit).drop("stretch")
+    wanted = broadcast_if_small(probe_keys.select("key").distinct())
+    hits = materialize(never_broadcast(text_keys).join(wanted, "key", "left_semi"))
     crowds = hits.groupBy("key").agg(F.count("*").alias("crowd"))
     quietest = (
-        join_lookup(probe_keys, crowds, "key", "left")
+        join_lookup(never_broadcast(probe_keys), crowds, "key", "left")
         .groupBy("probe", "stretch")
-        .agg(F.sum(F.coalesce("crowd", F.lit(0))).alias("crowd"))
+        .agg(
+            F.zeroifnull(F.sum("crowd")).alias("crowd"),
+            F.collect_set(F.when(F.col("crowd") > 0, F.col("key"))).alias("keys"),
+        )
         .groupBy("probe")
-        .agg(F.min(F.struct("crowd", "stretch"))["stretch"].alias("stretch"))
+        .agg(F.explode(F.min_by("keys", F.struct("crowd", "stretch"))).alias("key"))
     )
     return (
-        probe_keys.join(quietest, ["probe", "stretch"])
+        never_broadcast(quietest)
         .join(hits, "key")
         .select("probe", "text", F.levenshtein("probe", "text", limit).alias("distance"))
         .where(F.col("distance") >= 0)

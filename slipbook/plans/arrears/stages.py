@@ -24,8 +24,6 @@ DAYS_PER_STAGE = 30
 
 def stage_moves(ledger: DataFrame, days: list[date]) -> DataFrame:
     """Each unit's stage on each of `days` but the last (`mes`, `de`) and on the next (`para`)."""
-    if len(days) < 2:
-        raise ValueError("stage movements need a period with at least two month starts")
     oldest_overdue = [F.min(F.when(is_overdue_on(day), F.col("datavencimento"))) for day in days]
     calendar, index = F.lit(days), F.col("index")
     return (

@@ -11,10 +11,8 @@ from slipbook.functions.slips import is_open, is_reportable, is_settled_or_open
 from slipbook.operators.joins import broadcast_if_small, join_lookup
 from slipbook.plans.entries import condominiums_by_entry, read_entries
 from slipbook.plans.ledger import in_registered_units
-from slipbook.plans.reports.per_entry import slip_detail
-from slipbook.plans.reports.portfolio import open_unit_figures
+from slipbook.plans.reports.per_entry import entry_slips
 from slipbook.schemas import SLIP_NUMBER, UNIT_KEY
-from slipbook.scratch import materialize
 from slipbook.sources.tables import Billing, read_billing
 
 # Why a slip is left out, by the number of steps that its best account line gets past.
@@ -62,27 +60,20 @@ def open_amount_bridge(billing: Billing, entries: DataFrame) -> DataFrame:
     """
     open_slips = billing.slips.where(is_open())
     open_numbers = broadcast_if_small(open_slips.select(SLIP_NUMBER).distinct())
-    open_lines = materialize(billing.lines.join(open_numbers, SLIP_NUMBER, "left_semi"))
-    billing = replace(billing, slips=open_slips, lines=open_lines)
-    consolidated = (
-        open_unit_figures(billing, entries)
-        .groupBy(F.col("condominio").alias("entrada"))
-        .agg(F.sum("valor_total_em_aberto").alias("consolidated"))
-    )
+    open_lines = billing.lines.join(open_numbers, SLIP_NUMBER, "left_semi")
     is_own = F.col("condominio") == F.col("entrada")
-    detailed = (
-        slip_detail(billing, entries)
+    amounts = {
+        "aberto_consolidado": F.when(is_own, F.col("valor") * F.col("copies")),
+        "repeticoes": F.when(is_own, F.col("valor") * (F.col("copies") - 1)),
+        "outros_condominios": F.when(~is_own, F.col("valor")),
+        "aberto_detalhado": F.col("valor"),
+    }
+    sums = (
+        entry_slips(replace(billing, slips=open_slips, lines=open_lines), entries)
         .groupBy("entrada")
-        .agg(total("valor", where=is_own).alias("own"), total("valor").alias("detailed"))
-    )
-    both = entries.join(consolidated, "entrada", "left").join(detailed, "entrada", "left")
-    return both.select(
-        "entrada",
-        or_zero("consolidated").alias("aberto_consolidado"),
-        (or_zero("consolidated") - or_zero("own")).alias("repeticoes"),
-        (or_zero("detailed") - or_zero("own")).alias("outros_condominios"),
-        or_zero("detailed").alias("aberto_detalhado"),
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     )
+    return entries.join(sums, "entrada", "left").withColumns({n: or_zero(n) for n in amounts})
 
 
 def merged_units(billing: Billing, entries: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ class SlipTable:
 
     def exists(self) -> bool:
         """Whether an extract has been loaded."""
-        return bool(self._table.numbers())
+        return self._table.exists()
 
     def load(self, slips: DataFrame) -> None:
         """Start from a full extract."""

@@ -15,10 +15,10 @@ from slipbook.catalog import job
 from slipbook.defaults import AS_OF
 from slipbook.functions.dates import PLAUSIBLE_DATES, parse_billing_month
 from slipbook.functions.slips import due_month, is_open, is_paid, is_reportable
-from slipbook.operators.joins import join_lookup
+from slipbook.operators.joins import broadcast_if_small, join_lookup
 from slipbook.operators.ordering import with_running_sums
 from slipbook.plans.changes.merge import apply_changes
-from slipbook.plans.ledger import slip_units
+from slipbook.plans.ledger import few_with_units, with_units
 from slipbook.schemas import SLIP_NUMBER, UNIT_KEY
 from slipbook.scratch import materialize
 from slipbook.sources.tables import Billing, read_billing, read_table
@@ -38,27 +38,37 @@ def replacement_chains(
     else to `as_of` or the last change, whichever is later. `idade_original` starts at the first due
     date that the debt ever had, and `idade_aparente` at the one that the reports would show.
     """
-    current = apply_changes(billing.slips, changes).dropna(subset="situacao").distinct()
-    slips = current.join(slip_units(billing), SLIP_NUMBER).withColumns(
-        {
-            "mes": F.coalesce(parse_billing_month(F.col("mesreferencia")), due_month()),
-            "withdrawn": ~is_reportable() & ~is_paid(),
-        }
-    )
-    affected = slips.where("withdrawn").select(*_UNIT_MONTH).distinct()
-    slips = materialize(join_lookup(slips, affected, _UNIT_MONTH, "left_semi"))
+    current = apply_changes(billing.slips, changes).dropna(subset="situacao")
+    slips = materialize(_in_months_with_withdrawals(current, billing))
     first_due = _first_due_dates(billing.slips, changes, slips.select(SLIP_NUMBER).distinct())
     charges = join_lookup(_with_charge(slips, max_markup), first_due, SLIP_NUMBER, "left")
     last_change = changes.agg(F.max("alterado_em").cast("date")).scalar()
     return _describe(_chains(charges), F.greatest(F.lit(as_of), last_change))
 
 
+def _is_withdrawn() -> Column:
+    return ~is_reportable() & ~is_paid()
+
+
+def _in_months_with_withdrawals(slips: DataFrame, billing: Billing) -> DataFrame:
+    """The withdrawn slips with their unit and month (`mes`), and the others that share both.
+
+    A withdrawn slip whose month is unknown is kept too, though nothing can replace it.
+    """
+    month = F.coalesce(parse_billing_month(F.col("mesreferencia")), due_month())
+    slips = slips.withColumn("mes", month)
+    withdrawn = materialize(few_with_units(slips.where(_is_withdrawn()), billing))
+    affected = broadcast_if_small(withdrawn.select(*_UNIT_MONTH).distinct())
+    others = with_units(slips.where(~_is_withdrawn()), billing)
+    return withdrawn.unionByName(others.join(affected, _UNIT_MONTH, "left_semi"))
+
+
 def _first_due_dates(slips: DataFrame, changes: DataFrame, numbers: DataFrame) -> DataFrame:
     """The earliest plausible due date that each of `numbers` had, before any postponement."""
     columns = [SLIP_NUMBER, "datavencimento"]
     dates = slips.select(*columns).union(changes.select(*columns))
     return (
-        join_lookup(dates, numbers, SLIP_NUMBER, "left_semi")
+        dates.join(broadcast_if_small(numbers), SLIP_NUMBER, "left_semi")
         .where(F.col("datavencimento").between(*PLAUSIBLE_DATES))
         .groupBy(SLIP_NUMBER)
         .agg(F.min("datavencimento").alias("first_due"))
@@ -69,6 +79,7 @@ def _with_charge(slips: DataFrame, max_markup: float) -> DataFrame:
     """Number the separate charges of a unit's month, such as its fee and an extra levy.
 
     A new charge starts where the next higher amount exceeds the last by more than `max_markup`.
+    A slip without a month is a charge of its own.
     """
     step = F.floor(F.log(AMOUNT_STEP, F.greatest(F.col("valor").cast("double"), F.lit(0.0001))))
     slips = slips.withColumn("step", step)
@@ -80,14 +91,15 @@ def _with_charge(slips: DataFrame, max_markup: float) -> DataFrame:
         .withColumn("apart", apart)
         .withColumn("charge", F.count_if("apart").over(by_amount))
     )
-    return join_lookup(slips, charges, [*_UNIT_MONTH, "step"])
+    numbered = join_lookup(slips, charges, [*_UNIT_MONTH, "step"], "left")
+    return numbered.withColumn("charge", F.coalesce(F.col("charge").cast("string"), SLIP_NUMBER))
 
 
 def _chains(charges: DataFrame) -> DataFrame:
     """In order of issue, withdrawn slips chain up until a slip that stands ends the chain."""
     charge = [*_UNIT_MONTH, "charge"]
     order = ["datavencimento", "stands", SLIP_NUMBER, "valor", "situacao", "datapagamento"]
-    slips = charges.withColumn("stands", (~F.col("withdrawn")).cast("int"))
+    slips = charges.withColumn("stands", (~_is_withdrawn()).cast("int"))
     return (
         with_running_sums(slips, {"ended": F.col("stands")}, charge, order)
         .groupBy(*charge, (F.col("ended") - F.col("stands")).alias("chain"))

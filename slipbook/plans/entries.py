@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipbook.functions.names import ignoring_case, is_filled
-from slipbook.operators.joins import counted, join_containing, join_lookup
+from slipbook.operators.joins import counted, join_containing, join_lookup, splittable
 from slipbook.sources.tables import read_table
 
 Match = Literal["contains", "exact"]
@@ -49,7 +49,10 @@ def listed_condominiums(
 
 
 def condominiums_by_entry(
-    condominiums: DataFrame, entries: DataFrame, match: Match = "contains", ignore_case: bool = False
+    condominiums: DataFrame,
+    entries: DataFrame,
+    match: Match = "contains",
+    ignore_case: bool = False,
 ) -> DataFrame:
     """The rows of `condominium_names`, once for each `entrada` that selects them.
 
@@ -58,19 +61,10 @@ def condominiums_by_entry(
     names = condominium_names(condominiums)
     if match == "exact":
         fold = ignoring_case if ignore_case else F.col
-        matches = join_lookup(
-            names.withColumn("name", fold("condominio")),
-            entries.withColumn("name", fold("entrada")),
-            "name",
-        )
+        matches = names.join(splittable(entries), fold("condominio") == fold("entrada"))
     elif match == "contains":
         fold = F.lower if ignore_case else F.col
-        matches = join_containing(
-            names.withColumn("name", fold("condominio")),
-            "name",
-            entries.withColumn("fragment", fold("entrada")),
-            "fragment",
-        )
+        matches = join_containing(names, fold("condominio"), entries, fold("entrada"))
     else:
         raise ValueError(f"match must be 'contains' or 'exact', not {match!r}")
     return matches.select("entrada", *names.columns)

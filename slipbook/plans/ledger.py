@@ -8,12 +8,20 @@ multiply copies on the other.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slipbook.catalog import job
 from slipbook.functions.money import total
-from slipbook.functions.slips import due_month, is_open, is_reportable
+from slipbook.functions.slips import due_month, is_open, is_paid, is_reportable
 from slipbook.operators.joins import broadcast_if_small, counted, join_counted, join_lookup
 from slipbook.schemas import SLIP_NUMBER, UNIT_KEY
+from slipbook.scratch import new_folder
+from slipbook.sinks.tables import VersionedTable
 from slipbook.sources.tables import Billing, read_billing
 
+# The folders of a stored ledger.
+OPEN_STATE = "aberto"
+PAID_STATE = "pago"
+OTHER_STATE = "outro"
+
 
 def registered_units(billing: Billing) -> DataFrame:
     """The distinct units of the unit register whose condominium is registered too."""
@@ -23,38 +31,55 @@ def registered_units(billing: Billing) -> DataFrame:
 
 def in_registered_units(rows: DataFrame, billing: Billing) -> DataFrame:
     """The `rows` that belong to a registered unit."""
-    return join_lookup(rows, registered_units(billing), UNIT_KEY, "left_semi")
+    return join_lookup(rows, registered_units(billing), UNIT_KEY).select(*rows.columns)
+
+
+def with_units(slips: DataFrame, billing: Billing) -> DataFrame:
+    """The distinct `slips`, once for each registered unit that they bill.
+
+    The register comes last. If it is too large to broadcast, a grouping by unit that follows can
+    then reuse its shuffle.
+    """
+    billed = slips.distinct().join(billing.lines.distinct(), SLIP_NUMBER)
+    return in_registered_units(billed, billing)
 
 
-def slip_units(billing: Billing) -> DataFrame:
-    """The distinct pairs of a slip number and a registered unit that it bills."""
-    return in_registered_units(billing.lines.distinct(), billing)
+def few_with_units(slips: DataFrame, billing: Billing) -> DataFrame:
+    """`with_units` for a small share of the slips: only their account lines are collapsed."""
+    billed = broadcast_if_small(slips.distinct()).join(billing.lines, SLIP_NUMBER)
+    return in_registered_units(billed.distinct(), billing)
 
 
 def ledger(billing: Billing) -> DataFrame:
     """Every distinct reportable slip, once for each registered unit that it bills."""
-    return billing.slips.where(is_reportable()).distinct().join(slip_units(billing), SLIP_NUMBER)
+    return with_units(billing.slips.where(is_reportable()), billing)
 
 
 def open_ledger(billing: Billing) -> DataFrame:
-    """The open rows of the `ledger`.
-
-    Few slips are open, so it is cheaper to find their account lines first and collapse only those.
-    """
-    open_slips = broadcast_if_small(billing.slips.where(is_open()).distinct())
-    return in_registered_units(billing.lines.join(open_slips, SLIP_NUMBER).distinct(), billing)
+    """The open rows of the `ledger`."""
+    return few_with_units(billing.slips.where(is_open()), billing)
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `ledger` of the billing tables in `data_dir`."""
+    """The ledger that `store_ledger` left in `data_dir`, or else that of the tables there."""
+    stored = _stored_ledger(spark, data_dir)
+    if stored.exists():
+        return stored.read().drop("estado")
     return ledger(read_billing(spark, data_dir))
 
 
 def read_open_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `open_ledger` of the billing tables in `data_dir`."""
+    """The open rows of `read_ledger`."""
+    stored = _stored_ledger(spark, data_dir)
+    if stored.exists():
+        return stored.read().where(F.col("estado") == OPEN_STATE).drop("estado")
     return open_ledger(read_billing(spark, data_dir))
 
 
+def _stored_ledger(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, f"{folder}/ledger")
+
+
 def unit_months(rows: DataFrame) -> DataFrame:
     """The amount per unit and due month (`mes`). The calendar bounds the rows of any one unit."""
     return (
@@ -76,12 +101,33 @@ def named_slips(billing: Billing, selected: DataFrame) -> DataFrame:
     """Every distinct reportable slip, once per name of `selected` and unit number (`unidade`).
 
     Reports know a condominium by its name, so ids that share a name share their unit numbers.
+    `copies` is the number of rows that a plain join of all four tables would give.
     """
-    names = [column for column in selected.columns if column not in ("idcond", "copies")]
-    units = broadcast_if_small(named_units(billing.units, selected).drop("copies"))
+    names = selected.drop("idcond", "copies").columns
     lines = (
-        billing.lines.join(units, UNIT_KEY)
-        .select(SLIP_NUMBER, *names, F.col("numloja").alias("unidade"))
-        .distinct()
+        billing.lines.join(broadcast_if_small(named_units(billing.units, selected)), UNIT_KEY)
+        .groupBy(SLIP_NUMBER, *names, F.col("numloja").alias("unidade"))
+        .agg(F.sum("copies").alias("copies"))
+    )
+    return join_counted(counted(billing.slips.where(is_reportable())), lines, SLIP_NUMBER)
+
+
+@job
+def store_ledger(spark: SparkSession, data_dir: str, *, table_dir: str | None = None) -> DataFrame:
+    """Store the ledger, so that a day's analyses join slips to units once; return its totals.
+
+    Every job that needs only the ledger accepts `table_dir` in place of the data folder. Open rows
+    are filed apart, so the jobs on arrears read nothing else.
+    """
+    state = F.when(is_open(), OPEN_STATE).when(is_paid(), PAID_STATE).otherwise(OTHER_STATE)
+    rows = ledger(read_billing(spark, data_dir)).withColumn("estado", state)
+    table = _stored_ledger(spark, table_dir or new_folder(spark, "ledger"))
+    return (
+        table.commit(rows, partition_by=["estado"])
+        .groupBy("estado")
+        .agg(
+            F.count("*").alias("boletos"),
+            total("valor").alias("valor"),
+            total("valorpagamento").alias("valorpagamento"),
+        )
     )
-    return billing.slips.where(is_reportable()).distinct().join(lines, SLIP_NUMBER)

@@ -12,7 +12,7 @@ from slipbook.plans.entries import Match, condominiums_by_entry, read_entries
 from slipbook.plans.ledger import named_slips
 from slipbook.sources.tables import Billing, read_billing, read_table
 
-DETAIL_COLUMNS = [
+SHOWN_COLUMNS = [
     "entrada",
     "condominio",
     "unidade",
@@ -22,32 +22,47 @@ DETAIL_COLUMNS = [
     "nossonumcnab",
     "valor",
     "valorpagamento",
-    "difvalor",
-    "tipodif",
-    "status",
 ]
 DETAIL_ORDER = ["unidade", "datavencimento"]
 
 
-def slip_detail(
+def entry_slips(
     billing: Billing, entries: DataFrame, match: Match = "contains", ignore_case: bool = False
 ) -> DataFrame:
-    """Each settled or open slip of each entry, classified, with its dates still as dates.
+    """The `named_slips` of each entry, from which all five reports can be made."""
+    selected = condominiums_by_entry(billing.condominiums, entries, match, ignore_case)
+    return named_slips(billing, selected)
+
+
+def slip_detail(rows: DataFrame) -> DataFrame:
+    """The settled or open ones among the `entry_slips`, classified, their dates still as dates.
 
     Slips that differ only in their status code stay apart, though they look alike here.
     """
-    selected = condominiums_by_entry(billing.condominiums, entries, match, ignore_case)
-    return (
-        named_slips(billing, selected)
-        .where(slips.is_settled_or_open())
-        .withColumns(slips.slip_labels())
-        .select(*DETAIL_COLUMNS)
-    )
+    return _with_labels(_shown(rows))
+
+
+def placed_slip_detail(rows: DataFrame) -> DataFrame:
+    """`slip_detail` as printed, with each row's `posicao` in its entry by unit and due date.
+
+    Rows are placed before they are labelled, which keeps the labels out of the shuffle.
+    """
+    placed = _with_labels(with_rank(_shown(rows), "posicao", ["entrada"], DETAIL_ORDER))
+    return with_printed_dates(placed.select(*placed.drop("posicao").columns, "posicao"))
+
+
+def _shown(rows: DataFrame) -> DataFrame:
+    return rows.where(slips.is_settled_or_open()).select(*SHOWN_COLUMNS, "situacao")
+
+
+def _with_labels(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(slips.slip_labels()).drop("situacao")
 
 
 def with_printed_dates(detail: DataFrame) -> DataFrame:
     """Turn the due and payment dates into text. Sort first: the text is not in date order."""
-    return detail.withColumns({day: format_date(day) for day in ("datavencimento", "datapagamento")})
+    days = ("datavencimento", "datapagamento")
+    return detail.withColumns({day: format_date(day) for day in days})
 
 
 def unit_summary(detail: DataFrame) -> DataFrame:
@@ -85,19 +100,19 @@ def entry_tallies(entries: DataFrame, summary: DataFrame) -> DataFrame:
     return entries.join(counted, "entrada", "left").fillna(0, list(tallies))
 
 
-def read_slip_detail(
+def read_entry_slips(
     spark: SparkSession, data_dir: str, match: Match = "contains", ignore_case: bool = False
 ) -> DataFrame:
-    """The `slip_detail` of the tables in `data_dir`."""
+    """The `entry_slips` of the tables in `data_dir`."""
     billing, entries = read_billing(spark, data_dir), read_entries(spark, data_dir)
-    return slip_detail(billing, entries, match, ignore_case)
+    return entry_slips(billing, entries, match, ignore_case)
 
 
 def read_unit_summary(
     spark: SparkSession, data_dir: str, match: Match = "contains", ignore_case: bool = False
 ) -> DataFrame:
     """The `unit_summary` of the tables in `data_dir`."""
-    return unit_summary(read_slip_detail(spark, data_dir, match, ignore_case))
+    return unit_summary(slip_detail(read_entry_slips(spark, data_dir, match, ignore_case)))
 
 
 @job
@@ -105,8 +120,7 @@ def report_slip_detail(
     spark: SparkSession, data_dir: str, *, match: Match = "contains", ignore_case: bool = False
 ) -> DataFrame:
     """Every settled or open slip of each entry, placed by unit and due date."""
-    detail = read_slip_detail(spark, data_dir, match, ignore_case)
-    return with_printed_dates(with_rank(detail, "posicao", ["entrada"], DETAIL_ORDER))
+    return placed_slip_detail(read_entry_slips(spark, data_dir, match, ignore_case))
 
 
 @job

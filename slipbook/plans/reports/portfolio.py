@@ -2,7 +2,7 @@
 
 These reports count a slip once for every way in which it joins to its unit, so a slip with three
 account lines counts three times. The joined rows are never built: figures are added up per slip
-number, then per unit, and only then multiplied by the repeats in the two registers.
+number and then per unit, and multiplied by the repeats that they meet on the way.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from slipbook.catalog import job
 from slipbook.functions.money import format_currency, format_percent, or_zero, percent, total
-from slipbook.functions.slips import excess, is_open, is_paid, is_reportable
-from slipbook.operators.joins import broadcast_if_small, splittable
+from slipbook.functions.slips import excess, is_open, is_overpaid, is_paid, is_reportable
+from slipbook.operators.joins import broadcast_if_small, counted, join_lookup
 from slipbook.operators.ordering import with_rank
 from slipbook.plans.entries import listed_condominiums, read_entries
 from slipbook.plans.ledger import named_slips, named_units
@@ -32,34 +32,34 @@ FIGURES = (
     "total_juros_recebidos",
 )
 
+# The billing month of an open slip. It stays a grouping key until the rows are few, because Spark
+# sorts its input to take the minimum of a text.
+OPEN_MONTH = "mes_mais_antigo"
 
-def slip_figures(slips: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The `FIGURES` and the oldest open billing month of the reportable slips, per group.
 
-    Interest is what was paid over the billed amount; underpayments do not offset it. An amount is
-    null where there was nothing to add.
+def slip_figures(slips: DataFrame) -> DataFrame:
+    """The reportable slips, with what each adds to the `FIGURES` and with its `OPEN_MONTH`.
+
+    Interest is what was paid over the billed amount; underpayments do not offset it.
     """
-    return (
-        slips.where(is_reportable())
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("boletos"),
-            F.count_if(is_paid()).alias("boletos_pagos"),
-            F.count_if(is_open()).alias("boletos_em_aberto"),
-            F.sum(F.when(is_paid(), F.col("valorpagamento"))).alias("valor_total_pago"),
-            F.sum(F.when(is_open(), F.col("valor"))).alias("valor_total_em_aberto"),
-            F.sum(F.when(is_paid() & (excess() > 0), excess())).alias("total_juros_recebidos"),
-            F.min(F.when(is_open(), F.col("mesreferencia"))).alias("mes_mais_antigo"),
-        )
+    return slips.where(is_reportable()).withColumns(
+        {
+            "boletos": F.lit(1),
+            "boletos_pagos": is_paid().cast("int"),
+            "boletos_em_aberto": is_open().cast("int"),
+            "valor_total_pago": F.when(is_paid(), F.col("valorpagamento")),
+            "valor_total_em_aberto": F.when(is_open(), F.col("valor")),
+            "total_juros_recebidos": F.when(is_paid() & is_overpaid(), excess()),
+            OPEN_MONTH: F.when(is_open(), F.col("mesreferencia")),
+        }
     )
 
 
-def add_up(figures: DataFrame, by: Sequence[Column | str]) -> DataFrame:
-    """Merge rows of figures into one per group."""
-    merge = {**dict.fromkeys(FIGURES, F.sum), "mes_mais_antigo": F.min}
-    return figures.groupBy(*by).agg(
-        *(merge[name](name).alias(name) for name in figures.columns if name in merge)
-    )
+def add_up(figures: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Merge rows of figures into one per group. An amount is null if there was nothing to add."""
+    merge = {**dict.fromkeys(FIGURES, F.sum), OPEN_MONTH: F.min}
+    merged = [name for name in figures.columns if name in merge and name not in by]
+    return figures.groupBy(*by).agg(*(merge[name](name).alias(name) for name in merged))
 
 
 def multiplied(figures: DataFrame, factor: str) -> DataFrame:
@@ -74,15 +74,19 @@ def figures_per_unit(
 
     `few_slips` says that it is worth checking whether they are few enough to broadcast.
     """
-    per_number = slip_figures(slips, [*also_by, SLIP_NUMBER])
-    per_number = broadcast_if_small(per_number) if few_slips else splittable(per_number)
-    return add_up(lines.join(per_number, SLIP_NUMBER), [*also_by, *UNIT_KEY])
+    figures = slip_figures(slips).select(*also_by, SLIP_NUMBER, *FIGURES)
+    per_number = add_up(figures, [*also_by, SLIP_NUMBER])
+    if few_slips:
+        per_line = lines.join(broadcast_if_small(per_number), SLIP_NUMBER)
+    else:
+        per_line = multiplied(join_lookup(counted(lines), per_number, SLIP_NUMBER), "copies")
+    return add_up(per_line, [*also_by, *UNIT_KEY])
 
 
 def under_names(figures: DataFrame, units: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """Regroup figures per unit under the condominium names of `named_units`, repeats counted."""
-    repeated = multiplied(figures.join(units, UNIT_KEY), "copies")
-    return add_up(repeated, [*also_by, "condominio", F.col("numloja").alias("unidade")])
+    named = figures.join(units, UNIT_KEY).withColumnRenamed("numloja", "unidade")
+    return add_up(multiplied(named, "copies"), [*also_by, *NAMED_UNIT])
 
 
 def listed_units(billing: Billing, entries: DataFrame, ignore_case: bool = False) -> DataFrame:
@@ -94,20 +98,31 @@ def listed_units(billing: Billing, entries: DataFrame, ignore_case: bool = False
 def unit_figures(
     billing: Billing, entries: DataFrame, ignore_case: bool = False, dedupe_slips: bool = False
 ) -> DataFrame:
-    """The figures of each unit number of each listed condominium name.
+    """The figures and oldest open month of each unit number of each listed condominium name.
 
     With `dedupe_slips`, a slip counts once per unit, as it does in the slip detail.
     """
     if dedupe_slips:
         listed = listed_condominiums(billing.condominiums, entries, ignore_case)
-        return slip_figures(named_slips(billing, listed), NAMED_UNIT)
-    figures = figures_per_unit(billing.slips, billing.lines)
+        return _of_named_slips(named_slips(billing, listed).withColumn("copies", F.lit(1)))
+    figures = figures_per_unit(billing.slips, billing.lines, [OPEN_MONTH])
     return under_names(figures, listed_units(billing, entries, ignore_case))
 
 
+def unit_figures_of_entries(entry_slips: DataFrame) -> DataFrame:
+    """`unit_figures` from rows that were joined for the entries' own reports anyway."""
+    return _of_named_slips(entry_slips.where(F.col("condominio") == F.col("entrada")))
+
+
+def _of_named_slips(rows: DataFrame) -> DataFrame:
+    by_month = add_up(multiplied(slip_figures(rows), "copies"), [*NAMED_UNIT, OPEN_MONTH])
+    return add_up(by_month, NAMED_UNIT)
+
+
 def open_unit_figures(billing: Billing, entries: DataFrame) -> DataFrame:
     """`unit_figures` over the open slips alone, which is all that a list of debtors needs."""
-    figures = figures_per_unit(billing.slips.where(is_open()), billing.lines, few_slips=True)
+    open_slips = billing.slips.where(is_open())
+    figures = figures_per_unit(open_slips, billing.lines, [OPEN_MONTH], few_slips=True)
     return under_names(figures, listed_units(billing, entries))
 
 

@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipbook.catalog import job
-from slipbook.plans.entries import condominiums_by_entry, read_entries
-from slipbook.plans.ledger import named_slips
+from slipbook.plans.entries import read_entries
 from slipbook.plans.reports import portfolio
-from slipbook.plans.reports.per_entry import entry_tallies, read_unit_summary
-from slipbook.sources.tables import read_billing
+from slipbook.plans.reports.per_entry import entry_tallies, read_entry_slips, read_unit_summary
 
 
 def _per_condominium(spark: SparkSession, data_dir: str, *figures: str) -> DataFrame:
@@ -31,9 +29,7 @@ def _per_entry(spark: SparkSession, data_dir: str, *figures: str) -> DataFrame:
 @job
 def agg_distinct_slips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's reportable slips, without the repeats that account lines cause."""
-    billing = read_billing(spark, data_dir)
-    selected = condominiums_by_entry(billing.condominiums, read_entries(spark, data_dir))
-    return named_slips(billing, selected)
+    return read_entry_slips(spark, data_dir).drop("copies")
 
 
 @job

@@ -10,8 +10,9 @@ from slipbook.schemas import SLIP_NUMBER
 @job
 def sort_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slip detail by entry, unit, due date and slip number."""
-    detail = per_entry.read_slip_detail(spark, data_dir)
-    return per_entry.with_printed_dates(detail.orderBy("entrada", *per_entry.DETAIL_ORDER, SLIP_NUMBER))
+    detail = per_entry.slip_detail(per_entry.read_entry_slips(spark, data_dir))
+    in_order = detail.orderBy("entrada", *per_entry.DETAIL_ORDER, SLIP_NUMBER)
+    return per_entry.with_printed_dates(in_order)
 
 
 @job

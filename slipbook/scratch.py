@@ -51,6 +51,6 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def landed(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """`rows` as a table of `spark`, written to a new folder that is removed again afterwards."""
-    with Folder(spark, shared_folder(spark)).temporary_child() as path:
-        rows.write.parquet(path)
-        yield spark.read.schema(rows.schema).parquet(path)
+    with Folder(spark, shared_folder(spark)).temporary_child("batch") as folder:
+        rows.write.parquet(folder.path)
+        yield spark.read.schema(rows.schema).parquet(folder.path)

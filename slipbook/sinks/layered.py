@@ -90,7 +90,7 @@ class KeyedTable(LayeredTable):
     def replace(self, scope: DataFrame, rows: DataFrame, number: int) -> None:
         """As update `number`, make `rows` all that the table holds within `scope`."""
         layers = [rows.withColumn(_REMOVED, F.lit(False))]
-        if self._versions.numbers():
+        if self._versions.exists():
             layers.append(self.read(scope).withColumn(_REMOVED, F.lit(True)))
         self._append(self._merged(layers), number)
 

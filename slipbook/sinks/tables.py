@@ -34,6 +34,10 @@ class VersionedTable:
         self.path = path
         self._commits = Folder(spark, f"{path}/commits")
 
+    def exists(self) -> bool:
+        """Whether any version has been committed."""
+        return bool(self.numbers())
+
     def numbers(self) -> list[int]:
         """The numbers of the committed versions, newest first."""
         names = (name.removesuffix(".json") for name in self._commits.names())

@@ -19,7 +19,11 @@ class LiveCondominiumTotals(StreamingTable):
     """
 
     def __init__(
-        self, spark: SparkSession, billing: Billing, entries: DataFrame, state_dir: str | None = None
+        self,
+        spark: SparkSession,
+        billing: Billing,
+        entries: DataFrame,
+        state_dir: str | None = None,
     ):
         super().__init__(spark, state_dir)
         self._lines = billing.lines
@@ -29,7 +33,7 @@ class LiveCondominiumTotals(StreamingTable):
 
     def store(self, batch: DataFrame, update: int) -> None:
         figures = portfolio.figures_per_unit(batch, self._lines)
-        added = materialize(portfolio.under_names(figures, self._listed).drop("mes_mais_antigo"))
+        added = materialize(portfolio.under_names(figures, self._listed))
         self._units.add(added, update)
         touched = self._units.read(scope=added.select("condominio"))
         self._totals.upsert(portfolio.condominium_totals(touched), update)

@@ -5,18 +5,23 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 Batches = Iterable[pa.RecordBatch]
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share `rows` out over all cores, ahead of a step that costs far more than their size suggests."""
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Share `rows` out over all cores, for a step that costs far more than their size suggests."""
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cores = spark.sparkContext.defaultParallelism
     may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
-    return rows.repartition(max(cores, configured) if may_grow else cores, key)
+    return rows.repartition(max(cores, shuffle_partitions(spark)) if may_grow else cores, *key)
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:

@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from slipbook.plans.ledger import read_ledger
+from slipbook.scratch import materialize
 from slipbook.session import build_session
 from tests import made_up
 
@@ -63,3 +65,9 @@ def worked_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def large_ledger(spark):
+    """Enough condominiums that a few lasting debtors do not decide how good a model looks."""
+    return materialize(read_ledger(spark, str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))))

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from slipbook.catalog import sql_for
-from slipbook.defaults import AS_OF
+from slipbook.defaults import AS_OF, HISTORY_START
+from slipbook.functions.dates import month_start
+from slipbook.functions.slips import is_open
 from slipbook.models import bad_debt, late_risk, payer_profiles, receipts_forecast
 from slipbook.plans.ledger import read_ledger
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -127,13 +129,30 @@ def test_forecast_reports_actuals_but_does_not_use_them(spark, awkward_dir):
     assert all(0 <= row.previsto < np.inf for row in now.collect())
 
 
-def test_loss_rates_hold_for_condominiums_that_they_were_not_learned_on(spark, medium_dir):
-    past = bad_debt.past_exposures(read_ledger(spark, medium_dir), AS_OF)
+def losses_since(ledger, roll_rates, months: int) -> pd.DataFrame:
+    """The slips that were unpaid so many `months` ago, their `loss_rate` and if they are `lost`."""
+    unpaid = bad_debt.unpaid_slips(ledger, [month_start(AS_OF, -months)])
+    issued = unpaid.where(F.datediff("datavencimento", "day") <= bad_debt.DAYS_ISSUED_BEFORE_DUE)
+    rate = bad_debt.loss_rate(roll_rates, months)
+    return issued.select(is_open().alias("lost"), rate.alias("loss_rate")).toPandas()
+
+
+def test_loss_rates_hold_for_condominiums_that_they_were_not_learned_on(large_ledger):
     held_out = F.col("idcond") % 2 == 0
-    rated = bad_debt.with_loss_rate(past.where(held_out), past.where(~held_out)).toPandas()
-    assert roc_auc(rated.still_open, rated.loss_rate) >= 0.85
-    assert beats_every_constant(rated.still_open, rated.loss_rate)
-    assert rated.loss_rate.sum() == pytest.approx(rated.still_open.sum(), rel=0.25)
+    roll_rates = bad_debt.learn_roll_rates(large_ledger.where(~held_out), HISTORY_START, AS_OF)
+    others = large_ledger.where(held_out)
+    rated = pd.concat(losses_since(others, roll_rates, months) for months in (12, 15, 18))
+    assert roc_auc(rated.lost, rated.loss_rate) >= 0.85
+    assert beats_every_constant(rated.lost, rated.loss_rate)
+    assert rated.loss_rate.sum() == pytest.approx(rated.lost.sum(), rel=0.1)
+
+
+def test_loss_rates_hold_for_the_year_after_they_were_learned(large_ledger):
+    roll_rates = bad_debt.learn_roll_rates(large_ledger, HISTORY_START, month_start(AS_OF, -12))
+    rated = losses_since(large_ledger, roll_rates, 12)
+    assert roc_auc(rated.lost, rated.loss_rate) >= 0.85
+    assert beats_every_constant(rated.lost, rated.loss_rate)
+    assert rated.loss_rate.sum() == pytest.approx(rated.lost.sum(), rel=0.25)
 
 
 def test_provisions_cover_part_of_every_open_claim(spark, awkward_dir):

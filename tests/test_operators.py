@@ -97,7 +97,7 @@ def test_join_containing(spark):
     words = ["".join(letters) for n in range(1, 5) for letters in product("a%🏠", repeat=n)]
     texts, fragments = [*words, "", None, "aa"], [*words[::3], "a" * 9, None]
     joined = joins.join_containing(
-        column(spark, "text", texts), "text", column(spark, "part", fragments), "part"
+        column(spark, "text", texts), F.col("text"), column(spark, "part", fragments), F.col("part")
     )
     expected = [(part, text) for part, text in product(fragments, texts) if part and part in (text or "")]
     assert_same_rows(joined.collect(), expected)

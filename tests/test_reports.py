@@ -143,9 +143,9 @@ def test_due_times_keep_slips_of_one_day_apart(spark, worked_dir):
         .withColumn("datavencimento", F.explode(F.lit(times)))
         .withColumn("datavencimento", F.col("datavencimento").cast("timestamp_ntz"))
     )
-    detail = per_entry.slip_detail(replace(billing, slips=slips), read_entries(spark, worked_dir))
-    printed = per_entry.with_printed_dates(detail).select("datavencimento")
-    assert rows_of(printed) == [("10/02/2026",)] * 2
+    rows = per_entry.entry_slips(replace(billing, slips=slips), read_entries(spark, worked_dir))
+    printed = per_entry.placed_slip_detail(rows).select("datavencimento", "posicao")
+    assert rows_of(printed) == [("10/02/2026", 1), ("10/02/2026", 2)]
 
 
 def test_columns_are_found_in_any_case_and_a_missing_one_is_an_error(spark):
