@@ -21,10 +21,10 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library, by name."""
+    """Every job of the library by name, those of one subject together."""
     for module in pkgutil.walk_packages([str(_PACKAGE_FOLDER)], f"{__package__}."):
         importlib.import_module(module.name)
-    return dict(sorted(_JOBS.items()))
+    return dict(sorted(_JOBS.items(), key=lambda named: named[1].__module__))
 
 
 def sql_files() -> dict[str, Path]:

@@ -1,10 +1,14 @@
-"""The period that jobs report on when the caller names none.
+"""The period that a job reports on when it is called from Python without one.
 
-Jobs never read the clock, so that running one again gives the same figures.
+Jobs never read the clock, so running one again gives the same figures. The command line does: it
+passes the current time to every job that is not given another.
 """
 
 from datetime import date, datetime
 
 RUN_TIME = datetime(2026, 3, 2, 6, 0, 0)
 AS_OF = RUN_TIME.date()
+
+# The billing history is complete from this day, and the change log reaches this weekly run.
 HISTORY_START = date(2024, 1, 1)
+LATEST_RUN_TIME = datetime(2026, 5, 11, 6, 0, 0)

@@ -9,20 +9,25 @@ from pyspark.sql import functions as F
 
 from slipbook.functions.slips import is_paid
 
+# The values of `operacao`.
+INSERT = "I"
+UPDATE = "U"
+DELETE = "D"
+
 
 def is_insert() -> Column:
     """The change issues a slip."""
-    return F.col("operacao") == "I"
+    return F.col("operacao") == INSERT
 
 
 def is_update() -> Column:
     """The change alters a slip."""
-    return F.col("operacao") == "U"
+    return F.col("operacao") == UPDATE
 
 
 def is_delete() -> Column:
     """The change removes a slip."""
-    return F.col("operacao") == "D"
+    return F.col("operacao") == DELETE
 
 
 def leaves_paid() -> Column:

@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_EDGES_PER_T
 
     labels = map_batches(remaining.coalesce(1), _union_find, "node string, component string")
     for leaders in reversed(passes):
-        labelled = join_lookup(leaders, labels.withColumnRenamed("node", "leader"), "leader", "left")
+        leader_labels = labels.withColumnRenamed("node", "leader")
+        labelled = join_lookup(leaders, leader_labels, "leader", "left")
         labels = materialize(
             labelled.select("node", F.coalesce("component", "leader").alias("component"))
         )

@@ -13,11 +13,11 @@ _MORE_PARTITIONS_THAN_ANY_SHUFFLE = 1 << 24
 
 
 def splittable(rows: DataFrame) -> DataFrame:
-    """`rows`, fit to be one side of a join whose hot keys adaptive execution may split.
+    """`rows`, with Spark made to forget by which key they are partitioned.
 
-    Spark splits a skewed join only if both sides come straight from a shuffle. A side that was
-    just grouped by the join key would be joined where it lies instead, which pins each hot key to
-    one task. Coalescing to more partitions than there are moves no row and drops that shortcut.
+    Spark does not split a skewed join that shares its shuffle with a grouping before or after it,
+    which pins each hot key to one task. Coalescing to more partitions than there are moves no row
+    and ends the sharing.
     """
     return rows.coalesce(_MORE_PARTITIONS_THAN_ANY_SHUFFLE)
 
@@ -59,9 +59,12 @@ def join_lookup(
     """Join `rows`, whose keys may be skewed, to a `lookup` that was grouped by the join key.
 
     No strategy is forced: Spark broadcasts the lookup while it measures as small, and otherwise
-    shuffles both sides and spreads each hot key over several tasks.
+    shuffles both sides and spreads each hot key over several tasks. A later step may reuse that
+    shuffle only if the session is willing to give the reuse up for a hot key.
     """
-    return rows.join(splittable(lookup), on, how)
+    joined = rows.join(splittable(lookup), on, how)
+    forced = rows.sparkSession.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+    return joined if forced else splittable(joined)
 
 
 def counted(rows: DataFrame) -> DataFrame:

@@ -68,7 +68,8 @@ def _by_segment_tree(starts: DataFrame, events: DataFrame) -> DataFrame:
         .agg(F.min_by(passed, side).alias("low"), F.max_by(passed, side).alias("high"))
         .withColumn("size", sizes)
         .where(first <= last)
-        .select("key", "size", F.explode(F.array_distinct(F.array(first, last))).alias("block"), "seq")
+        .withColumn("block", F.explode(F.array_distinct(F.array(first, last))))
+        .select("key", "size", "block", "seq")
     )
     scanned = with_running_minima(
         placed_events.unionByName(placed_starts, allowMissingColumns=True),

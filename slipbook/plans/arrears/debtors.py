@@ -78,7 +78,7 @@ def jointly_billed_groups(slips: DataFrame, lines: DataFrame) -> DataFrame:
         slips.where(is_open()).distinct().groupBy(SLIP_NUMBER).agg(F.sum("valor").alias("valor"))
     )
     booked = (
-        lines.join(broadcast_if_small(open_amounts), SLIP_NUMBER)
+        join_lookup(lines, broadcast_if_small(open_amounts), SLIP_NUMBER)
         .groupBy(SLIP_NUMBER, "valor")
         .agg(F.min("node").alias("node"))
         .groupBy("node")

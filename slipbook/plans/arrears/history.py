@@ -51,12 +51,13 @@ def overdue_by_week(ledger: DataFrame, first_monday: date, last_monday: date) ->
         .groupBy("idcond", "first", "last", "counts_from")
         .agg(*figures, F.count("*").alias("unidades"))
     )
+    counted_units = F.when(F.col("week") >= F.col("counts_from"), F.col("unidades"))
     return (
         condominium_spans.withColumn("week", F.explode(F.sequence("first", "last")))
         .groupBy(F.date_add(F.lit(first_monday), F.col("week") * 7).alias("semana"), "idcond")
         .agg(
             F.sum("boletos").alias("boletos"),
-            F.sum(F.when(F.col("week") >= F.col("counts_from"), F.col("unidades"))).alias("unidades"),
+            F.sum(counted_units).alias("unidades"),
             total("valor").alias("valor"),
             F.min("datavencimento").alias("vencimento_mais_antigo"),
         )

@@ -38,18 +38,27 @@ def dropped_slips(billing: Billing, entries: DataFrame) -> DataFrame:
 
 
 def _steps_passed(billing: Billing, entries: DataFrame) -> DataFrame:
-    lookups = {
-        "has_condominium": billing.condominiums.select("idcond"),
-        "has_unit": billing.units,
-        "has_entry": condominiums_by_entry(billing.condominiums, entries).select("idcond"),
-    }
-    lines = billing.lines
-    for flag, keys in lookups.items():
-        found = keys.distinct().withColumn(flag, F.lit(True))
-        lines = join_lookup(lines, found, keys.columns, "left")
-    stops = [F.when(F.col(flag).isNull(), step) for step, flag in enumerate(lookups, start=1)]
-    steps = F.coalesce(*stops, F.lit(len(LINE_OBSTACLES)))
-    return lines.groupBy(SLIP_NUMBER).agg(F.max(steps).alias("steps"))
+    """Per slip number, how many of the `LINE_OBSTACLES` its best account line gets past."""
+    listed = condominiums_by_entry(billing.condominiums, entries).select("idcond", F.lit(True))
+    condominiums = (
+        billing.condominiums.select("idcond", F.lit(False).alias("is_listed"))
+        .union(listed)
+        .groupBy("idcond")
+        .agg(F.bool_or("is_listed").alias("is_listed"))
+    )
+    units = billing.units.distinct().withColumn("has_unit", F.lit(True))
+    lines = billing.lines.join(broadcast_if_small(condominiums), "idcond", "left")
+    steps = (
+        F.when(F.col("is_listed").isNull(), 1)
+        .when(F.col("has_unit").isNull(), 2)
+        .when(~F.col("is_listed"), 3)
+        .otherwise(4)
+    )
+    return (
+        join_lookup(lines, units, UNIT_KEY, "left")
+        .groupBy(SLIP_NUMBER)
+        .agg(F.max(steps).alias("steps"))
+    )
 
 
 def open_amount_bridge(billing: Billing, entries: DataFrame) -> DataFrame:
@@ -87,7 +96,7 @@ def merged_units(billing: Billing, entries: DataFrame) -> DataFrame:
         .agg(F.bool_or(is_open()).alias("owes"))
     )
     units = (
-        join_lookup(billing.lines, shown, SLIP_NUMBER)
+        join_lookup(billing.lines.distinct(), shown, SLIP_NUMBER)
         .groupBy(*UNIT_KEY)
         .agg(F.bool_or("owes").alias("owes"))
     )

@@ -42,7 +42,9 @@ def column_profile(rows: DataFrame) -> DataFrame:
     return frequencies.select(F.inline(F.array(*map(profile, names))))
 
 
-def key_integrity(tables: Mapping[str, DataFrame], origin: str, target: str, key: list[str]) -> DataFrame:
+def key_integrity(
+    tables: Mapping[str, DataFrame], origin: str, target: str, key: list[str]
+) -> DataFrame:
     """One row on how many partners the rows of `origin` have in `target`.
 
     The join itself is never run: both sides are counted per key. They are counted in an order that

@@ -50,7 +50,7 @@ def with_faults(slips: DataFrame) -> DataFrame:
 def store_validated(slips: DataFrame, table: VersionedTable) -> tuple[DataFrame, DataFrame]:
     """Write the clean table and the quarantine, and return both as stored.
 
-    They are the two folders of one version: written in one pass, and visible together or not at all.
+    They are two folders of one version: written in one pass, and visible together or not at all.
     """
     destination = F.when(F.col("motivos") == "", CLEAN).otherwise(QUARANTINE)
     stored = table.commit(
@@ -61,7 +61,9 @@ def store_validated(slips: DataFrame, table: VersionedTable) -> tuple[DataFrame,
 
 
 @job
-def validate_slips(spark: SparkSession, data_dir: str, *, table_dir: str | None = None) -> DataFrame:
+def validate_slips(
+    spark: SparkSession, data_dir: str, *, table_dir: str | None = None
+) -> DataFrame:
     """Store the slips as a clean table and a quarantine; return the quarantine with its reasons."""
     table = VersionedTable(spark, table_dir or new_folder(spark, "validated-slips"))
     _, quarantine = store_validated(read_table(spark, data_dir, "boleto"), table)

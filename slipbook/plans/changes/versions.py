@@ -1,18 +1,22 @@
 """Every state that a slip has been in, so that a past report can be made again."""
 
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipbook.catalog import job
+from slipbook.defaults import RUN_TIME
 from slipbook.functions.changes import is_delete
 from slipbook.functions.dates import wall_clock
 from slipbook.operators.ordering import with_running_sums
+from slipbook.plans.entries import read_entries
+from slipbook.plans.reports.per_entry import entry_slips, slip_detail, unit_summary
 from slipbook.schemas import SLIP_COLUMNS, SLIP_NUMBER
 from slipbook.scratch import new_folder
 from slipbook.sinks.tables import VersionedTable
-from slipbook.sources.tables import read_table
+from slipbook.sources.tables import read_billing, read_table
 
 
 def numbered_changes(changes: DataFrame) -> DataFrame:
@@ -58,3 +62,24 @@ def slip_version_history(
         read_table(spark, data_dir, "boleto"), read_table(spark, data_dir, "boleto_alteracoes")
     )
     return VersionedTable(spark, table_dir or new_folder(spark, "slip-versions")).commit(versions)
+
+
+@job
+def reproduce_unit_summary(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    moment: datetime = RUN_TIME + timedelta(weeks=4),
+    table_dir: str | None = None,
+) -> DataFrame:
+    """The unit summary as the slips stood at `moment`, to answer a dispute about an old report.
+
+    `table_dir` is where `slip_version_history` stored the versions; without it they are worked out.
+    """
+    billing = read_billing(spark, data_dir)
+    if table_dir:
+        versions = VersionedTable(spark, table_dir).read()
+    else:
+        versions = slip_versions(billing.slips, read_table(spark, data_dir, "boleto_alteracoes"))
+    then = replace(billing, slips=slips_at(versions, moment))
+    return unit_summary(slip_detail(entry_slips(then, read_entries(spark, data_dir))))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slipbook.catalog import job
-from slipbook.defaults import RUN_TIME
+from slipbook.defaults import LATEST_RUN_TIME
 from slipbook.functions.changes import is_delete
 from slipbook.functions.dates import wall_clock
 from slipbook.functions.money import total
@@ -79,7 +79,9 @@ class WeeklyHistory:
         return portfolio.figures_per_unit(billing.slips, billing.lines), datetime.min
 
 
-def _versions_by_week(changes: DataFrame, runs: list[datetime], counted_until: datetime) -> DataFrame:
+def _versions_by_week(
+    changes: DataFrame, runs: list[datetime], counted_until: datetime
+) -> DataFrame:
     """The changes that some run sees as a slip's latest, from run `week` to just before `until`."""
     received = F.col("recebido_em")
     week = F.when(received < wall_clock(counted_until), _ALREADY_COUNTED)
@@ -109,7 +111,7 @@ def _signed_slips(slips: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def _weekly_figures(movements: DataFrame, runs: list[datetime]) -> DataFrame:
-    """Running totals per condominium. A unit counts as delinquent while its open slips are over 0."""
+    """Running totals per condominium. A unit is delinquent for as long as it has open slips."""
     opened = F.col("boletos_em_aberto")
     open_now = F.sum(opened).over(Window.partitionBy(*portfolio.NAMED_UNIT).orderBy("week"))
     turned = (open_now > 0).cast("long") - (open_now - opened > 0).cast("long")
@@ -137,16 +139,16 @@ def refresh_weekly_summary(
     spark: SparkSession,
     data_dir: str,
     *,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime = LATEST_RUN_TIME,
     weeks: int = 11,
     table_dir: str | None = None,
 ) -> DataFrame:
-    """Store each condominium's figures for `weeks` weekly runs from `run_time`; return the history."""
+    """Store each condominium's figures for the last `weeks` weekly runs; return the history."""
     history = WeeklyHistory(spark, table_dir or new_folder(spark, "weekly-summary"))
     history.refresh(
         read_billing(spark, data_dir),
         read_entries(spark, data_dir),
         read_table(spark, data_dir, "boleto_alteracoes"),
-        [run_time + timedelta(weeks=later) for later in range(weeks)],
+        [run_time - timedelta(weeks=earlier) for earlier in range(weeks)],
     )
     return history.read()

@@ -46,8 +46,8 @@ def with_units(slips: DataFrame, billing: Billing) -> DataFrame:
 
 def few_with_units(slips: DataFrame, billing: Billing) -> DataFrame:
     """`with_units` for a small share of the slips: only their account lines are collapsed."""
-    billed = broadcast_if_small(slips.distinct()).join(billing.lines, SLIP_NUMBER)
-    return in_registered_units(billed.distinct(), billing)
+    billed = join_lookup(billing.lines, broadcast_if_small(slips.distinct()), SLIP_NUMBER)
+    return in_registered_units(billed.select(*slips.columns, *UNIT_KEY).distinct(), billing)
 
 
 def ledger(billing: Billing) -> DataFrame:

@@ -96,27 +96,34 @@ def listed_units(billing: Billing, entries: DataFrame, ignore_case: bool = False
 
 
 def unit_figures(
-    billing: Billing, entries: DataFrame, ignore_case: bool = False, dedupe_slips: bool = False
+    billing: Billing,
+    entries: DataFrame,
+    ignore_case: bool = False,
+    dedupe_slips: bool = False,
+    oldest_month: bool = False,
 ) -> DataFrame:
-    """The figures and oldest open month of each unit number of each listed condominium name.
+    """The figures of each unit number of each listed condominium name.
 
-    With `dedupe_slips`, a slip counts once per unit, as it does in the slip detail.
+    With `dedupe_slips`, a slip counts once per unit, as it does in the slip detail. A list of
+    debtors also needs the `oldest_month`.
     """
     if dedupe_slips:
         listed = listed_condominiums(billing.condominiums, entries, ignore_case)
-        return _of_named_slips(named_slips(billing, listed).withColumn("copies", F.lit(1)))
-    figures = figures_per_unit(billing.slips, billing.lines, [OPEN_MONTH])
+        return _of_named_slips(slip_figures(named_slips(billing, listed)), oldest_month)
+    figures = figures_per_unit(billing.slips, billing.lines, [OPEN_MONTH] if oldest_month else [])
     return under_names(figures, listed_units(billing, entries, ignore_case))
 
 
 def unit_figures_of_entries(entry_slips: DataFrame) -> DataFrame:
     """`unit_figures` from rows that were joined for the entries' own reports anyway."""
-    return _of_named_slips(entry_slips.where(F.col("condominio") == F.col("entrada")))
+    listed = entry_slips.where(F.col("condominio") == F.col("entrada"))
+    return _of_named_slips(multiplied(slip_figures(listed), "copies"), oldest_month=True)
 
 
-def _of_named_slips(rows: DataFrame) -> DataFrame:
-    by_month = add_up(multiplied(slip_figures(rows), "copies"), [*NAMED_UNIT, OPEN_MONTH])
-    return add_up(by_month, NAMED_UNIT)
+def _of_named_slips(figures: DataFrame, oldest_month: bool) -> DataFrame:
+    if oldest_month:
+        return add_up(add_up(figures, [*NAMED_UNIT, OPEN_MONTH]), NAMED_UNIT)
+    return add_up(figures.drop(OPEN_MONTH), NAMED_UNIT)
 
 
 def open_unit_figures(billing: Billing, entries: DataFrame) -> DataFrame:
@@ -209,12 +216,9 @@ def as_metric_rows(totals: DataFrame, figures: Mapping[str, Column]) -> DataFram
     return totals.select(F.inline(F.array(*rows)))
 
 
-def read_unit_figures(
-    spark: SparkSession, data_dir: str, ignore_case: bool = False, dedupe_slips: bool = False
-) -> DataFrame:
+def read_unit_figures(spark: SparkSession, data_dir: str, **options: bool) -> DataFrame:
     """The `unit_figures` of the tables in `data_dir`."""
-    billing, entries = read_billing(spark, data_dir), read_entries(spark, data_dir)
-    return unit_figures(billing, entries, ignore_case, dedupe_slips)
+    return unit_figures(read_billing(spark, data_dir), read_entries(spark, data_dir), **options)
 
 
 def read_condominium_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,4 +36,5 @@ def filter_settled_or_open(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def filter_having_open(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of all billed units of the listed condominiums, those that have an open slip."""
-    return portfolio.delinquent_units(portfolio.read_unit_figures(spark, data_dir))
+    units = portfolio.read_unit_figures(spark, data_dir, oldest_month=True)
+    return portfolio.delinquent_units(units)

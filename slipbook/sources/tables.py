@@ -31,8 +31,10 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     A missing column is an error. Spark would read it as nulls, and the reports would come out
     empty or wrong without complaint.
     """
-    present = {name.lower(): name for name in rows.columns}
     schema = SCHEMAS[table]
+    if rows.schema == schema:
+        return rows
+    present = {name.lower(): name for name in rows.columns}
     missing = [name for name in schema.names if name not in present]
     if missing:
         raise MissingColumnError(f"table {table} lacks the columns {', '.join(missing)}")

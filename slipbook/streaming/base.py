@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -38,6 +38,7 @@ class StreamingTable(ABC):
     """
 
     output_mode = "append"
+    keeps_stream_state = True
 
     def __init__(self, spark: SparkSession, state_dir: str | None = None):
         self.spark = spark
@@ -73,18 +74,18 @@ class StreamingTable(ABC):
         return self.read()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        """Land the batch before it is stored.
+        """Land the batch of a stateful query before it is stored.
 
         Stream state then advances exactly once, however often `store` reads the batch, and joins
-        get adaptive execution, which the session of a stateful query turns off.
+        get adaptive execution, which the session of such a query turns off.
         """
-        with landed(self.spark, batch) as rows:
+        with landed(self.spark, batch) if self.keeps_stream_state else nullcontext(batch) as rows:
             self.store(rows, number + 1)
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State without a watermark outgrows the heap, so use RocksDB unless the session chose a store."""
+    """State without a watermark outgrows the heap, so use RocksDB unless a store was chosen."""
     if spark.conf.get(_STATE_STORE_SETTING, None):
         yield
         return

@@ -5,7 +5,7 @@ therefore stored, and each batch works out afresh the slips that it touched. The
 a table and not in per-key stream state, so one very busy slip never has to fit into a task.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipbook.catalog import job
@@ -57,10 +57,12 @@ def first_payments(changes: DataFrame) -> DataFrame:
     issues, payments = changes.where(is_insert()), changes.where(is_update() & is_paid())
     key, time = F.col(SLIP_NUMBER).alias("key"), F.col("alterado_em")
     matches = first_event_within(
-        issues.select(key, "seq", time.alias("since"), (time + F.expr(PAYMENT_TERM)).alias("until")),
+        issues.select(key, "seq", time.alias("since"), _end_of_term(time).alias("until")),
         payments.select(key, "seq", time.alias("time")),
     )
-    details = payments.select(F.col("seq").alias("event_seq"), time.alias("pago_em"), "valorpagamento")
+    details = payments.select(
+        F.col("seq").alias("event_seq"), time.alias("pago_em"), "valorpagamento"
+    )
     return (
         issues.select("seq", SLIP_NUMBER, time.alias("emitido_em"))
         .join(matches.join(details, "event_seq"), "seq", "left")
@@ -68,7 +70,13 @@ def first_payments(changes: DataFrame) -> DataFrame:
     )
 
 
+def _end_of_term(issued: Column) -> Column:
+    return issued + F.expr(PAYMENT_TERM)
+
+
 class _SlipHistoryTable(StreamingTable):
+    keeps_stream_state = False
+
     def __init__(self, spark: SparkSession, state_dir: str | None = None):
         super().__init__(spark, state_dir)
         self._changes = KeyedTable(spark, f"{self.state_dir}/changes", ["seq"])
@@ -113,7 +121,7 @@ class IssuedSlips(_SlipHistoryTable):
         self._clock.add(batch.agg(F.max("alterado_em").alias("now")), update)
 
     def read(self) -> DataFrame:
-        expired = self._clock.read().scalar() > F.col("emitido_em") + F.expr(PAYMENT_TERM)
+        expired = self._clock.read().scalar() > _end_of_term(F.col("emitido_em"))
         state = (
             F.when(F.col("pago_em").isNotNull(), "pago")
             .when(expired, "expirado")

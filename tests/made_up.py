@@ -24,6 +24,7 @@ AWKWARD_NAMES = [
     "Pátio A/B",
     "Pátio A/B",
     "Vila\tVerde",
+    "Bloco: *B?",
     "Ninho 🏠 Ninho",
     "Torre " + "Alta " * 60,
     "",

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from slipbook.catalog import sql_for
 from slipbook.defaults import RUN_TIME
-from slipbook.plans.changes.merge import SlipTable
+from slipbook.plans.changes.extracts import changes_between, derive_slip_changes
+from slipbook.plans.changes.merge import SlipTable, apply_changes
 from slipbook.plans.changes.replacements import trace_replaced_slips
-from slipbook.plans.changes.versions import slip_version_history, slips_at
+from slipbook.plans.changes.versions import reproduce_unit_summary, slip_version_history, slips_at
 from slipbook.plans.changes.weekly_summary import refresh_weekly_summary
 from slipbook.sources.tables import read_table
 from tests.compare import assert_matches_sql, rows_of
@@ -26,8 +27,8 @@ def test_merging_in_any_order_and_twice_gives_the_same_table(spark, awkward_dir,
 
 
 def test_history_advances_in_steps_and_a_week_can_be_run_again(spark, awkward_dir, tmp_path):
-    for first_week, weeks in [(0, 2), (2, 1), (3, 8), (4, 1)]:
-        run_time = RUN_TIME + timedelta(weeks=first_week)
+    for last_week, weeks in [(1, 2), (2, 1), (10, 8), (4, 1)]:
+        run_time = RUN_TIME + timedelta(weeks=last_week)
         history = refresh_weekly_summary(
             spark, awkward_dir, run_time=run_time, weeks=weeks, table_dir=str(tmp_path)
         )
@@ -37,7 +38,7 @@ def test_history_advances_in_steps_and_a_week_can_be_run_again(spark, awkward_di
 def test_a_week_run_again_without_rows_loses_its_old_ones(spark, worked_dir, empty_dir, tmp_path):
     refresh_weekly_summary(spark, worked_dir, weeks=2, table_dir=str(tmp_path))
     history = refresh_weekly_summary(spark, empty_dir, weeks=1, table_dir=str(tmp_path))
-    assert {row.semana for row in history.collect()} == {date(2026, 3, 9)}
+    assert {row.semana for row in history.collect()} == {date(2026, 5, 4)}
 
 
 def test_slips_can_be_read_as_they_stood(spark, tmp_path):
@@ -62,13 +63,19 @@ def test_replacements_are_followed_to_the_slip_that_stands(spark, tmp_path):
         slip("new", 10, "2026-01", "2026-01-10", None, 1000, None),
         slip("blank", 30, None, None, None, None, None),
     ]
+    reissued = slip("again", 40, "2026-01", "2026-03-04", "2026-03-11", 1000, 1000)
     log = [
         change(1, "U", "2026-03-03", slip("new", 20, "2026-01", "2026-03-04", None, 1000, None)),
-        change(2, "I", "2026-03-12", slip("again", 40, "2026-01", "2026-03-04", "2026-03-11", 1000, 1000)),
+        change(2, "I", "2026-03-12", reissued),
     ]
     data_dir = write_tables(tmp_path, **one_unit(slips * 2, ["again"]), boleto_alteracoes=log)
     chains = trace_replaced_slips(spark, data_dir).select(
-        "boleto_original", "boleto_atual", "substituicoes", "desfecho", "idade_original", "idade_aparente"
+        "boleto_original",
+        "boleto_atual",
+        "substituicoes",
+        "desfecho",
+        "idade_original",
+        "idade_aparente",
     )
     assert rows_of(chains) == [
         ("blank", "blank", 0, "sem_substituto", None, None),
@@ -90,3 +97,37 @@ def test_every_withdrawn_slip_is_in_exactly_one_chain(spark, awkward_dir):
     """
     counted = traced.agg(F.sum(F.col("substituicoes") + ends_withdrawn).alias("slips"))
     assert_matches_sql(counted, withdrawn, awkward_dir)
+
+
+def test_an_old_report_is_reproduced_from_the_stored_history(spark, awkward_dir, tmp_path):
+    slip_version_history(spark, awkward_dir, table_dir=str(tmp_path))
+    summary = reproduce_unit_summary(spark, awkward_dir, table_dir=str(tmp_path))
+    assert_matches_sql(summary, sql_for("reproduce_unit_summary"), awkward_dir)
+
+
+def test_derived_changes_turn_one_extract_into_the_next(spark, awkward_dir):
+    earlier = read_table(spark, awkward_dir, "boleto")
+    later = apply_changes(earlier, read_table(spark, awkward_dir, "boleto_alteracoes"))
+    changes = changes_between(earlier, later, RUN_TIME)
+    assert rows_of(apply_changes(earlier, changes).distinct()) == rows_of(later.distinct())
+
+
+def test_only_real_differences_become_changes(spark, tmp_path):
+    def billed(number, amount=100):
+        return slip(number, 10, "2026-03", None, None, amount, None)
+
+    earlier = [billed("same"), billed("gone"), billed("raised"), billed("split"), billed(None)]
+    later = [billed("same")] * 2 + [billed("new"), billed("raised", 120), billed(None, 1)]
+    later += [billed("split"), billed("split", 50)]
+    changes = derive_slip_changes(
+        spark,
+        write_tables(tmp_path / "later", boleto=later),
+        earlier_dir=write_tables(tmp_path / "earlier", boleto=earlier),
+        last_seq=10,
+    )
+    assert rows_of(changes.select("seq", "operacao", "nossonumcnab", "valor", "em_conflito")) == [
+        (11, "D", "gone", None, False),
+        (12, "I", "new", 100, False),
+        (13, "U", "raised", 120, False),
+        (14, "U", "split", 100, True),
+    ]

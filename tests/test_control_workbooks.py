@@ -24,7 +24,12 @@ def test_only_true_and_one_are_active(spark, tmp_path):
 
 def test_leftmost_titled_columns_are_used_and_blank_rows_skipped(spark, tmp_path):
     titles = ("Nota", "Ativo", "condominio", "Condominio", "Ativo")
-    rows = [("x", True, "y", " Solar ", False), ("only a note",), (None, False), (None, None, None, 7)]
+    rows = [
+        ("x", True, "y", " Solar ", False),
+        ("only a note",),
+        (None, False),
+        (None, None, None, 7),
+    ]
     assert scan(spark, tmp_path, a=control_workbook(rows, titles)) == [
         ("a", 2, " Solar ", True, None),
         ("a", 4, None, False, None),
@@ -33,7 +38,9 @@ def test_leftmost_titled_columns_are_used_and_blank_rows_skipped(spark, tmp_path
 
 
 def test_addresses_shared_strings_and_formatted_runs(spark, tmp_path):
-    shared = "<si><t>Condominio</t></si><si><r><t>So</t></r><r><t>lar</t></r><rPh><t>x</t></rPh></si>"
+    shared = (
+        "<si><t>Condominio</t></si><si><r><t>So</t></r><r><t>lar</t></r><rPh><t>x</t></rPh></si>"
+    )
     rows = (
         '<row r="1"><c r="C1" t="str"><v>Ativo</v></c><c r="AB1" t="s"><v>0</v></c></row>'
         '<row r="9"><c r="C9"><f>0+1</f><v>1</v></c><c r="AB9" t="s"><v>1</v></c></row>'

@@ -37,7 +37,8 @@ def test_late_unit_estimates(spark, data_dir):
 
 def test_delay_percentiles(spark, data_dir):
     exact = f"""
-        SELECT date_trunc('month', datavencimento)::DATE AS mes, list(datapagamento - datavencimento)
+        SELECT date_trunc('month', datavencimento)::DATE AS mes,
+               list(datapagamento - datavencimento)
         FROM {LEDGER}
         WHERE datapagamento - datavencimento IS NOT NULL
         GROUP BY ROLLUP (mes)

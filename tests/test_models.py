@@ -97,7 +97,8 @@ def test_payment_habits(spark, awkward_dir):
 def test_few_distinct_habits_each_get_a_segment(spark, delays):
     rows = [(1.0, 0.0, delay) for delay in delays * 3]
     units = payer_profiles.with_segment(spark.createDataFrame(rows, payer_profiles.FEATURES), 4)
-    assert rows_of(units.select("segmento", "atraso").distinct()) == list(enumerate(delays, start=1))
+    segments = units.select("segmento", "atraso").distinct()
+    assert rows_of(segments) == list(enumerate(delays, start=1))
 
 
 def test_forecast_beats_repeating_the_last_month(spark, medium_dir):

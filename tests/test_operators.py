@@ -70,7 +70,8 @@ def test_rank_with_ties_across_slices(spark, many_slices, grouped):
 
 
 @pytest.mark.parametrize(
-    ("operator", "combine"), [(ordering.with_running_sums, sum), (ordering.with_running_minima, min)]
+    ("operator", "combine"),
+    [(ordering.with_running_sums, sum), (ordering.with_running_minima, min)],
 )
 def test_running_values_across_slices(spark, many_slices, operator, combine):
     rng = random.Random(1)
@@ -99,7 +100,8 @@ def test_join_containing(spark):
     joined = joins.join_containing(
         column(spark, "text", texts), F.col("text"), column(spark, "part", fragments), F.col("part")
     )
-    expected = [(part, text) for part, text in product(fragments, texts) if part and part in (text or "")]
+    pairs = product(fragments, texts)
+    expected = [(part, text) for part, text in pairs if part and part in (text or "")]
     assert_same_rows(joined.collect(), expected)
 
 
@@ -117,7 +119,8 @@ def test_components_of_chains_stars_and_loops(spark, max_task_edges):
     edges = [(f"chain{n}", f"chain{n + 1}") for n in range(150)]
     edges += [("hub", f"spoke{n}") for n in range(80)] + [("alone", "alone"), ("hub", "spoke1")]
     edges += [(str(rng.randrange(90)), str(rng.randrange(90))) for _ in range(50)]
-    labels = connected_components(spark.createDataFrame(edges, "a string, b string"), max_task_edges)
+    graph = spark.createDataFrame(edges, "a string, b string")
+    labels = connected_components(graph, max_task_edges)
     members = labels.groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(nodes) for _, nodes in members) == sorted(map(sorted, groups_of(edges)))
 
@@ -132,7 +135,8 @@ def test_one_edit_links_connect_exactly_the_near_texts(spark):
 @pytest.mark.parametrize("limit", [1, 2])
 def test_within_edit_distance_misses_nothing(spark, limit):
     probes, texts = misspellings(random.Random(4), 60), misspellings(random.Random(5), 90)
-    found = within_edit_distance(column(spark, "probe", probes), column(spark, "text", texts), limit)
+    sides = column(spark, "probe", probes), column(spark, "text", texts)
+    found = within_edit_distance(*sides, limit)
     distances = [(probe, text, levenshtein(probe, text)) for probe, text in product(probes, texts)]
     assert_same_rows(found.collect(), [pair for pair in distances if pair[2] <= limit])
 

@@ -4,13 +4,21 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slipbook.catalog import sql_for
 from slipbook.operators.joins import join_lookup
+from slipbook.plans.arrears.aging import arrears_aging
 from slipbook.plans.entries import condominiums_by_entry, read_entries
 from slipbook.plans.exports.dataset import DetailDataset
-from slipbook.plans.ledger import read_ledger
-from slipbook.plans.receipts.totals import receipts_by_day
+from slipbook.plans.ledger import read_ledger, store_ledger
+from slipbook.plans.receipts.totals import monthly_collections, receipts_by_day
 from slipbook.plans.reports import per_entry, portfolio
 from slipbook.sources.tables import read_table
+from tests.compare import assert_matches_sql
+
+SMALL_PARTITIONS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
 
 
 @pytest.fixture
@@ -52,21 +60,20 @@ def test_the_portfolio_reads_no_column_that_it_does_not_need(spark, small_dir, p
     assert "mesreferencia" not in plan and "datavencimento" not in plan
 
 
-def test_a_hot_key_is_split_in_a_join_with_a_grouped_lookup(spark, configure, plan_of):
-    configure(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+def rows_with_a_hot_key(spark) -> DataFrame:
     key = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id"))
-    rows = spark.range(0, 50_000, numPartitions=8).withColumn("key", key)
+    return spark.range(0, 50_000, numPartitions=8).withColumn("key", key)
+
+
+def test_a_hot_key_is_split_in_a_join_with_a_grouped_lookup(spark, configure, plan_of):
+    configure(SMALL_PARTITIONS)
+    rows = rows_with_a_hot_key(spark)
     sizes = rows.groupBy("key").count()
     assert "skew=true" not in plan_of(rows.join(sizes, "key"))
     assert "skew=true" in plan_of(join_lookup(rows, sizes, "key"))
 
 
-def test_one_entry_of_the_dataset_is_read_from_its_folder_alone(spark, awkward_dir, tmp_path, plan_of):
+def test_one_entry_of_the_dataset_is_read_from_one_folder(spark, awkward_dir, tmp_path, plan_of):
     detail = per_entry.report_slip_detail(spark, awkward_dir)
     dataset = DetailDataset(spark, str(tmp_path))
     dataset.publish(detail)
@@ -74,3 +81,28 @@ def test_one_entry_of_the_dataset_is_read_from_its_folder_alone(spark, awkward_d
     assert dataset.read(entry).count() == detail.where(F.col("entrada") == entry).count() > 0
     plan = plan_of(dataset.read(entry))
     assert "lote" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]
+
+
+def test_a_stored_ledger_stands_in_for_the_tables_without_a_join(
+    spark, awkward_dir, tmp_path, plan_of
+):
+    store_ledger(spark, awkward_dir, table_dir=str(tmp_path))
+    for job in (monthly_collections, arrears_aging):
+        result = job(spark, str(tmp_path))
+        assert_matches_sql(result, sql_for(job.__name__), awkward_dir)
+        assert "Join" not in plan_of(result)
+    assert "aberto" in plan_of(result).split("PartitionFilters")[1].split("PushedFilters")[0]
+
+
+def test_pieces_of_names_are_never_broadcast(spark, small_dir, capsys):
+    register = read_table(spark, small_dir, "condominios")
+    condominiums_by_entry(register, read_entries(spark, small_dir)).explain()
+    assert "Generate" not in capsys.readouterr().out.split("BroadcastExchange", 1)[1]
+
+
+@pytest.mark.parametrize("forced", ["true", "false"])
+def test_a_hot_key_is_split_though_a_grouping_by_it_follows(spark, configure, plan_of, forced):
+    configure({**SMALL_PARTITIONS, "spark.sql.adaptive.forceOptimizeSkewedJoin": forced})
+    rows = rows_with_a_hot_key(spark)
+    joined = join_lookup(rows, rows.groupBy("key").count(), "key")
+    assert "skew=true" in plan_of(joined.groupBy("key").sum("id", "count"))

@@ -82,7 +82,8 @@ def test_slips_that_differ_only_in_status_both_appear(spark, tmp_path):
 
 
 def test_oldest_month_is_compared_as_text(spark, tmp_path):
-    slips = [slip(month, 10, month, "2026-01-10", None, 5, None) for month in ("12/2025", "01/2026")]
+    months = ("12/2025", "01/2026")
+    slips = [slip(month, 10, month, "2026-01-10", None, 5, None) for month in months]
     debtors = portfolio.report_delinquent_units(spark, write_tables(tmp_path, **one_unit(slips)))
     assert debtors.first().mes_mais_antigo == "01/2026"
 

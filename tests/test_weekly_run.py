@@ -1,9 +1,13 @@
 """The Monday run, its recovery, and the command line that starts it."""
 
+from datetime import datetime
+from pathlib import Path
+
 import pytest
 
 from slipbook import cli
 from slipbook.catalog import all_jobs
+from slipbook.defaults import RUN_TIME
 from slipbook.plans.exports import weekly
 from tests.compare import rows_of
 from tests.spreadsheets import control_workbook, read_sheets
@@ -40,7 +44,7 @@ def test_a_failed_task_ends_the_run_before_the_next(spark, worked_dir, tmp_path,
     assert not contents(tmp_path)
 
 
-def test_a_retry_finishes_the_run_without_repeating_a_task(spark, worked_dir, tmp_path, monkeypatch):
+def test_a_retry_finishes_without_repeating_a_task(spark, worked_dir, tmp_path, monkeypatch):
     weekly.weekly_run(spark, worked_dir, output_dir=str(tmp_path / "undisturbed"))
     folders = {"output_dir": str(tmp_path / "retried"), "journal_dir": str(tmp_path / "journal")}
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
@@ -64,14 +68,33 @@ def test_the_rehearsal_tells_the_attempts_apart(spark, worked_dir):
 def test_command_line_runs_the_week_from_a_control_file(spark, worked_dir, tmp_path):
     control, output, result = (tmp_path / name for name in ("lista.xlsx", "output", "result"))
     control.write_bytes(control_workbook([("Vila Azul", True)]))
-    options = {"control": control, "output-dir": output, "run-time": "2026-04-06T07:30", "save": result}
+    options = {
+        "control": control,
+        "output-dir": output,
+        "run-time": "2026-04-06T07:30",
+        "save": result,
+    }
     cli.main(["weekly_run", worked_dir, *(f"--{name}={value}" for name, value in options.items())])
 
-    expected = {"consolidado_geral_20260406_073000.xlsx", "relatorio_vila_azul_20260406_073000.xlsx"}
+    stems = ("consolidado_geral", "relatorio_vila_azul")
+    expected = {f"{stem}_20260406_073000.xlsx" for stem in stems}
     assert set(contents(output)) == expected
     assert {row.arquivo for row in spark.read.parquet(str(result)).collect()} == expected
 
 
 def test_command_line_offers_every_job():
-    usage = cli.build_parser().format_help()
+    usage = cli.build_parser(RUN_TIME).format_help()
     assert all(name in usage for name in ["extract", *all_jobs()])
+
+
+def test_command_line_reports_on_the_present_unless_told_otherwise():
+    now = datetime(2030, 1, 7, 6, 30)
+    parse = cli.build_parser(now).parse_args
+    assert parse(["weekly_run", "data"]).run_time == now
+    assert parse(["arrears_aging", "data"]).as_of == now.date()
+    assert parse(["arrears_aging", "data", "--as-of=2026-03-02"]).as_of == RUN_TIME.date()
+
+
+def test_the_manual_describes_every_job():
+    manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in manual] == []
