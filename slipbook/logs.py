@@ -1,0 +1,14 @@
+"""Warnings about rows that a job passes over."""
+
+import logging
+
+from pyspark.sql import Column, DataFrame
+
+EXAMPLES_IN_WARNING = 20
+
+
+def warn_about(log: logging.Logger, what: str, rows: DataFrame, name: Column | str) -> None:
+    """If there are any `rows`, log their number and the first few by `name`."""
+    if count := rows.count():
+        first = rows.select(name).toDF("name").orderBy("name").take(EXAMPLES_IN_WARNING)
+        log.warning("%d %s, starting with %s", count, what, [row.name for row in first])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slipbook.catalog import job
 from slipbook.functions.money import ratio
-from slipbook.functions.slips import excess, payment_delay
+from slipbook.functions.slips import is_overpaid, payment_delay
 from slipbook.plans.ledger import read_ledger
 
 MAX_DELAY_DAYS = 365
@@ -19,7 +19,7 @@ def late_charge_lines(ledger: DataFrame) -> DataFrame:
     """
     days, factor = payment_delay(), ratio("valorpagamento", "valor")
     return (
-        ledger.where((F.col("valor") > 0) & (excess() > 0) & days.between(1, MAX_DELAY_DAYS))
+        ledger.where((F.col("valor") > 0) & is_overpaid() & days.between(1, MAX_DELAY_DAYS))
         .select("idcond", days.alias("days"), factor.alias("factor"))
         .groupBy("idcond")
         .agg(

@@ -36,7 +36,8 @@ def payment_habits(ledger: DataFrame, as_of: date) -> DataFrame:
 def with_segment(habits: DataFrame, segments: int, seed: int = 0) -> DataFrame:
     """Add `segmento` by k-means, numbered from 1 for the most punctual.
 
-    No segment is empty, so there are fewer only if the units have fewer distinct habits.
+    K-means can leave a cluster empty; a point of a mixed cluster then takes its place. There are
+    thus fewer segments only if the units have fewer distinct habits.
     """
     points = materialize(habits).withColumn("features", array_to_vector(F.array(*FEATURES)))
     if points.isEmpty():

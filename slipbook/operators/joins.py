@@ -31,13 +31,19 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute `rows` and measure them: marked for broadcast if they are small, else `splittable`.
 
     This is for a join side that filters have shrunk. Left to itself, Spark only learns that such a
-    side is small after it has shuffled the large one. A session that forbids broadcasts is obeyed.
+    side is small after it has shuffled the large one.
     """
+    rows, is_small = measured(rows)
+    return F.broadcast(rows) if is_small else splittable(rows)
+
+
+def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """`rows`, and whether they may be broadcast: the session allows it and they are small."""
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return splittable(rows)
+        return rows, False
     rows = materialize(rows)
     size = rows.agg(F.sum(_bytes_of(F.struct("*"), rows.schema))).first()[0] or 0
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else splittable(rows)
+    return rows, size <= MAX_BROADCAST_BYTES
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:

@@ -63,29 +63,30 @@ def debt_classes(debts: DataFrame) -> DataFrame:
 def jointly_billed_groups(slips: DataFrame, lines: DataFrame) -> DataFrame:
     """Every billed unit with its group: the units that chains of shared slips connect it to.
 
-    All units of a slip are in one group, so a slip is booked to its first unit and counts once.
+    The units of a slip are linked to its first unit only, not to each other. They all end up in
+    one group, so the slip's open amount is booked to that first unit and counts once.
     """
-    lines = lines.dropna(subset=UNIT_KEY).withColumn("node", F.concat_ws("/", *UNIT_KEY))
-    shared = (
-        lines.groupBy(SLIP_NUMBER)
-        .agg(F.min("node").alias("first"), F.max("node").alias("last"))
-        .where(F.col("first") != F.col("last"))
-    )
-    links = lines.join(broadcast_if_small(shared), SLIP_NUMBER).select(
-        F.col("first").alias("a"), F.col("node").alias("b")
-    )
-    open_amounts = (
-        slips.where(is_open()).distinct().groupBy(SLIP_NUMBER).agg(F.sum("valor").alias("valor"))
+    lines, node = lines.dropna(subset=UNIT_KEY), F.concat_ws("/", *UNIT_KEY).alias("node")
+    open_slips = slips.where(is_open()).distinct().select(SLIP_NUMBER, "valor")
+    shared = lines.distinct().groupBy(SLIP_NUMBER).count().where(F.col("count") > 1)
+    shared_or_open = shared.select(SLIP_NUMBER).union(open_slips.select(SLIP_NUMBER)).distinct()
+    billed = materialize(
+        join_lookup(lines, broadcast_if_small(shared_or_open), SLIP_NUMBER, "left_semi")
+        .select(SLIP_NUMBER, node)
+        .distinct()
     )
+    firsts = billed.groupBy(SLIP_NUMBER).agg(F.min("node").alias("a"))
+    links = join_lookup(billed.withColumnRenamed("node", "b"), firsts, SLIP_NUMBER)
     booked = (
-        join_lookup(lines, broadcast_if_small(open_amounts), SLIP_NUMBER)
-        .groupBy(SLIP_NUMBER, "valor")
-        .agg(F.min("node").alias("node"))
-        .groupBy("node")
+        join_lookup(open_slips, firsts, SLIP_NUMBER)
+        .groupBy(F.col("a").alias("node"))
         .agg(F.sum("valor").alias("valor"))
     )
-    units = lines.select("node", *UNIT_KEY).distinct().join(booked, "node", "left")
-    members = materialize(with_component(units, links))
+    units = lines.select(*UNIT_KEY).distinct().select("*", node).join(booked, "node", "left")
+    return _with_group_totals(materialize(with_component(units, links)))
+
+
+def _with_group_totals(members: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min(F.struct(*UNIT_KEY)).alias("head"),
         F.count("*").alias("unidades"),

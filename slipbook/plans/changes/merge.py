@@ -10,7 +10,7 @@ from slipbook.functions.changes import is_delete
 from slipbook.operators.joins import join_lookup
 from slipbook.schemas import SLIP_COLUMNS, SLIP_NUMBER
 from slipbook.scratch import new_folder
-from slipbook.sinks.tables import VersionedTable
+from slipbook.sinks.layered import MAX_LAYERS, LayeredTable
 from slipbook.sources.tables import read_table
 
 
@@ -36,43 +36,46 @@ def _untouched(slips: DataFrame, changes: DataFrame) -> DataFrame:
     return join_lookup(slips, changes.select(SLIP_NUMBER).distinct(), SLIP_NUMBER, "left_anti")
 
 
-class SlipTable:
+class SlipTable(LayeredTable):
     """A stored copy of the slips into which changes are merged, in any order and repeatedly.
 
     Each changed slip keeps the `seq` of its last change. A deleted one stays as a hidden row, so
     that an older change which arrives in a later merge cannot bring it back.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path)
-
-    def exists(self) -> bool:
-        """Whether an extract has been loaded."""
-        return self._table.exists()
+    def __init__(self, spark: SparkSession, path: str, max_layers: int = MAX_LAYERS):
+        super().__init__(spark, path, [SLIP_NUMBER], max_layers)
 
     def load(self, slips: DataFrame) -> None:
-        """Start from a full extract."""
+        """Start the table from a full extract, unless it has been started."""
         unchanged = {"seq": F.lit(None).cast("long"), "operacao": F.lit(None).cast("string")}
-        self._table.commit(slips.withColumns(unchanged))
+        self._append(slips.withColumns(unchanged), number=0)
 
     def merge(self, changes: DataFrame) -> None:
-        """Store the merged slips as a new version; readers see the old one until that is done."""
-        stored = self._table.read()
-        log = stored.dropna(subset="seq").unionByName(changes.select(*stored.columns))
-        untouched = _untouched(stored.where(F.col("seq").isNull()), changes)
-        self._table.commit(untouched.unionByName(latest_changes(log)))
+        """Upsert and delete slips. Readers see the table as it was until that is done."""
+        self._append(latest_changes(changes.select(*SLIP_COLUMNS, "seq", "operacao")))
 
-    def read(self) -> DataFrame:
+    def read(self, scope: DataFrame | None = None) -> DataFrame:
         """The current slips, with `seq` null for those that never changed."""
-        return self._table.read().where(F.col("seq").isNull() | ~is_delete()).drop("operacao")
+        return super().read(scope).where(F.col("seq").isNull() | ~is_delete()).drop("operacao")
+
+    def _merge(self, rows: DataFrame, values: list[str]) -> DataFrame:
+        is_change = F.col("seq").isNotNull()
+        extracted, changes = rows.where(~is_change), rows.where(is_change)
+        return _untouched(extracted, changes).unionByName(latest_changes(changes))
 
 
 @job
 def merge_slip_changes(
-    spark: SparkSession, data_dir: str, *, table_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, table_dir: str | None = None, rewrite: bool = False
 ) -> DataFrame:
-    """Merge the change log into the stored slips, which the first run loads from the extract."""
-    table = SlipTable(spark, table_dir or new_folder(spark, "slips"))
+    """Merge the change log into the stored slips, which the first run loads from the extract.
+
+    A merge writes only the slips that changed. Every tenth, or one with `rewrite`, writes them all,
+    which makes the table quicker to read.
+    """
+    path = table_dir or new_folder(spark, "slips")
+    table = SlipTable(spark, path, max_layers=1 if rewrite else MAX_LAYERS)
     if not table.exists():
         table.load(read_table(spark, data_dir, "boleto"))
     table.merge(read_table(spark, data_dir, "boleto_alteracoes"))

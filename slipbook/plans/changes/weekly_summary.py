@@ -43,17 +43,7 @@ class WeeklyHistory:
         Weeks that were stored before are replaced if they are among `runs`, and kept otherwise.
         """
         runs = sorted(runs)
-        opening, counted_until = self._opening_balances(billing, runs[0])
-        versions = _versions_by_week(changes, runs, counted_until)
-        differences = portfolio.figures_per_unit(
-            _signed_slips(billing.slips, versions), billing.lines, also_by=["week", "sign"]
-        )
-        columns = ["week", *UNIT_KEY, *portfolio.FIGURES]
-        movements = materialize(
-            opening.withColumn("week", F.lit(0))
-            .select(*columns)
-            .union(portfolio.multiplied(differences, "sign").select(*columns))
-        )
+        movements = materialize(self._movements(billing, changes, runs))
         units = portfolio.listed_units(billing, entries)
         figures = _weekly_figures(portfolio.under_names(movements, units, also_by=["week"]), runs)
         self._weeks.commit(figures, notes={"weeks": [str(run.date()) for run in runs]})
@@ -70,13 +60,25 @@ class WeeklyHistory:
                 seen |= weeks
         return reduce(DataFrame.unionByName, parts or [self._weeks.read()])
 
-    def _opening_balances(self, billing: Billing, run: datetime) -> tuple[DataFrame, datetime]:
-        """Figures per unit from before `run`, and the moment up to which they hold the changes."""
+    def _movements(self, billing: Billing, changes: DataFrame, runs: list[datetime]) -> DataFrame:
+        """What each `week` adds to each unit's figures. Week 0 also has all that came before.
+
+        That is taken from stored balances if there are any from before it, else from the extract.
+        """
         for version in self._balances.history():
             until = datetime.fromisoformat(version.notes["until"])
-            if until < run:
-                return self._balances.read(version), until
-        return portfolio.figures_per_unit(billing.slips, billing.lines), datetime.min
+            if until < runs[0]:
+                opening = self._balances.read(version).withColumn("week", F.lit(0))
+                changed = _signed_slips(billing.slips, _versions_by_week(changes, runs, until))
+                return opening.unionByName(_per_unit(changed, billing.lines, few_slips=True))
+        extract = billing.slips.withColumns({"sign": F.lit(1), "week": F.lit(0)})
+        changed = _signed_slips(billing.slips, _versions_by_week(changes, runs, datetime.min))
+        return _per_unit(extract.unionByName(changed), billing.lines, few_slips=False)
+
+
+def _per_unit(signed_slips: DataFrame, lines: DataFrame, few_slips: bool) -> DataFrame:
+    figures = portfolio.figures_per_unit(signed_slips, lines, ["week", "sign"], few_slips)
+    return portfolio.multiplied(figures, "sign").drop("sign")
 
 
 def _versions_by_week(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slipbook.catalog import job
 from slipbook.defaults import AS_OF
 from slipbook.functions.money import ratio
-from slipbook.functions.slips import due_month, excess, is_late, payment_delay
+from slipbook.functions.slips import due_month, is_late, is_overpaid, payment_delay
 from slipbook.plans.ledger import read_ledger
 from slipbook.schemas import UNIT_KEY
 from slipbook.scratch import new_folder
@@ -35,7 +35,7 @@ def punctuality(ledger: DataFrame) -> DataFrame:
         .agg(
             F.count_if(delay == 0).alias("timely"),
             F.count_if(delay > 0).alias("late"),
-            F.count_if((delay > 0) & (excess() <= 0)).alias("free"),
+            F.count_if((delay > 0) & ~is_overpaid()).alias("free"),
         )
         .withColumn("late_so_far", F.sum(late).over(by_delay))
         .withColumn("late_in_all", F.sum(late).over(Window.partitionBy("idcond")))

@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from slipbook.catalog import job
 from slipbook.functions.money import TOTAL_TYPE, total
-from slipbook.functions.slips import excess, is_open, is_paid, is_settled_or_open, payment_delay
+from slipbook.functions.slips import (
+    excess,
+    is_open,
+    is_overpaid,
+    is_paid,
+    is_settled_or_open,
+    is_underpaid,
+    payment_delay,
+)
 from slipbook.plans.ledger import read_ledger
 from slipbook.schemas import UNIT_KEY
 
@@ -20,7 +28,7 @@ def statements(ledger: DataFrame) -> DataFrame:
     """
     charge = _posting("datavencimento", cobrado=F.col("valor"))
     payment = _posting(
-        "datapagamento", juros=F.when(excess() > 0, excess()), pago=F.col("valorpagamento")
+        "datapagamento", juros=F.when(is_overpaid(), excess()), pago=F.col("valorpagamento")
     )
     movement = F.col("cobrado") + F.col("juros") - F.col("pago")
     so_far = Window.partitionBy(*UNIT_KEY).orderBy("dia").rowsBetween(Window.unboundedPreceding, 0)
@@ -42,7 +50,7 @@ def _posting(day: str, **amounts: Column) -> Column:
 
 def shortfalls(ledger: DataFrame) -> DataFrame:
     """Per unit, what its underpaid slips lack, split by whether they were paid before due."""
-    underpaid = is_paid() & (excess() < 0)
+    underpaid = is_paid() & is_underpaid()
     early = F.coalesce(payment_delay() < 0, F.lit(False))
     shortfall = F.when(underpaid, -excess())
     return (

@@ -1,8 +1,8 @@
-"""Stored tables that a stream updates at the cost of the changed rows only.
+"""Stored tables that are updated by writing the changed rows only.
 
 Each update is one version of a `VersionedTable` and readers merge the versions by key. Every few
-versions one is written in full, so that a read never has more than those few to merge. Updates are
-numbered by the caller, and one that is repeated after a failure is skipped.
+versions one is written in full, so that a read never has more than those few to merge. A stream
+numbers its updates, so that one which is repeated after a failure is skipped.
 """
 
 from abc import ABC, abstractmethod
@@ -30,6 +30,10 @@ class LayeredTable(ABC):
         self._key = list(key)
         self._max_layers = max_layers
 
+    def exists(self) -> bool:
+        """Whether anything has been stored."""
+        return self._versions.exists()
+
     def read(self, scope: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with some row of `scope` on its columns.
 
@@ -40,7 +44,7 @@ class LayeredTable(ABC):
             raise FileNotFoundError(f"no table has been committed at {self._versions.path}")
         return self._merged(layers, scope)
 
-    def _append(self, rows: DataFrame, number: int) -> None:
+    def _append(self, rows: DataFrame, number: int | None = None) -> None:
         if number in self._versions.numbers():
             return
         layers = self._layers()
@@ -90,7 +94,7 @@ class KeyedTable(LayeredTable):
     def replace(self, scope: DataFrame, rows: DataFrame, number: int) -> None:
         """As update `number`, make `rows` all that the table holds within `scope`."""
         layers = [rows.withColumn(_REMOVED, F.lit(False))]
-        if self._versions.exists():
+        if self.exists():
             layers.append(self.read(scope).withColumn(_REMOVED, F.lit(True)))
         self._append(self._merged(layers), number)
 

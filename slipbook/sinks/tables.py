@@ -6,6 +6,7 @@ clearing out old versions is left to the storage's retention rules. One writer p
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from slipbook.folders import Folder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -75,4 +78,5 @@ class VersionedTable:
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
         version = Version(number, folder, rows.schema.jsonValue(), notes or {})
         self._commits.create_text(f"{number}.json", json.dumps(asdict(version)))
+        log.info("committed version %d of %s", number, self.path)
         return self.read(version)

@@ -34,7 +34,7 @@ class LiveCondominiumTotals(StreamingTable):
         self._totals = KeyedTable(spark, f"{self.state_dir}/condominiums", ["condominio"])
 
     def store(self, batch: DataFrame, update: int) -> None:
-        figures = portfolio.figures_per_unit(batch, self._lines)
+        figures = portfolio.figures_per_unit(batch, self._lines, few_slips=True)
         added = materialize(portfolio.under_names(figures, self._listed))
         self._units.add(added, update)
         touched = self._units.read(scope=added.select("condominio"))

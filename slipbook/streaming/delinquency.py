@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from slipbook.catalog import job
 from slipbook.functions.changes import is_delete
@@ -34,13 +35,14 @@ class LiveDebtors(StreamingTable):
         self._debts = KeyedTable(spark, f"{self.state_dir}/debts", _UNIT_SLIP)
         self._debtors = KeyedTable(spark, f"{self.state_dir}/debtors", UNIT_KEY)
 
-    def load_extract(self) -> None:
-        """Store the starting state, unless an earlier run has."""
-        self._debts.upsert(_debts(open_ledger(self._billing), is_open()), 0)
-        self._debtors.upsert(_debtors(self._debts.read()), 0)
+    def start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
+        """Store the starting state first, unless an earlier run has."""
+        if not self._debtors.exists():
+            self._debts.upsert(_debts(open_ledger(self._billing), is_open()), 0)
+            self._debtors.upsert(_debtors(self._debts.read()), 0)
+        return super().start(stream, **trigger)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        self.load_extract()
         return latest_changes(stream.select(*SLIP_COLUMNS, "seq", "operacao"))
 
     def store(self, batch: DataFrame, update: int) -> None:

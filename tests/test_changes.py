@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from slipbook.catalog import sql_for
@@ -16,9 +17,10 @@ from tests.compare import assert_matches_sql, rows_of
 from tests.made_up import change, one_unit, slip, write_tables
 
 
-def test_merging_in_any_order_and_twice_gives_the_same_table(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("layers", [1, 3])
+def test_merging_in_any_order_and_twice_gives_the_same_table(spark, awkward_dir, tmp_path, layers):
     changes = read_table(spark, awkward_dir, "boleto_alteracoes")
-    table = SlipTable(spark, str(tmp_path))
+    table = SlipTable(spark, str(tmp_path), layers)
     table.load(read_table(spark, awkward_dir, "boleto"))
     late, early = changes.where("seq >= 300"), changes.where("seq < 300")
     for part in (late, early, early):

@@ -9,6 +9,7 @@ from slipbook import cli
 from slipbook.catalog import all_jobs
 from slipbook.defaults import RUN_TIME
 from slipbook.plans.exports import weekly
+from slipbook.plans.exports.workbooks import export_consolidated_workbook, export_entry_workbooks
 from tests.compare import rows_of
 from tests.spreadsheets import control_workbook, read_sheets
 
@@ -98,3 +99,14 @@ def test_command_line_reports_on_the_present_unless_told_otherwise():
 def test_the_manual_describes_every_job():
     manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
     assert [name for name in all_jobs() if f"`{name}`" not in manual] == []
+
+
+def test_the_run_writes_the_same_cells_as_the_two_exports(spark, awkward_dir, tmp_path, caplog):
+    together, apart = tmp_path / "together", tmp_path / "apart"
+    listed = weekly.weekly_run(spark, awkward_dir, output_dir=str(together))
+    export_entry_workbooks(spark, awkward_dir, output_dir=str(apart))
+    export_consolidated_workbook(spark, awkward_dir, output_dir=str(apart))
+
+    assert contents(together) == contents(apart)
+    assert {row.arquivo for row in listed.collect()} == set(contents(together))
+    assert "unsafe or shared file name" in caplog.text and "'solar_ii'" in caplog.text
