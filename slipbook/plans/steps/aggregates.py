@@ -27,97 +27,97 @@ def _per_entry(spark: SparkSession, data_dir: str, *figures: str) -> DataFrame:
 
 
 @job
-def agg_distinct_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_entry_slips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's reportable slips, without the repeats that account lines cause."""
     return read_entry_slips(spark, data_dir).drop("copies")
 
 
 @job
-def agg_total_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def billed_unit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billed units of each listed condominium."""
     return _per_condominium(spark, data_dir, "total_unidades")
 
 
 @job
-def agg_delinquent_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def delinquent_unit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units with an open slip in each listed condominium."""
     return _per_condominium(spark, data_dir, "unidades_inadimplentes")
 
 
 @job
-def agg_slip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def paid_and_open_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paid and the open slips of each listed condominium."""
     return _per_condominium(spark, data_dir, "boletos_pagos", "boletos_em_aberto")
 
 
 @job
-def agg_amount_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def paid_and_open_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paid and the open amount of each listed condominium."""
     return _per_condominium(spark, data_dir, "valor_total_pago", "valor_total_em_aberto")
 
 
 @job
-def agg_interest_received(spark: SparkSession, data_dir: str) -> DataFrame:
+def interest_received(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each listed condominium was paid over the billed amounts."""
     return _per_condominium(spark, data_dir, "total_juros_recebidos")
 
 
 @job
-def agg_unit_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
+def debtor_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open slips and amount of each delinquent unit."""
     return _per_debtor(spark, data_dir, "meses_em_aberto", "valor_em_aberto")
 
 
 @job
-def agg_oldest_open_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def debtor_oldest_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The oldest open billing month of each delinquent unit, compared as text."""
     return _per_debtor(spark, data_dir, "mes_mais_antigo")
 
 
 @job
-def agg_unit_slip_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_slip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slips of each unit of each entry."""
     return _per_entry_unit(spark, data_dir, "total_boletos")
 
 
 @job
-def agg_unit_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open, settled, exactly paid and overpaid slips of each unit of each entry."""
     counts = ("meses_em_aberto", "meses_pagos", "pagos_em_dia", "pagos_com_juros")
     return _per_entry_unit(spark, data_dir, *counts)
 
 
 @job
-def agg_unit_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_interest_paid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interest that each unit of each entry paid, rounded to cents slip by slip."""
     return _per_entry_unit(spark, data_dir, "total_juros_pagos")
 
 
 @job
-def agg_unit_open_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_open_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open amount of each unit of each entry."""
     return _per_entry_unit(spark, data_dir, "valor_em_aberto")
 
 
 @job
-def agg_standing_tally(spark: SparkSession, data_dir: str) -> DataFrame:
+def standing_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units in good standing and the delinquent units of each entry."""
     return _per_entry(spark, data_dir, "adimplentes", "inadimplentes")
 
 
 @job
-def agg_portfolio_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def grand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of all listed condominiums, in one row."""
     return portfolio.portfolio_totals(portfolio.read_condominium_summary(spark, data_dir))
 
 
 @job
-def agg_report_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def rows_per_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each report: per entry for its own two, with null `entrada` for the others."""
     own = _per_entry(spark, data_dir, "registros", "unidades").toDF(
         "entrada", "slip_detail", "unit_summary"
     )
-    overall = agg_portfolio_totals(spark, data_dir).select(
+    overall = grand_totals(spark, data_dir).select(
         F.lit(None).alias("entrada"),
         F.col("total_condominios").alias("condominium_summary"),
         F.col("unidades_inadimplentes").alias("delinquent_units"),
@@ -127,7 +127,7 @@ def agg_report_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def unpivot_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def grand_totals_as_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio totals as rows of name and value, before any formatting."""
-    totals = agg_portfolio_totals(spark, data_dir)
+    totals = grand_totals(spark, data_dir)
     return portfolio.as_metric_rows(totals, {name: F.col(name) for name in totals.columns})

@@ -20,83 +20,83 @@ def _slips_with(spark: SparkSession, data_dir: str, **columns: Column) -> DataFr
 
 
 @job
-def project_payment_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+def slips_with_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slip with what it was paid over or under, if it is settled."""
     return _slips_with(spark, data_dir, difvalor=slips.payment_difference())
 
 
 @job
-def project_payment_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+def slips_with_payment_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slip labelled as unpaid, overpaid, underpaid or paid exactly."""
     return _slips_with(spark, data_dir, tipodif=slips.payment_kind())
 
 
 @job
-def project_slip_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def slips_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slip labelled as settled, open or other."""
     return _slips_with(spark, data_dir, status=slips.slip_status())
 
 
 @job
-def project_unit_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def units_with_standing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit of each entry with its open slips and the standing that follows from them."""
     summary = read_unit_summary(spark, data_dir)
     return summary.select("entrada", "unidade", "meses_em_aberto", "status_unidade")
 
 
 @job
-def fn_format_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def slips_with_printed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slip with its two dates as the reports print them."""
     return with_printed_dates(read_table(spark, data_dir, "boleto"))
 
 
 @job
-def fn_decimal_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+def slips_with_excess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slip with its paid amount less its billed amount in cents, settled or not."""
     return _slips_with(spark, data_dir, diferenca=slips.excess_in_cents())
 
 
 @job
-def fn_null_to_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+def slips_with_zero_for_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slip with missing amounts shown as the zero that they count for in a total."""
     amounts = {name: money.or_zero(name) for name in ("valor", "valorpagamento")}
     return _slips_with(spark, data_dir, **amounts)
 
 
 @job
-def fn_delinquency_percent(spark: SparkSession, data_dir: str) -> DataFrame:
+def delinquency_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed condominium's percentage of delinquent units, with the counts behind it."""
     summary = read_condominium_summary(spark, data_dir)
     return summary.select("condominio", *_UNIT_COUNTS, "perc_inadimplencia")
 
 
 @job
-def fn_format_percent(spark: SparkSession, data_dir: str) -> DataFrame:
+def printed_delinquency_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio's delinquency rate as printed: a ratio of sums, not a mean of percentages."""
     totals = portfolio_totals(read_condominium_summary(spark, data_dir))
     return totals.select(*_UNIT_COUNTS, money.format_percent(*_UNIT_COUNTS).alias("taxa"))
 
 
 @job
-def fn_format_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+def slips_with_printed_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slip with its amount in the format of the headline figures."""
     return _slips_with(spark, data_dir, valor_impresso=money.format_currency("valor"))
 
 
 @job
-def fn_name_slug(spark: SparkSession, data_dir: str) -> DataFrame:
+def entries_with_slug(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry with the form that it takes in file names."""
     return read_entries(spark, data_dir).withColumn("slug", names.slug("entrada"))
 
 
 @job
-def fn_sheet_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def entries_with_sheet_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry with the sheet name of its detail-only workbook."""
     return read_entries(spark, data_dir).withColumn("aba", names.sheet_name("entrada"))
 
 
 @job
-def fn_report_file_name(
+def entries_with_file_name(
     spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Each entry with the file name that it asks for, before that is checked for clashes."""

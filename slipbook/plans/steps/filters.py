@@ -10,31 +10,31 @@ from slipbook.sources.tables import read_table
 
 
 @job
-def filter_active_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def requested_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that the control list asks for."""
     return read_entries(spark, data_dir)
 
 
 @job
-def filter_excluded_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def reportable_slips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slips that remain once excluded and missing statuses are dropped."""
     return read_table(spark, data_dir, "boleto").where(slips.is_reportable())
 
 
 @job
-def filter_open_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_slips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slips that await payment."""
     return read_table(spark, data_dir, "boleto").where(slips.is_open())
 
 
 @job
-def filter_settled_or_open(spark: SparkSession, data_dir: str) -> DataFrame:
+def settled_or_open_slips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slips that are fully paid or await payment, the two states of the slip detail."""
     return read_table(spark, data_dir, "boleto").where(slips.is_settled_or_open())
 
 
 @job
-def filter_having_open(spark: SparkSession, data_dir: str) -> DataFrame:
+def units_with_open_slips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of all billed units of the listed condominiums, those that have an open slip."""
     units = portfolio.read_unit_figures(spark, data_dir, oldest_month=True)
     return portfolio.delinquent_units(units)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipbook.catalog import job
-from slipbook.operators.joins import counted, join_counted
+from slipbook.operators.joins import counted, join_counted, splittable
 from slipbook.plans import entries
 from slipbook.plans.reports.per_entry import read_unit_summary
 from slipbook.schemas import SLIP_COLUMNS, SLIP_NUMBER, UNIT_KEY
@@ -15,49 +15,49 @@ from slipbook.sources.tables import read_table
 
 
 @job
-def join_slip_account(spark: SparkSession, data_dir: str) -> DataFrame:
+def slips_with_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each slip with its account lines; slips without any drop out."""
     slips, lines = read_table(spark, data_dir, "boleto"), read_table(spark, data_dir, "contas")
     return join_counted(counted(slips), counted(lines), SLIP_NUMBER)
 
 
 @job
-def join_condominium(spark: SparkSession, data_dir: str) -> DataFrame:
+def slips_with_condominiums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slips' account lines with the condominium's name; unknown condominiums drop out."""
     names = entries.condominium_names(read_table(spark, data_dir, "condominios"))
-    return join_counted(join_slip_account(spark, data_dir), names, "idcond")
+    return join_counted(slips_with_lines(spark, data_dir), names, "idcond")
 
 
 @job
-def join_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+def slips_with_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named account lines of registered units; unregistered units drop out."""
-    units = counted(read_table(spark, data_dir, "lojas"))
-    return join_counted(join_condominium(spark, data_dir), units, UNIT_KEY)
+    units = splittable(counted(read_table(spark, data_dir, "lojas")))
+    return join_counted(slips_with_condominiums(spark, data_dir), units, UNIT_KEY)
 
 
 @job
-def project_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def joined_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fully joined rows under the column names that the reports use."""
     unit = F.col("numloja").alias("unidade")
-    return join_unit(spark, data_dir).select("condominio", unit, *SLIP_COLUMNS, "copies")
+    return slips_with_units(spark, data_dir).select("condominio", unit, *SLIP_COLUMNS, "copies")
 
 
 @job
-def join_entries_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+def condominiums_named_exactly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The condominiums of the portfolio reports: those whose whole name is an entry."""
     condominiums = read_table(spark, data_dir, "condominios")
     return entries.listed_condominiums(condominiums, entries.read_entries(spark, data_dir))
 
 
 @job
-def join_entries_contains(spark: SparkSession, data_dir: str) -> DataFrame:
+def condominiums_containing_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The condominiums of each entry's own reports: those whose name contains it."""
     condominiums = read_table(spark, data_dir, "condominios")
     return entries.condominiums_by_entry(condominiums, entries.read_entries(spark, data_dir))
 
 
 @job
-def join_open_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def units_with_open_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's slip count beside its open amount, zero if it is paid up."""
     summary = read_unit_summary(spark, data_dir)
     return summary.select("entrada", "unidade", "total_boletos", "valor_em_aberto")

@@ -8,7 +8,7 @@ from slipbook.schemas import SLIP_NUMBER
 
 
 @job
-def sort_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def sorted_slip_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slip detail by entry, unit, due date and slip number."""
     detail = per_entry.slip_detail(per_entry.read_entry_slips(spark, data_dir))
     in_order = detail.orderBy("entrada", *per_entry.DETAIL_ORDER, SLIP_NUMBER)
@@ -16,19 +16,19 @@ def sort_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def sort_unit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def sorted_unit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit summary by entry and unit."""
     return per_entry.read_unit_summary(spark, data_dir).orderBy("entrada", "unidade")
 
 
 @job
-def sort_condominiums(spark: SparkSession, data_dir: str) -> DataFrame:
+def sorted_condominiums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The condominium summary, largest open amount first."""
     summary = portfolio.read_condominium_summary(spark, data_dir)
     return summary.orderBy(*portfolio.condominium_order())
 
 
 @job
-def sort_delinquents(spark: SparkSession, data_dir: str) -> DataFrame:
+def sorted_debtors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delinquent units by condominium, largest open amount first."""
     return portfolio.read_delinquent_units(spark, data_dir).orderBy(*portfolio.debtor_order())

@@ -1 +1 @@
-SELECT entrada, 'relatorio_' || slug || '_20260302_060000.xlsx' AS arquivo FROM ${fn_name_slug}
+SELECT entrada, 'relatorio_' || slug || '_20260302_060000.xlsx' AS arquivo FROM ${entries_with_slug}

@@ -1 +1 @@
-SELECT condominio, numloja AS unidade, * EXCLUDE (idcond, numloja, condominio) FROM ${join_unit}
+SELECT condominio, numloja AS unidade, * EXCLUDE (idcond, numloja, condominio) FROM ${slips_with_units}

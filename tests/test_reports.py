@@ -125,10 +125,10 @@ def test_debtors_add_up_to_the_condominium_summary(spark, awkward_dir):
 @pytest.mark.parametrize(
     "job",
     [
-        orderings.sort_detail,
-        orderings.sort_unit_summary,
-        orderings.sort_condominiums,
-        orderings.sort_delinquents,
+        orderings.sorted_slip_detail,
+        orderings.sorted_unit_summary,
+        orderings.sorted_condominiums,
+        orderings.sorted_debtors,
     ],
 )
 def test_printing_order(spark, worked_dir, job):
