@@ -17,7 +17,7 @@ from slipbook.defaults import AS_OF, HISTORY_START
 from slipbook.functions.dates import month_starts
 from slipbook.functions.money import ratio, total
 from slipbook.functions.slips import is_open
-from slipbook.operators.joins import broadcast_if_small
+from slipbook.operators.joins import broadcast_if_small, join_lookup
 from slipbook.plans.ledger import read_ledger
 from slipbook.schemas import UNIT_KEY
 from slipbook.scratch import materialize
@@ -55,7 +55,7 @@ def unpaid_slips(ledger: DataFrame, days: list[date]) -> DataFrame:
         return F.when(is_unpaid(day), age * SILENCE_BANDS + silence)
 
     return (
-        ledger.join(broadcast_if_small(last_payments), UNIT_KEY)
+        join_lookup(ledger, broadcast_if_small(last_payments), UNIT_KEY)
         .select("*", F.posexplode(F.lit(days)).alias("index", "day"))
         .where(is_unpaid(F.col("day")))
         .withColumns({"risk_class": risk_class(index), "next_class": risk_class(index + 1)})

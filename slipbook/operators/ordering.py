@@ -137,12 +137,16 @@ def _large_groups(rows: DataFrame) -> list[int]:
 def _compute_in_slices(
     rows: DataFrame, range_by: Columns, window: WindowSpec, columns: Mapping[str, Column]
 ) -> DataFrame:
-    """Slice the rows and add the window `columns`.
+    """Slice the rows, give each slice a task of its own and add the window `columns`.
 
     Spark samples the slice bounds anew on each evaluation, so the result is stored: the carry and
     the rows that it corrects must come from the same slicing.
     """
-    sliced = rows.repartitionByRange(*range_by).withColumn("_slice", F.spark_partition_id())
+    sliced = (
+        rows.repartitionByRange(*range_by)
+        .withColumn("_slice", F.spark_partition_id())
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    )
     is_last = F.lead("_slice").over(window).isNull()
     return materialize(sliced.withColumns({**columns, "_is_last": is_last}))
 

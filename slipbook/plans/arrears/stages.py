@@ -16,11 +16,13 @@ from slipbook.defaults import AS_OF, HISTORY_START
 from slipbook.functions.dates import month_starts
 from slipbook.functions.slips import is_overdue_on
 from slipbook.plans.ledger import read_ledger
-from slipbook.schemas import UNIT_KEY
+from slipbook.schemas import SLIP_NUMBER, UNIT_KEY
 
 STAGES = range(5)
 DAYS_PER_STAGE = 30
 
+_SLIP_COLUMNS = [SLIP_NUMBER, "situacao", "datavencimento", "datapagamento"]
+
 
 def stage_moves(ledger: DataFrame, days: list[date]) -> DataFrame:
     """Each unit's stage on each of `days` but the last (`mes`, `de`) and on the next (`para`)."""
@@ -100,7 +102,8 @@ def arrears_roll_rates(
     spark: SparkSession, data_dir: str, *, since: date = HISTORY_START, as_of: date = AS_OF
 ) -> DataFrame:
     """Month by month, the share of units that move from each stage of arrears to each other."""
-    return roll_rates(read_ledger(spark, data_dir), month_starts(after=since, until=as_of))
+    days = month_starts(after=since, until=as_of)
+    return roll_rates(read_ledger(spark, data_dir, _SLIP_COLUMNS), days)
 
 
 @job
@@ -114,4 +117,4 @@ def project_arrears_stages(
 ) -> DataFrame:
     """Each condominium's expected units per stage in the coming months, if the past repeats."""
     days = month_starts(after=since, until=as_of)
-    return projected_stages(read_ledger(spark, data_dir), days, months)
+    return projected_stages(read_ledger(spark, data_dir, _SLIP_COLUMNS), days, months)

@@ -67,7 +67,7 @@ def unusual_amounts(ledger: DataFrame) -> DataFrame:
         .where(F.col("slips") >= MIN_SLIPS_FOR_MEDIAN)
         .where(F.col("high") > F.col("low") * OUTLIER_FACTOR)
     )
-    rows = rows.join(broadcast_if_small(suspects.select(*UNIT_KEY)), UNIT_KEY, "left_semi")
+    rows = join_lookup(rows, broadcast_if_small(suspects.select(*UNIT_KEY)), UNIT_KEY, "left_semi")
     medians = lower_medians(rows, "valor", UNIT_KEY).withColumnRenamed("valor", "mediana")
     kind = F.when(amount > median * OUTLIER_FACTOR, "alto").when(
         amount * OUTLIER_FACTOR < median, "baixo"
@@ -120,4 +120,4 @@ def sample_slips_for_audit(
     spark: SparkSession, data_dir: str, *, size: int = 20, seed: int = 0
 ) -> DataFrame:
     """A repeatable random sample of each condominium's slips, to be checked by hand."""
-    return audit_sample(read_ledger(spark, data_dir), size, seed)
+    return audit_sample(read_ledger(spark, data_dir, [SLIP_NUMBER]), size, seed)

@@ -5,6 +5,8 @@ table may repeat rows. Repeats are always collapsed before a join, so copies on
 multiply copies on the other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from slipbook.catalog import job
 from slipbook.functions.money import total
 from slipbook.functions.slips import due_month, is_open, is_paid, is_reportable
 from slipbook.operators.joins import broadcast_if_small, counted, join_counted, join_lookup
-from slipbook.schemas import SLIP_NUMBER, UNIT_KEY
+from slipbook.schemas import SLIP_COLUMNS, SLIP_NUMBER, UNIT_KEY
 from slipbook.scratch import new_folder
 from slipbook.sinks.tables import VersionedTable
 from slipbook.sources.tables import Billing, read_billing
@@ -50,9 +52,12 @@ def few_with_units(slips: DataFrame, billing: Billing) -> DataFrame:
     return in_registered_units(billed.select(*slips.columns, *UNIT_KEY).distinct(), billing)
 
 
-def ledger(billing: Billing) -> DataFrame:
-    """Every distinct reportable slip, once for each registered unit that it bills."""
-    return with_units(billing.slips.where(is_reportable()), billing)
+def ledger(billing: Billing, slip_columns: Sequence[str] = SLIP_COLUMNS) -> DataFrame:
+    """Every distinct reportable slip, once for each registered unit that it bills.
+
+    A job that neither counts nor sums slips can ask for fewer `slip_columns`, which shuffles less.
+    """
+    return with_units(billing.slips.where(is_reportable()).select(*slip_columns), billing)
 
 
 def open_ledger(billing: Billing) -> DataFrame:
@@ -60,12 +65,14 @@ def open_ledger(billing: Billing) -> DataFrame:
     return few_with_units(billing.slips.where(is_open()), billing)
 
 
-def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_ledger(
+    spark: SparkSession, data_dir: str, slip_columns: Sequence[str] = SLIP_COLUMNS
+) -> DataFrame:
     """The ledger that `store_ledger` left in `data_dir`, or else that of the tables there."""
     stored = _stored_ledger(spark, data_dir)
     if stored.exists():
-        return stored.read().drop("estado")
-    return ledger(read_billing(spark, data_dir))
+        return stored.read().select(*slip_columns, *UNIT_KEY)
+    return ledger(read_billing(spark, data_dir), slip_columns)
 
 
 def read_open_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,10 +35,11 @@ class StreamingTable(ABC):
     Batch n is stored as update n + 1 of each table involved, and update 0 is for a starting state.
     Spark repeats an unfinished batch under the same number and tables skip an update that they
     have, so a job may stop at any point without losing or doubling input.
+
+    A subclass whose `prepare` aggregates sets `is_stateful`; its batches hold the changed groups.
     """
 
-    output_mode = "append"
-    keeps_stream_state = True
+    is_stateful = False
 
     def __init__(self, spark: SparkSession, state_dir: str | None = None):
         self.spark = spark
@@ -61,7 +62,7 @@ class StreamingTable(ABC):
         writer = (
             self.prepare(stream)
             .writeStream.foreachBatch(self._on_batch)
-            .outputMode(self.output_mode)
+            .outputMode("update" if self.is_stateful else "append")
             .option("checkpointLocation", f"{self.state_dir}/checkpoint")
             .trigger(**trigger)
         )
@@ -79,7 +80,7 @@ class StreamingTable(ABC):
         Stream state then advances exactly once, however often `store` reads the batch, and joins
         get adaptive execution, which the session of such a query turns off.
         """
-        with landed(self.spark, batch) if self.keeps_stream_state else nullcontext(batch) as rows:
+        with landed(self.spark, batch) if self.is_stateful else nullcontext(batch) as rows:
             self.store(rows, number + 1)
 
 

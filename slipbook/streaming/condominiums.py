@@ -18,8 +18,6 @@ class LiveCondominiumTotals(StreamingTable):
     exactly, and only the condominiums that it touched are rolled up again.
     """
 
-    keeps_stream_state = False
-
     def __init__(
         self,
         spark: SparkSession,

@@ -27,7 +27,7 @@ class LiveDebtors(StreamingTable):
     each unit is stored, so a batch only has to add up again the units whose slips it touched.
     """
 
-    output_mode = "update"
+    is_stateful = True
 
     def __init__(self, spark: SparkSession, billing: Billing, state_dir: str | None = None):
         super().__init__(spark, state_dir)

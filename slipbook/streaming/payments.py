@@ -75,8 +75,6 @@ def _end_of_term(issued: Column) -> Column:
 
 
 class _SlipHistoryTable(StreamingTable):
-    keeps_stream_state = False
-
     def __init__(self, spark: SparkSession, state_dir: str | None = None):
         super().__init__(spark, state_dir)
         self._changes = KeyedTable(spark, f"{self.state_dir}/changes", ["seq"])

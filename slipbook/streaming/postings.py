@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from slipbook.catalog import job
 from slipbook.functions.changes import is_delete, is_insert, leaves_paid
 from slipbook.functions.money import total
-from slipbook.operators.joins import join_lookup
+from slipbook.operators.joins import broadcast_if_small, join_lookup
 from slipbook.schemas import SLIP_NUMBER
+from slipbook.scratch import materialize
 from slipbook.sinks.layered import AggregateTable
 from slipbook.sources.tables import read_table
 from slipbook.streaming.base import StreamingTable, read_table_stream
@@ -15,38 +16,51 @@ from slipbook.streaming.base import StreamingTable, read_table_stream
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 
-class DailyPostings(StreamingTable):
+def postings_by_day(changes: DataFrame, lines: DataFrame) -> DataFrame:
     """Changes, new slips, deletes and payments per day of the change and condominium.
 
-    The stream's state remembers every `seq`, so a copy is dropped however late it comes. A change
-    counts in each condominium that its slip bills, or under a null `idcond` if there is none.
+    A change counts in each condominium that its slip bills, or under a null `idcond` if there is
+    none. `changes` must hold no copies.
+    """
+    numbers = broadcast_if_small(changes.select(SLIP_NUMBER).distinct())
+    condominiums = lines.select(SLIP_NUMBER, "idcond").dropna()
+    billed = join_lookup(condominiums, numbers, SLIP_NUMBER, "left_semi").distinct()
+    came_late = F.col("recebido_em") > F.col("alterado_em") + F.expr(LATE_AFTER)
+    return (
+        changes.join(billed, SLIP_NUMBER, "left")
+        .groupBy(F.col("alterado_em").cast("date").alias("dia"), "idcond")
+        .agg(
+            F.count("*").alias("alteracoes"),
+            F.count_if(is_insert()).alias("emitidos"),
+            F.count_if(is_delete()).alias("excluidos"),
+            F.count_if(leaves_paid()).alias("pagamentos"),
+            total("valorpagamento", where=leaves_paid()).alias("valor_pago"),
+            F.count_if(came_late).alias("tardios"),
+        )
+    )
+
+
+class DailyPostings(StreamingTable):
+    """The stored `postings_by_day`, to which each batch adds the changes that are new in it.
+
+    A table remembers the update in which each `seq` first came, so a copy is dropped however late
+    it is. The stream's own `dropDuplicates` would send all copies of a change to one task.
     """
 
     def __init__(self, spark: SparkSession, lines: DataFrame, state_dir: str | None = None):
         super().__init__(spark, state_dir)
-        self._lines = lines.select(SLIP_NUMBER, "idcond").dropna()
+        self._lines = lines
+        self._seen = AggregateTable(spark, f"{self.state_dir}/seen", ["seq"], combine=F.min)
         self._days = AggregateTable(spark, f"{self.state_dir}/days", ["dia", "idcond"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["seq"])
-
     def store(self, batch: DataFrame, update: int) -> None:
-        numbers = batch.select(SLIP_NUMBER).distinct()
-        billed = join_lookup(self._lines, numbers, SLIP_NUMBER, "left_semi").distinct()
-        came_late = F.col("recebido_em") > F.col("alterado_em") + F.expr(LATE_AFTER)
-        counts = (
-            batch.join(billed, SLIP_NUMBER, "left")
-            .groupBy(F.col("alterado_em").cast("date").alias("dia"), "idcond")
-            .agg(
-                F.count("*").alias("alteracoes"),
-                F.count_if(is_insert()).alias("emitidos"),
-                F.count_if(is_delete()).alias("excluidos"),
-                F.count_if(leaves_paid()).alias("pagamentos"),
-                total("valorpagamento", where=leaves_paid()).alias("valor_pago"),
-                F.count_if(came_late).alias("tardios"),
-            )
-        )
-        self._days.add(counts, update)
+        changes = batch.distinct()
+        if self._seen.exists():
+            earlier = self._seen.read(scope=batch.select("seq")).where(F.col("update") < update)
+            changes = changes.join(earlier, "seq", "left_anti")
+        changes = materialize(changes)
+        self._seen.add(changes.select("seq", F.lit(update).alias("update")), update)
+        self._days.add(postings_by_day(changes, self._lines), update)
 
     def read(self) -> DataFrame:
         return self._days.read()

@@ -16,7 +16,7 @@ class CurrentSlips(StreamingTable):
     Deleted slips keep their row (`excluido`), so that a late, older change cannot revive them.
     """
 
-    output_mode = "update"
+    is_stateful = True
 
     def __init__(self, spark: SparkSession, state_dir: str | None = None):
         super().__init__(spark, state_dir)
