@@ -4,6 +4,7 @@ import importlib
 import pkgutil
 import re
 from collections.abc import Callable
+from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,7 @@ def all_jobs() -> dict[str, Job]:
     return dict(sorted(_JOBS.items(), key=lambda named: named[1].__module__))
 
 
+@cache
 def sql_files() -> dict[str, Path]:
     """The SQL files that lie beside the jobs, by the name of what they compute."""
     return {path.stem: path for path in sorted(_PACKAGE_FOLDER.rglob("*.sql"))}

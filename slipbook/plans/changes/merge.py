@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slipbook.catalog import job
 from slipbook.functions.changes import is_delete
-from slipbook.operators.joins import join_lookup
+from slipbook.operators.joins import broadcast_if_small, join_lookup
 from slipbook.schemas import SLIP_COLUMNS, SLIP_NUMBER
 from slipbook.scratch import new_folder
 from slipbook.sinks.layered import MAX_LAYERS, LayeredTable
@@ -33,7 +33,8 @@ def apply_changes(slips: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _untouched(slips: DataFrame, changes: DataFrame) -> DataFrame:
-    return join_lookup(slips, changes.select(SLIP_NUMBER).distinct(), SLIP_NUMBER, "left_anti")
+    changed = broadcast_if_small(changes.select(SLIP_NUMBER).distinct())
+    return join_lookup(slips, changed, SLIP_NUMBER, "left_anti")
 
 
 class SlipTable(LayeredTable):

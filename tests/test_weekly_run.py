@@ -110,3 +110,14 @@ def test_the_run_writes_the_same_cells_as_the_two_exports(spark, awkward_dir, tm
     assert contents(together) == contents(apart)
     assert {row.arquivo for row in listed.collect()} == set(contents(together))
     assert "unsafe or shared file name" in caplog.text and "'solar_ii'" in caplog.text
+
+
+def test_ignoring_case_counts_a_condominium_once_however_it_is_listed(spark, worked_dir, tmp_path):
+    control, output = tmp_path / "lista.xlsx", tmp_path / "output"
+    control.write_bytes(control_workbook([("VILA AZUL", True), ("vila azul ", True)]))
+    options = {"control": str(control), "output_dir": str(output), "ignore_case": True}
+    weekly.weekly_run(spark, worked_dir, **options)
+
+    written = contents(output)
+    assert written[CONSOLIDATED]["Inadimplentes"][1:] == [("vila azul", "101", 1, 500, "2026-01")]
+    assert len(written["relatorio_vila_azul_20260302_060000.xlsx"]["Detalhado"][1:]) == 1
