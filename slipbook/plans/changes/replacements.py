@@ -15,7 +15,7 @@ from slipbook.catalog import job
 from slipbook.defaults import AS_OF
 from slipbook.functions.dates import PLAUSIBLE_DATES, parse_billing_month
 from slipbook.functions.slips import due_month, is_open, is_paid, is_reportable
-from slipbook.operators.joins import broadcast_if_small, join_lookup
+from slipbook.operators.joins import broadcast_if_small, join_few, join_lookup
 from slipbook.operators.ordering import with_running_sums
 from slipbook.plans.changes.merge import apply_changes
 from slipbook.plans.ledger import few_with_units, with_units
@@ -68,7 +68,7 @@ def _first_due_dates(slips: DataFrame, changes: DataFrame, numbers: DataFrame) -
     columns = [SLIP_NUMBER, "datavencimento"]
     dates = slips.select(*columns).union(changes.select(*columns))
     return (
-        dates.join(broadcast_if_small(numbers), SLIP_NUMBER, "left_semi")
+        join_few(dates, numbers, SLIP_NUMBER, "left_semi")
         .where(F.col("datavencimento").between(*PLAUSIBLE_DATES))
         .groupBy(SLIP_NUMBER)
         .agg(F.min("datavencimento").alias("first_due"))

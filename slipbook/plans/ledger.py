@@ -14,9 +14,9 @@ from slipbook.catalog import job
 from slipbook.functions.money import total
 from slipbook.functions.slips import due_month, is_open, is_paid, is_reportable
 from slipbook.operators.joins import (
-    broadcast_if_small,
     counted,
     join_counted,
+    join_few,
     join_lookup,
     measured,
     splittable,
@@ -55,7 +55,7 @@ def with_units(slips: DataFrame, billing: Billing) -> DataFrame:
 
 def few_with_units(slips: DataFrame, billing: Billing) -> DataFrame:
     """`with_units` for a small share of the slips: only their account lines are collapsed."""
-    billed = join_lookup(billing.lines, broadcast_if_small(slips.distinct()), SLIP_NUMBER)
+    billed = join_few(billing.lines, slips.distinct(), SLIP_NUMBER)
     return in_registered_units(billed.select(*slips.columns, *UNIT_KEY).distinct(), billing)
 
 

@@ -13,7 +13,7 @@ from slipbook.operators.similarity import one_edit_links, within_edit_distance
 from slipbook.plans.entries import read_entries
 from slipbook.scratch import materialize
 from slipbook.sources.tables import read_table
-from slipbook.tasks import Batches, map_batches
+from slipbook.tasks import Batches, map_batches, spread
 
 
 def entry_corrections(condominiums: DataFrame, entries: DataFrame, max_distance: int) -> DataFrame:
@@ -51,7 +51,7 @@ def name_groups(condominiums: DataFrame) -> DataFrame:
     """
     names = condominiums.select("resumo").dropna().distinct()
     folded = materialize(
-        map_batches(names, _strip_accents, "resumo string, text string")
+        map_batches(spread(names, "resumo"), _strip_accents, "resumo string, text string")
         .withColumn("text", F.trim(F.lower("text")))
         .withColumn("node", F.sha2("text", 256))
     )

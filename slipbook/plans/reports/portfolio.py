@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from slipbook.catalog import job
 from slipbook.functions.money import format_currency, format_percent, or_zero, percent, total
 from slipbook.functions.slips import excess, is_open, is_overpaid, is_paid, is_reportable
-from slipbook.operators.joins import counted, join_lookup, measured
+from slipbook.operators.joins import counted, join_lookup, likely_matches, measured
 from slipbook.operators.ordering import with_rank
 from slipbook.plans.entries import listed_condominiums, read_entries
 from slipbook.plans.ledger import named_slips, named_units
@@ -72,16 +72,16 @@ def figures_per_unit(
 ) -> DataFrame:
     """The figures of each billed (`idcond`, `numloja`), a slip counting once per account line.
 
-    `few_slips` says that it is worth checking whether they are few enough to broadcast, in which
-    case the account lines are not shuffled at all.
+    `few_slips` says that most account lines belong to other slips, and need not be shuffled.
     """
     figures = slip_figures(slips).select(*also_by, SLIP_NUMBER, *FIGURES)
     per_number = add_up(figures, [*also_by, SLIP_NUMBER])
-    per_number, is_small = measured(per_number) if few_slips else (per_number, False)
-    if is_small:
-        per_line = lines.join(F.broadcast(per_number), SLIP_NUMBER)
-    else:
-        per_line = multiplied(join_lookup(counted(lines), per_number, SLIP_NUMBER), "copies")
+    if few_slips:
+        per_number, is_small = measured(per_number)
+        if is_small:
+            return add_up(lines.join(F.broadcast(per_number), SLIP_NUMBER), [*also_by, *UNIT_KEY])
+        lines = likely_matches(lines, per_number, SLIP_NUMBER)
+    per_line = multiplied(join_lookup(counted(lines), per_number, SLIP_NUMBER), "copies")
     return add_up(per_line, [*also_by, *UNIT_KEY])
 
 

@@ -8,7 +8,7 @@ from slipbook.catalog import job
 from slipbook.functions.changes import is_delete
 from slipbook.functions.money import total
 from slipbook.functions.slips import is_open
-from slipbook.operators.joins import join_lookup
+from slipbook.operators.joins import join_few
 from slipbook.plans.changes.merge import latest_changes
 from slipbook.plans.ledger import in_registered_units, open_ledger
 from slipbook.schemas import SLIP_COLUMNS, SLIP_NUMBER, UNIT_KEY
@@ -46,7 +46,7 @@ class LiveDebtors(StreamingTable):
         return latest_changes(stream.select(*SLIP_COLUMNS, "seq", "operacao"))
 
     def store(self, batch: DataFrame, update: int) -> None:
-        billed = join_lookup(self._billing.lines, batch, SLIP_NUMBER).distinct()
+        billed = join_few(self._billing.lines, batch, SLIP_NUMBER).distinct()
         changed = materialize(
             _debts(in_registered_units(billed, self._billing), is_open() & ~is_delete())
         )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from slipbook.catalog import job
 from slipbook.functions.changes import is_delete, is_insert, leaves_paid
 from slipbook.functions.money import total
-from slipbook.operators.joins import broadcast_if_small, join_lookup
+from slipbook.operators.joins import join_few
 from slipbook.schemas import SLIP_NUMBER
 from slipbook.scratch import materialize
 from slipbook.sinks.layered import AggregateTable
@@ -22,9 +22,9 @@ def postings_by_day(changes: DataFrame, lines: DataFrame) -> DataFrame:
     A change counts in each condominium that its slip bills, or under a null `idcond` if there is
     none. `changes` must hold no copies.
     """
-    numbers = broadcast_if_small(changes.select(SLIP_NUMBER).distinct())
+    numbers = changes.select(SLIP_NUMBER).distinct()
     condominiums = lines.select(SLIP_NUMBER, "idcond").dropna()
-    billed = join_lookup(condominiums, numbers, SLIP_NUMBER, "left_semi").distinct()
+    billed = join_few(condominiums, numbers, SLIP_NUMBER, "left_semi").distinct()
     came_late = F.col("recebido_em") > F.col("alterado_em") + F.expr(LATE_AFTER)
     return (
         changes.join(billed, SLIP_NUMBER, "left")

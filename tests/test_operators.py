@@ -159,3 +159,12 @@ def test_first_event_within(spark, many_slices, max_direct_starts):
         max_direct_starts,
     )
     assert_same_rows(found.collect(), expected)
+
+
+def test_the_bloom_filter_keeps_every_match_and_few_other_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 125)
+    rows = spark.range(20_000).select(F.col("id").cast("string").alias("key"))
+    keys = rows.where(F.col("key").cast("int") < 1000)
+    kept = {int(row.key) for row in joins.likely_matches(rows, keys, "key").collect()}
+    assert kept >= set(range(1000))
+    assert len(kept) - 1000 < 0.05 * 19_000
