@@ -107,13 +107,18 @@ def unit_figures(
     """The figures of each unit number of each listed condominium name.
 
     With `dedupe_slips`, a slip counts once per unit, as it does in the slip detail. A list of
-    debtors also needs the `oldest_month`.
+    debtors also needs the `oldest_month`. If the list is small enough to broadcast, the lines of
+    other condominiums are dropped at their scan.
     """
+    listed = listed_condominiums(billing.condominiums, entries, ignore_case)
     if dedupe_slips:
-        listed = listed_condominiums(billing.condominiums, entries, ignore_case)
         return _of_named_slips(slip_figures(named_slips(billing, listed)), oldest_month)
-    figures = figures_per_unit(billing.slips, billing.lines, [OPEN_MONTH] if oldest_month else [])
-    return under_names(figures, listed_units(billing, entries, ignore_case))
+    listed, is_small = measured(listed)
+    lines = billing.lines
+    if is_small:
+        lines = lines.join(F.broadcast(listed), "idcond", "left_semi")
+    figures = figures_per_unit(billing.slips, lines, [OPEN_MONTH] if oldest_month else [])
+    return under_names(figures, named_units(billing.units, listed))
 
 
 def unit_figures_of_entries(entry_slips: DataFrame) -> DataFrame:
