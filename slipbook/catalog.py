@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 Job = Callable[..., DataFrame]
 
 _PACKAGE_FOLDER = Path(__file__).parent
+_JOB_PACKAGES = ("models", "plans", "sources", "streaming")
 _JOBS: dict[str, Job] = {}
 
 
@@ -22,9 +23,11 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library by name, those of one subject together."""
-    for module in pkgutil.walk_packages([str(_PACKAGE_FOLDER)], f"{__package__}."):
-        importlib.import_module(module.name)
+    """Every billing job by name, those of one subject together."""
+    for package in _JOB_PACKAGES:
+        folder = str(_PACKAGE_FOLDER / package)
+        for module in pkgutil.walk_packages([folder], f"{__package__}.{package}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items(), key=lambda named: named[1].__module__))
 
 

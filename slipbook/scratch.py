@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from slipbook.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,6 +51,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_and_reread(rows: DataFrame, path: str) -> DataFrame:
+    """`rows` as a new Parquet table. The shuffle files that made it are released at once."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A function that stores large intermediate tables as Parquet, until the block ends."""
+    with Folder(spark, shared_folder(spark)).temporary_child("work") as folder:
+        yield lambda rows: write_and_reread(rows, f"{folder.path}/{uuid.uuid4().hex}")
+
+
 @contextmanager
 def landed(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """`rows` as a table of `spark`, written to a new folder that is removed again afterwards."""
