@@ -1,39 +1,32 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slipbook.operators.joins import join_lookup
 from slipbook.scratch import materialize
-from slipbook.tasks import Batches, map_batches, records
 
-MAX_EDGES_PER_TASK = 100_000
 
-
-def connected_components(edges: DataFrame, max_task_edges: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each linked `node` with a `component`: the id of some node that it is connected to.
 
-    `edges` has string ids in `a` and `b`; a node that is linked only to itself gets no row. In each
-    pass every node merges into the neighbour with the lowest hash, which shrinks any graph, long
-    chains included, by a constant factor on average. Once no more than `max_task_edges` edges are
-    left, one task finishes them.
+    `edges` has ids of one type in `a` and `b`; a node that is linked only to itself gets no row. In
+    each pass every node merges into the neighbour with the lowest hash, which shrinks any graph,
+    long chains included, by a constant factor on average. Passes go on until no edge is left.
     """
     remaining = materialize(_undirected(edges))
     passes: list[DataFrame] = []
-    while remaining.count() > max_task_edges:
+    while not passes or not remaining.isEmpty():
         leaders = materialize(_leaders(remaining, salt=len(passes)))
         passes.append(leaders)
         remaining = materialize(_undirected(_contracted(remaining, leaders)))
 
-    labels = map_batches(remaining.coalesce(1), _union_find, "node string, component string")
+    labels = passes.pop().withColumnRenamed("leader", "component")
     for leaders in reversed(passes):
         leader_labels = labels.withColumnRenamed("node", "leader")
         labelled = join_lookup(leaders, leader_labels, "leader", "left")
-        labels = materialize(
-            labelled.select("node", F.coalesce("component", "leader").alias("component"))
-        )
-    return labels
+        labels = labelled.select("node", F.coalesce("component", "leader").alias("component"))
+    return materialize(labels)
 
 
 def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -65,19 +58,3 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         edges = join_lookup(edges, leaders.withColumnRenamed("node", end), end)
         edges = edges.drop(end).withColumnRenamed("leader", end)
     return edges
-
-
-def _union_find(batches: Batches) -> Batches:
-    parent: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for edge in records(batches):
-        parent[root(edge["a"])] = root(edge["b"])
-    nodes = list(parent)
-    columns = [pa.array(nodes, pa.string()), pa.array(map(root, nodes), pa.string())]
-    yield pa.record_batch(columns, names=["node", "component"])
