@@ -44,8 +44,12 @@ def initial_weights(inputs: int, hidden: int, random: np.random.Generator) -> We
 
 
 def forward(weights: Weights, words: np.ndarray, is_word: np.ndarray) -> Activations:
-    """Read `words` (step, window, feature) both ways and pool the steps where `is_word` holds."""
+    """Read `words` (step, window, feature) both ways and pool the steps where `is_word` holds.
+
+    The other steps are read as zeros.
+    """
     hidden = weights["recurrent"].shape[-1]
+    words = words * is_word[..., None]
     inputs = np.stack([words, words[::-1]], axis=1).swapaxes(2, 3)
     gates = weights["input"] @ inputs
     states = np.zeros((len(words) + 1, 2, hidden, words.shape[1]), words.dtype)

@@ -4,11 +4,12 @@ The tables are `documents` (doc_id, text), `benchmark` (item_id, text), `labels`
 `pages` (page_id, url, html), each stored as `{data_dir}/{table}.parquet`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipbook.llm.corpus import read_corpus_table, text_or_empty
 from slipbook.llm.decontamination import find_leaks
+from slipbook.llm.extraction import extract_main_text
 from slipbook.llm.packing import pack_documents
 from slipbook.llm.quality import judge_quality
 from slipbook.llm.repeats import cut_repeats
@@ -17,9 +18,11 @@ from slipbook.llm.simhash import near_duplicate_groups
 from slipbook.llm.token_counts import count_tokens, piece_scores
 from slipbook.llm.token_shards import write_token_shards
 from slipbook.llm.tokenizer import BytePairEncoder
+from slipbook.llm.toxicity import score_toxicity, train_toxicity_model
 from slipbook.scratch import new_folder
 
 SHARDS = 16
+FOLDS = 5
 
 
 def training_order(
@@ -96,3 +99,20 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that saw no label of the fifth that is `held_out`."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_is_held_out())
+    scores = score_toxicity(docs, train_toxicity_model(docs, labels))
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
