@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -27,6 +28,9 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
+# A character reference with more digits than Python agrees to turn into a number.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
+
 
 @dataclass(eq=False, slots=True)
 class Node:
@@ -49,7 +53,7 @@ class Node:
 def parse(html: str) -> list[Node]:
     """The nodes of a page in page order, the body first. Broken markup is closed where it ends."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     builder.close()
     builder.end_run()
     return builder.nodes
@@ -98,6 +102,10 @@ class _TreeBuilder(HTMLParser):
             if self._link_opened_in:
                 self._link_chars += len(" ".join(data.split()))
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Skip `<![...>` as browsers do; the base class fails on the kinds that it does not know."""
+        return self.parse_bogus_comment(start, report)
+
     def end_run(self) -> None:
         """Make a node of the inline content since the last block boundary, if it has any text."""
         if self._run and (text := " ".join("".join(self._run).split())):
