@@ -133,7 +133,7 @@ def _verified(
     """Count shared shingles by a join, so that a document with many items is shingled once."""
     known = items.select(F.explode("shingles").alias("shingle")).distinct()
     held = suspects.select("key", F.explode(F.array_distinct(_shingles(width))).alias("shingle"))
-    held = held.join(hint(splittable(known)), "shingle")
+    held = held.join(hint(splittable(known)), "shingle").select("key", "shingle").distinct()
     return (
         candidates.join(hint(items.drop("signature")), "item")
         .select("key", "item", "n_shingles", "may_lack", F.explode("shingles").alias("shingle"))
