@@ -2,17 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, DecimalType, StringType, StructType
 
-from slipbook.scratch import materialize
 from slipbook.tasks import spread
 
-MAX_BROADCAST_BYTES = 32 << 20
-
-# A Bloom filter of this many 64-bit words. With eight keys to a word, it lets 4% of others pass.
-FILTER_WORDS = 1 << 20
-MAX_FILTER_KEYS = 8 * FILTER_WORDS
-
 _MORE_PARTITIONS_THAN_ANY_SHUFFLE = 1 << 24
 
 
@@ -31,42 +23,6 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute `rows` and measure them: marked for broadcast if they are small, else `splittable`.
-
-    This is for a join side that filters have shrunk. Left to itself, Spark only learns that such a
-    side is small after it has shuffled the large one.
-    """
-    rows, is_small = measured(rows)
-    return F.broadcast(rows) if is_small else splittable(rows)
-
-
-def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """`rows`, and whether they may be broadcast: the session allows it and they are small."""
-    if _forbids_broadcasts(rows):
-        return rows, False
-    rows = materialize(rows)
-    size = rows.agg(F.sum(_bytes_of(F.struct("*"), rows.schema))).first()[0] or 0
-    return rows, size <= MAX_BROADCAST_BYTES
-
-
-def _forbids_broadcasts(rows: DataFrame) -> bool:
-    return rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-
-
-def _bytes_of(value: Column, kind: DataType) -> Column:
-    """A little more than what a value takes up in one of Spark's rows."""
-    slot = F.lit(16).cast("long")
-    if isinstance(kind, StructType):
-        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
-    if isinstance(kind, ArrayType):
-        size = F.aggregate(value, slot, lambda size, item: size + _bytes_of(item, kind.elementType))
-        return F.coalesce(size, slot)
-    if isinstance(kind, StringType | BinaryType):
-        return F.zeroifnull(F.octet_length(value)) + slot
-    return F.lit(24 if isinstance(kind, DecimalType) else 8)
-
-
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
@@ -81,35 +37,6 @@ def join_lookup(
     return joined if forced else splittable(joined)
 
 
-def join_few(rows: DataFrame, few: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """An inner or semi join to a side that matches `few` of the `rows`; the rest stay unshuffled.
-
-    That side is broadcast if it measures as small. Otherwise only the `likely_matches` are joined.
-    """
-    few, is_small = measured(few)
-    if is_small:
-        return rows.join(F.broadcast(few), on, how)
-    return join_lookup(likely_matches(rows, few, on), never_broadcast(few), on, how)
-
-
-def likely_matches(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """All `rows` whose key is among the stored `keys`, and a few others, found without a shuffle.
-
-    Each key sets three bits in one word of a Bloom filter. The filter has at most `FILTER_WORDS`
-    rows, so it is always safe to broadcast. If too many keys would fill it up, all rows are kept.
-    """
-    if _forbids_broadcasts(rows) or keys.count() > MAX_FILTER_KEYS:
-        return rows
-    digest, one = F.xxhash64(on), F.lit(1).cast("long")
-    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
-    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    word = F.pmod(digest, F.lit(FILTER_WORDS))
-    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), passes, "left_semi")
-
-
 def counted(rows: DataFrame) -> DataFrame:
     """The distinct `rows`, each with its number of `copies`."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
@@ -131,7 +58,7 @@ def join_containing(
     the pieces are equi-joined to the fragments by hash, so no text meets a fragment that it does
     not contain. The list of lengths that tasks share is no longer than the longest fragment.
     """
-    hashed = broadcast_if_small(fragments.withColumn("_hash", F.xxhash64(fragment)))
+    hashed = splittable(fragments.withColumn("_hash", F.xxhash64(fragment)))
     start, length = F.col("_start"), F.col("_length")
     pieces = (
         spread(texts, *texts.columns)

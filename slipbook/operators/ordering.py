@@ -23,11 +23,20 @@ MAX_WINDOW_ROWS = 50_000
 _SLICE_OF_GROUP = ["_group", "_slice"]
 
 
-def with_rank(rows: DataFrame, name: str, partition_by: Columns, order_by: Columns) -> DataFrame:
+def with_rank(
+    rows: DataFrame,
+    name: str,
+    partition_by: Columns,
+    order_by: Columns,
+    sizes: DataFrame | None = None,
+) -> DataFrame:
     """Add `name`: one plus the rows of the same group that are strictly ahead.
 
     `order_by` holds plain values, taken in ascending order with nulls first; negate a number to
     rank it descending. Rows that tie are spread over slices like any others.
+
+    `sizes` may estimate each group's `count`. The rows then need not be stored to be counted, and
+    those of small groups are never stored. A wrong estimate costs time and changes no rank.
     """
 
     def in_one_window(small: DataFrame) -> DataFrame:
@@ -47,7 +56,7 @@ def with_rank(rows: DataFrame, name: str, partition_by: Columns, order_by: Colum
         )
         return _with_carry(local, _rank_carry(local)).select(*rows.columns, rank.alias(name))
 
-    return _by_group_size(rows, partition_by, in_one_window, in_slices)
+    return _by_group_size(rows, partition_by, in_one_window, in_slices, sizes)
 
 
 def with_running_sums(
@@ -113,23 +122,30 @@ def _with_running(
 
 
 def _by_group_size(
-    rows: DataFrame, partition_by: Columns, if_small: Transform, if_large: Transform
+    rows: DataFrame,
+    partition_by: Columns,
+    if_small: Transform,
+    if_large: Transform,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     group = F.struct(*partition_by) if partition_by else F.lit(0)
-    rows = materialize(rows).withColumn("_group", group)
+    if sizes is None:
+        rows = materialize(rows)
+        sizes = rows.withColumn("count", F.lit(1))
+    rows = rows.withColumn("_group", group)
     if not partition_by:
         return if_large(rows) if rows.count() > MAX_WINDOW_ROWS else if_small(rows)
-    large = _large_groups(rows)
+    large = _large_groups(sizes.select(F.xxhash64(group).alias("hash"), "count"))
     if not large:
         return if_small(rows)
     is_large = F.xxhash64("_group").isin(large)
     return if_small(rows.where(~is_large)).union(if_large(rows.where(is_large)))
 
 
-def _large_groups(rows: DataFrame) -> list[int]:
+def _large_groups(counts: DataFrame) -> list[int]:
     """The hashes of the groups that outweigh an average partition, so at most one for each."""
-    sizes = rows.groupBy(F.xxhash64("_group").alias("hash")).count()
-    average = sizes.agg(F.sum("count") / shuffle_partitions(rows.sparkSession)).scalar()
+    sizes = counts.groupBy("hash").agg(F.sum("count").alias("count"))
+    average = sizes.agg(F.sum("count") / shuffle_partitions(counts.sparkSession)).scalar()
     large = sizes.where(F.col("count") > F.greatest(average, F.lit(MAX_WINDOW_ROWS)))
     return [group.hash for group in large.collect()]
 

@@ -7,7 +7,7 @@ texts can be brought together by an equi-join on their deletion variants.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slipbook.operators.joins import join_few, join_lookup, never_broadcast
+from slipbook.operators.joins import join_lookup, never_broadcast
 from slipbook.scratch import materialize
 from slipbook.tasks import spread
 
@@ -43,7 +43,8 @@ def within_edit_distance(probes: DataFrame, texts: DataFrame, limit: int) -> Dat
     """
     probe_keys = _variant_keys(probes, "probe", limit)
     text_keys = _variant_keys(texts, "text", limit, overhang=limit).drop("stretch")
-    hits = materialize(join_few(text_keys, probe_keys.select("key").distinct(), "key", "left_semi"))
+    wanted = never_broadcast(probe_keys.select("key").distinct())
+    hits = materialize(join_lookup(text_keys, wanted, "key", "left_semi"))
     crowds = hits.groupBy("key").agg(F.count("*").alias("crowd"))
     quietest = (
         join_lookup(never_broadcast(probe_keys), crowds, "key", "left")

@@ -7,7 +7,7 @@ from slipbook.catalog import job
 from slipbook.functions.money import ratio, total
 from slipbook.functions.slips import is_open
 from slipbook.operators.components import with_component
-from slipbook.operators.joins import join_few, join_lookup
+from slipbook.operators.joins import join_lookup
 from slipbook.operators.ordering import with_running_sums
 from slipbook.plans.ledger import read_open_ledger
 from slipbook.schemas import SLIP_NUMBER, UNIT_KEY
@@ -71,7 +71,7 @@ def jointly_billed_groups(slips: DataFrame, lines: DataFrame) -> DataFrame:
     shared = lines.distinct().groupBy(SLIP_NUMBER).count().where(F.col("count") > 1)
     shared_or_open = shared.select(SLIP_NUMBER).union(open_slips.select(SLIP_NUMBER)).distinct()
     billed = materialize(
-        join_few(lines, shared_or_open, SLIP_NUMBER, "left_semi")
+        join_lookup(lines, shared_or_open, SLIP_NUMBER, "left_semi")
         .select(SLIP_NUMBER, node)
         .distinct()
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from slipbook.catalog import job
 from slipbook.functions.dates import month_number
 from slipbook.functions.slips import is_open, is_paid
-from slipbook.operators.joins import broadcast_if_small, join_lookup
+from slipbook.operators.joins import join_lookup
 from slipbook.operators.ordering import lower_medians
 from slipbook.plans.ledger import read_ledger, unit_months
 from slipbook.schemas import SLIP_NUMBER, UNIT_KEY
@@ -67,7 +67,7 @@ def unusual_amounts(ledger: DataFrame) -> DataFrame:
         .where(F.col("slips") >= MIN_SLIPS_FOR_MEDIAN)
         .where(F.col("high") > F.col("low") * OUTLIER_FACTOR)
     )
-    rows = join_lookup(rows, broadcast_if_small(suspects.select(*UNIT_KEY)), UNIT_KEY, "left_semi")
+    rows = join_lookup(rows, suspects.select(*UNIT_KEY), UNIT_KEY, "left_semi")
     medians = lower_medians(rows, "valor", UNIT_KEY).withColumnRenamed("valor", "mediana")
     kind = F.when(amount > median * OUTLIER_FACTOR, "alto").when(
         amount * OUTLIER_FACTOR < median, "baixo"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slipbook.catalog import job
 from slipbook.functions.money import or_zero, total
 from slipbook.functions.slips import is_open, is_reportable, is_settled_or_open
-from slipbook.operators.joins import broadcast_if_small, join_few, join_lookup
+from slipbook.operators.joins import join_lookup
 from slipbook.plans.entries import condominiums_by_entry, read_entries
 from slipbook.plans.ledger import in_registered_units
 from slipbook.plans.reports.per_entry import entry_slips
@@ -47,7 +47,7 @@ def _steps_passed(billing: Billing, entries: DataFrame) -> DataFrame:
         .agg(F.bool_or("is_listed").alias("is_listed"))
     )
     units = billing.units.distinct().withColumn("has_unit", F.lit(True))
-    lines = billing.lines.join(broadcast_if_small(condominiums), "idcond", "left")
+    lines = join_lookup(billing.lines, condominiums, "idcond", "left")
     steps = (
         F.when(F.col("is_listed").isNull(), 1)
         .when(F.col("has_unit").isNull(), 2)
@@ -69,7 +69,7 @@ def open_amount_bridge(billing: Billing, entries: DataFrame) -> DataFrame:
     """
     open_slips = billing.slips.where(is_open())
     open_numbers = open_slips.select(SLIP_NUMBER).distinct()
-    open_lines = join_few(billing.lines, open_numbers, SLIP_NUMBER, "left_semi")
+    open_lines = join_lookup(billing.lines, open_numbers, SLIP_NUMBER, "left_semi")
     is_own = F.col("condominio") == F.col("entrada")
     amounts = {
         "aberto_consolidado": F.when(is_own, F.col("valor") * F.col("copies")),

@@ -15,7 +15,7 @@ from slipbook.catalog import job
 from slipbook.defaults import AS_OF
 from slipbook.functions.dates import PLAUSIBLE_DATES, parse_billing_month
 from slipbook.functions.slips import due_month, is_open, is_paid, is_reportable
-from slipbook.operators.joins import broadcast_if_small, join_few, join_lookup
+from slipbook.operators.joins import join_lookup
 from slipbook.operators.ordering import with_running_sums
 from slipbook.plans.changes.merge import apply_changes
 from slipbook.plans.ledger import few_with_units, with_units
@@ -58,9 +58,9 @@ def _in_months_with_withdrawals(slips: DataFrame, billing: Billing) -> DataFrame
     month = F.coalesce(parse_billing_month(F.col("mesreferencia")), due_month())
     slips = slips.withColumn("mes", month)
     withdrawn = materialize(few_with_units(slips.where(_is_withdrawn()), billing))
-    affected = broadcast_if_small(withdrawn.select(*_UNIT_MONTH).distinct())
+    affected = withdrawn.select(*_UNIT_MONTH).distinct()
     others = with_units(slips.where(~_is_withdrawn()), billing)
-    return withdrawn.unionByName(others.join(affected, _UNIT_MONTH, "left_semi"))
+    return withdrawn.unionByName(join_lookup(others, affected, _UNIT_MONTH, "left_semi"))
 
 
 def _first_due_dates(slips: DataFrame, changes: DataFrame, numbers: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def _first_due_dates(slips: DataFrame, changes: DataFrame, numbers: DataFrame) -
     columns = [SLIP_NUMBER, "datavencimento"]
     dates = slips.select(*columns).union(changes.select(*columns))
     return (
-        join_few(dates, numbers, SLIP_NUMBER, "left_semi")
+        join_lookup(dates, numbers, SLIP_NUMBER, "left_semi")
         .where(F.col("datavencimento").between(*PLAUSIBLE_DATES))
         .groupBy(SLIP_NUMBER)
         .agg(F.min("datavencimento").alias("first_due"))

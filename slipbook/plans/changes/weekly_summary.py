@@ -70,14 +70,14 @@ class WeeklyHistory:
             if until < runs[0]:
                 opening = self._balances.read(version).withColumn("week", F.lit(0))
                 changed = _signed_slips(billing.slips, _versions_by_week(changes, runs, until))
-                return opening.unionByName(_per_unit(changed, billing.lines, few_slips=True))
+                return opening.unionByName(_per_unit(changed, billing.lines))
         extract = billing.slips.withColumns({"sign": F.lit(1), "week": F.lit(0)})
         changed = _signed_slips(billing.slips, _versions_by_week(changes, runs, datetime.min))
-        return _per_unit(extract.unionByName(changed), billing.lines, few_slips=False)
+        return _per_unit(extract.unionByName(changed), billing.lines)
 
 
-def _per_unit(signed_slips: DataFrame, lines: DataFrame, few_slips: bool) -> DataFrame:
-    figures = portfolio.figures_per_unit(signed_slips, lines, ["week", "sign"], few_slips)
+def _per_unit(signed_slips: DataFrame, lines: DataFrame) -> DataFrame:
+    figures = portfolio.figures_per_unit(signed_slips, lines, ["week", "sign"])
     return portfolio.multiplied(figures, "sign").drop("sign")
 
 

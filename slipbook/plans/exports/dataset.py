@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from slipbook.catalog import job
 from slipbook.functions.money import total
 from slipbook.plans.reports.per_entry import report_slip_detail
-from slipbook.scratch import materialize, new_folder
+from slipbook.scratch import new_folder
 from slipbook.sinks.tables import VersionedTable
 
 DEFAULT_BUCKETS = 16
@@ -15,9 +15,9 @@ DEFAULT_BUCKETS = 16
 class DetailDataset:
     """A published slip detail from which one entry can be read without the others.
 
-    Entries are filed in folders (`lote`) by a hash of their name, and each file of a folder holds
-    one range of names, which Parquet's statistics let a reader pick out. Names thus never become
-    paths, whatever they hold, and their number does not multiply files.
+    Entries are filed in folders (`lote`) by a hash of their name, and files are sorted by name, so
+    Parquet's statistics let a reader pick one out. Names thus never become paths, whatever they
+    hold, and their number does not multiply files.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -25,11 +25,10 @@ class DetailDataset:
 
     def publish(self, detail: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
         """Replace the dataset in one step. A huge entry is spread over many writers and files."""
-        order = ["lote", "entrada", "posicao", F.xxhash64(*detail.columns)]
         filed = (
             detail.withColumn("lote", _bucket(F.col("entrada"), buckets))
-            .repartitionByRange(*order)
-            .sortWithinPartitions(*order)
+            .hint("rebalance", "lote")
+            .sortWithinPartitions("lote", "entrada", "posicao")
         )
         self._table.commit(filed, partition_by=["lote"], notes={"buckets": buckets})
 
@@ -71,7 +70,7 @@ def publish_detail_dataset(
     totals also show that a second publication replaces the first.
     """
     dataset = DetailDataset(spark, table_dir or new_folder(spark, "slip-detail"))
-    detail = materialize(report_slip_detail(spark, data_dir))
+    detail = report_slip_detail(spark, data_dir)
     for _ in range(1 if table_dir else 2):
         dataset.publish(detail, buckets)
     return detail_totals(dataset.read())

@@ -13,14 +13,7 @@ from pyspark.sql import functions as F
 from slipbook.catalog import job
 from slipbook.functions.money import total
 from slipbook.functions.slips import due_month, is_open, is_paid, is_reportable
-from slipbook.operators.joins import (
-    counted,
-    join_counted,
-    join_few,
-    join_lookup,
-    measured,
-    splittable,
-)
+from slipbook.operators.joins import counted, join_counted, join_lookup
 from slipbook.schemas import SLIP_COLUMNS, SLIP_NUMBER, UNIT_KEY
 from slipbook.scratch import new_folder
 from slipbook.sinks.tables import VersionedTable
@@ -55,7 +48,7 @@ def with_units(slips: DataFrame, billing: Billing) -> DataFrame:
 
 def few_with_units(slips: DataFrame, billing: Billing) -> DataFrame:
     """`with_units` for a small share of the slips: only their account lines are collapsed."""
-    billed = join_few(billing.lines, slips.distinct(), SLIP_NUMBER)
+    billed = join_lookup(billing.lines, slips.distinct(), SLIP_NUMBER)
     return in_registered_units(billed.select(*slips.columns, *UNIT_KEY).distinct(), billing)
 
 
@@ -119,26 +112,13 @@ def named_slips(billing: Billing, selected: DataFrame) -> DataFrame:
     """
     names = selected.drop("idcond", "copies").columns
     lines = (
-        _named_lines(billing, selected)
+        billing.lines.join(named_units(billing.units, selected), UNIT_KEY)
         .groupBy(SLIP_NUMBER, *names, F.col("numloja").alias("unidade"))
         .agg(F.sum("copies").alias("copies"))
     )
     return join_counted(counted(billing.slips.where(is_reportable())), lines, SLIP_NUMBER)
 
 
-def _named_lines(billing: Billing, selected: DataFrame) -> DataFrame:
-    """The account lines joined to `named_units`.
-
-    A selection that can be broadcast filters the lines at their scan, and its names stay out of the
-    unit register. A larger one is joined to the register, so the lines meet one table, not two.
-    """
-    selected, is_small = measured(selected)
-    if not is_small:
-        return billing.lines.join(named_units(billing.units, selected), UNIT_KEY)
-    named = billing.lines.join(F.broadcast(selected), "idcond")
-    return join_counted(named, splittable(counted(billing.units)), UNIT_KEY)
-
-
 @job
 def store_ledger(spark: SparkSession, data_dir: str, *, table_dir: str | None = None) -> DataFrame:
     """Store the ledger, so that a day's analyses join slips to units once; return its totals.

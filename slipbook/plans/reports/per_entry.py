@@ -7,6 +7,7 @@ from slipbook.catalog import job
 from slipbook.functions import slips
 from slipbook.functions.dates import format_date
 from slipbook.functions.money import total
+from slipbook.operators.joins import join_lookup
 from slipbook.operators.ordering import with_rank
 from slipbook.plans.entries import Match, condominiums_by_entry, read_entries
 from slipbook.plans.ledger import named_slips
@@ -42,12 +43,18 @@ def slip_detail(rows: DataFrame) -> DataFrame:
     return _with_labels(_shown(rows))
 
 
-def placed_slip_detail(rows: DataFrame) -> DataFrame:
+def placed_slip_detail(
+    billing: Billing, entries: DataFrame, match: Match = "contains", ignore_case: bool = False
+) -> DataFrame:
     """`slip_detail` as printed, with each row's `posicao` in its entry by unit and due date.
 
-    Rows are placed before they are labelled, which keeps the labels out of the shuffle.
+    Entries too large for one task are known in advance by their account lines. Rows are placed
+    before they are labelled, which keeps the labels out of the shuffle.
     """
-    placed = _with_labels(with_rank(_shown(rows), "posicao", ["entrada"], DETAIL_ORDER))
+    selected = condominiums_by_entry(billing.condominiums, entries, match, ignore_case)
+    sizes = join_lookup(selected, billing.lines.groupBy("idcond").count(), "idcond")
+    rows = _shown(named_slips(billing, selected))
+    placed = _with_labels(with_rank(rows, "posicao", ["entrada"], DETAIL_ORDER, sizes))
     return with_printed_dates(placed.select(*placed.drop("posicao").columns, "posicao"))
 
 
@@ -120,7 +127,8 @@ def report_slip_detail(
     spark: SparkSession, data_dir: str, *, match: Match = "contains", ignore_case: bool = False
 ) -> DataFrame:
     """Every settled or open slip of each entry, placed by unit and due date."""
-    return placed_slip_detail(read_entry_slips(spark, data_dir, match, ignore_case))
+    billing, entries = read_billing(spark, data_dir), read_entries(spark, data_dir)
+    return placed_slip_detail(billing, entries, match, ignore_case)
 
 
 @job

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from slipbook.catalog import job
 from slipbook.functions.money import format_currency, format_percent, or_zero, percent, total
 from slipbook.functions.slips import excess, is_open, is_overpaid, is_paid, is_reportable
-from slipbook.operators.joins import counted, join_lookup, likely_matches, measured
+from slipbook.operators.joins import counted, join_lookup
 from slipbook.operators.ordering import with_rank
 from slipbook.plans.entries import listed_condominiums, read_entries
 from slipbook.plans.ledger import named_slips, named_units
@@ -67,20 +67,10 @@ def multiplied(figures: DataFrame, factor: str) -> DataFrame:
     return figures.withColumns({name: F.col(name) * F.col(factor) for name in FIGURES})
 
 
-def figures_per_unit(
-    slips: DataFrame, lines: DataFrame, also_by: Sequence[str] = (), few_slips: bool = False
-) -> DataFrame:
-    """The figures of each billed (`idcond`, `numloja`), a slip counting once per account line.
-
-    `few_slips` says that most account lines belong to other slips, and need not be shuffled.
-    """
+def figures_per_unit(slips: DataFrame, lines: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+    """The figures of each billed (`idcond`, `numloja`), a slip counting once per account line."""
     figures = slip_figures(slips).select(*also_by, SLIP_NUMBER, *FIGURES)
     per_number = add_up(figures, [*also_by, SLIP_NUMBER])
-    if few_slips:
-        per_number, is_small = measured(per_number)
-        if is_small:
-            return add_up(lines.join(F.broadcast(per_number), SLIP_NUMBER), [*also_by, *UNIT_KEY])
-        lines = likely_matches(lines, per_number, SLIP_NUMBER)
     per_line = multiplied(join_lookup(counted(lines), per_number, SLIP_NUMBER), "copies")
     return add_up(per_line, [*also_by, *UNIT_KEY])
 
@@ -107,17 +97,12 @@ def unit_figures(
     """The figures of each unit number of each listed condominium name.
 
     With `dedupe_slips`, a slip counts once per unit, as it does in the slip detail. A list of
-    debtors also needs the `oldest_month`. If the list is small enough to broadcast, the lines of
-    other condominiums are dropped at their scan.
+    debtors also needs the `oldest_month`.
     """
     listed = listed_condominiums(billing.condominiums, entries, ignore_case)
     if dedupe_slips:
         return _of_named_slips(slip_figures(named_slips(billing, listed)), oldest_month)
-    listed, is_small = measured(listed)
-    lines = billing.lines
-    if is_small:
-        lines = lines.join(F.broadcast(listed), "idcond", "left_semi")
-    figures = figures_per_unit(billing.slips, lines, [OPEN_MONTH] if oldest_month else [])
+    figures = figures_per_unit(billing.slips, billing.lines, [OPEN_MONTH] if oldest_month else [])
     return under_names(figures, named_units(billing.units, listed))
 
 
@@ -136,7 +121,7 @@ def _of_named_slips(figures: DataFrame, oldest_month: bool) -> DataFrame:
 def open_unit_figures(billing: Billing, entries: DataFrame) -> DataFrame:
     """`unit_figures` over the open slips alone, which is all that a list of debtors needs."""
     open_slips = billing.slips.where(is_open())
-    figures = figures_per_unit(open_slips, billing.lines, [OPEN_MONTH], few_slips=True)
+    figures = figures_per_unit(open_slips, billing.lines, [OPEN_MONTH])
     return under_names(figures, listed_units(billing, entries))
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from slipbook.catalog import all_jobs, sql_for
-from slipbook.operators import joins, ordering
+from slipbook.operators import ordering
 from slipbook.plans.arrears.debtors import link_units_by_shared_slips
 from slipbook.schemas import SCHEMAS
 from tests.compare import assert_matches_sql, rows_of
@@ -12,6 +12,7 @@ from tests.made_up import awkward_tables, slip, write_tables
 # The jobs that take another route for large data than for small.
 JOBS_WITH_TWO_ROUTES = [
     "amount_outliers",
+    "arrears_aging",
     "arrears_concentration",
     "audit_dropped_slips",
     "export_entry_workbooks",
@@ -59,14 +60,6 @@ def test_the_route_for_large_data(spark, skewed_dir, configure, monkeypatch, nam
     assert_matches_sql(all_jobs()[name](spark, skewed_dir), sql_for(name), skewed_dir)
 
 
-@pytest.mark.parametrize(
-    "name", ["arrears_aging", "report_delinquent_units", "suggest_entry_corrections"]
-)
-def test_the_route_through_a_bloom_filter(spark, skewed_dir, monkeypatch, name):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    assert_matches_sql(all_jobs()[name](spark, skewed_dir), sql_for(name), skewed_dir)
-
-
 def test_units_that_share_one_slip_are_grouped_without_being_paired(spark, tmp_path):
     units = 150_000
     data_dir = write_tables(

@@ -105,22 +105,13 @@ def test_join_containing(spark):
     assert_same_rows(joined.collect(), expected)
 
 
-@pytest.mark.parametrize(("limit", "hinted"), [(10**6, True), (10**4, False)])
-def test_broadcast_depends_on_measured_bytes(spark, monkeypatch, capsys, limit, hinted):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
-    few_long_rows = spark.range(3).select(F.struct(F.repeat(F.lit("x"), 5000).alias("text")))
-    joins.broadcast_if_small(few_long_rows.toDF("nested")).explain(extended=True)
-    assert ("strategy=broadcast" in capsys.readouterr().out) == hinted
-
-
-@pytest.mark.parametrize("max_task_edges", [20, 10_000])
-def test_components_of_chains_stars_and_loops(spark, max_task_edges):
+def test_components_of_chains_stars_and_loops(spark):
     rng = random.Random(2)
     edges = [(f"chain{n}", f"chain{n + 1}") for n in range(150)]
     edges += [("hub", f"spoke{n}") for n in range(80)] + [("alone", "alone"), ("hub", "spoke1")]
     edges += [(str(rng.randrange(90)), str(rng.randrange(90))) for _ in range(50)]
     graph = spark.createDataFrame(edges, "a string, b string")
-    labels = connected_components(graph, max_task_edges)
+    labels = connected_components(graph)
     members = labels.groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(nodes) for _, nodes in members) == sorted(map(sorted, groups_of(edges)))
 
@@ -159,12 +150,3 @@ def test_first_event_within(spark, many_slices, max_direct_starts):
         max_direct_starts,
     )
     assert_same_rows(found.collect(), expected)
-
-
-def test_the_bloom_filter_keeps_every_match_and_few_other_rows(spark, monkeypatch):
-    monkeypatch.setattr(joins, "FILTER_WORDS", 125)
-    rows = spark.range(20_000).select(F.col("id").cast("string").alias("key"))
-    keys = rows.where(F.col("key").cast("int") < 1000)
-    kept = {int(row.key) for row in joins.likely_matches(rows, keys, "key").collect()}
-    assert kept >= set(range(1000))
-    assert len(kept) - 1000 < 0.05 * 19_000

@@ -8,7 +8,7 @@ from slipbook.catalog import sql_for
 from slipbook.operators.joins import join_lookup
 from slipbook.plans.arrears.aging import arrears_aging
 from slipbook.plans.entries import condominiums_by_entry, read_entries
-from slipbook.plans.exports.dataset import DetailDataset
+from slipbook.plans.exports.dataset import DetailDataset, publish_detail_dataset
 from slipbook.plans.ledger import read_ledger, store_ledger
 from slipbook.plans.receipts.totals import monthly_collections, receipts_by_day
 from slipbook.plans.reports import per_entry, portfolio
@@ -96,8 +96,11 @@ def test_a_stored_ledger_stands_in_for_the_tables_without_a_join(
 
 def test_pieces_of_names_are_never_broadcast(spark, small_dir, capsys):
     register = read_table(spark, small_dir, "condominios")
-    condominiums_by_entry(register, read_entries(spark, small_dir)).explain()
-    assert "Generate" not in capsys.readouterr().out.split("BroadcastExchange", 1)[1]
+    matches = condominiums_by_entry(register, read_entries(spark, small_dir))
+    matches.collect()
+    matches.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert "Generate" in plan and "Generate" not in plan.partition("BroadcastExchange")[2]
 
 
 @pytest.mark.parametrize("forced", ["true", "false"])
@@ -106,3 +109,15 @@ def test_a_hot_key_is_split_though_a_grouping_by_it_follows(spark, configure, pl
     rows = rows_with_a_hot_key(spark)
     joined = join_lookup(rows, rows.groupBy("key").count(), "key")
     assert "skew=true" in plan_of(joined.groupBy("key").sum("id", "count"))
+
+
+def test_the_detail_of_ordinary_entries_is_never_stored(spark, small_dir, monkeypatch, plan_of):
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda _: pytest.fail("stored"))
+    plan = plan_of(per_entry.report_slip_detail(spark, small_dir).where("entrada = 'Solar'"))
+    assert "ExistingRDD" not in plan
+    assert publish_detail_dataset(spark, small_dir).count() > 0
+
+
+def test_a_filter_on_one_entry_reaches_the_control_list(spark, small_dir, capsys):
+    per_entry.report_slip_detail(spark, small_dir).where("entrada = 'Solar'").explain("formatted")
+    assert "EqualTo(condominio,Solar)" in capsys.readouterr().out

@@ -144,8 +144,9 @@ def test_due_times_keep_slips_of_one_day_apart(spark, worked_dir):
         .withColumn("datavencimento", F.explode(F.lit(times)))
         .withColumn("datavencimento", F.col("datavencimento").cast("timestamp_ntz"))
     )
-    rows = per_entry.entry_slips(replace(billing, slips=slips), read_entries(spark, worked_dir))
-    printed = per_entry.placed_slip_detail(rows).select("datavencimento", "posicao")
+    entries = read_entries(spark, worked_dir)
+    detail = per_entry.placed_slip_detail(replace(billing, slips=slips), entries)
+    printed = detail.select("datavencimento", "posicao")
     assert rows_of(printed) == [("10/02/2026", 1), ("10/02/2026", 2)]
 
 
