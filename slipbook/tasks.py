@@ -16,6 +16,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """How many tasks so many rows are worth; at least one for each core."""
+    return max(spark.sparkContext.defaultParallelism, n_rows // rows_per_task)
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Share `rows` out over all cores, for a step that costs far more than their size suggests."""
     spark = rows.sparkSession
