@@ -26,6 +26,10 @@ class Folder:
         """Whether the folder is there."""
         return self._files.exists(self._path)
 
+    def holds(self, name: str) -> bool:
+        """Whether the folder has a file or subfolder of that name."""
+        return self._files.exists(self._hadoop_path(self._path, name))
+
     def create(self) -> None:
         """Make the folder and its parents, unless they are there."""
         if not self._files.mkdirs(self._path):

@@ -123,3 +123,9 @@ def slip_labels() -> dict[str, Column]:
 def unit_standing(open_slips: Column) -> Column:
     """One open slip is enough to make a unit delinquent."""
     return F.when(open_slips > 0, DELINQUENT).otherwise(GOOD_STANDING)
+
+
+def number_range() -> Column:
+    """The slip number without its last four digits, which slips issued together share."""
+    number = F.col("nossonumcnab").cast("string")
+    return F.left(number, F.length(number) - 4)

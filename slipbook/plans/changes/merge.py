@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from slipbook.catalog import job
 from slipbook.functions.changes import is_delete
+from slipbook.functions.slips import number_range
 from slipbook.operators.joins import join_lookup
 from slipbook.schemas import SLIP_COLUMNS, SLIP_NUMBER
 from slipbook.scratch import new_folder
-from slipbook.sinks.layered import MAX_LAYERS, LayeredTable
+from slipbook.sinks.partitioned import PartitionedTable
 from slipbook.sources.tables import read_table
 
 
@@ -36,46 +37,50 @@ def _untouched(slips: DataFrame, changes: DataFrame) -> DataFrame:
     return join_lookup(slips, changes.select(SLIP_NUMBER).distinct(), SLIP_NUMBER, "left_anti")
 
 
-class SlipTable(LayeredTable):
+class SlipTable:
     """A stored copy of the slips into which changes are merged, in any order and repeatedly.
 
     Each changed slip keeps the `seq` of its last change. A deleted one stays as a hidden row, so
     that an older change which arrives in a later merge cannot bring it back.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_layers: int = MAX_LAYERS):
-        super().__init__(spark, path, [SLIP_NUMBER], max_layers)
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = PartitionedTable(spark, path, number_range())
+
+    def exists(self) -> bool:
+        """Whether the table has been started."""
+        return self._table.exists()
 
     def load(self, slips: DataFrame) -> None:
         """Start the table from a full extract, unless it has been started."""
         unchanged = {"seq": F.lit(None).cast("long"), "operacao": F.lit(None).cast("string")}
-        self._append(slips.withColumns(unchanged), number=0)
+        self._table.load(slips.withColumns(unchanged))
 
     def merge(self, changes: DataFrame) -> None:
         """Upsert and delete slips. Readers see the table as it was until that is done."""
-        self._append(latest_changes(changes.select(*SLIP_COLUMNS, "seq", "operacao")))
+        changes = changes.dropna(subset=SLIP_NUMBER).select(*SLIP_COLUMNS, "seq", "operacao")
 
-    def read(self, scope: DataFrame | None = None) -> DataFrame:
-        """The current slips, with `seq` null for those that never changed."""
-        return super().read(scope).where(F.col("seq").isNull() | ~is_delete()).drop("operacao")
+        def merged(stored: DataFrame) -> DataFrame:
+            is_change = F.col("seq").isNotNull()
+            latest = latest_changes(stored.where(is_change).unionByName(changes))
+            return _untouched(stored.where(~is_change), changes).unionByName(latest)
 
-    def _merge(self, rows: DataFrame, values: list[str]) -> DataFrame:
-        is_change = F.col("seq").isNotNull()
-        extracted, changes = rows.where(~is_change), rows.where(is_change)
-        return _untouched(extracted, changes).unionByName(latest_changes(changes))
+        self._table.rewrite(changes, changes.schema, merged)
+
+    def read(self) -> DataFrame:
+        """The current slips, with `seq` null for those that never changed."""
+        return self._table.read().where(F.col("seq").isNull() | ~is_delete()).drop("operacao")
 
 
 @job
 def merge_slip_changes(
-    spark: SparkSession, data_dir: str, *, table_dir: str | None = None, rewrite: bool = False
+    spark: SparkSession, data_dir: str, *, table_dir: str | None = None
 ) -> DataFrame:
     """Merge the change log into the stored slips, which the first run loads from the extract.
 
-    A merge writes only the slips that changed. Every tenth, or one with `rewrite`, writes them all,
-    which makes the table quicker to read.
+    Slips are filed by ranges of their numbers, and a merge rewrites only the partitions it touches.
     """
-    path = table_dir or new_folder(spark, "slips")
-    table = SlipTable(spark, path, max_layers=1 if rewrite else MAX_LAYERS)
+    table = SlipTable(spark, table_dir or new_folder(spark, "slips"))
     if not table.exists():
         table.load(read_table(spark, data_dir, "boleto"))
     table.merge(read_table(spark, data_dir, "boleto_alteracoes"))

@@ -104,18 +104,23 @@ def named_units(units: DataFrame, selected: DataFrame) -> DataFrame:
     return join_counted(counted(units), selected, "idcond")
 
 
+def named_lines(billing: Billing, selected: DataFrame) -> DataFrame:
+    """Which names of `selected` and unit numbers (`unidade`) each slip bills, and how often."""
+    names = selected.drop("idcond", "copies").columns
+    return (
+        billing.lines.join(named_units(billing.units, selected), UNIT_KEY)
+        .groupBy(SLIP_NUMBER, *names, F.col("numloja").alias("unidade"))
+        .agg(F.sum("copies").alias("copies"))
+    )
+
+
 def named_slips(billing: Billing, selected: DataFrame) -> DataFrame:
     """Every distinct reportable slip, once per name of `selected` and unit number (`unidade`).
 
     Reports know a condominium by its name, so ids that share a name share their unit numbers.
     `copies` is the number of rows that a plain join of all four tables would give.
     """
-    names = selected.drop("idcond", "copies").columns
-    lines = (
-        billing.lines.join(named_units(billing.units, selected), UNIT_KEY)
-        .groupBy(SLIP_NUMBER, *names, F.col("numloja").alias("unidade"))
-        .agg(F.sum("copies").alias("copies"))
-    )
+    lines = named_lines(billing, selected)
     return join_counted(counted(billing.slips.where(is_reportable())), lines, SLIP_NUMBER)
 
 

@@ -69,10 +69,15 @@ def multiplied(figures: DataFrame, factor: str) -> DataFrame:
 
 def figures_per_unit(slips: DataFrame, lines: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """The figures of each billed (`idcond`, `numloja`), a slip counting once per account line."""
+    return figures_of_lines(slips, counted(lines), also_by)
+
+
+def figures_of_lines(slips: DataFrame, lines: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+    """The figures of whatever `counted` lines tie slip numbers to."""
     figures = slip_figures(slips).select(*also_by, SLIP_NUMBER, *FIGURES)
     per_number = add_up(figures, [*also_by, SLIP_NUMBER])
-    per_line = multiplied(join_lookup(counted(lines), per_number, SLIP_NUMBER), "copies")
-    return add_up(per_line, [*also_by, *UNIT_KEY])
+    per_line = multiplied(join_lookup(lines, per_number, SLIP_NUMBER), "copies")
+    return add_up(per_line, [*also_by, *lines.drop(SLIP_NUMBER, "copies").columns])
 
 
 def under_names(figures: DataFrame, units: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:

@@ -8,6 +8,7 @@ clearing out old versions is left to the storage's retention rules. One writer p
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
@@ -30,7 +31,7 @@ class Version:
 
 
 class VersionedTable:
-    """A table at `path` whose versions are numbered, complete and never changed."""
+    """A table at `path` whose versions are numbered from 0, complete and never changed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -39,16 +40,11 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether any version has been committed."""
-        return bool(self.numbers())
-
-    def numbers(self) -> list[int]:
-        """The numbers of the committed versions, newest first."""
-        names = (name.removesuffix(".json") for name in self._commits.names())
-        return sorted((int(name) for name in names if name.isdigit()), reverse=True)
+        return self._commits.holds("0.json")
 
     def history(self) -> Iterator[Version]:
         """The committed versions, newest first."""
-        for number in self.numbers():
+        for number in reversed(range(self._count())):
             yield Version(**json.loads(self._commits.read_text(f"{number}.json")))
 
     def latest(self) -> Version:
@@ -65,18 +61,32 @@ class VersionedTable:
         return reader.parquet(f"{self.path}/{version.folder}")
 
     def commit(
-        self,
-        rows: DataFrame,
-        number: int | None = None,
-        partition_by: Sequence[str] = (),
-        notes: dict | None = None,
+        self, rows: DataFrame, partition_by: Sequence[str] = (), notes: dict | None = None
     ) -> DataFrame:
-        """Store `rows` as version `number`, by default the next, and return them as stored."""
-        if number is None:
-            number = max(self.numbers(), default=-1) + 1
-        folder = f"versions/{number}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
-        version = Version(number, folder, rows.schema.jsonValue(), notes or {})
-        self._commits.create_text(f"{number}.json", json.dumps(asdict(version)))
-        log.info("committed version %d of %s", number, self.path)
+        """Store `rows` as the next version, and return them as stored."""
+        folder = self.write(rows, partition_by)
+        version = Version(self._count(), folder, rows.schema.jsonValue(), notes or {})
+        self.publish(version)
         return self.read(version)
+
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Write `rows` into a new folder of the table, which no reader sees yet."""
+        folder = f"versions/{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        return folder
+
+    def publish(self, version: Version) -> None:
+        """Make a written folder visible. It is an error if the version's number is taken."""
+        self._commits.create_text(f"{version.number}.json", json.dumps(asdict(version)))
+        log.info("committed version %d of %s", version.number, self.path)
+
+    def _count(self) -> int:
+        """The first free number. It is searched for, since a stream leaves too many to list."""
+
+        def is_free(number: int) -> bool:
+            return not self._commits.holds(f"{number}.json")
+
+        limit = 1
+        while not is_free(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, lo=limit // 2, key=is_free)

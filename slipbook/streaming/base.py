@@ -4,10 +4,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from slipbook.scratch import landed, new_folder
+from slipbook.sinks.partitioned import PartitionedTable
 from slipbook.sources.tables import conform, table_path
 
 MAX_BYTES_PER_BATCH = 16 << 30
@@ -32,9 +33,9 @@ def read_table_stream(
 class StreamingTable(ABC):
     """A stored result and the stream that feeds it, both kept in `state_dir`.
 
-    Batch n is stored as update n + 1 of each table involved, and update 0 is for a starting state.
-    Spark repeats an unfinished batch under the same number and tables skip an update that they
-    have, so a job may stop at any point without losing or doubling input.
+    Batch n is stored as update n of each table involved. Spark repeats an unfinished batch under
+    the same number and tables skip an update that they have, so a job may stop at any point without
+    losing or doubling input.
 
     A subclass whose `prepare` aggregates sets `is_stateful`; its batches hold the changed groups.
     """
@@ -45,6 +46,13 @@ class StreamingTable(ABC):
         self.spark = spark
         self.state_dir = state_dir or new_folder(spark, "stream")
 
+    def table(self, name: str, filed_by: Column) -> PartitionedTable:
+        """One of the tables in `state_dir`."""
+        return PartitionedTable(self.spark, f"{self.state_dir}/{name}", filed_by)
+
+    def load(self) -> None:
+        """Store what the stream starts from, unless an earlier run has."""
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs inside the streaming query."""
         return stream
@@ -59,6 +67,7 @@ class StreamingTable(ABC):
 
     def start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
         """Start or resume the query, with the arguments of `DataStreamWriter.trigger`."""
+        self.load()
         writer = (
             self.prepare(stream)
             .writeStream.foreachBatch(self._on_batch)
@@ -81,7 +90,7 @@ class StreamingTable(ABC):
         get adaptive execution, which the session of such a query turns off.
         """
         with landed(self.spark, batch) if self.is_stateful else nullcontext(batch) as rows:
-            self.store(rows, number + 1)
+            self.store(rows, number)
 
 
 @contextmanager

@@ -1,12 +1,14 @@
 """The figures per condominium, kept up to date while the slip extract arrives in pieces."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slipbook.catalog import job
-from slipbook.plans.entries import read_entries
+from slipbook.functions.slips import number_range
+from slipbook.plans.entries import listed_condominiums, read_entries
+from slipbook.plans.ledger import named_lines
 from slipbook.plans.reports import portfolio
 from slipbook.scratch import materialize
-from slipbook.sinks.layered import AggregateTable, KeyedTable
 from slipbook.sources.tables import Billing, read_billing
 from slipbook.streaming.base import StreamingTable, read_table_stream
 
@@ -26,17 +28,21 @@ class LiveCondominiumTotals(StreamingTable):
         state_dir: str | None = None,
     ):
         super().__init__(spark, state_dir)
-        self._lines = billing.lines
-        self._listed = portfolio.listed_units(billing, entries)
-        self._units = AggregateTable(spark, f"{self.state_dir}/units", portfolio.NAMED_UNIT)
-        self._totals = KeyedTable(spark, f"{self.state_dir}/condominiums", ["condominio"])
+        self._billing = billing
+        self._listed = listed_condominiums(billing.condominiums, entries)
+        self._lines = self.table("lines", number_range())
+        self._units = self.table("units", F.col("condominio"))
+        self._totals = self.table("condominiums", F.col("condominio"))
+
+    def load(self) -> None:
+        self._lines.load(named_lines(self._billing, self._listed))
 
     def store(self, batch: DataFrame, update: int) -> None:
-        figures = portfolio.figures_per_unit(batch, self._lines)
-        added = materialize(portfolio.under_names(figures, self._listed))
-        self._units.add(added, update)
-        touched = self._units.read(scope=added.select("condominio"))
-        self._totals.upsert(portfolio.condominium_totals(touched), update)
+        added = materialize(portfolio.figures_of_lines(batch, self._lines.read_around(batch)))
+        self._units.add(added, portfolio.NAMED_UNIT, update)
+        touched = added.select("condominio")
+        totals = portfolio.condominium_totals(self._units.read(touched))
+        self._totals.replace(touched, totals, update)
 
     def read(self) -> DataFrame:
         return self._totals.read()

@@ -1,19 +1,17 @@
 """A live list of delinquent units."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from slipbook.catalog import job
 from slipbook.functions.changes import is_delete
 from slipbook.functions.money import total
-from slipbook.functions.slips import is_open
+from slipbook.functions.slips import is_open, number_range
 from slipbook.operators.joins import join_lookup
 from slipbook.plans.changes.merge import latest_changes
-from slipbook.plans.ledger import in_registered_units, open_ledger
+from slipbook.plans.ledger import in_registered_units
 from slipbook.schemas import SLIP_COLUMNS, SLIP_NUMBER, UNIT_KEY
 from slipbook.scratch import materialize
-from slipbook.sinks.layered import KeyedTable
 from slipbook.sources.tables import Billing, read_billing
 from slipbook.streaming.base import StreamingTable, read_table_stream
 
@@ -32,49 +30,43 @@ class LiveDebtors(StreamingTable):
     def __init__(self, spark: SparkSession, billing: Billing, state_dir: str | None = None):
         super().__init__(spark, state_dir)
         self._billing = billing
-        self._debts = KeyedTable(spark, f"{self.state_dir}/debts", _UNIT_SLIP)
-        self._debtors = KeyedTable(spark, f"{self.state_dir}/debtors", UNIT_KEY)
+        self._lines = self.table("lines", number_range())
+        self._debts = self.table("debts", F.struct(*UNIT_KEY))
+        self._debtors = self.table("debtors", F.struct(*UNIT_KEY))
 
-    def start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
-        """Store the starting state first, unless an earlier run has."""
-        if not self._debtors.exists():
-            self._debts.upsert(_debts(open_ledger(self._billing), is_open()), 0)
-            self._debtors.upsert(_debtors(self._debts.read()), 0)
-        return super().start(stream, **trigger)
+    def load(self) -> None:
+        self._lines.load(in_registered_units(self._billing.lines.distinct(), self._billing))
+        open_slips = self._billing.slips.where(is_open()).distinct()
+        self._debts.load(_debts(join_lookup(self._lines.read(), open_slips, SLIP_NUMBER)))
+        self._debtors.load(_debtors(self._debts.read()))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return latest_changes(stream.select(*SLIP_COLUMNS, "seq", "operacao"))
 
     def store(self, batch: DataFrame, update: int) -> None:
-        billed = join_lookup(self._billing.lines, batch, SLIP_NUMBER).distinct()
-        changed = materialize(
-            _debts(in_registered_units(billed, self._billing), is_open() & ~is_delete())
-        )
-        self._debts.upsert(changed, update)
-        touched = changed.select(*UNIT_KEY)
+        billed = materialize(join_lookup(self._lines.read_around(batch), batch, SLIP_NUMBER))
+        owed = _debts(billed.where(is_open() & ~is_delete()))
+        self._debts.replace(billed.select(*_UNIT_SLIP), owed, update)
+        touched = billed.select(*UNIT_KEY)
         self._debtors.replace(touched, _debtors(self._debts.read(touched)), update)
 
     def read(self) -> DataFrame:
         return self._debtors.read()
 
 
-def _debts(slips: DataFrame, owed: Column) -> DataFrame:
-    return slips.groupBy(*_UNIT_SLIP).agg(
-        F.count_if(owed).alias("boletos"),
-        total("valor", where=owed).alias("valor"),
-        F.min(F.when(owed, F.col("datavencimento"))).alias("datavencimento"),
+def _debts(open_slips: DataFrame) -> DataFrame:
+    return open_slips.groupBy(*_UNIT_SLIP).agg(
+        F.count("*").alias("boletos"),
+        total("valor").alias("valor"),
+        F.min("datavencimento").alias("datavencimento"),
     )
 
 
 def _debtors(debts: DataFrame) -> DataFrame:
-    return (
-        debts.where(F.col("boletos") > 0)
-        .groupBy(*UNIT_KEY)
-        .agg(
-            F.sum("boletos").alias("boletos"),
-            total("valor").alias("valor"),
-            F.min("datavencimento").alias("vencimento_mais_antigo"),
-        )
+    return debts.groupBy(*UNIT_KEY).agg(
+        F.sum("boletos").alias("boletos"),
+        total("valor").alias("valor"),
+        F.min("datavencimento").alias("vencimento_mais_antigo"),
     )
 
 

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from slipbook.catalog import job
 from slipbook.functions.changes import is_insert, is_update, leaves_paid
-from slipbook.functions.slips import is_paid
+from slipbook.functions.slips import is_paid, number_range
 from slipbook.operators.temporal import first_event_within
 from slipbook.plans.changes.versions import numbered_changes
 from slipbook.schemas import SLIP_NUMBER
 from slipbook.scratch import materialize
-from slipbook.sinks.layered import AggregateTable, KeyedTable
 from slipbook.streaming.base import StreamingTable, read_table_stream
 
 PAYMENT_TERM = "INTERVAL 720 HOURS"
@@ -77,8 +76,8 @@ def _end_of_term(issued: Column) -> Column:
 class _SlipHistoryTable(StreamingTable):
     def __init__(self, spark: SparkSession, state_dir: str | None = None):
         super().__init__(spark, state_dir)
-        self._changes = KeyedTable(spark, f"{self.state_dir}/changes", ["seq"])
-        self._results = KeyedTable(spark, f"{self.state_dir}/results", ["seq"])
+        self._changes = self.table("changes", number_range())
+        self._results = self.table("results", number_range())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.dropna(subset=SLIP_NUMBER).select(
@@ -87,7 +86,7 @@ class _SlipHistoryTable(StreamingTable):
 
     def _histories_touched_by(self, batch: DataFrame, update: int) -> DataFrame:
         """Store the batch and return all known changes of its slips, without copies."""
-        self._changes.upsert(batch.distinct(), update)
+        self._changes.replace(batch.select(SLIP_NUMBER, "seq"), batch.distinct(), update)
         return self._changes.read(scope=batch.select(SLIP_NUMBER))
 
 
@@ -111,12 +110,12 @@ class IssuedSlips(_SlipHistoryTable):
 
     def __init__(self, spark: SparkSession, state_dir: str | None = None):
         super().__init__(spark, state_dir)
-        self._clock = AggregateTable(spark, f"{self.state_dir}/clock", [], combine=F.max)
+        self._clock = self.table("clock", F.lit(0))
 
     def store(self, batch: DataFrame, update: int) -> None:
         histories = materialize(self._histories_touched_by(batch, update))
-        self._results.upsert(first_payments(histories), update)
-        self._clock.add(batch.agg(F.max("alterado_em").alias("now")), update)
+        self._results.replace(batch.select(SLIP_NUMBER), first_payments(histories), update)
+        self._clock.add(batch.agg(F.max("alterado_em").alias("now")), [], update, F.max)
 
     def read(self) -> DataFrame:
         expired = self._clock.read().scalar() > _end_of_term(F.col("emitido_em"))

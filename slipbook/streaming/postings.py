@@ -1,34 +1,30 @@
 """Each day's postings per condominium, counted from the change stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipbook.catalog import job
 from slipbook.functions.changes import is_delete, is_insert, leaves_paid
 from slipbook.functions.money import total
-from slipbook.operators.joins import join_lookup
+from slipbook.functions.slips import number_range
 from slipbook.schemas import SLIP_NUMBER
 from slipbook.scratch import materialize
-from slipbook.sinks.layered import AggregateTable
 from slipbook.sources.tables import read_table
 from slipbook.streaming.base import StreamingTable, read_table_stream
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 
-def postings_by_day(changes: DataFrame, lines: DataFrame) -> DataFrame:
+def postings_by_day(changes: DataFrame, billed: DataFrame) -> DataFrame:
     """Changes, new slips, deletes and payments per day of the change and condominium.
 
-    A change counts in each condominium that its slip bills, or under a null `idcond` if there is
-    none. `changes` must hold no copies.
+    A change counts in each condominium that `billed` ties its slip number to, or under a null
+    `idcond` if there is none. Neither table may hold copies.
     """
-    numbers = changes.select(SLIP_NUMBER).distinct()
-    condominiums = lines.select(SLIP_NUMBER, "idcond").dropna()
-    billed = join_lookup(condominiums, numbers, SLIP_NUMBER, "left_semi").distinct()
     came_late = F.col("recebido_em") > F.col("alterado_em") + F.expr(LATE_AFTER)
     return (
         changes.join(billed, SLIP_NUMBER, "left")
-        .groupBy(F.col("alterado_em").cast("date").alias("dia"), "idcond")
+        .groupBy(_day(), "idcond")
         .agg(
             F.count("*").alias("alteracoes"),
             F.count_if(is_insert()).alias("emitidos"),
@@ -40,6 +36,10 @@ def postings_by_day(changes: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _day() -> Column:
+    return F.col("alterado_em").cast("date").alias("dia")
+
+
 class DailyPostings(StreamingTable):
     """The stored `postings_by_day`, to which each batch adds the changes that are new in it.
 
@@ -50,17 +50,21 @@ class DailyPostings(StreamingTable):
     def __init__(self, spark: SparkSession, lines: DataFrame, state_dir: str | None = None):
         super().__init__(spark, state_dir)
         self._lines = lines
-        self._seen = AggregateTable(spark, f"{self.state_dir}/seen", ["seq"], combine=F.min)
-        self._days = AggregateTable(spark, f"{self.state_dir}/days", ["dia", "idcond"])
+        self._billed = self.table("billed", number_range())
+        self._seen = self.table("seen", F.col("dia"))
+        self._days = self.table("days", F.col("dia"))
+
+    def load(self) -> None:
+        self._billed.load(self._lines.select(SLIP_NUMBER, "idcond").dropna().distinct())
 
     def store(self, batch: DataFrame, update: int) -> None:
         changes = batch.distinct()
-        if self._seen.exists():
-            earlier = self._seen.read(scope=batch.select("seq")).where(F.col("update") < update)
-            changes = changes.join(earlier, "seq", "left_anti")
-        changes = materialize(changes)
-        self._seen.add(changes.select("seq", F.lit(update).alias("update")), update)
-        self._days.add(postings_by_day(changes, self._lines), update)
+        arrivals = changes.select(_day(), "seq", F.lit(update).alias("update"))
+        self._seen.add(arrivals, ["dia", "seq"], update, F.min)
+        first_seen = self._seen.read_around(arrivals).where(F.col("update") == update)
+        new = changes.join(first_seen, "seq", "left_semi")
+        postings = materialize(postings_by_day(new, self._billed.read_around(batch)))
+        self._days.add(postings, ["dia", "idcond"], update)
 
     def read(self) -> DataFrame:
         return self._days.read()

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slipbook.catalog import job
 from slipbook.functions.changes import is_delete
+from slipbook.functions.slips import number_range
 from slipbook.plans.changes.merge import latest_changes
 from slipbook.schemas import SLIP_COLUMNS, SLIP_NUMBER
-from slipbook.sinks.layered import KeyedTable
 from slipbook.streaming.base import StreamingTable, read_table_stream
 
 
@@ -20,14 +20,14 @@ class CurrentSlips(StreamingTable):
 
     def __init__(self, spark: SparkSession, state_dir: str | None = None):
         super().__init__(spark, state_dir)
-        self._slips = KeyedTable(spark, f"{self.state_dir}/slips", [SLIP_NUMBER])
+        self._slips = self.table("slips", number_range())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         deleted = is_delete().alias("excluido")
         return latest_changes(stream.select(*SLIP_COLUMNS, "seq", "alterado_em", deleted))
 
     def store(self, batch: DataFrame, update: int) -> None:
-        self._slips.upsert(batch, update)
+        self._slips.replace(batch.select(SLIP_NUMBER), batch, update)
 
     def read(self) -> DataFrame:
         return self._slips.read()

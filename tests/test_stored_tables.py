@@ -1,5 +1,7 @@
-"""Versioned and layered tables, and the shared folder that holds intermediate results."""
+"""Versioned and partitioned tables, and the shared folder that holds intermediate results."""
 
+import re
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from slipbook import scratch
-from slipbook.sinks.layered import AggregateTable, KeyedTable
-from slipbook.sinks.tables import VersionedTable
+from slipbook.folders import Folder
+from slipbook.sinks.partitioned import PartitionedTable
+from slipbook.sinks.tables import Version, VersionedTable
 from tests.compare import rows_of
 
 
@@ -31,33 +34,60 @@ def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
 
 def test_a_version_is_never_overwritten(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
-    table.commit(spark.range(2), number=5)
+    table.commit(spark.range(2))
     with pytest.raises(FileExistsError):
-        table.commit(spark.range(3), number=5)
+        table.publish(replace(table.latest(), folder=table.write(spark.range(3))))
     assert table.read().count() == 2
 
 
-@pytest.mark.parametrize("max_layers", [2, 10])
-def test_keyed_table_upserts_removes_and_skips_repeats(spark, tmp_path, max_layers):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_layers)
-    table.upsert(pairs(spark, a=1, b=1, c=1), 0)
-    table.replace(pairs(spark, a=0, b=0).select("key"), pairs(spark, a=2), 1)
-    table.upsert(pairs(spark, a=99), 1)
+def test_the_latest_of_many_versions_is_found_without_listing_them(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "names")
+    table = VersionedTable(spark, str(tmp_path))
+    for number in range(20):
+        table.publish(Version(number, "unused", {}, {}))
+        assert table.latest().number == number
+
+
+def test_a_partitioned_table_replaces_removes_and_skips_repeats(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), F.col("key"))
+
+    def update(number: int, keys: str, **values) -> None:
+        scope = pairs(spark, **dict.fromkeys(keys)).select("key")
+        table.replace(scope, pairs(spark, **values), number)
+
+    update(0, "abc", a=1, b=1, c=1)
+    update(1, "ab", a=2)
+    update(1, "a", a=99)
     assert rows_of(table.read()) == [("a", 2), ("c", 1)]
 
-    table.upsert(pairs(spark, c=None), 2)
-    table.upsert(pairs(spark, b=4), 3)
+    update(2, "c", c=None)
+    update(3, "b", b=4)
     assert rows_of(table.read()) == [("a", 2), ("b", 4), ("c", None)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= max_layers
+    update(4, "abc")
+    assert rows_of(table.read()) == []
 
 
-def test_aggregate_table_adds_each_update_once(spark, tmp_path):
-    table = AggregateTable(spark, str(tmp_path), ["key"], max_layers=2)
+def test_a_partitioned_table_adds_each_update_once(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), F.col("key"))
     for number in (1, 2, 2, 3, 4):
-        table.add(pairs(spark, a=1, **{str(number): number}), number)
+        table.add(pairs(spark, a=1, **{str(number): number}), ["key"], number)
     assert rows_of(table.read()) == [("1", 1), ("2", 2), ("3", 3), ("4", 4), ("a", 4)]
 
 
+def test_one_row_reads_and_rewrites_one_partition(spark, tmp_path, capsys):
+    table = PartitionedTable(spark, str(tmp_path), F.col("key"))
+    table.load(pairs(spark, **{str(number): number for number in range(200)}))
+    before, one_row = set(table.read().inputFiles()), pairs(spark, **{"7": 1})
+    (touched,) = table.read_around(one_row).inputFiles()
+    table.add(one_row, ["key"], 0)
+
+    after = set(table.read().inputFiles())
+    assert len(before) == len(after) == 8 and before - after == {touched}
+    assert rows_of(table.read(one_row.select("key"))) == [("7", 8)]
+    table.read().explain()
+    assert not re.search("Exchange|Aggregate|Join|Union", capsys.readouterr().out)
+
+
 def test_landed_rows_lie_in_the_shared_folder_and_are_removed(spark):
     with scratch.landed(spark, spark.range(3)) as rows:
         file = Path(rows.inputFiles()[0].removeprefix("file://"))

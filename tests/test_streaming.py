@@ -1,5 +1,7 @@
 """Streams give the same result for any order of arrival, and whenever they are stopped."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -25,7 +27,7 @@ def test_shuffled_deliveries_with_a_stop_and_a_crash(spark, tmp_path, monkeypatc
     arrivals = tables.pop(streamed)
     for table, rows in tables.items():
         write_file(tmp_path / f"{table}.parquet", table, rows)
-    commit = VersionedTable.commit
+    commit = VersionedTable.publish
 
     def commit_and_crash(*arguments, **options):
         commit(*arguments, **options)
@@ -37,7 +39,7 @@ def test_shuffled_deliveries_with_a_stop_and_a_crash(spark, tmp_path, monkeypatc
 
     assert_matches_sql(deliver_and_run(0), sql_for(name), str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
-        patch.setattr(VersionedTable, "commit", commit_and_crash)
+        patch.setattr(VersionedTable, "publish", commit_and_crash)
         deliver_and_run(1)
     assert_matches_sql(deliver_and_run(2), sql_for(name), str(tmp_path))
 
@@ -66,3 +68,29 @@ def test_a_late_change_withdraws_an_alert(spark, tmp_path):
         stored = stream_payment_reversals(spark, str(tmp_path), state_dir=str(tmp_path / "state"))
         alerts.append(rows_of(stored.select("seq", "tipo")))
     assert alerts == [[(3, "estorno")], [(2, "estorno")]]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_batch_of_one_row_rewrites_one_partition_of_each_table(spark, tmp_path, name):
+    numbers = [f"{n}0000" for n in range(1, 41)]
+    slips = [slip(number, 10, "2026-03", "2026-03-10", None, 100, None) for number in numbers]
+    tables = {
+        "boleto": slips,
+        "boleto_alteracoes": [change(n, "I", f"{2000 + n}-01-01", row) for n, row in enumerate(slips)],
+        "contas": [(number, n, "101") for n, number in enumerate(numbers)],
+        "condominios": list(enumerate(numbers)),
+        "lojas": [(n, "101") for n in range(40)],
+        "controle": [(number, True) for number in numbers],
+    }
+    streamed = "boleto" if name == "stream_condominium_summary" else "boleto_alteracoes"
+    last_row, state = tables[streamed].pop(), tmp_path / "state"
+    for table, rows in tables.items():
+        deliver(tmp_path, table, 0, rows)
+    all_jobs()[name](spark, str(tmp_path), state_dir=str(state))
+    before = set(state.glob("*/versions/*/*/"))
+
+    deliver(tmp_path, streamed, 1, [last_row])
+    result = all_jobs()[name](spark, str(tmp_path), state_dir=str(state))
+    rewritten = Counter(path.parents[2] for path in set(state.glob("*/versions/*/*/")) - before)
+    assert len(before) >= 8 and set(rewritten.values()) == {1}
+    assert_matches_sql(result, sql_for(name), str(tmp_path))
