@@ -3,9 +3,20 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# Arrow's options for S3, and the Hadoop settings that say the same.
+_S3_SETTINGS = {
+    "access_key": "fs.s3a.access.key",
+    "secret_key": "fs.s3a.secret.key",
+    "session_token": "fs.s3a.session.token",
+    "endpoint_override": "fs.s3a.endpoint",
+    "region": "fs.s3a.endpoint.region",
+}
+
 
 class Folder:
     """A folder, seen through the Hadoop configuration of the session."""
@@ -22,6 +33,19 @@ class Folder:
         """The folder's full address, which means the same on every machine."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def for_python(self) -> tuple[fs.FileSystem, str]:
+        """An Arrow file system that can be sent to tasks, and this existing path in it."""
+        scheme, _, address = self.uri.partition("://")
+        if scheme in ("s3", "s3a"):
+            setting = self._spark._jsc.hadoopConfiguration().get
+            options = {name: setting(key) or None for name, key in _S3_SETTINGS.items()}
+            files, path = fs.S3FileSystem(**options), unquote(address)
+        else:
+            files, path = fs.FileSystem.from_uri(self.uri)
+        if files.get_file_info(path).type == fs.FileType.NotFound:
+            raise FileNotFoundError(f"{self.uri} cannot be reached from Python")
+        return files, path
+
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self._files.exists(self._path)
@@ -51,14 +75,18 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Add a file, which appears whole or not at all. An existing one is never replaced."""
-        draft = self._hadoop_path(self._path, f".{uuid.uuid4().hex}.tmp")
-        target = self._hadoop_path(self._path, name)
-        stream = self._files.create(draft, False)
+        draft = f".{uuid.uuid4().hex}.tmp"
+        stream = self._files.create(self._hadoop_path(self._path, draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        self.adopt(f"{self.path}/{draft}", name)
+
+    def adopt(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its `name` here. An existing one is never replaced."""
+        target = self._hadoop_path(self._path, name)
+        if self.holds(name) or not self._files.rename(self._hadoop_path(draft), target):
             raise FileExistsError(f"{self.uri}/{name}")
 
     @contextmanager
