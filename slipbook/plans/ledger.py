@@ -43,13 +43,20 @@ def with_units(slips: DataFrame, billing: Billing) -> DataFrame:
     then reuse its shuffle.
     """
     billed = slips.distinct().join(billing.lines.distinct(), SLIP_NUMBER)
-    return in_registered_units(billed, billing)
+    return in_registered_units(_by_day(billed), billing)
 
 
 def few_with_units(slips: DataFrame, billing: Billing) -> DataFrame:
     """`with_units` for a small share of the slips: only their account lines are collapsed."""
     billed = join_lookup(billing.lines, slips.distinct(), SLIP_NUMBER)
-    return in_registered_units(billed.select(*slips.columns, *UNIT_KEY).distinct(), billing)
+    once = billed.select(*slips.columns, *UNIT_KEY).distinct()
+    return in_registered_units(_by_day(once), billing)
+
+
+def _by_day(slips: DataFrame) -> DataFrame:
+    """Times of day tell slips apart, but the analyses reckon in days."""
+    dates = {"datavencimento", "datapagamento"} & set(slips.columns)
+    return slips.withColumns({name: F.col(name).cast("date") for name in dates})
 
 
 def ledger(billing: Billing, slip_columns: Sequence[str] = SLIP_COLUMNS) -> DataFrame:

@@ -49,4 +49,15 @@ SCHEMAS = {
     ),
 }
 
+# The other types in which a source may hold a column, and in which it then stays.
+_WITH_TIME = (T.TimestampNTZType, T.TimestampType)
+OWN_TYPES = {
+    "nossonumcnab": (T.NumericType,),
+    "numloja": (T.NumericType,),
+    "idcond": (T.NumericType, T.StringType),
+    "mesreferencia": (T.NumericType, T.DateType, *_WITH_TIME),
+    "datavencimento": _WITH_TIME,
+    "datapagamento": _WITH_TIME,
+}
+
 BILLING_TABLES = ("boleto", "contas", "condominios", "lojas")

@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from slipbook.schemas import BILLING_TABLES, SCHEMAS
+from slipbook.schemas import BILLING_TABLES, OWN_TYPES, SCHEMAS
 
 
 class MissingColumnError(ValueError):
@@ -28,19 +29,29 @@ class Billing:
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Give `rows` the columns and types of `table`, whatever the case of their column names.
 
+    A type of the source's own is kept where it decides how rows group and sort: dates with a time
+    of day, numeric keys, and billing months stored as dates or numbers.
+
     A missing column is an error. Spark would read it as nulls, and the reports would come out
     empty or wrong without complaint.
     """
     schema = SCHEMAS[table]
     if rows.schema == schema:
         return rows
-    present = {name.lower(): name for name in rows.columns}
+    present = {field.name.lower(): field for field in rows.schema}
     missing = [name for name in schema.names if name not in present]
     if missing:
         raise MissingColumnError(f"table {table} lacks the columns {', '.join(missing)}")
-    return rows.select(
-        *(F.col(present[field.name]).cast(field.dataType).alias(field.name) for field in schema)
-    )
+    return rows.select(*(_conformed(present[field.name], field) for field in schema))
+
+
+def _conformed(source: T.StructField, wanted: T.StructField) -> Column:
+    kind = source.dataType
+    if not isinstance(kind, OWN_TYPES.get(wanted.name, ())):
+        kind = wanted.dataType
+    elif isinstance(kind, T.TimestampType):
+        kind = T.TimestampNTZType()
+    return F.col(source.name).cast(kind).alias(wanted.name)
 
 
 def table_path(data_dir: str, table: str) -> str:

@@ -47,6 +47,25 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def write_tables_with_own_types(folder: Path) -> str:
+    """Four open slips of 100 with numeric keys and due times; two differ only in the hour."""
+    write_tables(folder, condominios=[(1, "Solar")], controle=[("Solar", True)])
+    units = {"idcond": [1, 1, 1], "numloja": [101, 2, 10]}
+    slips = {
+        "nossonumcnab": [200, 30, 30, 4],
+        "situacao": [10] * 4,
+        "mesreferencia": [202602] * 4,
+        "datavencimento": [datetime(2026, 2, 10, hour) for hour in (0, 9, 8, 0)],
+        "datapagamento": pa.nulls(4, pa.timestamp("us")),
+        "valor": [100] * 4,
+        "valorpagamento": pa.nulls(4, pa.int64()),
+    }
+    tables = {"boleto": slips, "contas": {"nossonumcnab": [200, 30, 4], **units}, "lojas": units}
+    for table, columns in tables.items():
+        pq.write_table(pa.table(columns), folder / f"{table}.parquet")
+    return str(folder)
+
+
 def slip(number, status, month, due, paid, amount, paid_amount) -> tuple:
     """A row of `boleto`, from ISO dates and plain numbers."""
     days = (day and date.fromisoformat(day) for day in (due, paid))

@@ -1,19 +1,17 @@
 """The five reports against figures worked out by hand."""
 
-from dataclasses import replace
-from datetime import datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from slipbook.catalog import sql_for
-from slipbook.plans.entries import condominiums_by_entry, read_entries
+from slipbook.plans.entries import condominiums_by_entry
 from slipbook.plans.reports import per_entry, portfolio
 from slipbook.plans.steps import orderings
-from slipbook.sources.tables import MissingColumnError, conform, read_billing
+from slipbook.sources.tables import MissingColumnError, conform
 from tests.compare import rows_of, sql_rows
-from tests.made_up import one_unit, slip, write_tables
+from tests.made_up import one_unit, slip, write_tables, write_tables_with_own_types
 
 OVERPAID = "Pagou a mais (juros/multa)"
 UNDERPAID = "Pagou a menos (desconto/parcial)"
@@ -136,22 +134,36 @@ def test_printing_order(spark, worked_dir, job):
     assert rows == sql_rows(sql_for(job.__name__), worked_dir)
 
 
-def test_due_times_keep_slips_of_one_day_apart(spark, worked_dir):
-    billing = read_billing(spark, worked_dir)
-    times = [datetime(2026, 2, 10, hour).isoformat() for hour in (8, 9)]
-    slips = (
-        billing.slips.where("nossonumcnab = 'B03'")
-        .withColumn("datavencimento", F.explode(F.lit(times)))
-        .withColumn("datavencimento", F.col("datavencimento").cast("timestamp_ntz"))
+def test_the_largest_debts_are_printed_first_whatever_their_names(spark, tmp_path):
+    debts = {(1, "1"): 10, (2, "1"): 20, (2, "2"): 300, (2, "3"): 50, (3, "1"): 100}
+    names = list(enumerate("ABC", start=1))
+    data_dir = write_tables(
+        tmp_path,
+        boleto=[slip(str(debt), 10, "2026-01", None, None, debt, None) for debt in debts.values()],
+        contas=[(str(debt), *unit) for unit, debt in debts.items()],
+        condominios=names,
+        lojas=list(debts),
+        controle=[(name, True) for _, name in names],
     )
-    entries = read_entries(spark, worked_dir)
-    detail = per_entry.placed_slip_detail(replace(billing, slips=slips), entries)
-    printed = detail.select("datavencimento", "posicao")
-    assert rows_of(printed) == [("10/02/2026", 1), ("10/02/2026", 2)]
+    condominiums = orderings.sorted_condominiums(spark, data_dir).collect()
+    assert [row.condominio for row in condominiums] == ["B", "C", "A"]
+    debtors = orderings.sorted_debtors(spark, data_dir).collect()
+    assert [row.condominio + row.unidade for row in debtors] == ["A1", "B2", "B3", "B1", "C1"]
+
+
+def test_times_of_day_and_numeric_keys_decide_grouping_and_order(spark, tmp_path):
+    data_dir = write_tables_with_own_types(tmp_path)
+    detail = per_entry.report_slip_detail(spark, data_dir)
+    assert rows_of(detail.select("posicao", "unidade", "nossonumcnab", "datavencimento")) == [
+        (1, 2, 30, "10/02/2026"),
+        (2, 2, 30, "10/02/2026"),
+        (3, 10, 4, "10/02/2026"),
+        (4, 101, 200, "10/02/2026"),
+    ]
 
 
 def test_columns_are_found_in_any_case_and_a_missing_one_is_an_error(spark):
     rows = spark.createDataFrame([("x", 101, 7)], "Extra string, NumLoja int, IDCond int")
-    assert rows_of(conform(rows, "lojas")) == [(7, "101")]
+    assert rows_of(conform(rows, "lojas")) == [(7, 101)]
     with pytest.raises(MissingColumnError, match="nossonumcnab"):
         conform(rows, "contas")
