@@ -40,12 +40,12 @@ def listed_condominiums(
 ) -> DataFrame:
     """The rows of `condominium_names` whose whole name is an entry.
 
-    With `ignore_case`, names are compared and returned in lower case without trailing spaces.
+    With `ignore_case`, case and trailing spaces do not matter, and names still come as stored.
     """
     fold = ignoring_case if ignore_case else F.col
-    names = condominium_names(condominiums.withColumn("resumo", fold("resumo")))
-    listed = entries.select(fold("entrada").alias("condominio"))
-    return join_lookup(names, listed, "condominio", "left_semi")
+    names = condominium_names(condominiums).withColumn("folded", fold("condominio"))
+    listed = entries.select(fold("entrada").alias("folded"))
+    return join_lookup(names, listed, "folded", "left_semi").drop("folded")
 
 
 def condominiums_by_entry(

@@ -6,12 +6,14 @@ number and then per unit, and multiplied by the repeats that they meet on the wa
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipbook.catalog import job
 from slipbook.functions.money import format_currency, format_percent, or_zero, percent, total
+from slipbook.functions.names import ignoring_case
 from slipbook.functions.slips import excess, is_open, is_overpaid, is_paid, is_reportable
 from slipbook.operators.joins import counted, join_lookup
 from slipbook.operators.ordering import with_rank
@@ -257,5 +259,8 @@ def condominium_summary_deduplicated(spark: SparkSession, data_dir: str) -> Data
 
 @job
 def condominium_summary_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condominium totals with names matched regardless of case and trailing spaces."""
-    return condominium_totals(read_unit_figures(spark, data_dir, ignore_case=True))
+    """Condominium totals with names matched and merged regardless of case and trailing spaces."""
+    billing = read_billing(spark, data_dir)
+    register = billing.condominiums.withColumn("resumo", ignoring_case("resumo"))
+    folded = replace(billing, condominiums=register)
+    return condominium_totals(unit_figures(folded, read_entries(spark, data_dir), ignore_case=True))

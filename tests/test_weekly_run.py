@@ -119,5 +119,5 @@ def test_ignoring_case_counts_a_condominium_once_however_it_is_listed(spark, wor
     weekly.weekly_run(spark, worked_dir, **options)
 
     written = contents(output)
-    assert written[CONSOLIDATED]["Inadimplentes"][1:] == [("vila azul", "101", 1, 500, "2026-01")]
+    assert written[CONSOLIDATED]["Inadimplentes"][1:] == [("Vila Azul", "101", 1, 500, "2026-01")]
     assert len(written["relatorio_vila_azul_20260302_060000.xlsx"]["Detalhado"][1:]) == 1
