@@ -1,5 +1,8 @@
 """The input tables, stored as `{data_dir}/{table}.parquet`: one file or a folder of files."""
 
+import logging
+import posixpath
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
@@ -9,8 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slipbook.folders import Folder
 from slipbook.schemas import BILLING_TABLES, OWN_TYPES, SCHEMAS
 
+log = logging.getLogger(__name__)
+
 
 class MissingColumnError(ValueError):
     """An input lacks a column that the jobs need."""
@@ -64,6 +70,19 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(data_dir, table)), table)
 
 
+def land_table(
+    spark: SparkSession, data_dir: str, table: str, fetch: Callable[[], DataFrame]
+) -> None:
+    """Store what `fetch` gives as `table`, which appears only when whole, unless it is there."""
+    folder, name = Folder(spark, data_dir), posixpath.basename(table_path(data_dir, table))
+    if folder.holds(name):
+        log.warning("%s was landed in %s before, and is kept", table, data_dir)
+        return
+    with folder.temporary_child(".landing") as draft:
+        conform(fetch(), table).write.parquet(f"{draft.path}/{name}")
+        folder.adopt(f"{draft.path}/{name}", name)
+
+
 def read_billing(spark: SparkSession, data_dir: str) -> Billing:
     """The four billing tables, checked against their schemas. Their files are listed at once."""
     read = inheritable_thread_target(spark)(partial(read_table, spark, data_dir))
