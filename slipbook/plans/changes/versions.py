@@ -70,15 +70,15 @@ def reproduce_unit_summary(
     data_dir: str,
     *,
     moment: datetime = RUN_TIME + timedelta(weeks=4),
-    table_dir: str | None = None,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """The unit summary as the slips stood at `moment`, to answer a dispute about an old report.
 
-    `table_dir` is where `slip_version_history` stored the versions; without it they are worked out.
+    `history_dir` is where `slip_version_history` stored the versions; without it they are worked out.
     """
     billing = read_billing(spark, data_dir)
-    if table_dir:
-        versions = VersionedTable(spark, table_dir).read()
+    if history_dir:
+        versions = VersionedTable(spark, history_dir).read()
     else:
         versions = slip_versions(billing.slips, read_table(spark, data_dir, "boleto_alteracoes"))
     then = replace(billing, slips=slips_at(versions, moment))

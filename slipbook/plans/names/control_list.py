@@ -1,5 +1,7 @@
 """What the control list selects, and how submitted workbooks update it."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,15 @@ from slipbook.catalog import job
 from slipbook.functions.names import is_filled
 from slipbook.operators.joins import join_lookup
 from slipbook.plans.entries import condominiums_by_entry, read_entries
-from slipbook.scratch import new_folder
+from slipbook.scratch import materialize, new_folder
 from slipbook.sinks.tables import VersionedTable
-from slipbook.sources.control_workbooks import usable_control_rows
+from slipbook.sources.control_workbooks import parse_control_workbooks, unusable_files
 from slipbook.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 MASTER_LIST = "controle"
+UNUSABLE_TABLE = "inutilizaveis"
 
 
 def entry_matches(condominiums: DataFrame, entries: DataFrame) -> DataFrame:
@@ -31,18 +36,17 @@ def entry_matches(condominiums: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def merged_control_list(master: DataFrame, workbooks: DataFrame) -> DataFrame:
+def merged_control_list(master: DataFrame, rows: DataFrame) -> DataFrame:
     """Every listed name with its flag, the source that decided it and how that changes `master`.
 
-    The workbook saved last decides; the master list only decides names that no workbook has.
-    Within one source, a name is active if any of its rows says so.
+    `rows` are those of the workbooks, each with the time at which its file was saved. The one saved
+    last decides; the master list only decides names that no workbook has. Within one source, a name
+    is active if any of its rows says so.
     """
     is_active = F.coalesce(F.bool_or("ativo"), F.lit(False))
     known = master.where(is_filled("condominio")).groupBy("condominio").agg(is_active.alias("was"))
     submitted = (
-        usable_control_rows(workbooks)
-        .where(is_filled("condominio"))
-        .join(workbooks.select("arquivo", "modificado_em"), "arquivo")
+        rows.where(is_filled("condominio"))
         .groupBy("condominio")
         .agg(F.max(F.struct("modificado_em", "arquivo", "ativo")).alias("newest"))
     )
@@ -70,8 +74,16 @@ def match_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_control_lists(
     spark: SparkSession, data_dir: str, *, table_dir: str | None = None
 ) -> DataFrame:
-    """Store the master control list as the submitted workbooks leave it, the newest winning."""
-    merged = merged_control_list(
-        read_table(spark, data_dir, "controle"), read_table(spark, data_dir, "planilhas")
-    )
-    return VersionedTable(spark, table_dir or new_folder(spark, "control-list")).commit(merged)
+    """Store the master control list as the submitted workbooks leave it, the newest winning.
+
+    The workbooks that cannot be used are stored beside it, as the table `inutilizaveis`.
+    """
+    table_dir = table_dir or new_folder(spark, "control-list")
+    workbooks = read_table(spark, data_dir, "planilhas")
+    rows = materialize(parse_control_workbooks(workbooks))
+    unusable = VersionedTable(spark, f"{table_dir}/{UNUSABLE_TABLE}")
+    if count := unusable.commit(unusable_files(rows)).count():
+        log.warning("%d control workbooks are unusable: %s", count, unusable.path)
+    saved = rows.join(workbooks.select("arquivo", "modificado_em"), "arquivo")
+    merged = merged_control_list(read_table(spark, data_dir, "controle"), saved)
+    return VersionedTable(spark, table_dir).commit(merged)

@@ -96,12 +96,13 @@ def unit_summary(detail: DataFrame) -> DataFrame:
 
 
 def entry_tallies(entries: DataFrame, summary: DataFrame) -> DataFrame:
-    """Add to every entry its numbers of slips, units, units in good standing and debtors."""
+    """Add to every entry its slips, units, units in good standing, debtors and open amount."""
     tallies = {
         "registros": F.sum("total_boletos"),
         "unidades": F.count("*"),
         "adimplentes": F.count_if(F.col("status_unidade") == slips.GOOD_STANDING),
         "inadimplentes": F.count_if(F.col("status_unidade") == slips.DELINQUENT),
+        "valor_em_aberto": total("valor_em_aberto"),
     }
     counted = summary.groupBy("entrada").agg(*(n.alias(name) for name, n in tallies.items()))
     return entries.join(counted, "entrada", "left").fillna(0, list(tallies))

@@ -101,7 +101,7 @@ def test_every_withdrawn_slip_is_in_exactly_one_chain(spark, awkward_dir):
 
 def test_an_old_report_is_reproduced_from_the_stored_history(spark, awkward_dir, tmp_path):
     slip_version_history(spark, awkward_dir, table_dir=str(tmp_path))
-    summary = reproduce_unit_summary(spark, awkward_dir, table_dir=str(tmp_path))
+    summary = reproduce_unit_summary(spark, awkward_dir, history_dir=str(tmp_path))
     assert_matches_sql(summary, sql_for("reproduce_unit_summary"), awkward_dir)
 
 

@@ -3,12 +3,14 @@
 from datetime import datetime
 
 from slipbook.plans.names.control_list import merge_control_lists
+from slipbook.sinks.tables import VersionedTable
 from slipbook.sources.control_workbooks import scan_control_workbooks
 from tests.compare import rows_of, sql_rows
 from tests.made_up import write_tables
 from tests.spreadsheets import control_workbook, workbook_of
 
 JANUARY, FEBRUARY = datetime(2026, 1, 1), datetime(2026, 2, 1)
+TITLES = '<c t="str"><v>Condominio</v></c><c t="str"><v>Ativo</v></c>'
 
 
 def scan(spark, folder, **files: bytes) -> list[tuple]:
@@ -59,6 +61,7 @@ def test_unusable_files_are_reported_without_harming_the_others(spark, tmp_path)
         empty=b"",
         good=good,
         header_only=control_workbook([]),
+        huge_row=workbook_of(f'<row>{TITLES}</row><row r="3000000000">{TITLES}</row>'),
         no_rows=workbook_of(""),
         one_title=control_workbook([("Solar", True)], ("Condominio", "ativo")),
     )
@@ -68,6 +71,7 @@ def test_unusable_files_are_reported_without_harming_the_others(spark, tmp_path)
         ("cut_off", "ilegivel"),
         ("empty", "ilegivel"),
         ("good", None),
+        ("huge_row", "ilegivel"),
         ("no_rows", "sem_colunas"),
         ("one_title", "sem_colunas"),
     ]
@@ -79,7 +83,7 @@ def test_sample_workbooks_name_known_condominiums(spark, medium_dir):
     assert len(listed & known) > len(listed) / 2
 
 
-def test_the_newest_workbook_decides(spark, tmp_path, caplog):
+def test_the_newest_workbook_decides(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
         controle=[("Kept", None), ("Kept", True), ("Off", True), ("Tie", False), ("  ", True)],
@@ -87,13 +91,14 @@ def test_the_newest_workbook_decides(spark, tmp_path, caplog):
             ("z", JANUARY, control_workbook([("Off", True), ("New", False), ("New", True)])),
             ("a", FEBRUARY, control_workbook([("Off", "Sim"), ("Tie", True), (" ", True)])),
             ("b", FEBRUARY, control_workbook([("Tie", False)])),
-            ("broken", FEBRUARY, b"?"),
+            *((f"broken{n:02}", FEBRUARY, b"?") for n in range(25)),
         ],
     )
-    assert rows_of(merge_control_lists(spark, data_dir)) == [
+    assert rows_of(merge_control_lists(spark, data_dir, table_dir=f"{tmp_path}/list")) == [
         ("Kept", True, "controle", "mantido"),
         ("New", True, "z", "novo"),
         ("Off", False, "a", "alterado"),
         ("Tie", False, "b", "mantido"),
     ]
-    assert "broken (ilegivel)" in caplog.text
+    unusable = VersionedTable(spark, f"{tmp_path}/list/inutilizaveis").read()
+    assert rows_of(unusable) == [(f"broken{n:02}", "ilegivel") for n in range(25)]

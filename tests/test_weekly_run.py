@@ -1,5 +1,7 @@
 """The Monday run, its recovery, and the command line that starts it."""
 
+import subprocess
+import sys
 from datetime import datetime
 from pathlib import Path
 
@@ -10,6 +12,7 @@ from slipbook.catalog import all_jobs
 from slipbook.defaults import RUN_TIME
 from slipbook.plans.exports import weekly
 from slipbook.plans.exports.workbooks import export_consolidated_workbook, export_entry_workbooks
+from slipbook.sinks.tables import VersionedTable
 from tests.compare import rows_of
 from tests.spreadsheets import control_workbook, read_sheets
 
@@ -20,6 +23,10 @@ def contents(folder) -> dict[str, dict]:
     return {path.name: read_sheets(path) for path in folder.iterdir()}
 
 
+def record_in(spark, journal):
+    return VersionedTable(spark, f"{journal}/20260302_060000/registro").read()
+
+
 def fail(*_):
     raise OSError("failure made up for the test")
 
@@ -57,6 +64,44 @@ def test_a_retry_finishes_without_repeating_a_task(spark, worked_dir, tmp_path,
     assert contents(tmp_path / "retried") == contents(tmp_path / "undisturbed")
 
 
+def test_a_run_stopped_among_the_entries_keeps_the_finished_ones(
+    spark, worked_dir, tmp_path, monkeypatch
+):
+    output, write = tmp_path / "output", weekly.write_entry_workbooks
+    folders = {"output_dir": str(output), "journal_dir": str(tmp_path / "journal")}
+
+    def write_one_and_fail(detail, entries, *others):
+        fail(write(detail, entries.where("entrada = 'Solar'"), *others))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(weekly, "write_entry_workbooks", write_one_and_fail)
+        weekly.weekly_run(spark, worked_dir, **folders)
+    (finished,) = output.iterdir()
+    written_at = finished.stat().st_mtime_ns
+
+    assert weekly.weekly_run(spark, worked_dir, **folders).count() == 4
+    assert finished.stat().st_mtime_ns == written_at
+    record = record_in(spark, tmp_path / "journal").select("nome", "registros", "tentativa")
+    expected = [("Solar", 9, 1), ("Solar Norte", 2, 2), ("Torre Vazia", 0, 2), ("geral", 11, 2)]
+    assert rows_of(record) == expected
+
+
+def test_every_refused_entry_and_unusable_file_is_recorded(spark, worked_dir, tmp_path):
+    control, refused = tmp_path / "control", [f"Bloco {n:02}/B" for n in range(25)]
+    control.mkdir()
+    (control / "_lista.xlsx").write_bytes(control_workbook([(name, True) for name in refused]))
+    # The damaged files are made up for the test; the first one is empty.
+    for n in range(25):
+        (control / f"{n:02}.xlsx").write_bytes(b"?" * n)
+    weekly.weekly_run(spark, worked_dir, control=str(control), journal_dir=f"{tmp_path}/journal")
+
+    assert rows_of(record_in(spark, tmp_path / "journal").select("tipo", "nome")) == [
+        *(("ilegivel", f"{n:02}.xlsx") for n in range(25)),
+        *(("recusada", name) for name in refused),
+        ("relatorio_consolidado", "geral"),
+    ]
+
+
 def test_the_rehearsal_tells_the_attempts_apart(spark, worked_dir):
     assert rows_of(weekly.weekly_run_restart(spark, worked_dir)) == [
         (CONSOLIDATED, 7 + 2 + 2, 2),
@@ -72,6 +117,7 @@ def test_command_line_runs_the_week_from_a_control_file(spark, worked_dir, tmp_p
     options = {
         "control": control,
         "output-dir": output,
+        "journal-dir": tmp_path / "journal",
         "run-time": "2026-04-06T07:30",
         "save": result,
     }
@@ -83,15 +129,24 @@ def test_command_line_runs_the_week_from_a_control_file(spark, worked_dir, tmp_p
     assert {row.arquivo for row in spark.read.parquet(str(result)).collect()} == expected
 
 
+def test_workbooks_outlast_the_process_or_the_command_is_refused(worked_dir, tmp_path):
+    command = [sys.executable, "-m", "slipbook", "export_consolidated_workbook", worked_dir]
+    options = {"cwd": Path(__file__).parents[1], "capture_output": True, "timeout": 300}
+    refusal = subprocess.run(command, **options)
+    assert refusal.returncode and b"required: --output-dir" in refusal.stderr
+    subprocess.run([*command, f"--output-dir={tmp_path}"], check=True, **options)
+    assert set(contents(tmp_path)) == {CONSOLIDATED}
+
+
 def test_command_line_offers_every_job():
     usage = cli.build_parser(RUN_TIME).format_help()
-    assert all(name in usage for name in ["extract", *all_jobs()])
+    assert all(name in usage for name in ["extract", "run_from_database", *all_jobs()])
 
 
 def test_command_line_reports_on_the_present_unless_told_otherwise():
     now = datetime(2030, 1, 7, 6, 30)
     parse = cli.build_parser(now).parse_args
-    assert parse(["weekly_run", "data"]).run_time == now
+    assert parse(["export_entry_workbooks", "data", "--output-dir=out"]).run_time == now
     assert parse(["arrears_aging", "data"]).as_of == now.date()
     assert parse(["arrears_aging", "data", "--as-of=2026-03-02"]).as_of == RUN_TIME.date()
 
@@ -101,7 +156,7 @@ def test_the_manual_describes_every_job():
     assert [name for name in all_jobs() if f"`{name}`" not in manual] == []
 
 
-def test_the_run_writes_the_same_cells_as_the_two_exports(spark, awkward_dir, tmp_path, caplog):
+def test_the_run_writes_the_same_cells_as_the_two_exports(spark, awkward_dir, tmp_path):
     together, apart = tmp_path / "together", tmp_path / "apart"
     listed = weekly.weekly_run(spark, awkward_dir, output_dir=str(together))
     export_entry_workbooks(spark, awkward_dir, output_dir=str(apart))
@@ -109,7 +164,6 @@ def test_the_run_writes_the_same_cells_as_the_two_exports(spark, awkward_dir, tm
 
     assert contents(together) == contents(apart)
     assert {row.arquivo for row in listed.collect()} == set(contents(together))
-    assert "unsafe or shared file name" in caplog.text and "'solar_ii'" in caplog.text
 
 
 def test_ignoring_case_counts_a_condominium_once_however_it_is_listed(spark, worked_dir, tmp_path):
