@@ -17,7 +17,7 @@ from slipbook.defaults import AS_OF, HISTORY_START
 from slipbook.functions.dates import month_starts
 from slipbook.functions.money import ratio, total
 from slipbook.functions.slips import is_open
-from slipbook.operators.joins import broadcast_if_small, join_lookup
+from slipbook.operators.joins import join_lookup
 from slipbook.plans.ledger import read_ledger
 from slipbook.schemas import UNIT_KEY
 from slipbook.scratch import materialize
@@ -34,10 +34,11 @@ CLASSES = AGE_BANDS * SILENCE_BANDS
 PRIOR_WEIGHT = 20
 
 
-def unpaid_slips(ledger: DataFrame, days: list[date]) -> DataFrame:
+def unpaid_slips(ledger: DataFrame, days: list[date], once_issued: bool = False) -> DataFrame:
     """The slips that were unpaid on each `day`, with their `risk_class` then.
 
-    `next_class` is their class on the next of the `days`; null if they were paid before it.
+    `next_class` is their class on the next of the `days`; null if they were paid before it. With
+    `once_issued`, a slip is left out on the days that lie too far before its due date.
     """
     paid_on, index = F.col("datapagamento"), F.col("index")
     last_payments = ledger.groupBy(*UNIT_KEY).agg(
@@ -54,10 +55,15 @@ def unpaid_slips(ledger: DataFrame, days: list[date]) -> DataFrame:
         silence = _band(F.datediff(day, last_paid), SILENCE_STEPS_DAYS)
         return F.when(is_unpaid(day), age * SILENCE_BANDS + silence)
 
+    def is_watched(at: Column) -> Column:
+        day = F.get(F.lit(days), at)
+        was_issued = F.datediff("datavencimento", day) <= DAYS_ISSUED_BEFORE_DUE
+        return is_unpaid(day) & was_issued if once_issued else is_unpaid(day)
+
+    watched = F.filter(F.lit(list(range(len(days)))), is_watched)
     return (
-        join_lookup(ledger, broadcast_if_small(last_payments), UNIT_KEY)
-        .select("*", F.posexplode(F.lit(days)).alias("index", "day"))
-        .where(is_unpaid(F.col("day")))
+        join_lookup(ledger.withColumn("index", F.explode(watched)), last_payments, UNIT_KEY)
+        .withColumn("day", F.get(F.lit(days), index))
         .withColumns({"risk_class": risk_class(index), "next_class": risk_class(index + 1)})
         .drop("index", "last_payments")
     )
@@ -74,8 +80,7 @@ def learn_roll_rates(ledger: DataFrame, since: date, as_of: date) -> np.ndarray:
     slips have been archived, the rest look as if nobody ever paid.
     """
     days = month_starts(after=since, until=as_of)
-    was_issued = F.datediff("datavencimento", "day") <= DAYS_ISSUED_BEFORE_DUE
-    watched = unpaid_slips(ledger, days).where(was_issued & (F.col("day") < days[-1]))
+    watched = unpaid_slips(ledger, days, once_issued=True).where(F.col("day") < days[-1])
     seen, rolled = np.zeros(CLASSES), np.zeros((CLASSES, CLASSES))
     for start, end, slips in watched.groupBy("risk_class", "next_class").count().collect():
         seen[start] += slips

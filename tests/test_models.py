@@ -132,10 +132,10 @@ def test_forecast_reports_actuals_but_does_not_use_them(spark, awkward_dir):
 
 def losses_since(ledger, roll_rates, months: int) -> pd.DataFrame:
     """The slips that were unpaid so many `months` ago, their `loss_rate` and if they are `lost`."""
-    unpaid = bad_debt.unpaid_slips(ledger, [month_start(AS_OF, -months)])
-    issued = unpaid.where(F.datediff("datavencimento", "day") <= bad_debt.DAYS_ISSUED_BEFORE_DUE)
+    issued = bad_debt.unpaid_slips(ledger, [month_start(AS_OF, -months)], once_issued=True)
     rate = bad_debt.loss_rate(roll_rates, months)
-    return issued.select(is_open().alias("lost"), rate.alias("loss_rate")).toPandas()
+    claim = F.greatest(F.col("valor").cast("double"), F.lit(0)).alias("claim")
+    return issued.select(is_open().alias("lost"), rate.alias("loss_rate"), claim).toPandas()
 
 
 def test_loss_rates_hold_for_condominiums_that_they_were_not_learned_on(large_ledger):
@@ -156,6 +156,14 @@ def test_loss_rates_hold_for_the_year_after_they_were_learned(large_ledger):
     assert rated.loss_rate.sum() == pytest.approx(rated.lost.sum(), rel=0.25)
 
 
+def test_the_amount_provided_a_year_ago_is_about_what_is_still_open(large_ledger):
+    roll_rates = bad_debt.learn_roll_rates(large_ledger, HISTORY_START, month_start(AS_OF, -12))
+    rated = losses_since(large_ledger, roll_rates, 12)
+    provided, lost = rated.claim @ rated.loss_rate, rated.claim @ rated.lost
+    assert provided == pytest.approx(lost, rel=0.25)
+    assert rated.claim.sum() != pytest.approx(lost, rel=0.25)
+
+
 def test_provisions_cover_part_of_every_open_claim(spark, awkward_dir):
     provisions = bad_debt.estimate_bad_debt(spark, awkward_dir)
     claims = f"""
