@@ -1,6 +1,6 @@
 """Reporting calendars, and dates as the reports read and print them."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 YEAR_FIRST_MONTH = r"\A([0-9]{4})-(0[1-9]|1[0-2])\z"
 MONTH_FIRST_MONTH = r"\A(0[1-9]|1[0-2])/([0-9]{4})\z"
 
+WEEKLY_RUN_HOUR = 6
 EARLIEST_BILLING_MONTH = date(1900, 1, 1)
 PLAUSIBLE_DATES = (date(2000, 1, 1), date(2099, 12, 31))
 
@@ -58,3 +59,9 @@ def month_starts(after: date, until: date) -> list[date]:
 def monday_of(day: date, weeks_later: int = 0) -> date:
     """The Monday of the week that lies `weeks_later` after that of `day`."""
     return day + timedelta(days=-day.weekday(), weeks=weeks_later)
+
+
+def latest_weekly_run(moment: datetime) -> datetime:
+    """The last Monday at 06:00 that is not after `moment`."""
+    day = (moment - timedelta(hours=WEEKLY_RUN_HOUR)).date()
+    return datetime.combine(monday_of(day), time(WEEKLY_RUN_HOUR))

@@ -1,9 +1,7 @@
--- The unit summary over the slip versions that held on 2026-03-30, which stand in for boleto.
-WITH versions AS ${slip_version_history},
-boleto AS (
-    SELECT * EXCLUDE (versao, valido_de, valido_ate, atual)
-    FROM versions
-    WHERE (valido_de > TIMESTAMP '2026-03-30 06:00:00') IS NOT TRUE
-      AND (valido_ate <= TIMESTAMP '2026-03-30 06:00:00') IS NOT TRUE
-)
+-- The unit summary after the changes that had been made by 2026-03-30.
+WITH boleto_alteracoes AS (
+    FROM main.boleto_alteracoes WHERE alterado_em <= TIMESTAMP '2026-03-30 06:00:00'
+),
+merged AS ${merge_slip_changes},
+boleto AS (SELECT * EXCLUDE (seq) FROM merged)
 SELECT * EXCLUDE (posicao) FROM ${report_unit_summary}

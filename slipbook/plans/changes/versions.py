@@ -10,7 +10,9 @@ from slipbook.catalog import job
 from slipbook.defaults import RUN_TIME
 from slipbook.functions.changes import is_delete
 from slipbook.functions.dates import wall_clock
+from slipbook.operators.joins import join_lookup
 from slipbook.operators.ordering import with_running_sums
+from slipbook.plans.changes.merge import apply_changes
 from slipbook.plans.entries import read_entries
 from slipbook.plans.reports.per_entry import entry_slips, slip_detail, unit_summary
 from slipbook.schemas import SLIP_COLUMNS, SLIP_NUMBER
@@ -47,10 +49,15 @@ def slip_versions(slips: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def slips_at(versions: DataFrame, moment: datetime) -> DataFrame:
-    """The distinct slips as they stood at `moment`, ready to be handed to any report."""
+    """The distinct slips as they stood at `moment`, ready to be handed to any report.
+
+    Of the changes made until then the highest counts, even where their times are out of order.
+    """
+    version = F.col("versao")
     begun = F.col("valido_de").isNull() | (F.col("valido_de") <= wall_clock(moment))
-    lasting = F.col("atual") | (F.col("valido_ate") > wall_clock(moment))
-    return versions.where(begun & lasting).select(*SLIP_COLUMNS)
+    reached = F.when(F.col("valido_ate") <= wall_clock(moment), version + 1).when(begun, version)
+    latest = versions.groupBy(SLIP_NUMBER).agg(F.max(reached).alias("versao"))
+    return join_lookup(versions, latest, [SLIP_NUMBER, "versao"]).select(*SLIP_COLUMNS)
 
 
 @job
@@ -74,12 +81,13 @@ def reproduce_unit_summary(
 ) -> DataFrame:
     """The unit summary as the slips stood at `moment`, to answer a dispute about an old report.
 
-    `history_dir` is where `slip_version_history` stored the versions; without it they are worked out.
+    `history_dir` is where `slip_version_history` stored the versions; without it the log is used.
     """
     billing = read_billing(spark, data_dir)
     if history_dir:
-        versions = VersionedTable(spark, history_dir).read()
+        slips = slips_at(VersionedTable(spark, history_dir).read(), moment)
     else:
-        versions = slip_versions(billing.slips, read_table(spark, data_dir, "boleto_alteracoes"))
-    then = replace(billing, slips=slips_at(versions, moment))
+        log = read_table(spark, data_dir, "boleto_alteracoes")
+        slips = apply_changes(billing.slips, log.where(F.col("alterado_em") <= wall_clock(moment)))
+    then = replace(billing, slips=slips)
     return unit_summary(slip_detail(entry_slips(then, read_entries(spark, data_dir))))

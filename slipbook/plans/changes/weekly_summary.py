@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from slipbook.catalog import job
 from slipbook.defaults import LATEST_RUN_TIME
 from slipbook.functions.changes import is_delete
-from slipbook.functions.dates import wall_clock
+from slipbook.functions.dates import latest_weekly_run, wall_clock
 from slipbook.functions.money import total
 from slipbook.operators.joins import join_lookup
 from slipbook.plans.changes.merge import latest_changes
@@ -145,12 +145,15 @@ def refresh_weekly_summary(
     weeks: int = 11,
     table_dir: str | None = None,
 ) -> DataFrame:
-    """Store each condominium's figures for the last `weeks` weekly runs; return the history."""
+    """Store each condominium's figures for the last `weeks` weekly runs; return the history.
+
+    Runs are on Mondays at 06:00, so a `run_time` later in the week repeats that week's run.
+    """
     history = WeeklyHistory(spark, table_dir or new_folder(spark, "weekly-summary"))
     history.refresh(
         read_billing(spark, data_dir),
         read_entries(spark, data_dir),
         read_table(spark, data_dir, "boleto_alteracoes"),
-        [run_time - timedelta(weeks=earlier) for earlier in range(weeks)],
+        [latest_weekly_run(run_time) - timedelta(weeks=earlier) for earlier in range(weeks)],
     )
     return history.read()

@@ -199,10 +199,10 @@ def headline_figures(summary: DataFrame) -> DataFrame:
         "Valor Total Pago": format_currency("valor_total_pago"),
         "Total Juros Recebidos": format_currency("total_juros_recebidos"),
     }
-    return as_metric_rows(portfolio_totals(summary), figures)
+    return _as_metric_rows(portfolio_totals(summary), figures)
 
 
-def as_metric_rows(totals: DataFrame, figures: Mapping[str, Column]) -> DataFrame:
+def _as_metric_rows(totals: DataFrame, figures: Mapping[str, Column]) -> DataFrame:
     """Turn a row of totals on its side: a numbered row of caption and text for each figure."""
     rows = [
         F.struct(

@@ -128,6 +128,5 @@ def rows_per_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def grand_totals_as_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The portfolio totals as rows of name and value, before any formatting."""
-    totals = grand_totals(spark, data_dir)
-    return portfolio.as_metric_rows(totals, {name: F.col(name) for name in totals.columns})
+    """The six `grand_totals` and the delinquency rate, as seven rows of caption and value."""
+    return portfolio.headline_figures(portfolio.read_condominium_summary(spark, data_dir))

@@ -1,3 +1 @@
-SELECT (row_number() OVER ())::INT AS ordem, metrica, valor
-FROM (SELECT COLUMNS(*)::VARCHAR FROM ${portfolio_totals})
-UNPIVOT (valor FOR metrica IN (COLUMNS(*)))
+SELECT ordem, metrica, valor FROM ${report_portfolio_kpis}

@@ -11,6 +11,12 @@ from slipbook.session import build_session
 from tests import made_up
 
 
+def sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session that, like a cluster, gives a failed task a second try."""
@@ -45,12 +51,12 @@ def configure(spark):
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -71,4 +77,4 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def large_ledger(spark):
     """Enough condominiums that a few lasting debtors do not decide how good a model looks."""
-    return materialize(read_ledger(spark, str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))))
+    return materialize(read_ledger(spark, sample_dir("sf0.1")))

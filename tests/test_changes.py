@@ -41,6 +41,26 @@ def test_a_week_run_again_without_rows_loses_its_old_ones(spark, worked_dir, emp
     assert {row.semana for row in history.collect()} == {date(2026, 5, 4)}
 
 
+def test_a_rerun_later_in_the_week_replaces_that_monday(spark, worked_dir, tmp_path):
+    for moment in ("2026-03-09T06:00", "2026-03-10T15:30", "2026-03-16T05:59"):
+        options = {"run_time": datetime.fromisoformat(moment), "table_dir": str(tmp_path)}
+        history = refresh_weekly_summary(spark, worked_dir, weeks=1, **options)
+    monday = date(2026, 3, 9)
+    expected = [(monday, "Solar"), (monday, "Solar Norte")]
+    assert rows_of(history.select("semana", "condominio")) == expected
+
+
+def test_the_highest_change_counts_though_its_time_is_earlier(spark, tmp_path):
+    issued = slip("A", 10, "2026-03", "2026-03-10", None, 100, None)
+    paid = slip("A", 40, "2026-03", "2026-03-10", "2026-03-05", 100, 100)
+    log = [change(1, "U", "2026-04-20", issued), change(2, "U", "2026-03-05", paid)]
+    data_dir = write_tables(tmp_path, **one_unit([issued]), boleto_alteracoes=log)
+    slip_version_history(spark, data_dir, table_dir=f"{tmp_path}/history")
+    for history_dir in (None, f"{tmp_path}/history"):
+        summary = reproduce_unit_summary(spark, data_dir, history_dir=history_dir)
+        assert rows_of(summary.select("total_boletos", "status_unidade")) == [(1, "Adimplente")]
+
+
 def test_slips_can_be_read_as_they_stood(spark, tmp_path):
     issued = slip("A", 10, "2026-03", "2026-03-10", None, 100, None)
     paid = slip("A", 40, "2026-03", "2026-03-10", "2026-03-05", 100, 100)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slipbook.catalog import sql_for
 from slipbook.plans.entries import condominiums_by_entry
 from slipbook.plans.reports import per_entry, portfolio
-from slipbook.plans.steps import orderings
+from slipbook.plans.steps import aggregates, orderings
 from slipbook.sources.tables import MissingColumnError, conform
 from tests.compare import rows_of, sql_rows
 from tests.made_up import one_unit, slip, write_tables, write_tables_with_own_types
@@ -134,6 +134,18 @@ def test_printing_order(spark, worked_dir, job):
     assert rows == sql_rows(sql_for(job.__name__), worked_dir)
 
 
+def test_the_totals_become_seven_captioned_rows(spark, worked_dir):
+    assert [row[1] for row in rows_of(aggregates.grand_totals_as_rows(spark, worked_dir))] == [
+        "Total de Condomínios",
+        "Total de Unidades",
+        "Unidades Inadimplentes",
+        "Taxa de Inadimplência",
+        "Valor Total em Aberto",
+        "Valor Total Pago",
+        "Total Juros Recebidos",
+    ]
+
+
 def test_the_largest_debts_are_printed_first_whatever_their_names(spark, tmp_path):
     debts = {(1, "1"): 10, (2, "1"): 20, (2, "2"): 300, (2, "3"): 50, (3, "1"): 100}
     names = list(enumerate("ABC", start=1))
