@@ -2,7 +2,8 @@
 
 A slip that gets an excluded status drops out of every report, and its replacement makes the debt
 look new. The database records no link between the two, so it is inferred: a replacement is the
-next slip of the same unit and billing month whose amount is about the same.
+next slip of the same unit and billing month whose amount is about the same. Slips follow each other
+as the change log inserts them, after those of the extract, which go by their due dates.
 """
 
 import math
@@ -27,6 +28,7 @@ from slipbook.sources.tables import Billing, read_billing, read_table
 AMOUNT_STEP = 1.01
 
 _UNIT_MONTH = [*UNIT_KEY, "mes"]
+_BEFORE_THE_LOG = -(1 << 62)
 
 
 def replacement_chains(
@@ -34,14 +36,15 @@ def replacement_chains(
 ) -> DataFrame:
     """One row per debt that began with a withdrawn slip: its first slip, its last, and its age.
 
-    A slip is withdrawn if it has an excluded status and no payment. Ages count to the payment, or
-    else to `as_of` or the last change, whichever is later. `idade_original` starts at the first due
-    date that the debt ever had, and `idade_aparente` at the one that the reports would show.
+    A slip is withdrawn if it has an excluded status and no payment, and only a slip that the
+    reports show can stand in its place. Ages count to the payment, or else to `as_of` or the last
+    change, whichever is later. `idade_original` starts at the first due date that the debt ever
+    had, and `idade_aparente` at the one that the reports would show.
     """
     current = apply_changes(billing.slips, changes).dropna(subset="situacao")
     slips = materialize(_in_months_with_withdrawals(current, billing))
-    first_due = _first_due_dates(billing.slips, changes, slips.select(SLIP_NUMBER).distinct())
-    charges = join_lookup(_with_charge(slips, max_markup), first_due, SLIP_NUMBER, "left")
+    origins = _origins(billing.slips, changes, slips.select(SLIP_NUMBER).distinct())
+    charges = join_lookup(_with_charge(slips, max_markup), origins, SLIP_NUMBER)
     last_change = changes.agg(F.max("alterado_em").cast("date")).scalar()
     return _describe(_chains(charges), F.greatest(F.lit(as_of), last_change))
 
@@ -59,19 +62,22 @@ def _in_months_with_withdrawals(slips: DataFrame, billing: Billing) -> DataFrame
     slips = slips.withColumn("mes", month)
     withdrawn = materialize(few_with_units(slips.where(_is_withdrawn()), billing))
     affected = withdrawn.select(*_UNIT_MONTH).distinct()
-    others = with_units(slips.where(~_is_withdrawn()), billing)
+    others = with_units(slips.where(is_reportable()), billing)
     return withdrawn.unionByName(join_lookup(others, affected, _UNIT_MONTH, "left_semi"))
 
 
-def _first_due_dates(slips: DataFrame, changes: DataFrame, numbers: DataFrame) -> DataFrame:
-    """The earliest plausible due date that each of `numbers` had, before any postponement."""
-    columns = [SLIP_NUMBER, "datavencimento"]
-    dates = slips.select(*columns).union(changes.select(*columns))
+def _origins(slips: DataFrame, changes: DataFrame, numbers: DataFrame) -> DataFrame:
+    """When each of `numbers` was `issued`, and the earliest plausible due date that it had."""
+    due = F.col("datavencimento").cast("date")
+    history = slips.unionByName(changes, allowMissingColumns=True).select(
+        SLIP_NUMBER,
+        F.coalesce("seq", F.lit(_BEFORE_THE_LOG)).alias("seq"),
+        F.when(due.between(*PLAUSIBLE_DATES), due).alias("due"),
+    )
     return (
-        join_lookup(dates, numbers, SLIP_NUMBER, "left_semi")
-        .where(F.col("datavencimento").between(*PLAUSIBLE_DATES))
+        join_lookup(history, numbers, SLIP_NUMBER, "left_semi")
         .groupBy(SLIP_NUMBER)
-        .agg(F.min("datavencimento").alias("first_due"))
+        .agg(F.min("seq").alias("issued"), F.min("due").alias("first_due"))
     )
 
 
@@ -96,9 +102,13 @@ def _with_charge(slips: DataFrame, max_markup: float) -> DataFrame:
 
 
 def _chains(charges: DataFrame) -> DataFrame:
-    """In order of issue, withdrawn slips chain up until a slip that stands ends the chain."""
-    charge = [*_UNIT_MONTH, "charge"]
-    order = ["datavencimento", "stands", SLIP_NUMBER, "valor", "situacao", "datapagamento"]
+    """In order of issue, withdrawn slips chain up until a slip that stands ends the chain.
+
+    Twins, which were issued at once, do not replace each other.
+    """
+    charge, issue = [*_UNIT_MONTH, "charge"], ["issued", "first_due"]
+    details = ["stands", SLIP_NUMBER, "datavencimento", "valor", "situacao", "datapagamento"]
+    order = [*issue, -F.col("stands"), *details]
     slips = charges.withColumn("stands", (~_is_withdrawn()).cast("int"))
     return (
         with_running_sums(slips, {"ended": F.col("stands")}, charge, order)
@@ -107,7 +117,8 @@ def _chains(charges: DataFrame) -> DataFrame:
             F.min(F.struct(*order)).alias("first"),
             F.max(F.struct(*order)).alias("last"),
             F.min("first_due").alias("first_due"),
-            F.count("*").alias("slips"),
+            F.count_if(F.col("stands") == 0).alias("retirados"),
+            F.count_distinct(F.struct(*issue)).alias("issues"),
         )
         .where(F.col("first.stands") == 0)
     )
@@ -125,7 +136,8 @@ def _describe(chains: DataFrame, today: Column) -> DataFrame:
         *_UNIT_MONTH,
         F.col("first")[SLIP_NUMBER].alias("boleto_original"),
         F.col(SLIP_NUMBER).alias("boleto_atual"),
-        (F.col("slips") - 1).alias("substituicoes"),
+        "retirados",
+        (F.col("issues") - 1).alias("substituicoes"),
         F.col("first.valor").alias("valor_original"),
         F.col("valor").alias("valor_atual"),
         F.col("first_due").alias("vencimento_original"),

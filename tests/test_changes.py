@@ -105,8 +105,21 @@ def test_replacements_are_followed_to_the_slip_that_stands(spark, tmp_path):
     ]
 
 
+def test_only_a_reportable_slip_that_was_issued_later_is_a_replacement(spark, tmp_path):
+    slips = [
+        slip("a", 20, "2025-10", "2025-10-10", None, 1000, None),
+        slip("a's twin", 10, "2025-10", "2025-10-10", None, 1000, None),
+        slip("b", 20, "2025-11", "2025-11-10", None, 1000, None),
+        slip("excluded", 30, "2025-11", "2025-12-10", "2025-12-09", 1000, 1000),
+        slip("c", 20, "2025-12", "2025-12-10", None, 1000, None),
+    ]
+    log = [change(1, "I", "2026-03-03", slip("logged", 10, "2025-12", "2025-12-05", None, 1000, None))]
+    data_dir = write_tables(tmp_path, **one_unit(slips, ["logged"]), boleto_alteracoes=log)
+    chains = trace_replaced_slips(spark, data_dir).select("boleto_original", "boleto_atual")
+    assert rows_of(chains) == [("a", "a"), ("b", "b"), ("c", "logged")]
+
+
 def test_every_withdrawn_slip_is_in_exactly_one_chain(spark, awkward_dir):
-    ends_withdrawn = (F.col("desfecho") == "sem_substituto").cast("int")
     traced = trace_replaced_slips(spark, awkward_dir).groupBy("idcond", "numloja")
     withdrawn = f"""
         SELECT idcond, numloja, count(DISTINCT slip) AS slips
@@ -115,7 +128,7 @@ def test_every_withdrawn_slip_is_in_exactly_one_chain(spark, awkward_dir):
         WHERE situacao IN (20, 30) AND datapagamento IS NULL
         GROUP BY idcond, numloja
     """
-    counted = traced.agg(F.sum(F.col("substituicoes") + ends_withdrawn).alias("slips"))
+    counted = traced.agg(F.sum("retirados").alias("slips"))
     assert_matches_sql(counted, withdrawn, awkward_dir)
 
 
