@@ -12,3 +12,6 @@ AS_OF = RUN_TIME.date()
 # The billing history is complete from this day, and the change log reaches this weekly run.
 HISTORY_START = date(2024, 1, 1)
 LATEST_RUN_TIME = datetime(2026, 5, 11, 6, 0, 0)
+
+# When the second extract of the slips was taken.
+LATER_EXTRACT_TIME = datetime(2026, 4, 27, 6, 0, 0)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipbook.catalog import job
-from slipbook.defaults import RUN_TIME
+from slipbook.defaults import LATER_EXTRACT_TIME
 from slipbook.functions.changes import DELETE, INSERT, UPDATE
 from slipbook.functions.dates import wall_clock
 from slipbook.operators.joins import join_lookup
@@ -18,56 +18,66 @@ from slipbook.sources.tables import read_table
 def changes_between(
     earlier: DataFrame, later: DataFrame, moment: datetime, last_seq: int = 0
 ) -> DataFrame:
-    """One change at `moment` for each slip number whose distinct rows differ between two extracts.
+    """The changes, made at `moment`, that turn the distinct slips of one extract into another's.
 
-    Changes are numbered on from `last_seq`. A change carries a single slip, so if `later` has
-    several under one number it carries the greatest, and `em_conflito` says so.
+    A number whose slips differ gets an insert or update for each slip that it has afterwards, or
+    one delete. A slip without a number is inserted or deleted whole. Such rows, and those of a
+    number with several slips, are `em_conflito`: a merge by number cannot apply them all, so they
+    need a look. Changes are numbered on from `last_seq`.
     """
     sides = earlier.withColumn("is_later", F.lit(False)).unionByName(
         later.withColumn("is_later", F.lit(True))
     )
     before, after = F.col("before"), F.col("after")
-    rows = (
-        sides.dropna(subset=SLIP_NUMBER)
-        .groupBy(*SLIP_COLUMNS)
-        .agg(F.bool_or(~F.col("is_later")).alias("before"), F.bool_or("is_later").alias("after"))
+    rows = sides.groupBy(*SLIP_COLUMNS).agg(
+        F.bool_or(~F.col("is_later")).alias("before"), F.bool_or("is_later").alias("after")
     )
-    changed = rows.where(before != after).select(SLIP_NUMBER).distinct()
-    values = F.struct(*(name for name in SLIP_COLUMNS if name != SLIP_NUMBER))
-    operation = F.when(~F.bool_or(before), INSERT).when(F.bool_or(after), UPDATE).otherwise(DELETE)
-    changes = (
-        join_lookup(rows, changed, SLIP_NUMBER, "left_semi")
-        .groupBy(SLIP_NUMBER)
-        .agg(
-            operation.alias("operacao"),
-            F.max(F.when(after, values)).alias("slip"),
-            (F.count_if(after) > 1).alias("em_conflito"),
-        )
+    numberless = rows.where(F.col(SLIP_NUMBER).isNull() & (before != after)).withColumns(
+        {"operacao": F.when(after, INSERT).otherwise(DELETE), "em_conflito": F.lit(True)}
     )
-    return with_running_sums(changes, {"place": F.lit(1)}, [], [SLIP_NUMBER]).select(
+    changes = _changes_by_number(rows).unionByName(numberless, allowMissingColumns=True)
+    return with_running_sums(changes, {"place": F.lit(1)}, [], SLIP_COLUMNS).select(
         (F.col("place") + last_seq).alias("seq"),
         "operacao",
         wall_clock(moment).alias("alterado_em"),
         wall_clock(moment).alias("recebido_em"),
-        SLIP_NUMBER,
-        "slip.*",
+        *SLIP_COLUMNS,
         "em_conflito",
     )
 
 
+def _changes_by_number(rows: DataFrame) -> DataFrame:
+    before, after = F.col("before"), F.col("after")
+    operation = F.when(~F.bool_or(before), INSERT).when(F.bool_or(after), UPDATE).otherwise(DELETE)
+    numbers = (
+        rows.dropna(subset=SLIP_NUMBER)
+        .groupBy(SLIP_NUMBER)
+        .agg(
+            F.bool_or(before != after).alias("differs"),
+            operation.alias("operacao"),
+            (F.count_if(after) > 1).alias("em_conflito"),
+        )
+        .where("differs")
+    )
+    deletes = numbers.where(F.col("operacao") == DELETE)
+    upserts = join_lookup(rows.where(after), numbers, SLIP_NUMBER)
+    return upserts.unionByName(deletes, allowMissingColumns=True)
+
+
 @job
 def derive_slip_changes(
     spark: SparkSession,
     data_dir: str,
     *,
     earlier_dir: str | None = None,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime = LATER_EXTRACT_TIME,
     last_seq: int = 0,
 ) -> DataFrame:
     """The slips issued, altered and deleted since an earlier extract, as rows of a change log.
 
-    Without `earlier_dir` this starts a log: every slip is an insert.
+    The table `boleto` of `earlier_dir` is compared with that of the data folder. Without
+    `earlier_dir`, both extracts lie in the data folder, the later one as `boleto_posterior`.
     """
-    later = read_table(spark, data_dir, "boleto")
-    earlier = read_table(spark, earlier_dir, "boleto") if earlier_dir else later.where(F.lit(False))
+    earlier = read_table(spark, earlier_dir or data_dir, "boleto")
+    later = read_table(spark, data_dir, "boleto" if earlier_dir else "boleto_posterior")
     return changes_between(earlier, later, run_time, last_seq)

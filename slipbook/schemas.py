@@ -30,6 +30,7 @@ SLIP_COLUMNS = list(_SLIP)
 
 SCHEMAS = {
     "boleto": _schema(**_SLIP),
+    "boleto_posterior": _schema(**_SLIP),
     "contas": _schema(nossonumcnab=T.StringType(), idcond=T.LongType(), numloja=T.StringType()),
     "condominios": _schema(idcond=T.LongType(), resumo=T.StringType()),
     "lojas": _schema(idcond=T.LongType(), numloja=T.StringType()),

@@ -189,7 +189,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "~$x_2026012026010520260105.xlsx",
     ]
     saved = datetime(2026, 2, 1)
-    return {
+    tables = {
         "boleto": with_copies([random_slip(n) for n in numbers[:-10] + rng.sample(numbers, 60)]),
         "contas": with_copies([(or_null(number), *rng.choice(homes)) for number in billed]),
         "condominios": with_copies(
@@ -205,3 +205,5 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         + [("relatorio_solar_20260223_060000.xlsx", 0, saved)],
         "boleto_alteracoes": with_copies([random_change(3 * n) for n in range(240)]),
     }
+    reissued = [random_slip(number) for number in rng.sample(numbers, 90)]
+    return tables | {"boleto_posterior": with_copies(tables["boleto"][80:] + reissued)}

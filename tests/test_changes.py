@@ -11,8 +11,9 @@ from slipbook.plans.changes.merge import SlipTable, apply_changes
 from slipbook.plans.changes.replacements import trace_replaced_slips
 from slipbook.plans.changes.versions import reproduce_unit_summary, slip_version_history, slips_at
 from slipbook.plans.changes.weekly_summary import refresh_weekly_summary
+from slipbook.schemas import SLIP_COLUMNS
 from slipbook.sources.tables import read_table
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, rows_of, sql_rows
 from tests.made_up import change, one_unit, slip, write_tables
 
 
@@ -159,8 +160,19 @@ def test_only_real_differences_become_changes(spark, tmp_path):
         last_seq=10,
     )
     assert rows_of(changes.select("seq", "operacao", "nossonumcnab", "valor", "em_conflito")) == [
-        (11, "D", "gone", None, False),
-        (12, "I", "new", 100, False),
-        (13, "U", "raised", 120, False),
-        (14, "U", "split", 100, True),
+        (11, "I", None, 1, True),
+        (12, "D", None, 100, True),
+        (13, "D", "gone", None, False),
+        (14, "I", "new", 100, False),
+        (15, "U", "raised", 120, False),
+        (16, "U", "split", 50, True),
+        (17, "U", "split", 100, True),
     ]
+
+
+def test_derived_changes_account_for_every_differing_row(spark, small_dir):
+    earlier, later = (set(sql_rows(f"FROM {t}", small_dir)) for t in ("boleto", "boleto_posterior"))
+    changes = rows_of(derive_slip_changes(spark, small_dir).select("operacao", *SLIP_COLUMNS))
+    changed = {row[1] for row in changes} - {None}
+    untouched = {row for row in earlier if row[0] not in changed and ("D", *row) not in changes}
+    assert untouched | {row[1:] for row in changes if row[0] != "D"} == later
