@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slipbook.catalog import job
@@ -10,30 +10,53 @@ from slipbook.defaults import AS_OF
 from slipbook.functions.dates import PLAUSIBLE_DATES
 from slipbook.functions.money import total
 from slipbook.functions.slips import days_past_due
+from slipbook.operators.joins import splittable
 from slipbook.plans.ledger import read_open_ledger
-from slipbook.schemas import UNIT_KEY
+from slipbook.schemas import RATE, UNIT_KEY
+from slipbook.sources.tables import read_table
 
 DAYS_PER_MONTH = 30
 
 
+def with_agreed_rates(slips: DataFrame, agreements: DataFrame) -> DataFrame:
+    """Add the `taxa_multa` and `taxa_juros` in force in each slip's condominium on its due date.
+
+    Of two agreements for one day, that entered later counts. Without any, the rates are null.
+    """
+    rates = F.max_by(F.struct("taxa_multa", "taxa_juros"), "termo")
+    superseded_on = F.lead("vigente_desde").over(Window.partitionBy("id").orderBy("vigente_desde"))
+    periods = (
+        agreements.groupBy(F.col("idcond").alias("id"), "vigente_desde")
+        .agg(rates.alias("rates"))
+        .withColumn("until", superseded_on)
+    )
+    due, until = F.col("datavencimento"), F.col("until")
+    in_force = (due >= F.col("vigente_desde")) & (until.isNull() | (due < until))
+    rated = slips.join(splittable(periods), (F.col("idcond") == F.col("id")) & in_force, "left")
+    return rated.select(*slips.columns, "rates.*")
+
+
 def amounts_to_clear(
     open_rows: DataFrame, as_of: date, fine_percent: float, monthly_percent: float
 ) -> DataFrame:
     """Per unit, its overdue slips with their fine and their simple interest by the day.
 
-    Both are rounded to cents slip by slip. Slips without a positive amount are no claim. Those with
-    an implausible due date bear no interest and are counted in `a_conferir`, to be checked by hand.
+    `open_rows` come `with_agreed_rates`. The two percentages stand in for a missing rate, and such
+    slips are counted in `sem_acordo`. Charges are rounded to cents slip by slip. Slips without a
+    positive amount are no claim. Those with an implausible due date bear no interest and are
+    counted in `a_conferir`, to be checked by hand.
     """
-    amount, days = F.col("valor"), days_past_due(as_of)
+    amount, days = F.col("valor"), days_past_due(as_of).cast("decimal(7,0)")
     is_plausible = F.col("datavencimento").between(*PLAUSIBLE_DATES)
-    fine = F.round(amount * _exact(fine_percent) / 100, 2)
-    interest = F.round(amount * _exact(monthly_percent) * days / (100 * DAYS_PER_MONTH), 2)
+    fine = F.round(amount * _rate("taxa_multa", fine_percent), 2)
+    interest = F.round(amount * _rate("taxa_juros", monthly_percent) * days / DAYS_PER_MONTH, 2)
     return (
         open_rows.where((F.col("datavencimento") < as_of) & (amount > 0))
         .groupBy(*UNIT_KEY)
         .agg(
             F.count("*").alias("boletos"),
             F.count_if(~is_plausible).alias("a_conferir"),
+            F.count_if(F.isnull("taxa_multa") | F.isnull("taxa_juros")).alias("sem_acordo"),
             total(amount).alias("principal"),
             total(fine).alias("multa"),
             total(interest, where=is_plausible).alias("juros"),
@@ -42,8 +65,8 @@ def amounts_to_clear(
     )
 
 
-def _exact(percent: float) -> Column:
-    return F.lit(percent).cast("decimal(7,4)")
+def _rate(agreed: str, default_percent: float) -> Column:
+    return F.coalesce(agreed, F.lit(default_percent / 100).cast(RATE))
 
 
 @job
@@ -55,5 +78,7 @@ def accrue_late_charges(
     fine_percent: float = 2.0,
     monthly_percent: float = 1.0,
 ) -> DataFrame:
-    """What each debtor owes with fine and interest, for collection letters and settlements."""
-    return amounts_to_clear(read_open_ledger(spark, data_dir), as_of, fine_percent, monthly_percent)
+    """What each debtor owes with the agreed fine and interest, for collection letters."""
+    agreements = read_table(spark, data_dir, "encargos")
+    rated = with_agreed_rates(read_open_ledger(spark, data_dir), agreements)
+    return amounts_to_clear(rated, as_of, fine_percent, monthly_percent)

@@ -7,6 +7,7 @@ constraint, so any column may be null and any row or key may repeat.
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(19, 4)
+RATE = T.DecimalType(7, 4)
 
 SLIP_NUMBER = "nossonumcnab"
 UNIT_KEY = ["idcond", "numloja"]
@@ -41,6 +42,13 @@ SCHEMAS = {
     "arquivos_saida": _schema(
         arquivo=T.StringType(), tamanho=T.LongType(), modificado_em=T.TimestampNTZType()
     ),
+    "encargos": _schema(
+        termo=T.LongType(),
+        idcond=T.LongType(),
+        vigente_desde=T.DateType(),
+        taxa_multa=RATE,
+        taxa_juros=RATE,
+    ),
     "boleto_alteracoes": _schema(
         seq=T.LongType(),
         operacao=T.StringType(),

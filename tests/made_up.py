@@ -167,6 +167,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         row = (number, *[None] * 6) if operation == "D" else random_slip(number)
         return (seq, operation, changed, received, *row)
 
+    def random_agreement(number: int) -> tuple:
+        since = date(rng.randint(2024, 2026), rng.choice([2, 5, 9]), 1)
+        rates = (Decimal(rng.choice(["0", "0.01", "0.02", "0.0333"])) for _ in range(2))
+        return (number, *map(or_null, (rng.choice(ids), since, *rates)))
+
     numbers = [f"{n:05}" for n in range(600)] + ["00001 ", "0000x", "0000X", "", "o'ne"]
     unit_numbers = ["101", "101 ", "0101", "LJ 7", "lj 7", "Ç1", "ｱ", "🏠", ""]
     ids = [1] * 8 + list(range(1, len(AWKWARD_NAMES) + 2))
@@ -206,4 +211,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "boleto_alteracoes": with_copies([random_change(3 * n) for n in range(240)]),
     }
     reissued = [random_slip(number) for number in rng.sample(numbers, 90)]
-    return tables | {"boleto_posterior": with_copies(tables["boleto"][80:] + reissued)}
+    return tables | {
+        "boleto_posterior": with_copies(tables["boleto"][80:] + reissued),
+        "encargos": [random_agreement(number) for number in rng.sample(range(60), 60)],
+    }
