@@ -116,7 +116,7 @@ def _chains(charges: DataFrame) -> DataFrame:
         .agg(
             F.min(F.struct(*order)).alias("first"),
             F.max(F.struct(*order)).alias("last"),
-            F.min("first_due").alias("first_due"),
+            F.min("first_due").alias("vencimento_original"),
             F.count_if(F.col("stands") == 0).alias("retirados"),
             F.count_distinct(F.struct(*issue)).alias("issues"),
         )
@@ -140,10 +140,10 @@ def _describe(chains: DataFrame, today: Column) -> DataFrame:
         (F.col("issues") - 1).alias("substituicoes"),
         F.col("first.valor").alias("valor_original"),
         F.col("valor").alias("valor_atual"),
-        F.col("first_due").alias("vencimento_original"),
+        "vencimento_original",
         F.col("datavencimento").alias("vencimento_atual"),
         outcome.alias("desfecho"),
-        F.datediff(end, "first_due").alias("idade_original"),
+        F.datediff(end, "vencimento_original").alias("idade_original"),
         F.datediff(end, "datavencimento").alias("idade_aparente"),
     )
 
