@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from slipbook.operators.joins import join_lookup
 from slipbook.scratch import materialize
+from slipbook.tasks import tasks_for
+
+_EDGES_PER_TASK = 200_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -12,19 +15,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `edges` has ids of one type in `a` and `b`; a node that is linked only to itself gets no row. In
     each pass every node merges into the neighbour with the lowest hash, which shrinks any graph,
-    long chains included, by a constant factor on average. Passes go on until no edge is left.
+    long chains included, by a constant factor on average. Passes go on until no edge is left, and
+    their tasks become fewer with the edges, down to one for each core.
     """
     remaining = materialize(_undirected(edges))
-    passes: list[DataFrame] = []
-    while not passes or not remaining.isEmpty():
-        leaders = materialize(_leaders(remaining, salt=len(passes)))
-        passes.append(leaders)
-        remaining = materialize(_undirected(_contracted(remaining, leaders)))
-
-    labels = passes.pop().withColumnRenamed("leader", "component")
-    for leaders in reversed(passes):
+    passes: list[tuple[DataFrame, int]] = []
+    while (n_edges := remaining.count()) or not passes:
+        tasks = tasks_for(edges.sparkSession, n_edges, _EDGES_PER_TASK)
+        remaining = remaining.coalesce(tasks)
+        leaders = materialize(_leaders(remaining, salt=len(passes)).coalesce(tasks))
+        passes.append((leaders, tasks))
+        remaining = materialize(_undirected(_contracted(remaining, leaders, tasks)).coalesce(tasks))
+
+    labels = passes.pop()[0].withColumnRenamed("leader", "component")
+    for leaders, tasks in reversed(passes):
         leader_labels = labels.withColumnRenamed("node", "leader")
-        labelled = join_lookup(leaders, leader_labels, "leader", "left")
+        labelled = join_lookup(leaders, leader_labels, "leader", "left").coalesce(tasks)
         labels = labelled.select("node", F.coalesce("component", "leader").alias("component"))
     return materialize(labels)
 
@@ -53,8 +59,8 @@ def _leaders(edges: DataFrame, salt: int) -> DataFrame:
     )
 
 
-def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, leaders: DataFrame, tasks: int) -> DataFrame:
     for end in "ab":
         edges = join_lookup(edges, leaders.withColumnRenamed("node", end), end)
-        edges = edges.drop(end).withColumnRenamed("leader", end)
+        edges = edges.drop(end).withColumnRenamed("leader", end).coalesce(tasks)
     return edges
