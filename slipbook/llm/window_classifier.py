@@ -1,9 +1,9 @@
 """Classifies texts by what a recurrent network finds in all their windows.
 
 Each word enters the network (`gru`) as its own embedding beside the mean embedding of its character
-n-grams, so unseen spellings still carry a signal. A text's log-odds are a bias plus the softplus of
-every window's output. Harmless windows thus add nothing, and one insult in a book weighs as much as
-in a note. Labels are needed for whole texts only.
+n-grams, so unseen spellings still carry a signal. Every window is scored, and a text's log-odds are
+a bias plus the softplus of its strongest outputs. One insult in a book thus weighs as much as in a
+note, and length alone adds nothing. Labels are needed for whole texts only.
 """
 
 import math
@@ -19,6 +19,7 @@ from slipbook.llm.word_features import Lists, Windows, split_words
 LEARNED_WIDTH = 3
 HIDDEN_WIDTH = 8
 MAX_VOCABULARY = 1 << 15
+STRONGEST_WINDOWS = 16
 
 _MIN_TEXTS_PER_FEATURE = 2
 _STANDARD_ERRORS = 1
@@ -82,12 +83,14 @@ class WindowClassifier:
         return np.hstack([own.means(rows[kind], labels) for kind, own in self.embeddings.items()])
 
     def read(self, texts: Lists, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The log-odds of each text, and the network's output for each of their windows."""
+        """The log-odds of each text, and each window's output, or -inf where that does not count."""
         windows = Windows(texts)
         outputs = np.empty(len(windows.text))
         for block in windows.blocks(_WINDOWS_AT_ONCE):
             words, is_word = windows.words(block)
             outputs[block] = gru.forward(self.weights, vectors.take(words, axis=0), is_word).logits
+        rank = np.arange(len(outputs)) - np.searchsorted(windows.text, windows.text)
+        outputs[np.lexsort((-outputs, windows.text))[rank >= STRONGEST_WINDOWS]] = -np.inf
         evidence = np.bincount(windows.text, np.logaddexp(0, outputs), len(texts.lengths))
         return evidence + self.weights["text_bias"].astype(float), outputs
 
