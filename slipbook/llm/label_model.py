@@ -42,7 +42,7 @@ class Accuracy:
 # two classes from swapping, or from splitting a corpus that has only one.
 _PRIOR_ACCURACY = Accuracy(on_good=0.98, on_bad=0.4)
 _PRIOR_GOOD_SHARE = 0.8
-_PRIOR_DOCUMENTS, _PRIOR_SHARE_OF_CORPUS = 10, 0.02
+_PRIOR_DOCUMENTS, _PRIOR_SHARE_OF_CORPUS = 10, 0.002
 
 
 @dataclass(frozen=True)

@@ -27,9 +27,14 @@ WITH texts AS (
     SELECT row_number() OVER () AS row, doc_id, coalesce(text, '') AS text,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
+), placed AS (
+    SELECT row, generate_subscripts(words, 1) AS start, unnest(words) AS word FROM texts
+), phrases AS (
+    SELECT row, start, list(word) OVER ahead AS phrase FROM placed
+    WINDOW ahead AS (PARTITION BY row ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
 ), windows AS (
-    SELECT row, start, count(*) OVER (PARTITION BY row, words[start:start + 4]) AS occurrences
-    FROM texts, unnest(range(1, len(words) - 3)) AS starts(start)
+    SELECT row, start, count(*) OVER (PARTITION BY row, phrase) AS occurrences
+    FROM phrases WHERE len(phrase) = 5
 ), repeats AS (
     SELECT row, count(DISTINCT start + step) AS n_repeat_words
     FROM windows, range(5) AS steps(step) WHERE occurrences > 1 GROUP BY row
@@ -71,8 +76,8 @@ def rule_votes() -> dict[str, Column]:
         name: F.try_divide(name, "n_words")
         for name in ("n_symbols", "word_chars", "n_repeat_words", "n_stutters", "n_exclamations")
     }
-    letters = F.try_divide("n_letters", "word_chars")
-    capitals = F.try_divide("n_capitals", "n_letters")
+    alphanumerics = F.try_divide("n_alphanumerics", "word_chars")
+    capitals = F.try_divide("n_capitals", "n_alphanumerics")
     duplicate_lines = F.try_divide("n_dup_lines", "n_lines")
     closed_lines = F.try_divide("n_closed_lines", "n_lines")
     # Vocabulary grows as a power of length, so the ratio of logarithms suits texts of any size.
@@ -80,7 +85,7 @@ def rule_votes() -> dict[str, Column]:
     word_length = per_word["word_chars"]
     return {
         "symbols": _low_is_good(per_word["n_symbols"], 0.02, 0.1),
-        "letters": _vote(letters >= 0.93, letters < 0.88),
+        "alphanumerics": _vote(alphanumerics >= 0.93, alphanumerics < 0.88),
         "capitals": _low_is_good(capitals, 0.15, 0.5),
         "exclamations": _low_is_good(per_word["n_exclamations"], 0.05, 0.25),
         "word_length": _vote(word_length.between(3.5, 7), ~word_length.between(3, 10)),
@@ -138,7 +143,7 @@ def _counts(texts: DataFrame) -> DataFrame:
         "n_closed_lines": F.size(F.filter(lines, _ends_a_sentence)),
         "n_distinct_words": F.size(F.array_distinct(words)),
         "n_stutters": let(words, _stutters),
-        "n_letters": F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")),
+        "n_alphanumerics": F.length(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", "")),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
     }
