@@ -107,6 +107,7 @@ def write_token_shards(
     if folder.names():
         raise FileExistsError(f"{folder.uri} is not empty")
     folder.create()
+    files, path = folder.for_python()
     dtype = "<u2" if encoder.vocabulary_size <= 1 << 16 else "<u4"
     end_id = encoder.special_ids[END_OF_TEXT]
 
@@ -119,7 +120,7 @@ def write_token_shards(
         for wave, shards in enumerate(_shard_ranges(layout.n_shards, waves)):
             cut = partial(_cut_into_slots, part_starts=part_starts, layout=layout, shards=shards)
             pieces = _by_slot_range(map_batches(tokens, cut, _PIECES), layout, shards)
-            write = partial(_write_shards, folder_uri=folder.uri, layout=layout)
+            write = partial(_write_shards, files=files, folder=path, layout=layout)
             write_and_reread(map_batches(pieces, write, _INDEX), f"{output_dir}/index/wave={wave}")
     folder.create_text(MANIFEST, json.dumps(asdict(layout), indent=2))
     return spark.read.schema(_INDEX).parquet(f"{output_dir}/index").drop("wave")
@@ -221,9 +222,8 @@ def _by_slot_range(pieces: DataFrame, layout: ShardLayout, shards: range) -> Dat
     )
 
 
-def _write_shards(batches: Batches, folder_uri: str, layout: ShardLayout) -> Batches:
+def _write_shards(batches: Batches, files: FileSystem, folder: str, layout: ShardLayout) -> Batches:
     """A shard gets its name once it is whole; a second attempt replaces it with equal bytes."""
-    files, folder = FileSystem.from_uri(folder_uri)
     pieces = records(bounded_batches(batches, "ids", BATCH_BYTES))
     for shard, own_pieces in groupby(pieces, itemgetter("shard")):
         draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
