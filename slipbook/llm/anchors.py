@@ -1,9 +1,9 @@
 """Cuts texts into overlapping segments so that equal windows get equal keys.
 
-The anchor of a window is its half-length substring with the lowest hash, the leftmost of equals
-(Schleimer, Wilkerson and Aiken, "Winnowing", 2003). It depends on the window's bytes alone. A
-segment is a run of windows that share one anchor, so every window lies in exactly one segment, and
-all occurrences of a window lie in segments with the same anchor hash. Hashes that collide only
+The anchor of a window is its substring of a given length with the lowest hash, the leftmost of
+equals (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). It depends on the window's bytes alone.
+A segment is a run of windows that share one anchor, so every window lies in exactly one segment,
+and all occurrences of a window lie in segments with the same anchor hash. Hashes that collide only
 bring more segments together.
 """
 
@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from slipbook.llm.batches import offsets_of
 from slipbook.llm.feistel import mix_bits
 
 _BLOCK_WINDOWS = 1 << 16
@@ -26,13 +27,16 @@ class Segments(NamedTuple):
     length: np.ndarray
     anchor: np.ndarray
 
+    def where(self, is_chosen: np.ndarray) -> "Segments":
+        """The chosen segments."""
+        return Segments(*(values[is_chosen] for values in self))
+
 
 class Segmenter:
     """Finds the segments for windows of one length, in blocks of fixed memory."""
 
-    def __init__(self, window: int):
-        self.window = window
-        self.anchor_length = (window + 1) // 2
+    def __init__(self, window: int, anchor_length: int):
+        self.window, self.anchor_length = window, anchor_length
         size = _BLOCK_WINDOWS + window
         self._powers = np.cumprod(np.full(size, _BASE, np.uint64))
         self._inverse_powers = np.cumprod(np.full(size, pow(_BASE, -1, 1 << 64), np.uint64))
@@ -40,10 +44,15 @@ class Segmenter:
         self._place_mask = np.uint64((1 << size.bit_length()) - 1)
 
     def segments(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[Segments]:
-        """The segments of texts that lie end to end in `data`. None crosses into the next text."""
+        """The segments of texts that lie end to end in `data`. None crosses into the next text.
+
+        A periodic stretch has an equal segment for every period. Of those, only enough are given
+        to cover it, and at least two.
+        """
         edges = np.sort(np.concatenate([offsets, offsets - self.window + 1]))
         for base in range(0, len(data) - self.window + 1, _BLOCK_WINDOWS):
-            hashes = self._anchor_hashes(data[base : base + _BLOCK_WINDOWS + self.window - 1])
+            block = data[base : base + _BLOCK_WINDOWS + self.window - 1]
+            hashes = self._anchor_hashes(block)
             lowest = self._lowest_per_window(hashes)
             is_first = np.append(True, lowest[1:] != lowest[:-1])
             near, far = np.searchsorted(edges, [base, base + len(lowest)])
@@ -53,9 +62,23 @@ class Segmenter:
             length = np.diff(first, append=len(lowest)) + self.window - 1
             text = np.searchsorted(offsets, base + first, side="right") - 1
             anchor = hashes[lowest[first] & self._place_mask].view(np.int64)
-            inside = base + first + length <= offsets[text + 1]
-            start = base + first - offsets[text]
-            yield Segments(text[inside], start[inside], length[inside], anchor[inside])
+            found = Segments(text, first, length, anchor)
+            found = found.where(base + first + length <= offsets[text + 1])
+            found = found.where(~self._is_redundant(block, found))
+            yield found._replace(start=base + found.start - offsets[found.text])
+
+    def _is_redundant(self, block: np.ndarray, found: Segments) -> np.ndarray:
+        text, start, length, anchor = found
+        period = np.diff(start)
+        equals_next = (np.diff(anchor) == 0) & (np.diff(length) == 0) & (np.diff(text) == 0)
+        for shift in np.unique(period[equals_next]):
+            mismatches = offsets_of(block[shift:] != block[:-shift])
+            own = np.flatnonzero(equals_next & (period == shift))
+            equals_next[own] = mismatches[start[own] + length[own]] == mismatches[start[own]]
+        starts_nearby = np.diff(start // self.window) == 0
+        is_redundant = np.zeros(len(start), bool)
+        is_redundant[1:-1] = equals_next[:-1] & starts_nearby[:-1] & equals_next[1:]
+        return is_redundant
 
     def _anchor_hashes(self, block: np.ndarray) -> np.ndarray:
         """A polynomial hash of the substring at every position, from differences of prefix sums."""

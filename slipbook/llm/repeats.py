@@ -9,9 +9,11 @@ equal, and loses no match in doing so:
 3. The distinct segments are partitioned by anchor. Tasks transform them shard by shard and merge
    the transforms, which yields the repeated intervals (`bwt`).
 4. The edge of a very common passage can give one anchor any number of distinct segments. Those are
-   split into single windows, which spread over all tasks and are counted.
+   cut again with longer anchors, which reach beyond the passage and so spread over all tasks, and
+   return to step 2. The last anchor is the whole window, for which counting says everything.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -20,17 +22,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slipbook.llm import bwt
-from slipbook.llm.anchors import Segmenter
+from slipbook.llm.anchors import Segmenter, Segments
 from slipbook.llm.batches import bounded_batches, flat_bytes, whole_groups
 from slipbook.llm.corpus import document_key, let, text_or_empty, unused_name
 from slipbook.operators.joins import join_lookup, never_broadcast
 from slipbook.scratch import Store, materialize, workspace
-from slipbook.tasks import Batches, map_batches, shuffle_partitions
+from slipbook.tasks import Batches, map_batches, tasks_for
 
 MIN_REPEAT_BYTES = 200
 MAX_SEGMENTS_PER_ANCHOR = 512
 
 _KEY = "key struct<doc_id: long, text_hash: long>"
+_SEGMENTS = f"{_KEY}, start int, anchor long, bytes binary, copies long"
+_SEGMENTS_PER_TASK = 100_000
 _SCAN_BYTES = 4 << 20
 _MERGE_BYTES = 4 * bwt.SHARD_SYMBOLS
 
@@ -49,20 +53,19 @@ def repeated_spans(
     if not 2 <= min_bytes <= bwt.MAX_STRING_BYTES // 2:
         raise ValueError(f"min_bytes must be from 2 to {bwt.MAX_STRING_BYTES // 2}")
     texts = docs.select(document_key(docs).alias("key"), _utf8().alias("bytes"))
+    first, *finer = sorted({min_bytes - min_bytes // 2, min_bytes - min_bytes // 16, min_bytes})
     with workspace(docs.sparkSession) as store:
-        segments = store(_with_bytes(store(_places_of_shared_anchors(texts, min_bytes, store)), texts))
-        distinct = store(_counted(segments))
-        copied = distinct.where(F.col("copies") > 1).select("digest")
-        whole = join_lookup(segments, copied, "digest", "left_semi").select("key", "start", "end")
-
-        sizes = distinct.groupBy("anchor").count()
-        mergeable = sizes.where(F.col("count").between(2, max_segments_per_anchor))
-        crowded = sizes.where(F.col("count") > max_segments_per_anchor)
-        spans = whole.union(
-            _spans_by_merging(join_lookup(distinct, mergeable, "anchor", "left_semi"), min_bytes)
-        ).union(
-            _spans_by_counting(join_lookup(distinct, crowded, "anchor", "left_semi"), min_bytes)
-        )
+        with workspace(docs.sparkSession) as store_briefly:
+            places = _places_of_shared_anchors(texts, min_bytes, first, store_briefly)
+            segments = store(_with_bytes(store_briefly(places), texts))
+        spans, crowded = _compare(segments, min_bytes, max_segments_per_anchor, store)
+        for anchor_length in finer:
+            if crowded.isEmpty():
+                break
+            cut = partial(_cut_again, window=min_bytes, anchor_length=anchor_length)
+            segments = store(_with_digest(map_batches(crowded, cut, _SEGMENTS)))
+            more, crowded = _compare(segments, min_bytes, max_segments_per_anchor, store)
+            spans = spans.union(more)
         ordered = F.sort_array(F.collect_set(F.struct("start", "end")))
         return materialize(spans.groupBy("key").agg(let(ordered, _joined_up).alias("spans")))
 
@@ -111,10 +114,12 @@ def _with_spans(docs: DataFrame, min_bytes: int) -> tuple[DataFrame, Column]:
     return joined, F.coalesce(spans, F.array())
 
 
-def _places_of_shared_anchors(texts: DataFrame, window: int, store: Store) -> DataFrame:
+def _places_of_shared_anchors(
+    texts: DataFrame, window: int, anchor_length: int, store: Store
+) -> DataFrame:
     """Per document, the `places` of the segments whose anchor occurs more than once."""
-    schema = f"{_KEY}, start int, length int, anchor long"
-    places = store(map_batches(texts, partial(_find_segments, window=window), schema))
+    find = partial(_find_places, window=window, anchor_length=anchor_length)
+    places = store(map_batches(texts, find, f"{_KEY}, start int, length int, anchor long"))
     shared = store(places.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"))
     return (
         join_lookup(places, shared, "anchor", "left_semi")
@@ -123,19 +128,40 @@ def _places_of_shared_anchors(texts: DataFrame, window: int, store: Store) -> Da
     )
 
 
-def _find_segments(batches: Batches, window: int) -> Batches:
-    segmenter = Segmenter(window)
+def _segmented(
+    batches: Batches, window: int, anchor_length: int
+) -> Iterator[tuple[pa.RecordBatch, Segments]]:
+    segmenter = Segmenter(window, anchor_length)
     for batch in bounded_batches(batches, "bytes", _SCAN_BYTES):
         if blocks := list(segmenter.segments(*flat_bytes(batch["bytes"]))):
-            row, start, length, anchor = map(np.concatenate, zip(*blocks))
-            yield pa.record_batch(
-                {
-                    "key": batch["key"].take(row),
-                    "start": start.astype(np.int32),
-                    "length": length.astype(np.int32),
-                    "anchor": anchor,
-                }
-            )
+            yield batch, Segments(*map(np.concatenate, zip(*blocks)))
+
+
+def _find_places(batches: Batches, window: int, anchor_length: int) -> Batches:
+    for batch, found in _segmented(batches, window, anchor_length):
+        yield pa.record_batch(
+            {
+                "key": batch["key"].take(found.text),
+                "start": found.start.astype(np.int32),
+                "length": found.length.astype(np.int32),
+                "anchor": found.anchor,
+            }
+        )
+
+
+def _cut_again(batches: Batches, window: int, anchor_length: int) -> Batches:
+    for batch, found in _segmented(batches, window, anchor_length):
+        wholes = batch["bytes"].to_pylist()
+        parts = [wholes[row][start : start + length] for row, start, length, _ in zip(*found)]
+        yield pa.record_batch(
+            {
+                "key": batch["key"].take(found.text),
+                "start": batch["start"].to_numpy()[found.text] + found.start.astype(np.int32),
+                "anchor": found.anchor,
+                "bytes": pa.array(parts, pa.binary()),
+                "copies": batch["copies"].take(found.text),
+            }
+        )
 
 
 def _with_bytes(places: DataFrame, texts: DataFrame) -> DataFrame:
@@ -145,23 +171,42 @@ def _with_bytes(places: DataFrame, texts: DataFrame) -> DataFrame:
             lambda at: at.withField("bytes", F.substring(data, at["start"] + 1, at["length"])),
         )
 
-    return (
-        texts.join(never_broadcast(places), "key")
-        .select("key", F.inline(let(F.col("bytes"), segments)))
-        .withColumns({"end": F.col("start") + F.col("length"), "digest": _digest(F.col("bytes"))})
-        .drop("length")
-    )
+    placed = texts.join(never_broadcast(places), "key")
+    once = F.lit(1).cast("long").alias("copies")
+    return _with_digest(placed.select("key", F.inline(let(F.col("bytes"), segments)), once))
 
 
-def _digest(data: Column) -> Column:
-    """128 bits of SHA-256, which stand in for the bytes where only equality matters."""
-    return F.unhex(F.substring(F.sha2(data, 256), 1, 32))
+def _with_digest(segments: DataFrame) -> DataFrame:
+    """Add `end`, and 128 bits of SHA-256 that stand in for the bytes where equality is all."""
+    digest = F.unhex(F.substring(F.sha2("bytes", 256), 1, 32))
+    end = F.col("start") + F.length("bytes")
+    return segments.drop("length").withColumns({"end": end, "digest": digest})
+
+
+def _compare(
+    segments: DataFrame, window: int, max_per_anchor: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The repeated spans in `segments`, and the distinct segments that are too crowded to merge."""
+    tasks = tasks_for(segments.sparkSession, segments.count(), _SEGMENTS_PER_TASK)
+    with workspace(segments.sparkSession) as store_briefly:
+        distinct = store_briefly(_counted(segments).coalesce(tasks))
+        copied = distinct.where(F.col("copies") > 1).select("digest")
+        whole = join_lookup(segments.where(F.col("copies") == 1), copied, "digest", "left_semi")
+        whole = store(whole.select("key", "start", "end").coalesce(tasks))
+
+        sizes = distinct.groupBy("anchor").count().where(F.col("count") > 1)
+        sizes, is_crowded = store_briefly(sizes.coalesce(tasks)), F.col("count") > max_per_anchor
+        mergeable = join_lookup(distinct, sizes.where(~is_crowded), "anchor", "left_semi")
+        merged = store(_spans_by_merging(mergeable.coalesce(tasks), window, tasks))
+        crowded_anchors = store_briefly(sizes.where(is_crowded))
+        crowded = join_lookup(distinct, crowded_anchors, "anchor", "left_semi")
+        return whole.union(merged), store(crowded.coalesce(tasks))
 
 
 def _counted(segments: DataFrame) -> DataFrame:
     """Each distinct segment with its number of `copies`, and its place if it has only one."""
     counted = segments.groupBy("anchor", "digest", "bytes").agg(
-        F.count("*").alias("copies"),
+        F.sum("copies").alias("copies"),
         F.min("key.doc_id").alias("doc_id"),
         F.min("key.text_hash").alias("text_hash"),
         F.min("start").alias("start"),
@@ -169,12 +214,8 @@ def _counted(segments: DataFrame) -> DataFrame:
     return counted.withColumn("key", F.struct("doc_id", "text_hash")).drop("doc_id", "text_hash")
 
 
-def _spans_by_merging(segments: DataFrame, window: int) -> DataFrame:
-    by_anchor = (
-        segments.drop("digest")
-        .repartition(shuffle_partitions(segments.sparkSession), "anchor")
-        .sortWithinPartitions("anchor")
-    )
+def _spans_by_merging(segments: DataFrame, window: int, tasks: int) -> DataFrame:
+    by_anchor = segments.drop("digest").repartition(tasks, "anchor").sortWithinPartitions("anchor")
     return map_batches(by_anchor, partial(_merge, window=window), f"{_KEY}, start int, end int")
 
 
@@ -195,20 +236,6 @@ def _merge(batches: Batches, window: int) -> Batches:
         yield pa.record_batch(spans).filter(batch["copies"].to_numpy()[row] == 1)
 
 
-def _spans_by_counting(segments: DataFrame, window: int) -> DataFrame:
-    shift = F.explode(F.sequence(F.lit(0), F.length("bytes") - window))
-    windows = segments.withColumn("shift", shift).select(
-        "key",
-        "copies",
-        (F.col("start") + F.col("shift")).alias("start"),
-        _digest(F.substring("bytes", F.col("shift") + 1, window)).alias("digest"),
-    )
-    repeated = windows.groupBy("digest").agg(F.sum("copies").alias("n")).where(F.col("n") > 1)
-    return join_lookup(windows.where(F.col("copies") == 1), repeated, "digest", "left_semi").select(
-        "key", "start", (F.col("start") + window).alias("end")
-    )
-
-
 def _joined_up(spans: Column) -> Column:
     """Join sorted spans that touch. They are runs of equally long windows, so none nests."""
     opening = F.filter(spans, lambda span, i: (i == 0) | (F.get(spans, i - 1)["end"] < span["start"]))
