@@ -7,6 +7,7 @@ through and resumes anywhere with one seek.
 """
 
 import json
+import posixpath
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -106,12 +107,12 @@ def write_token_shards(
     folder = Folder(spark, output_dir)
     if folder.names():
         raise FileExistsError(f"{folder.uri} is not empty")
-    folder.create()
-    files, path = folder.for_python()
     dtype = "<u2" if encoder.vocabulary_size <= 1 << 16 else "<u4"
     end_id = encoder.special_ids[END_OF_TEXT]
 
-    with workspace(spark) as store:
+    with workspace(spark) as store, folder.temporary_child(".drafts") as drafts:
+        drafts.create()
+        files, path = drafts.for_python()
         tokenize = partial(_tokenize, encoder=encoder, end_id=end_id, dtype=dtype)
         tokens = store(map_batches(_in_id_order(docs), tokenize, _TOKENS))
         part_starts = _part_starts(tokens)
@@ -120,7 +121,7 @@ def write_token_shards(
         for wave, shards in enumerate(_shard_ranges(layout.n_shards, waves)):
             cut = partial(_cut_into_slots, part_starts=part_starts, layout=layout, shards=shards)
             pieces = _by_slot_range(map_batches(tokens, cut, _PIECES), layout, shards)
-            write = partial(_write_shards, files=files, folder=path, layout=layout)
+            write = partial(_write_shards, files=files, drafts=path, layout=layout)
             write_and_reread(map_batches(pieces, write, _INDEX), f"{output_dir}/index/wave={wave}")
     folder.create_text(MANIFEST, json.dumps(asdict(layout), indent=2))
     return spark.read.schema(_INDEX).parquet(f"{output_dir}/index").drop("wave")
@@ -222,17 +223,17 @@ def _by_slot_range(pieces: DataFrame, layout: ShardLayout, shards: range) -> Dat
     )
 
 
-def _write_shards(batches: Batches, files: FileSystem, folder: str, layout: ShardLayout) -> Batches:
+def _write_shards(batches: Batches, files: FileSystem, drafts: str, layout: ShardLayout) -> Batches:
     """A shard gets its name once it is whole; a second attempt replaces it with equal bytes."""
     pieces = records(bounded_batches(batches, "ids", BATCH_BYTES))
     for shard, own_pieces in groupby(pieces, itemgetter("shard")):
-        draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
+        draft = f"{drafts}/{uuid.uuid4().hex}"
         with files.open_output_stream(draft, buffer_size=1 << 20) as file:
             index = [
                 _write_sequence(file, sequence, layout)
                 for _, sequence in groupby(own_pieces, itemgetter("slot"))
             ]
-        files.move(draft, f"{folder}/{shard_name(shard)}")
+        files.move(draft, f"{posixpath.dirname(drafts)}/{shard_name(shard)}")
         yield pa.RecordBatch.from_pylist(index, _INDEX_ARROW)
 
 
