@@ -11,7 +11,7 @@ from slipbook.tasks import Batches
 
 
 def bounded_batches(batches: Batches, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that hold at most `max_bytes` of `column` beside their first row."""
+    """The same rows, in batches of at most `max_bytes` of `column` beside their first row."""
     for batch in batches:
         if batch.num_rows:
             ends = np.cumsum(pc.binary_length(batch[column]).to_numpy())

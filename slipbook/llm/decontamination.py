@@ -3,9 +3,9 @@
 A short item inside a long document has a Jaccard similarity near zero, so the search is for
 containment (Broder, "On the resemblance and containment of documents", 1997): the share of an
 item's bottom-k MinHash signature that a document holds estimates the share of its shingles. As in
-LSH Ensemble (Zhu et al., 2016), the indexed sets are partitioned by size and each partition is tuned
-by its upper bound. Here the signature is made longer than the number of shingles that a match may
-lack, so no match is missed. Candidates are then verified on the shingles themselves.
+LSH Ensemble (Zhu et al., 2016), the indexed sets are partitioned by size and each partition is
+tuned by its upper bound. Here the signature is made longer than the number of shingles that a match
+may lack, so no match is missed. Candidates are then verified on the shingles themselves.
 """
 
 from collections.abc import Callable
@@ -46,7 +46,7 @@ def find_leaks(
     A text with fewer than `shingle_words` words is one shingle, so such an item matches only
     documents of just those words, and an answer like "yes" cannot condemn a corpus. Texts without
     words match nothing. Repeated rows of either table give their pairs once. The index is broadcast
-    if it measures under `max_broadcast_bytes` and joined by a shuffle otherwise, with equal results.
+    if it measures under `max_broadcast_bytes` and shuffled otherwise, with equal results.
     """
     leaks = _leaks(docs, benchmark, shingle_words, min_containment, max_broadcast_bytes)
     item_ids = benchmark.select(_item().alias("item"), "item_id").distinct()

@@ -103,7 +103,7 @@ class _TreeBuilder(HTMLParser):
                 self._link_chars += len(" ".join(data.split()))
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Skip `<![...>` as browsers do; the base class fails on the kinds that it does not know."""
+        """Skip `<![...>` as browsers do; the base class fails on kinds that it does not know."""
         return self.parse_bogus_comment(start, report)
 
     def end_run(self) -> None:

@@ -38,8 +38,8 @@ class Accuracy:
 
 
 # What is believed before any vote is seen: a rule seldom objects to good text, and knows only some
-# kinds of bad text. The belief weighs as a few documents plus a share of the corpus, which keeps the
-# two classes from swapping, or from splitting a corpus that has only one.
+# kinds of bad text. The belief weighs as a few documents plus a share of the corpus, which keeps
+# the two classes from swapping, or from splitting a corpus that has only one.
 _PRIOR_ACCURACY = Accuracy(on_good=0.98, on_bad=0.4)
 _PRIOR_GOOD_SHARE = 0.8
 _PRIOR_DOCUMENTS, _PRIOR_SHARE_OF_CORPUS = 10, 0.002

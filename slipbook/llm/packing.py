@@ -18,7 +18,9 @@ from slipbook.llm.corpus import text_or_empty
 from slipbook.llm.tokenizer import BATCH_BYTES, BytePairEncoder
 from slipbook.tasks import Batches, map_batches
 
-_PIECES = "doc_id long, piece int, start long, length long, sequence_id long, offset long, ids binary"
+_PIECES = (
+    "doc_id long, piece int, start long, length long, sequence_id long, offset long, ids binary"
+)
 _SEQUENCES_PER_STREAM = 1 << 36
 
 
@@ -102,14 +104,11 @@ def pack_documents(
 def packed_sequences(pieces: DataFrame) -> DataFrame:
     """The sequences that `pieces` make up: `sequence_id`, the pieces' `lengths`, and all `ids`."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
         pieces.groupBy("sequence_id")
         .agg(ordered.alias("pieces"))
-        .select(
-            "sequence_id",
-            F.col("pieces.length").alias("lengths"),
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-        )
+        .select("sequence_id", F.col("pieces.length").alias("lengths"), ids.alias("ids"))
     )
 
 

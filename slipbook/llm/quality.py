@@ -56,7 +56,7 @@ def judge_quality(docs: DataFrame, min_probability: float = MIN_PROBABILITY) ->
     """Per document: `doc_id`, its counts, `votes`, `quality_probability`, `base_failed` and `kept`.
 
     `base_failed` marks a text of under ten words, or with over a fifth of its words in five-word
-    windows that it repeats; it is never kept. Any other is kept if its posterior probability reaches
+    windows that it repeats; it is never kept. Any other is kept if its posterior reaches
     `min_probability`. Null and blank texts have no words, so all rules abstain and they fail. The
     model learns from each distinct text once, so copies and repeated rows cannot sway it.
     """
@@ -101,14 +101,17 @@ def _judged(docs: DataFrame, min_probability: float) -> DataFrame:
     keyed = docs.select(document_key(docs).alias("key"), text_or_empty())
     counted = materialize(_counts(keyed))
     rules = rule_votes()
-    voted = counted.withColumn("votes", F.struct(*(vote.alias(name) for name, vote in rules.items())))
-    votes = [F.col("votes")[name] for name in rules]
+    voted = counted.withColumn("votes", F.struct(*(rules[name].alias(name) for name in rules)))
+    probability = _fit(voted, len(rules)).probability_column([F.col("votes")[n] for n in rules])
     n_words = F.col("n_words")
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
-    return (
-        voted.withColumn("quality_probability", _fit(voted, len(rules)).probability_column(votes))
-        .withColumn("base_failed", (n_words < MIN_WORDS) | is_repetitive)
-        .withColumn("kept", ~F.col("base_failed") & (F.col("quality_probability") >= min_probability))
+    base_failed = (n_words < MIN_WORDS) | is_repetitive
+    return voted.withColumns(
+        {
+            "quality_probability": probability,
+            "base_failed": base_failed,
+            "kept": ~base_failed & (probability >= min_probability),
+        }
     )
 
 
@@ -176,4 +179,5 @@ def _words_in_repeats(windows: Column) -> Column:
 
     placed = F.transform(windows, lambda each, i: F.struct(each.alias("window"), i.alias("start")))
     has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(has_repeats, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
+    starts = let(F.sort_array(placed), repeated_starts)
+    return F.when(has_repeats, let(starts, covered)).otherwise(0)

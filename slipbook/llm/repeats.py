@@ -238,10 +238,12 @@ def _merge(batches: Batches, window: int) -> Batches:
 
 def _joined_up(spans: Column) -> Column:
     """Join sorted spans that touch. They are runs of equally long windows, so none nests."""
-    opening = F.filter(spans, lambda span, i: (i == 0) | (F.get(spans, i - 1)["end"] < span["start"]))
-    closing = F.filter(
-        spans, lambda span, i: (i == F.size(spans) - 1) | (span["end"] < F.get(spans, i + 1)["start"])
-    )
+
+    def is_gap_before(i: Column) -> Column:
+        return F.coalesce(F.get(spans, i - 1)["end"] < F.get(spans, i)["start"], F.lit(True))
+
+    opening = F.filter(spans, lambda _, i: is_gap_before(i))
+    closing = F.filter(spans, lambda _, i: is_gap_before(i + 1))
     return F.zip_with(opening, closing, lambda first, last: first.withField("end", last["end"]))
 
 
@@ -253,9 +255,12 @@ def _outside(data: Column, spans: Column) -> Column:
 
 
 def _whole_characters(data: Column, spans: Column) -> Column:
+    def starts_character(at: Column) -> Column:
+        return ~F.substring(data, at + 1, 1).between(b"\x80", b"\xbf")
+
     def boundary(position: Column, direction: int) -> Column:
         nearby = F.array(*(position + direction * step for step in range(4)))
-        return F.filter(nearby, lambda at: ~F.substring(data, at + 1, 1).between(b"\x80", b"\xbf"))[0]
+        return F.filter(nearby, starts_character)[0]
 
     return F.transform(
         spans,

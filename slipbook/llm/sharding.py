@@ -169,8 +169,8 @@ def _count_up_to(bounds: list[str], key: Column) -> Column:
         return F.lit(0)
     ordered = F.split(F.lit(",".join(bounds)), ",")
     steps = F.lit([1 << bit for bit in reversed(range(len(bounds).bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda count, step: count + F.when(F.get(ordered, count + step - 1) <= key, step).otherwise(0),
-    )
+
+    def advance(count: Column, step: Column) -> Column:
+        return count + F.when(F.get(ordered, count + step - 1) <= key, step).otherwise(0)
+
+    return F.aggregate(steps, F.lit(0), advance)

@@ -107,7 +107,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
-    """For each distinct fingerprint, the key of its group's `leader` and whether it has that one."""
+    """Per distinct fingerprint, the key of its group's `leader` and whether it has that one."""
     precedence = F.struct(F.col("key.doc_id").isNull().alias("lacks_id"), "key")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
     nodes = distinct.withColumnRenamed("fingerprint", "node")
@@ -149,7 +149,7 @@ def _candidates(keys: np.ndarray, prints: np.ndarray) -> Iterator[Pairs]:
 
 
 def _sharing_a_neighbour(prints: np.ndarray) -> Pairs:
-    """Near fingerprints are at most one bit from a common value; pair each with its first holder."""
+    """Near fingerprints are within one bit of a common value; pair each with its first holder."""
     neighbours = (_FLIPS[:, None] ^ prints).ravel()
     _, first, value = np.unique(neighbours, return_index=True, return_inverse=True)
     later = np.flatnonzero(first[value] != np.arange(len(neighbours)))
@@ -163,7 +163,8 @@ def _stars(a: np.ndarray, b: np.ndarray) -> Pairs:
     left, right = np.split(ends, 2)
     root = np.arange(len(nodes))
     while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        lower, higher = np.sort([root[left], root[right]], axis=0)
+        np.minimum.at(root, higher, lower)
         while (root != root[root]).any():
             root = root[root]
     is_leaf = nodes != nodes[root]

@@ -2,8 +2,8 @@
 
 The folder holds `shard-NNNNNN.bin` files of equally long sequences, a Parquet `index`, and
 `manifest.json`, which is written last and marks the rest as complete. Slot s lies at byte
-`(s % sequences_per_shard) * stride` of shard `s // sequences_per_shard`, so a trainer reads straight
-through and resumes anywhere with one seek.
+`(s % sequences_per_shard) * stride` of shard `s // sequences_per_shard`, so a trainer reads
+straight through and resumes anywhere with one seek.
 """
 
 import json

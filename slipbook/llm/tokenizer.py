@@ -65,7 +65,8 @@ class BytePairEncoder:
         """The uint32 ids of all `texts` end to end, each closed by `end_id`, and their offsets."""
         data, offsets = flat_bytes(texts)
         words, first_words = distinct_stretches(data, offsets, _word_starts(data))
-        id_bytes, word_offsets = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
+        encoded = self._encode_words(words.dictionary)
+        id_bytes, word_offsets = flat_bytes(encoded.take(words.indices))
         text_offsets = word_offsets[first_words] // 4
         ids = np.insert(id_bytes.view("<u4"), text_offsets[1:], end_id)
         return ids, text_offsets + np.arange(len(text_offsets))

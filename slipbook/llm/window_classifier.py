@@ -83,7 +83,7 @@ class WindowClassifier:
         return np.hstack([own.means(rows[kind], labels) for kind, own in self.embeddings.items()])
 
     def read(self, texts: Lists, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The log-odds of each text, and each window's output, or -inf where that does not count."""
+        """The log-odds of each text, and each window's output, or -inf if it does not count."""
         windows = Windows(texts)
         outputs = np.empty(len(windows.text))
         for block in windows.blocks(_WINDOWS_AT_ONCE):

@@ -9,8 +9,8 @@ Row = tuple[int | None, str | None]
 
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = (
-    "key _key Spans part bytes start count copies fingerprint node component item words lines votes "
-    "kept n_words stream ids end score label text_hash shingle"
+    "key _key Spans part bytes start count copies fingerprint node component item words lines "
+    "votes kept n_words stream ids end score label text_hash shingle"
 ).split()
 
 _SYLLABLES = "ba co de fi gu ha je ki lo mu na pe ri so tu va xé zo an er".split()

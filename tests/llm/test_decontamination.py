@@ -31,7 +31,9 @@ def leaks_by_brute_force(rows, items, threshold: str) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("threshold, max_broadcast_bytes", [("0.8", 1 << 25), ("0.8", 0), ("0.3", 0)])
+@pytest.mark.parametrize(
+    ("threshold", "max_broadcast_bytes"), [("0.8", 1 << 25), ("0.8", 0), ("0.3", 0)]
+)
 def test_no_leak_is_missed_at_any_item_size(spark, threshold, max_broadcast_bytes):
     draw = random.Random(0)
     items = [(i, prose(100 + i, size)) for i, size in enumerate([5, 6, 9, 14, 20, 37, 68, 69, 400])]
@@ -39,7 +41,8 @@ def test_no_leak_is_missed_at_any_item_size(spark, threshold, max_broadcast_byte
     for doc_id in range(100, 300):
         words = draw.choice(items)[1].split()
         part = " ".join(words[: round(len(words) * draw.uniform(0.6, 1.1))])
-        rows.append((doc_id, f"{prose(doc_id + 1000, 100)} {part.upper()}, {prose(doc_id + 2000, 30)}"))
+        before, after = prose(doc_id + 1000, 100), prose(doc_id + 2000, 30)
+        rows.append((doc_id, f"{before} {part.upper()}, {after}"))
     items += [(50, None), (51, ""), (52, "one"), (None, items[3][1]), items[4], (4, prose(2, 70))]
     found = find_leaks(
         documents(spark, rows),

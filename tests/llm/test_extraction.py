@@ -12,6 +12,7 @@ ONE, TWO, THREE, FOUR, OTHER = (prose(seed, 40) for seed in range(5))
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8))
 BODY = f"<p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>"
 ARTICLE = [ONE, TWO, THREE]
+SCRAPS = "<div> </div> <p> </p> <a href=x> </a> <li> <![ <!-- < & x".split()
 
 PAGES = {
     "semantic elements": (
@@ -61,7 +62,7 @@ def test_main_text(name):
     assert main_text(html).splitlines() == blocks
 
 
-@given(st.lists(st.sampled_from("<div> </div> <p> </p> <a href=x> </a> <li> <![ <!-- < & x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_gives_trimmed_blocks(parts):
     assert all(line and line == line.strip() for line in main_text(" ".join(parts)).splitlines())
 

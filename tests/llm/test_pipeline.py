@@ -30,8 +30,8 @@ def test_each_stage_takes_effect_and_a_broken_run_resumes(spark, plain_ids, tmp_
         (203, f"{prose(54, 90)}?{PASSAGE}"),
         (204, f"{prose(55, 90)} {ITEM}"),
     ]
-    data_dir, output_dir = write_corpus(spark, tmp_path, odd_rows() + CLEAN + planted), tmp_path / "out"
-    stages = corpus_pipeline.STAGES
+    data_dir = write_corpus(spark, tmp_path, odd_rows() + CLEAN + planted)
+    stages, output_dir = corpus_pipeline.STAGES, tmp_path / "out"
 
     def fail(*_):
         raise RuntimeError("this stage must not run")

@@ -21,7 +21,7 @@ def assert_counts_match_sql(docs) -> None:
 
 
 def test_counts_of_odd_rows(spark):
-    repeats = ["a b c d e x a b c d e", "a a a a a", "a a a a a a", "x\n\nx\n \n \nx\r\nx", "#<a>|&"]
+    repeats = ["a b c d e x a b c d e", "a a a a a", "a a a a a a", "x\n\nx\n \n \nx\r\nx", "#<|&"]
     assert_counts_match_sql(documents(spark, odd_rows() + list(enumerate(repeats, 20))))
 
 

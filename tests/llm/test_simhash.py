@@ -13,7 +13,12 @@ from slipbook.llm.simhash import drop_near_duplicates, fingerprint_links, near_d
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.made_up import documents, odd_rows, prose
 
-UP_TO_TWO_BITS = [sum(1 << bit for bit in bits) for n in range(3) for bits in combinations(range(64), n)]
+
+def mask(bits) -> int:
+    return sum(1 << bit for bit in bits)
+
+
+UP_TO_TWO_BITS = [mask(bits) for n in range(3) for bits in combinations(range(64), n)]
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -51,9 +56,9 @@ def test_every_fingerprint_within_two_bits_shares_a_key():
 def test_links_connect_what_all_near_pairs_would(spark, max_distance):
     draw = random.Random(1)
     centre, chain = draw.getrandbits(64), [draw.getrandbits(64)]
-    cloud = [centre ^ sum(1 << bit for bit in draw.sample(range(0, 64, 2), 3)) for _ in range(900)]
+    cloud = [centre ^ mask(draw.sample(range(0, 64, 2), 3)) for _ in range(900)]
     for _ in range(200):
-        chain.append(chain[-1] ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 3))))
+        chain.append(chain[-1] ^ mask(draw.sample(range(64), draw.randint(1, 3))))
     prints = np.unique(np.array(cloud + chain, np.uint64)).view(np.int64).tolist()
     table = spark.createDataFrame([(each,) for each in prints], "fingerprint long")
     links = fingerprint_links(table, max_distance).collect()
@@ -61,8 +66,8 @@ def test_links_connect_what_all_near_pairs_would(spark, max_distance):
 
 
 def near_copies() -> list[tuple]:
-    text = prose(10, 1500)
-    return [(100 + i, f"{text} {prose(i, i % 12)}".upper()) for i in range(40)] + [(None, text.upper())]
+    text = prose(10, 1500).upper()
+    return [(100 + i, f"{text} {prose(i, i % 12)}") for i in range(40)] + [(None, text)]
 
 
 def groups_by_brute_force(rows: list[tuple]) -> list[tuple]:
@@ -87,8 +92,9 @@ def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    leaders = {(component,) for _, _, component in groups_by_brute_force(rows)}
-    assert_same_rows(rows_of(kept.select("doc_id")), list(leaders))
+    smallest_ids = {each: component for _, each, component in groups_by_brute_force(rows)}
+    groups = set(groups_of(smallest_ids, near_pairs(smallest_ids)).values())
+    assert_same_rows(rows_of(kept.select("doc_id")), [(smallest_ids[min(own)],) for own in groups])
 
 
 def test_empty_table(spark):
