@@ -114,7 +114,8 @@ def test_only_a_reportable_slip_that_was_issued_later_is_a_replacement(spark, tm
         slip("excluded", 30, "2025-11", "2025-12-10", "2025-12-09", 1000, 1000),
         slip("c", 20, "2025-12", "2025-12-10", None, 1000, None),
     ]
-    log = [change(1, "I", "2026-03-03", slip("logged", 10, "2025-12", "2025-12-05", None, 1000, None))]
+    logged = slip("logged", 10, "2025-12", "2025-12-05", None, 1000, None)
+    log = [change(1, "I", "2026-03-03", logged)]
     data_dir = write_tables(tmp_path, **one_unit(slips, ["logged"]), boleto_alteracoes=log)
     chains = trace_replaced_slips(spark, data_dir).select("boleto_original", "boleto_atual")
     assert rows_of(chains) == [("a", "a"), ("b", "b"), ("c", "logged")]

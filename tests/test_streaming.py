@@ -74,9 +74,10 @@ def test_a_late_change_withdraws_an_alert(spark, tmp_path):
 def test_a_batch_of_one_row_rewrites_one_partition_of_each_table(spark, tmp_path, name):
     numbers = [f"{n}0000" for n in range(1, 41)]
     slips = [slip(number, 10, "2026-03", "2026-03-10", None, 100, None) for number in numbers]
+    log = [change(n, "I", f"{2000 + n}-01-01", row) for n, row in enumerate(slips)]
     tables = {
         "boleto": slips,
-        "boleto_alteracoes": [change(n, "I", f"{2000 + n}-01-01", row) for n, row in enumerate(slips)],
+        "boleto_alteracoes": log,
         "contas": [(number, n, "101") for n, number in enumerate(numbers)],
         "condominios": list(enumerate(numbers)),
         "lojas": [(n, "101") for n in range(40)],
