@@ -104,7 +104,7 @@ def test_held_out_labels_are_predicted_and_never_read(spark, medium_dir, tmp_pat
     assert counts[0, 1] <= 0.02 * counts[0, 0]
 
     flipped = F.when(F.col("held_out"), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    labelled.select("doc_id", flipped.alias("toxic")).write.parquet(str(tmp_path / "labels.parquet"))
+    labelled.select("doc_id", flipped.alias("toxic")).write.parquet(f"{tmp_path}/labels.parquet")
     docs = read_corpus_table(spark, medium_dir, "documents")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert rows_of(toxicity_scores(spark, str(tmp_path))) == rows_of(scores)
