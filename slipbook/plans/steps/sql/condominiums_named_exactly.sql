@@ -1,4 +1,4 @@
-SELECT resumo AS condominio, idcond, count(*) AS copies
+SELECT idcond, resumo AS condominio, count(*) AS copies
 FROM condominios
 WHERE resumo IN ${entries}
 GROUP BY ALL
