@@ -30,6 +30,7 @@ _IMPLIED_ENDS = {
 
 # A character reference with more digits than Python agrees to turn into a number.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
+_UNFINISHED_MARKUP = re.compile(r"<[a-zA-Z/!?]")
 
 
 @dataclass(eq=False, slots=True)
@@ -51,10 +52,14 @@ class Node:
 
 
 def parse(html: str) -> list[Node]:
-    """The nodes of a page in page order, the body first. Broken markup is closed where it ends."""
+    """The nodes of a page in page order, the body first.
+
+    Where a page is cut off, open elements are closed, and half a tag or comment is dropped.
+    """
     builder = _TreeBuilder()
     builder.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-    builder.close()
+    if not _UNFINISHED_MARKUP.match(builder.rawdata):
+        builder.close()
     builder.end_run()
     return builder.nodes
 

@@ -51,6 +51,8 @@ PAGES = {
     "only links": (f"<ul>{LINKS}</ul>", []),
     "no markup": ("just  some\ntext", ["just some text"]),
     "odd syntax": (f"<![if IE]>a<![ b>&#{'9' * 5000};", ["a\N{REPLACEMENT CHARACTER}"]),
+    "cut off within a tag": (f'{BODY}<p>a <a href="/b', [*ARTICLE, "a"]),
+    "tags that never end": (BODY + "<a " * 50_000, ARTICLE),
     "deep nesting": ("<div>" * 20_000 + BODY, ARTICLE),
     "very long": (f"<article>{BODY * 3000}</article>", ARTICLE * 3000),
 }

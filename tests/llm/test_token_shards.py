@@ -1,11 +1,14 @@
 """The permutation, and token shards by reading them back."""
 
+import os
 import zlib
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
+from slipbook.llm import token_shards
 from slipbook.llm.feistel import FeistelPermutation
 from slipbook.llm.token_shards import MANIFEST, read_sequences, shard_name, write_token_shards
 from tests.llm.made_up import documents, odd_rows, prose
@@ -69,6 +72,21 @@ def test_files_depend_on_the_key_and_not_on_partitioning(spark, encoder, tmp_pat
         written("first", 1)
 
 
+def test_a_worker_that_dies_within_a_shard_leaves_no_trace(spark, encoder, tmp_path, monkeypatch):
+    docs, write = documents(spark, [(1, prose(1, 900))]), token_shards._write_sequence
+
+    def write_or_die(file, *others):
+        if TaskContext.get().attemptNumber() == 0 and file.tell():
+            os._exit(1)
+        return write(file, *others)
+
+    write_token_shards(docs, encoder, f"{tmp_path}/calm", waves=1, **LAYOUT)
+    monkeypatch.setattr(token_shards, "_write_sequence", write_or_die)
+    write_token_shards(docs, encoder, f"{tmp_path}/retried", waves=1, **LAYOUT)
+    assert set(os.listdir(tmp_path / "retried")) == set(os.listdir(tmp_path / "calm"))
+    assert shard_bytes(tmp_path / "retried") == shard_bytes(tmp_path / "calm")
+
+
 def test_empty_table(spark, encoder, tmp_path):
     assert write_token_shards(documents(spark, []), encoder, str(tmp_path)).count() == 0
     assert (tmp_path / MANIFEST).exists()
