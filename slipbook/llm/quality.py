@@ -18,7 +18,8 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# In Java's patterns, white space is just the space and the characters from tab to carriage return.
+_WORD = r"\S+"
 _SYMBOL = r"[#*$%&|<>]"
 _CLOSING_MARK = r"""[.!?:…。！？"'”»)]"""
 
