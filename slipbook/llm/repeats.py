@@ -34,7 +34,7 @@ MAX_SEGMENTS_PER_ANCHOR = 512
 
 _KEY = "key struct<doc_id: long, text_hash: long>"
 _SEGMENTS = f"{_KEY}, start int, anchor long, bytes binary, copies long"
-_SEGMENTS_PER_TASK = 100_000
+_SEGMENTS_PER_TASK = 25_000
 _SCAN_BYTES = 4 << 20
 _MERGE_BYTES = 4 * bwt.SHARD_SYMBOLS
 
