@@ -7,6 +7,7 @@ note, and length alone adds nothing. Labels are needed for whole texts only.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,7 @@ _MIN_TEXTS_PER_FEATURE = 2
 _STANDARD_ERRORS = 1
 _WINDOWS_AT_ONCE = 512
 _TEXTS_PER_STEP, _WINDOWS_PER_STEP = 32, 128
+_LONG_TEXT_WORDS = 2048
 _RATE, _EMBEDDING_RATE = 0.02, 0.05
 _INITIAL_BIAS = -3.0
 
@@ -113,21 +115,39 @@ def train_classifier(
         model.weights["text_bias"][:] = model.weights["output_bias"][:] = _INITIAL_BIAS
         rows = {kind: table.rows(features[kind]) for kind, table in embeddings.items()}
         optimiser = gru.Adam(model.weights)
-        for step in range(steps):
-            drawn = np.concatenate([random.choice(own, _TEXTS_PER_STEP // 2) for own in classes])
-            pace = 1 - step / steps
-            _learn(model, optimiser, words.take(drawn), labels[drawn], rows, pace, random)
+        for drawn, shares, pace in _schedule(words.lengths, classes, steps, random):
+            _learn(model, optimiser, words.take(drawn), labels[drawn], shares, rows, pace, random)
     else:
         model.weights["output_bias"][:] = -np.inf
     model.weights["text_bias"] += math.log(prior / (1 - prior))
     return model
 
 
+def _schedule(
+    lengths: np.ndarray, classes: list[np.ndarray], steps: int, random: np.random.Generator
+) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+    """The texts of each step, their shares in its loss, and a pace that falls from 1 to 0.
+
+    Very long texts are drawn less often, and a step with very many words counts as several, so the
+    time that training takes is bounded whatever the lengths.
+    """
+    chance, left = 1 / np.maximum(lengths, _LONG_TEXT_WORDS), float(steps)
+    while left > 0:
+        draws = [
+            random.choice(own, _TEXTS_PER_STEP // 2, p=chance[own] / chance[own].sum())
+            for own in classes
+        ]
+        drawn, times = np.unique(draws, return_counts=True)
+        yield drawn, times / _TEXTS_PER_STEP, left / steps
+        left -= max(1, lengths[drawn].sum() / (_TEXTS_PER_STEP * _LONG_TEXT_WORDS))
+
+
 def _learn(
     model: WindowClassifier,
     optimiser: gru.Adam,
     texts: Lists,
     labels: np.ndarray,
+    shares: np.ndarray,
     rows: dict[str, Lists],
     pace: float,
     random: np.random.Generator,
@@ -139,7 +159,7 @@ def _learn(
     rows = {kind: own.take(used // 2) for kind, own in rows.items()}
     vectors, windows = model.word_vectors(rows, used % 2), Windows(texts)
     log_odds, outputs = model.read(texts, vectors)
-    d_log_odds = (gru.sigmoid(log_odds) - labels) / len(labels)
+    d_log_odds = (gru.sigmoid(log_odds) - labels) * shares
     d_outputs = d_log_odds[windows.text] * gru.sigmoid(outputs)
     total = np.abs(d_outputs).sum()
     if not total:
