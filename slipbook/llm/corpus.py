@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from slipbook.sources.tables import table_path
 
+KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of the data folder, as it is stored."""
@@ -21,7 +23,7 @@ def text_or_empty(name: str = "text") -> Column:
 def document_key(docs: DataFrame) -> Column:
     """What ties a verdict to its row of `docs`, even where ids are null or used twice."""
     text_hash = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
-    return F.struct(docs["doc_id"].cast("long").alias("doc_id"), text_hash.alias("text_hash"))
+    return F.struct(docs["doc_id"], text_hash).cast(KEY_TYPE)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

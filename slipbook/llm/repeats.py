@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from slipbook.llm import bwt
 from slipbook.llm.anchors import Segmenter, Segments
 from slipbook.llm.batches import bounded_batches, flat_bytes, whole_groups
-from slipbook.llm.corpus import document_key, let, text_or_empty, unused_name
+from slipbook.llm.corpus import KEY_TYPE, document_key, let, text_or_empty, unused_name
 from slipbook.operators.joins import join_lookup, never_broadcast
 from slipbook.scratch import Store, materialize, workspace
 from slipbook.tasks import Batches, map_batches, tasks_for
@@ -32,7 +32,7 @@ from slipbook.tasks import Batches, map_batches, tasks_for
 MIN_REPEAT_BYTES = 200
 MAX_SEGMENTS_PER_ANCHOR = 512
 
-_KEY = "key struct<doc_id: long, text_hash: long>"
+_KEY = f"key {KEY_TYPE}"
 _SEGMENTS = f"{_KEY}, start int, anchor long, bytes binary, copies long"
 _SEGMENTS_PER_TASK = 25_000
 _SCAN_BYTES = 4 << 20

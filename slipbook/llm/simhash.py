@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from slipbook.llm import golay
 from slipbook.llm.batches import whole_groups
-from slipbook.llm.corpus import document_key, text_or_empty, unused_name
+from slipbook.llm.corpus import KEY_TYPE, document_key, text_or_empty, unused_name
 from slipbook.operators.components import with_component
 from slipbook.operators.joins import join_lookup, never_broadcast
 from slipbook.scratch import materialize
@@ -102,8 +102,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
     utf8 = text_or_empty().cast("binary").alias("bytes")
     texts = docs.select(document_key(docs).alias("key"), utf8)
-    schema = "key struct<doc_id: long, text_hash: long>, fingerprint long"
-    return materialize(map_batches(texts, compute, schema))
+    return materialize(map_batches(texts, compute, f"key {KEY_TYPE}, fingerprint long"))
 
 
 def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
