@@ -134,7 +134,8 @@ def test_workbooks_outlast_the_process_or_the_command_is_refused(worked_dir, tmp
     options = {"cwd": Path(__file__).parents[1], "capture_output": True, "timeout": 300}
     refusal = subprocess.run(command, **options)
     assert refusal.returncode and b"required: --output-dir" in refusal.stderr
-    subprocess.run([*command, f"--output-dir={tmp_path}"], check=True, **options)
+    command += [f"--output-dir={tmp_path}", "--run-time=2026-03-02T06:00"]
+    subprocess.run(command, check=True, **options)
     assert set(contents(tmp_path)) == {CONSOLIDATED}
 
 
