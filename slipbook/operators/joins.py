@@ -1,10 +1,16 @@
 """Joins that stay equi-joins, and that Spark can split when one key holds much of a table."""
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slipbook.tasks import spread
+from slipbook.tasks import spread, tasks_for
+
+ROWS_PER_TASK = 400_000
 
+_KEY_BUCKETS = 4096
 _MORE_PARTITIONS_THAN_ANY_SHUFFLE = 1 << 24
 
 
@@ -37,6 +43,21 @@ def join_lookup(
     return joined if forced else splittable(joined)
 
 
+def partitioner(key: str, *tables: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that deals rows out by `key`, so that groupings and an inner join share a shuffle.
+
+    The tasks grow in number with the rows of `tables`, and not in size. If one key would overfill
+    a task, the function moves nothing: each step then has its own shuffle, and Spark can split it.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(_KEY_BUCKETS)).alias("bucket")
+    buckets = reduce(DataFrame.union, (rows.dropna(subset=key).select(bucket) for rows in tables))
+    sizes = [size for _, size in buckets.groupBy("bucket").count().collect()]
+    if max(sizes, default=0) - sum(sizes) // _KEY_BUCKETS > ROWS_PER_TASK:
+        return lambda rows: rows
+    tasks = tasks_for(buckets.sparkSession, sum(sizes), ROWS_PER_TASK)
+    return lambda rows: rows.repartition(tasks, key)
+
+
 def counted(rows: DataFrame) -> DataFrame:
     """The distinct `rows`, each with its number of `copies`."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))

@@ -5,7 +5,7 @@ table may repeat rows. Repeats are always collapsed before a join, so copies on
 multiply copies on the other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from slipbook.catalog import job
 from slipbook.functions.money import total
 from slipbook.functions.slips import due_month, is_open, is_paid, is_reportable
-from slipbook.operators.joins import counted, join_counted, join_lookup
+from slipbook.operators.joins import counted, join_counted, join_lookup, partitioner
 from slipbook.schemas import SLIP_COLUMNS, SLIP_NUMBER, UNIT_KEY
 from slipbook.scratch import new_folder
 from slipbook.sinks.tables import VersionedTable
@@ -111,11 +111,18 @@ def named_units(units: DataFrame, selected: DataFrame) -> DataFrame:
     return join_counted(counted(units), selected, "idcond")
 
 
-def named_lines(billing: Billing, selected: DataFrame) -> DataFrame:
-    """Which names of `selected` and unit numbers (`unidade`) each slip bills, and how often."""
+def named_lines(
+    billing: Billing,
+    selected: DataFrame,
+    by_number: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Which names of `selected` and unit numbers (`unidade`) each slip bills, and how often.
+
+    `by_number` may partition the lines by slip number before they are collapsed.
+    """
     names = selected.drop("idcond", "copies").columns
     return (
-        billing.lines.join(named_units(billing.units, selected), UNIT_KEY)
+        by_number(billing.lines.join(named_units(billing.units, selected), UNIT_KEY))
         .groupBy(SLIP_NUMBER, *names, F.col("numloja").alias("unidade"))
         .agg(F.sum("copies").alias("copies"))
     )
@@ -127,8 +134,10 @@ def named_slips(billing: Billing, selected: DataFrame) -> DataFrame:
     Reports know a condominium by its name, so ids that share a name share their unit numbers.
     `copies` is the number of rows that a plain join of all four tables would give.
     """
-    lines = named_lines(billing, selected)
-    return join_counted(counted(billing.slips.where(is_reportable())), lines, SLIP_NUMBER)
+    slips = billing.slips.where(is_reportable())
+    by_number = partitioner(SLIP_NUMBER, slips, billing.lines)
+    lines = named_lines(billing, selected, by_number)
+    return join_counted(counted(by_number(slips)), lines, SLIP_NUMBER)
 
 
 @job
