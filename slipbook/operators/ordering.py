@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from slipbook.operators.joins import join_lookup
-from slipbook.scratch import materialize
+from slipbook.scratch import Store, materialize
 from slipbook.tasks import shuffle_partitions
 
 Columns = Sequence[Column | str]
@@ -29,6 +29,7 @@ def with_rank(
     partition_by: Columns,
     order_by: Columns,
     sizes: DataFrame | None = None,
+    store: Store | None = None,
 ) -> DataFrame:
     """Add `name`: one plus the rows of the same group that are strictly ahead.
 
@@ -36,7 +37,8 @@ def with_rank(
     rank it descending. Rows that tie are spread over slices like any others.
 
     `sizes` may estimate each group's `count`. The rows then need not be stored to be counted, and
-    those of small groups are never stored. A wrong estimate costs time and changes no rank.
+    those of small groups are not stored. A wrong estimate costs time and changes no rank. If there
+    are large groups, the rows are computed once for each kind, unless a `store` is there for them.
     """
 
     def in_one_window(small: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def with_rank(
         )
         return _with_carry(local, _rank_carry(local)).select(*rows.columns, rank.alias(name))
 
-    return _by_group_size(rows, partition_by, in_one_window, in_slices, sizes)
+    return _by_group_size(rows, partition_by, in_one_window, in_slices, sizes, store)
 
 
 def with_running_sums(
@@ -127,6 +129,7 @@ def _by_group_size(
     if_small: Transform,
     if_large: Transform,
     sizes: DataFrame | None = None,
+    store: Store | None = None,
 ) -> DataFrame:
     group = F.struct(*partition_by) if partition_by else F.lit(0)
     if sizes is None:
@@ -138,6 +141,8 @@ def _by_group_size(
     large = _large_groups(sizes.select(F.xxhash64(group).alias("hash"), "count"))
     if not large:
         return if_small(rows)
+    if store:
+        rows = store(rows.drop("_group")).withColumn("_group", group)
     is_large = F.xxhash64("_group").isin(large)
     return if_small(rows.where(~is_large)).union(if_large(rows.where(is_large)))
 

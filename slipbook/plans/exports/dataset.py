@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from slipbook.catalog import job
 from slipbook.functions.money import total
-from slipbook.plans.reports.per_entry import report_slip_detail
-from slipbook.scratch import new_folder
+from slipbook.plans.entries import read_entries
+from slipbook.plans.reports.per_entry import placed_slip_detail
+from slipbook.scratch import new_folder, workspace
 from slipbook.sinks.tables import VersionedTable
+from slipbook.sources.tables import read_billing
 
 DEFAULT_BUCKETS = 16
 
@@ -67,10 +69,13 @@ def publish_detail_dataset(
     """Publish the slip detail by entry, and return control totals of what is then stored.
 
     Without `table_dir` this is a rehearsal in the shared folder. It publishes twice, so that the
-    totals also show that a second publication replaces the first.
+    totals also show that a second publication replaces the first. The detail is worked out once:
+    the second publication is given the rows that the first one stored.
     """
     dataset = DetailDataset(spark, table_dir or new_folder(spark, "slip-detail"))
-    detail = report_slip_detail(spark, data_dir)
-    for _ in range(1 if table_dir else 2):
-        dataset.publish(detail, buckets)
+    billing, entries = read_billing(spark, data_dir), read_entries(spark, data_dir)
+    with workspace(spark) as store:
+        dataset.publish(placed_slip_detail(billing, entries, store=store), buckets)
+    if not table_dir:
+        dataset.publish(dataset.read(), buckets)
     return detail_totals(dataset.read())

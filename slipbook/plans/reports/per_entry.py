@@ -11,6 +11,7 @@ from slipbook.operators.joins import join_lookup
 from slipbook.operators.ordering import with_rank
 from slipbook.plans.entries import Match, condominiums_by_entry, read_entries
 from slipbook.plans.ledger import named_slips
+from slipbook.scratch import Store
 from slipbook.sources.tables import Billing, read_billing, read_table
 
 SHOWN_COLUMNS = [
@@ -44,17 +45,22 @@ def slip_detail(rows: DataFrame) -> DataFrame:
 
 
 def placed_slip_detail(
-    billing: Billing, entries: DataFrame, match: Match = "contains", ignore_case: bool = False
+    billing: Billing,
+    entries: DataFrame,
+    match: Match = "contains",
+    ignore_case: bool = False,
+    store: Store | None = None,
 ) -> DataFrame:
     """`slip_detail` as printed, with each row's `posicao` in its entry by unit and due date.
 
-    Entries too large for one task are known in advance by their account lines. Rows are placed
-    before they are labelled, which keeps the labels out of the shuffle.
+    Entries too large for one task are known in advance by their account lines. If there are any, a
+    `store` saves joining the tables once for them and once for the rest. Rows are placed before
+    they are labelled, which keeps the labels out of the shuffle.
     """
     selected = condominiums_by_entry(billing.condominiums, entries, match, ignore_case)
     sizes = join_lookup(selected, billing.lines.groupBy("idcond").count(), "idcond")
     rows = _shown(named_slips(billing, selected))
-    placed = _with_labels(with_rank(rows, "posicao", ["entrada"], DETAIL_ORDER, sizes))
+    placed = _with_labels(with_rank(rows, "posicao", ["entrada"], DETAIL_ORDER, sizes, store))
     return with_printed_dates(placed.select(*placed.drop("posicao").columns, "posicao"))
 
 

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slipbook.catalog import sql_for
+from slipbook.functions.slips import is_settled_or_open
+from slipbook.operators import ordering
 from slipbook.operators.joins import join_lookup
 from slipbook.plans.arrears.aging import arrears_aging
 from slipbook.plans.entries import condominiums_by_entry, read_entries
@@ -121,3 +123,22 @@ def test_the_detail_of_ordinary_entries_is_never_stored(spark, small_dir, monkey
 def test_a_filter_on_one_entry_reaches_the_control_list(spark, small_dir, capsys):
     per_entry.report_slip_detail(spark, small_dir).where("entrada = 'Solar'").explain("formatted")
     assert "EqualTo(condominio,Solar)" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("window_rows", [3, ordering.MAX_WINDOW_ROWS])
+def test_publishing_twice_joins_each_row_once(spark, awkward_dir, monkeypatch, window_rows):
+    joined, join = spark.sparkContext.accumulator(0), per_entry.named_slips
+
+    @F.udf("boolean")
+    def tally(is_shown, _entry):
+        joined.add(int(bool(is_shown)))
+        return True
+
+    def tallied_join(*tables) -> DataFrame:
+        return join(*tables).where(tally.asNondeterministic()(is_settled_or_open(), "entrada"))
+
+    monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", window_rows)
+    monkeypatch.setattr(per_entry, "named_slips", tallied_join)
+    totals = publish_detail_dataset(spark, awkward_dir)
+    assert_matches_sql(totals, sql_for("publish_detail_dataset"), awkward_dir)
+    assert joined.value == sum(row.registros for row in totals.collect()) > 0
