@@ -10,6 +10,7 @@ from slipbook.operators import ordering
 from slipbook.operators.joins import join_lookup
 from slipbook.plans.arrears.aging import arrears_aging
 from slipbook.plans.entries import condominiums_by_entry, read_entries
+from slipbook.plans.exports import workbooks
 from slipbook.plans.exports.dataset import DetailDataset, publish_detail_dataset
 from slipbook.plans.ledger import read_ledger, store_ledger
 from slipbook.plans.receipts.totals import monthly_collections, receipts_by_day
@@ -142,3 +143,15 @@ def test_publishing_twice_joins_each_row_once(spark, awkward_dir, monkeypatch, w
     totals = publish_detail_dataset(spark, awkward_dir)
     assert_matches_sql(totals, sql_for("publish_detail_dataset"), awkward_dir)
     assert joined.value == sum(row.registros for row in totals.collect()) > 0
+
+
+@pytest.mark.parametrize("export", ["export_entry_workbooks", "export_detail_workbooks"])
+def test_rows_reach_their_workbook_without_a_join(spark, worked_dir, monkeypatch, plan_of, export):
+    plans = []
+
+    def note_plans(_files, sheets, *_, **__):
+        plans.extend(plan_of(sheet.rows) for sheet in sheets)
+
+    monkeypatch.setattr(workbooks, "write_workbooks", note_plans)
+    getattr(workbooks, export)(spark, worked_dir)
+    assert plans and not any("Join" in plan for plan in plans)

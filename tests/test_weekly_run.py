@@ -4,6 +4,7 @@ import subprocess
 import sys
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -64,6 +65,13 @@ def test_a_retry_finishes_without_repeating_a_task(spark, worked_dir, tmp_path,
     assert contents(tmp_path / "retried") == contents(tmp_path / "undisturbed")
 
 
+def test_a_retry_of_the_portfolio_does_not_join_the_tables_again(spark, worked_dir, monkeypatch):
+    join = Mock(wraps=weekly.entry_slips)
+    monkeypatch.setattr(weekly, "entry_slips", join)
+    assert (CONSOLIDATED, 7 + 2 + 2, 2) in rows_of(weekly.weekly_run_restart(spark, worked_dir))
+    assert join.call_count == 1
+
+
 def test_a_run_stopped_among_the_entries_keeps_the_finished_ones(
     spark, worked_dir, tmp_path, monkeypatch
 ):
